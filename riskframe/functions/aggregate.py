@@ -6,16 +6,13 @@ of them share one ``groupBy``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from riskframe.functions.scalar import ratio, rescale
-from riskframe.functions.sql import Scalar, literal, literals, quoted
+from riskframe.functions.sql import Scalar, literal, quoted
 
 StatisticSpec = Mapping[str, Iterable[str]]
 
-# Approximate quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
-QUANTILE_ACCURACY = 10_000
-
 # Merging partial moments leaves a tiny spread on equal values, so equal extremes decide that it is 0.
 _STATISTICS = {
     "count": "count({0})",
@@ -43,11 +40,6 @@ def statistics(spec: StatisticSpec, prefix: str = "") -> dict[str, str]:
     }
 
 
-def approximate_quantiles(value: str, probabilities: Sequence[float]) -> str:
-    """An aggregate that estimates the quantiles, as an array, from a sketch of bounded size."""
-    return f"percentile_approx(double({value}), array({literals(probabilities)}), {QUANTILE_ACCURACY})"
-
-
 def count_where(condition: str, empty: Scalar = None) -> str:
     """The number of rows that meet the condition, or ``empty`` if none does."""
     return f"if(count_if({condition}) = 0, {literal(empty)}, count_if({condition}))"
@@ -63,11 +55,6 @@ def rate_where(condition: str, empty: Scalar = None) -> str:
     return f"coalesce({count_where(condition)} / count(*), {literal(empty)})"
 
 
-def count_distinct(value: str) -> str:
-    """The exact number of distinct non-null values."""
-    return f"count(DISTINCT {value})"
-
-
 def ratio_of_sums(numerator: str, denominator: str) -> str:
     """One sum over another, each skipping its own gaps; null for a zero divisor."""
     return ratio(statistic("sum", numerator), statistic("sum", denominator))

@@ -18,7 +18,7 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def without_tokens(field: str, missing_tokens: Sequence[str]) -> str:
     """The field's text, or null if it is empty or exactly one of the tokens."""
-    return f"if({field} IN ({literals(['', *missing_tokens])}), NULL, {field})"
+    return f"if(array_contains(array({literals(['', *missing_tokens])}), {field}), NULL, {field})"
 
 
 def is_decimal(text: str) -> str:

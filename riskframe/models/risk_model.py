@@ -5,16 +5,15 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.functions.sql import quoted
+from riskframe.functions.sql import UP_TO_THIS_ROW, over, quoted
 from riskframe.models.settings import TreeSettings
 from riskframe.operators.encoding import Levels, with_indicators
 from riskframe.operators.matrix import FEATURES, FeatureMatrix
@@ -58,25 +57,27 @@ class RiskModel:
         scored = self.trees.transform(rows).select(*others, vector_to_array("probability")[1].alias("probability"))
         return scored.selectExpr("*", "int(probability > 0.5) AS prediction")
 
-    def staged_scores(self, matrix: FeatureMatrix, label: str) -> DataFrame:
-        """For each row and ``round_no``, its ``label`` and the ``score`` of the trees up to that round, in one scan."""
-        leaf_values = self._leaf_values()
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rounds = np.arange(len(leaf_values), dtype=np.int32)
-            for batch in batches:
-                leaves = batch["leaves"].flatten().to_numpy().astype(np.intp).reshape(-1, len(rounds))
-                yield pa.record_batch(
-                    {
-                        "label": np.repeat(batch["label"].to_numpy(), len(rounds)),
-                        "round_no": np.tile(rounds + 1, len(batch)),
-                        "score": leaf_values[rounds, leaves].cumsum(axis=1).ravel(),
-                    }
-                )
-
-        routed = self.trees.transform(self._inputs(matrix), {self.trees.leafCol: "leaves"})
-        leaves = routed.selectExpr(f"int({quoted(label)}) AS label", "leaves").withColumn("leaves", vector_to_array("leaves"))
-        return leaves.mapInArrow(add_up, "label int, round_no int, score double")
+    def staged_scores(self, matrix: FeatureMatrix, key: str) -> DataFrame:
+        """The matrix's other columns and, per ``round_no``, the ``score`` of the trees up to it. Keys are unique.
+
+        One pass finds a row's leaf in every tree. The leaves' values, a table as small as the model, are
+        then added up round by round.
+        """
+        leaf_values = [
+            (round_no, leaf_no, float(weight) * float(value))
+            for round_no, (weight, text) in enumerate(self._printed_trees(), 1)
+            for leaf_no, value in enumerate(_LEAF_VALUE.findall(text))
+        ]
+        steps = small_table(matrix.rows.sparkSession, leaf_values, "round_no int, leaf_no int, step double")
+        rows = self._inputs(matrix)
+        others = [quoted(name) for name in rows.columns if name != FEATURES]
+        routed = self.trees.transform(rows, {self.trees.leafCol: "leaves"})
+        leaves = routed.select(*others, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+        return (
+            leaves.selectExpr(*others, "tree + 1 AS round_no", "int(leaf) AS leaf_no")
+            .join(F.broadcast(steps), ["round_no", "leaf_no"])
+            .selectExpr(*others, "round_no", f"sum(step) {over([key], ['round_no'], UP_TO_THIS_ROW)} AS score")
+        )
 
     def first_trees(self, rounds: int) -> RiskModel:
         """The model as it was after ``rounds`` rounds. Only MLlib's JVM class can be built from a list of trees."""
@@ -135,9 +136,3 @@ class RiskModel:
         """Each tree's weight and text. MLlib prints the leaves in the order in which it numbers them."""
         _, *parts = _TREE_START.split(self.trees.toDebugString)
         return list(zip(parts[::2], parts[1::2]))
-
-    def _leaf_values(self) -> np.ndarray:
-        """What each leaf of each tree adds to the score."""
-        trees = [float(weight) * np.array(_LEAF_VALUE.findall(text), float) for weight, text in self._printed_trees()]
-        widest = max(map(len, trees))
-        return np.array([np.pad(leaves, (0, widest - len(leaves))) for leaves in trees])

@@ -76,6 +76,7 @@ def train_weighted(
 def train_early_stopping(
     train: FeatureMatrix,
     valid: FeatureMatrix,
+    key: str,
     label: str,
     settings: TreeSettings,
     fills: Mapping[str, float] | None = None,
@@ -93,7 +94,7 @@ def train_early_stopping(
     while True:
         rounds = min(rounds, settings.rounds)
         model = replace(train_weighted(train, label, replace(settings, rounds=rounds), fills), settings=settings)
-        areas = [auc for _, auc in sorted(validation_curve(model, valid, label).collect())]
+        areas = [auc for _, auc in sorted(validation_curve(model, valid, key, label).collect())]
         curve = until_stop(areas, patience)
         if not curve:
             return model, curve
@@ -103,10 +104,10 @@ def train_early_stopping(
         rounds *= 2
 
 
-def validation_curve(model: RiskModel, valid: FeatureMatrix, label: str, every: int = 1) -> DataFrame:
+def validation_curve(model: RiskModel, valid: FeatureMatrix, key: str, label: str, every: int = 1) -> DataFrame:
     """``round_no`` and the exact ``valid_auc`` of the trees up to it; no rows if the validation rows lack a class."""
-    scores = model.staged_scores(valid, label).where(f"round_no % {every} = 0")
-    areas = roc_auc(scores, "label", "score", ["round_no"])
+    scores = model.staged_scores(valid, key).where(f"round_no % {every} = 0")
+    areas = roc_auc(scores, label, "score", ["round_no"])
     return areas.where("auc IS NOT NULL").selectExpr("round_no", "auc AS valid_auc")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from riskframe.functions.sql import aliased, quoted
 
@@ -92,11 +93,12 @@ def exact_names(df: DataFrame, exclude: Collection[str] = ()) -> dict[str, str]:
 
 def with_exact_names(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Record the exact names of columns in the schema, which Parquet stores with the table."""
-    changed = {name: {_EXACT_NAME: exact} for name, exact in names.items() if name != exact}
-    if not changed:
-        return df
-    fields = [StructField(f.name, f.dataType, f.nullable, changed.get(f.name, f.metadata)) for f in df.schema]
-    return df.to(StructType(fields))
+    tagged = {
+        name: F.col(quoted(name)).alias(name, metadata={_EXACT_NAME: exact})
+        for name, exact in names.items()
+        if name != exact
+    }
+    return df.select(*(tagged.get(name, quoted(name)) for name in df.columns)) if tagged else df
 
 
 def _folded(name: str) -> str:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskframe.functions.scalar import equals
-from riskframe.functions.sql import quoted
+from riskframe.functions.sql import literals, quoted
 from riskframe.operators.columns import drop_columns, project, storable_names, text_columns, with_exact_names
 from riskframe.operators.grouping import aggregate, distinct_keys
 from riskframe.operators.matrix import FeatureMatrix
@@ -76,8 +76,9 @@ def one_hot(df: DataFrame, levels: Levels | None = None) -> DataFrame:
 def with_indicators(matrix: FeatureMatrix, levels: Levels | None = None) -> FeatureMatrix:
     """``one_hot`` for the text columns beside a matrix: their indicators become its last features."""
     levels = fit_levels(matrix.rows) if levels is None else levels
-    indicators = {indicator.exact_name: indicator.condition for indicator in level_columns(levels)}
-    return matrix.append(indicators).transform(drop_columns, levels)
+    names = [indicator.exact_name for indicator in level_columns(levels)]
+    arrays = [_indicator_array(source, found) for source, found in levels.items() if found]
+    return matrix.append(names, arrays).transform(drop_columns, levels)
 
 
 def crosstab_counts(df: DataFrame, key: str, column: str, levels: Sequence[str] | None = None) -> DataFrame:
@@ -93,6 +94,14 @@ def attach_crosstab(df: DataFrame, key: str, levels: Levels, extra: Mapping[str,
     return _named_after(window_aggregate(df, [key], {**(extra or {}), **_counts(counted)}), counted)
 
 
+def _indicator_array(source: str, levels: Sequence[str]) -> str:
+    """Slide a window over a constant array of zeros around one 1, which takes the same code for any number of levels."""
+    count = len(levels)
+    ruler = f"concat(array_repeat(0D, {count - 1}), array(1D), array_repeat(0D, {count}))"
+    level_no = f"coalesce(int(array_position(array({literals(levels)}), {quoted(source)})), 0)"
+    return f"slice({ruler}, {count + 1} - {level_no}, {count})"
+
+
 def _counts(columns: Iterable[LevelColumn]) -> dict[str, str]:
     return {column.name: f"count_if({column.condition})" for column in columns}
 

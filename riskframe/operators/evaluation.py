@@ -6,17 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.aggregate import approximate_quantiles
 from riskframe.functions.scalar import ratio
-from riskframe.functions.sql import over, quoted
+from riskframe.functions.sql import UP_TO_THIS_ROW, over, quoted
 from riskframe.operators.cleaning import fill_constant
 from riskframe.operators.columns import derive
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.matrix import FeatureMatrix
-from riskframe.operators.ordering import SLICE, UP_TO_THIS_ROW, sorted_slices
+from riskframe.operators.ordering import SLICE, sorted_slices
+from riskframe.operators.quantiles import sketch_quantiles
 
 # Each class is summed up by this many evenly spaced quantiles. Together with the sketch's own
-# error, that keeps an estimated area within 0.0012 of the exact one.
+# error, that keeps an estimated area within 0.0016 of the exact one.
 QUANTILES_PER_CLASS = 1000
 
 
@@ -41,16 +41,12 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
 def roc_auc_approx(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Like ``roc_auc``, from one quantile sketch per class: one scan, and no shuffle of scores."""
     midpoints = [(at + 0.5) / QUANTILES_PER_CLASS for at in range(QUANTILES_PER_CLASS)]
-    sketches = aggregate(
-        df.where(f"{quoted(score)} IS NOT NULL"),
-        [*by, label],
-        {"class_rows": "count(*)", "points": approximate_quantiles(quoted(score), midpoints)},
-    )
-    points = sketches.selectExpr(*map(quoted, [*by, label]), "class_rows", "explode(points) AS point")
+    sketches = sketch_quantiles(df, [*by, label], score, midpoints)
+    points = sketches.selectExpr(*map(quoted, [*by, label]), "value_count", "explode_outer(quantiles) AS point")
     tally = {}
     for name, outcome in (("positives", 1), ("negatives", 0)):
         tally[name] = f"count_if({quoted(label)} = {outcome})"
-        tally[f"all_{name}"] = f"max(if({quoted(label)} = {outcome}, class_rows, 0))"
+        tally[f"all_{name}"] = f"max(if({quoted(label)} = {outcome}, value_count, 0))"
     ranked = derive(aggregate(points, [*by, "point"], tally), {"wins": _wins(by, "point")})
     return aggregate(
         ranked,

@@ -33,6 +33,15 @@ def group_size(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> D
     return aggregate(df, keys, {name: "count(*)"})
 
 
+def count_distinct_by(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """The exact number of distinct non-null values of each key.
+
+    Keep this apart from a wide ``aggregate``: a distinct count takes a second shuffle, and would drag
+    every other statistic of the same ``groupBy`` through it.
+    """
+    return aggregate(df, keys, {name: f"count(DISTINCT {quoted(column)})"})
+
+
 def aggregate_by_spec(df: DataFrame, keys: Sequence[str], spec: StatisticSpec, prefix: str = "") -> DataFrame:
     """The listed statistics of the listed columns, named ``<prefix><column>_<statistic>``."""
     return aggregate(df, keys, statistics(spec, prefix))

@@ -57,6 +57,8 @@ class FeatureMatrix:
         if names == self.names:
             return self
         position = {name: at for at, name in enumerate(self.names)}
+        if absent := [name for name in names if name not in position]:
+            raise ValueError(f"the matrix lacks the features {', '.join(absent)}")
         runs = (list(run) for _, run in groupby(enumerate(names), lambda item: position[item[1]] - item[0]))
         slices = [f"slice({FEATURES}, {position[run[0][1]] + 1}, {len(run)})" for run in runs]
         return self._with_features(f"concat({', '.join(slices)})" if slices else array_of([], "double"), names)
@@ -65,10 +67,9 @@ class FeatureMatrix:
         """Remove the named features."""
         return self.select(name for name in self.names if name not in names)
 
-    def append(self, features: Mapping[str, str]) -> FeatureMatrix:
-        """Add named expressions as further features."""
-        added = array_of(features.values(), "double")
-        return self._with_features(f"concat({FEATURES}, {added})", (*self.names, *features))
+    def append(self, names: Iterable[str], arrays: Iterable[str]) -> FeatureMatrix:
+        """Add the elements of arrays of doubles as further features."""
+        return self._with_features(f"concat({', '.join([FEATURES, *arrays])})", (*self.names, *names))
 
     def replace(self, name: str, expression: str) -> FeatureMatrix:
         """Give one feature a new value."""
@@ -94,7 +95,9 @@ class FeatureMatrix:
 
     def cells(self) -> DataFrame:
         """One row per cell, nulls included: the other columns, the feature's ``position`` and its ``value``."""
-        return self.rows.selectExpr(*map(quoted, self.other_columns), f"posexplode({FEATURES}) AS (position, value)")
+        # For a plain posexplode, Spark adds a test for an empty array that builds the array a second time.
+        cell = f"posexplode_outer({FEATURES}) AS (position, value)"
+        return self.rows.selectExpr(*map(quoted, self.other_columns), cell).where("position IS NOT NULL")
 
     def per_feature(self, aggregates: Mapping[str, str]) -> DataFrame:
         """Aggregates of each feature's ``cells``, by ``position``."""

@@ -10,14 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import Scalar, over, quoted
+from riskframe.functions.sql import UP_TO_THIS_ROW, Scalar, over, quoted
 from riskframe.operators.cleaning import lookup_entity
 from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import aggregate
 from riskframe.sources.storage import checkpointed
 
 SLICE = "_slice"
-UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def top_k(df: DataFrame, order_by: Sequence[str], k: int, name: str = "row_no") -> DataFrame:

@@ -8,18 +8,19 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.aggregate import StatisticSpec, approximate_quantiles, statistic, statistics
+from riskframe.functions.aggregate import StatisticSpec, statistic, statistics
 from riskframe.functions.scalar import ratio
 from riskframe.functions.sql import as_rows, first_match, literal, quoted
 from riskframe.operators.cleaning import bin_values, fill_constant
 from riskframe.operators.columns import derive, exact_names, numeric_columns, project, select_columns, text_columns
 from riskframe.operators.grouping import aggregate, group_size
 from riskframe.operators.joins import attach_features
+from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.ordering import number_rows, small_rank
-from riskframe.operators.quantiles import QUARTILES, column_quantiles
+from riskframe.operators.quantiles import QUARTILES, exact_quantiles, sketch_quantiles
 from riskframe.operators.reshaping import name_positions, stack_named, to_cells
 from riskframe.sources.storage import small_table
 
@@ -27,14 +28,6 @@ from riskframe.sources.storage import small_table
 SKETCH_BITS = 14
 
 
-def per_column(df: DataFrame, columns: Sequence[str], figures: Callable[[str], Mapping[str, str]]) -> DataFrame:
-    """One row per ``column_name`` with the aggregates that ``figures`` builds for it, also for an empty table."""
-    records = [{"column_name": literal(name), **figures(quoted(name))} for name in columns]
-    if not records:
-        return df.selectExpr(as_rows([{"column_name": "''", **figures("double(NULL)")}])).where("FALSE")
-    return df.selectExpr(as_rows(records))
-
-
 def table_shapes(tables: Mapping[str, DataFrame], count_missing: bool = False) -> DataFrame:
     """Each table's numbers of rows, columns, text columns and other columns, and optionally of null cells."""
 
@@ -114,26 +107,22 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
     )
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles of each numeric column.
+def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
+    numbers = _numbers(df, columns)
+    figures = {f"{name}_value": statistic(name, "value") for name in ("mean", "std", "min", "max")}
+    moments = numbers.per_feature({"value_count": "count(value)", **figures})
+    quartiles = exact_quantiles(numbers.cells(), ["position"], "value", QUARTILES)
+    described = moments.join(quartiles, "position", "left")
+    return _description(numbers, described, ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"])
 
-    Exact quartiles shuffle the distinct values. Approximate ones come from sketches that are merged
-    in the same scan as the other figures.
-    """
-    columns = numeric_columns(df) if columns is None else columns
 
-    def figures(column: str) -> dict[str, str]:
-        found = {"value_count": statistic("count", column)}
-        found |= {f"{name}_value": statistic(name, column) for name in ("mean", "std", "min", "max")}
-        if not exact:
-            sketch = approximate_quantiles(column, list(QUARTILES.values()))
-            found |= {name: f"{sketch}[{at}]" for at, name in enumerate(QUARTILES)}
-        return found
-
-    described = per_column(df, columns, figures)
-    if exact:
-        described = described.join(column_quantiles(df, columns, QUARTILES), "column_name", "left")
-    return described.select("column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+def describe_numeric_approx(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, extremes and approximate quartiles of each numeric column, from one scan."""
+    numbers = _numbers(df, columns)
+    sketched = sketch_quantiles(numbers.cells(), ["position"], "value", QUARTILES.values())
+    described = derive(sketched, {name: f"quantiles[{at}]" for at, name in enumerate(QUARTILES)})
+    return _description(numbers, described, ["mean_value", "min_value", *QUARTILES, "max_value"])
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -152,12 +141,16 @@ def column_profile(df: DataFrame) -> DataFrame:
 def distinct_counts_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``value_count`` and its ``distinct_estimate``, from one scan and no shuffle of values."""
 
-    def figures(column: str) -> dict[str, str]:
+    def figures(name: str) -> dict[str, str]:
         # Hashing first gives the sketch one input type, and keeps it from skipping empty text.
-        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
-        return {"value_count": f"count({column})", "distinct_estimate": f"hll_sketch_estimate({sketch})"}
+        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+        return {
+            "column_name": literal(name),
+            "value_count": f"count({quoted(name)})",
+            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))",
+        }
 
-    return per_column(df, columns, figures)
+    return df.selectExpr(as_rows(map(figures, columns)))
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -166,8 +159,8 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFram
     A bin holds its lower edge, and the last also its upper. A constant is widened by 0.5 each way,
     and a column without values has no bins.
     """
-    extremes = per_column(df, columns, lambda column: {name: statistic(name, column) for name in ("min", "max")})
-    edges = {name: _equal_edges(low, high, bins) for name, low, high in extremes.collect() if low is not None}
+    extremes = _numbers(df, columns).per_feature({"low": "min(value)", "high": "max(value)"}).where("low IS NOT NULL")
+    edges = {columns[position]: _equal_edges(low, high, bins) for position, low, high in sorted(extremes.collect())}
 
     def bin_of(name: str) -> str:
         below = [(f"{quoted(name)} < {literal(edge)}", str(no)) for no, edge in enumerate(edges[name][1:-1], 1)]
@@ -190,12 +183,9 @@ def segment_summary(df: DataFrame, keys: Sequence[str], spec: StatisticSpec) ->
     summary = aggregate(df, keys, {"_rows": "count(*)", **statistics(plain)})
     with_median = [column for column, names in spec.items() if "median" in names]
     if with_median:
-        medians = aggregate(
-            column_quantiles(df, with_median, {"middle": 0.5}, by=keys),
-            keys,
-            {f"{column}_median": f"max(if(column_name = {literal(column)}, middle, NULL))" for column in with_median},
-        )
-        summary = summary.join(medians, keys, "left")
+        middles = exact_quantiles(to_cells(df, keys, with_median), [*keys, "position"], "value", {"middle": 0.5})
+        side_by_side = {f"{name}_median": f"max(if(position = {at}, middle, NULL))" for at, name in enumerate(with_median)}
+        summary = summary.join(aggregate(middles, keys, side_by_side), keys, "left")
     return select_columns(summary, [*keys, *(f"{column}_{name}" for column, names in spec.items() for name in names)])
 
 
@@ -220,6 +210,14 @@ def target_rate_by_bin(df: DataFrame, column: str, edges: Sequence[float], label
     return fill_constant(all_bins.join(rates, "bin_no", "left"), 0, ["row_count", "default_count"])
 
 
+def _numbers(df: DataFrame, columns: Sequence[str] | None) -> FeatureMatrix:
+    return FeatureMatrix.pack(df, columns=numeric_columns(df) if columns is None else columns)
+
+
+def _description(numbers: FeatureMatrix, figures: DataFrame, shown: Sequence[str]) -> DataFrame:
+    return numbers.report(figures).selectExpr("feature AS column_name", "coalesce(value_count, 0) AS value_count", *shown)
+
+
 def _default_figures(label: str) -> dict[str, str]:
     defaults = f"count_if({quoted(label)} = 1)"
     return {"row_count": "count(*)", "default_count": defaults, "default_rate": f"{defaults} / count(*)"}
@@ -233,7 +231,7 @@ def _per_level(
     return name_positions(levels, columns).withColumnRenamed("value", "level")
 
 
-def _row_count(df: DataFrame):
+def _row_count(df: DataFrame) -> Column:
     return df.selectExpr("count(*)").scalar()
 
 

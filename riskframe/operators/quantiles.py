@@ -1,29 +1,34 @@
-"""Exact quantiles of groups of any size.
-
-Spark's ``percentile`` gathers a group's distinct values in the memory of one task. Here equal values
-are counted where they are read, the counts are cut into sorted slices across the cluster, and only
-the few slices that hold a wanted position are sorted.
-"""
+"""Quantiles of groups of any size, exact or from a sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.sql import literal, quoted
+from riskframe.functions.sql import literal, literals, quoted
+from riskframe.operators.columns import derive
 from riskframe.operators.grouping import aggregate, group_size
 from riskframe.operators.ordering import running_total
-from riskframe.operators.reshaping import name_positions, to_cells
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# A KLL sketch of this size takes at most 400 kB, and is off by less than 0.0003 in rank 99 times in 100.
+SKETCH_SIZE = 16_384
+
+# A group's sketches are first merged in this many parts, so that no task gathers one from every partition.
+MERGE_PARTS = 512
+
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probabilities: Mapping[str, float]) -> DataFrame:
     """One row per group that has values, with one column per named probability q.
 
     The quantile lies at position ``q * (n - 1)`` of the n sorted values, counted from 0, and is
     interpolated linearly between the two values beside it.
+
+    Spark's ``percentile`` gathers a group's distinct values in the memory of one task. Here equal
+    values are counted where they are read, the counts are cut into sorted slices across the cluster,
+    and only the few slices that hold a wanted position are sorted.
     """
     if not all(0 <= q <= 1 for q in probabilities.values()):
         raise ValueError("probabilities lie from 0 to 1")
@@ -41,8 +46,31 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probabilities
     return aggregate(ranked, by, {name: interpolated(at) for name, at in positions.items()})
 
 
-def column_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Exact quantiles of many columns in one scan: one row per group and ``column_name`` that has values."""
-    return name_positions(exact_quantiles(to_cells(df, by, columns), [*by, "position"], "value", probabilities), columns)
+def sketch_quantiles(df: DataFrame, by: Sequence[str], column: str, probabilities: Iterable[float]) -> DataFrame:
+    """One row per group that has values, from one scan in which only sketches are shuffled.
+
+    ``value_count``, ``mean_value``, ``min_value`` and ``max_value`` are exact. ``quantiles`` is an array
+    of values of the group that lie near the given ranks (Karnin, Lang and Liberty, 2016).
+    """
+    value = f"double({quoted(column)})"
+    parts = aggregate(
+        derive(df.where(f"{value} IS NOT NULL"), {"_part": f"spark_partition_id() % {MERGE_PARTS}"}),
+        [*by, "_part"],
+        {
+            "_count": "count(*)",
+            "_sum": f"sum({value})",
+            "_min": f"min({value})",
+            "_max": f"max({value})",
+            "_sketch": f"kll_sketch_agg_double({value}, {SKETCH_SIZE})",
+        },
+    )
+    ranks = f"array({literals(map(float, probabilities))})"
+    quantiles = f"kll_sketch_get_quantile_double(kll_merge_agg_double(_sketch, {SKETCH_SIZE}), {ranks})"
+    merged = {
+        "value_count": "sum(_count)",
+        "mean_value": "sum(_sum) / sum(_count)",
+        "min_value": "min(_min)",
+        "max_value": "max(_max)",
+        "quantiles": f"if(count(*) > 0, {quantiles}, NULL)",
+    }
+    return aggregate(parts, by, merged)

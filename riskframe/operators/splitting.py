@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskframe.functions.scalar import equals, seeded_hash, uniform_draw
-from riskframe.functions.sql import first_match, literal, over, quoted
+from riskframe.functions.sql import UP_TO_THIS_ROW, first_match, literal, over, quoted
 from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import group_size
-from riskframe.operators.ordering import UP_TO_THIS_ROW
 
 SPLIT = "split"
 TRAIN, VALID = "train", "valid"

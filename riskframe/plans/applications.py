@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.scalar import days_to_years, flag_sum, ratio, replaced, rescale
@@ -17,9 +15,8 @@ from riskframe.operators.cleaning import (
     sentinel_to_null,
 )
 from riskframe.operators.columns import derive, drop_columns
-from riskframe.operators.reshaping import stack_cohorts
-from riskframe.sources.schemas import APPLICANT, APPLICATION_TABLES, BUILDING_MEASURES, CONTACT_FLAGS, LABEL
-from riskframe.sources.tables import read_tables
+from riskframe.sources.schemas import APPLICANT, BUILDING_MEASURES, CONTACT_FLAGS, LABEL
+from riskframe.sources.tables import read_applications
 
 # The columns that identify a row and its outcome, and are never features.
 ROW_KEYS = (APPLICANT, LABEL)
@@ -61,16 +58,6 @@ AFFORDABILITY = {
 }
 
 
-def stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All applications, labelled or not, out of the opened source tables."""
-    return stack_cohorts(tables["application_train"], tables["application_test"], LABEL)
-
-
-def read_applications(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All applications of a source folder. Those without an outcome have the label 2."""
-    return stacked(read_tables(spark, source_dir, APPLICATION_TABLES))
-
-
 def with_years(applications: DataFrame) -> DataFrame:
     """Add ``age`` and ``years_employed`` as reports show them: having no job counts as zero years."""
     zeroed = overwrite_where(applications, "days_employed", f"days_employed = {NO_SUCH_DAY}", 0)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.aggregate import approximate_quantiles
 from riskframe.functions.sql import first_match
 from riskframe.operators import correlation, profiling
 from riskframe.operators.columns import derive, numeric_columns, rename_columns, text_columns
 from riskframe.operators.evaluation import feature_aucs
-from riskframe.operators.grouping import aggregate, group_size, rollup_through
+from riskframe.operators.grouping import group_size, rollup_through
 from riskframe.operators.joins import attach_features, join_to_rows
 from riskframe.operators.matrix import FeatureMatrix
+from riskframe.operators.quantiles import sketch_quantiles
 from riskframe.operators.reshaping import stack_named
-from riskframe.plans.applications import AMOUNTS, CONTACT_COUNT, ROW_KEYS, read_applications, stacked, with_years
+from riskframe.plans.applications import AMOUNTS, CONTACT_COUNT, ROW_KEYS, with_years
 from riskframe.plans.histories import LATE_RATIO
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import (
@@ -26,7 +26,7 @@ from riskframe.sources.schemas import (
     SOURCE_TABLES,
 )
 from riskframe.sources.storage import OutputFolder
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import all_applications, read_applications, read_table, read_tables
 
 AGE_EDGES = tuple(range(20, 71, 5))
 EMPTIEST_COLUMNS = 50
@@ -74,7 +74,7 @@ def class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The missing cells of every column of the applications and the histories, ranked from the emptiest."""
     tables = read_tables(spark, source_dir, SOURCE_TABLES)
-    inputs = {"applications": stacked(tables), **{name: tables[name] for name in HISTORY_TABLES}}
+    inputs = {"applications": all_applications(tables), **{name: tables[name] for name in HISTORY_TABLES}}
     return stack_named({name: profiling.missing_profile(df) for name, df in inputs.items()})
 
 
@@ -96,7 +96,7 @@ def contact_channel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of the numeric columns of applications and payments."""
     tables = read_tables(spark, source_dir, [*APPLICATION_TABLES, "installments_payments"])
-    inputs = {"applications": stacked(tables), "installments_payments": tables["installments_payments"]}
+    inputs = {"applications": all_applications(tables), "installments_payments": tables["installments_payments"]}
     described = map_concurrently(spark, lambda df: profiling.describe_numeric(df.drop(*ID_COLUMNS, LABEL)), inputs.values())
     return stack_named(dict(zip(inputs, described)))
 
@@ -104,8 +104,8 @@ def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 def describe_histories_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe the numeric columns of all six histories in one scan each, with approximate quartiles."""
     tables = read_tables(spark, source_dir, HISTORY_TABLES)
-    described = {name: profiling.describe_numeric(df.drop(*ID_COLUMNS), exact=False) for name, df in tables.items()}
-    return stack_named(described).drop("std_value")
+    described = {name: profiling.describe_numeric_approx(df.drop(*ID_COLUMNS)) for name, df in tables.items()}
+    return stack_named(described)
 
 
 def distinct_counts_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,15 +131,15 @@ def segment_payments_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typical payment per income type over the whole payment history, with an approximate median."""
     tables = read_tables(spark, source_dir, [*APPLICATION_TABLES, "installments_payments"])
     payments = tables["installments_payments"].select(APPLICANT, "amt_payment")
-    income_types = stacked(tables).select(APPLICANT, "name_income_type")
-    figures = {
-        "payment_count": "count(*)",
-        "payment_mean": "avg(amt_payment)",
-        "payment_median": f"{approximate_quantiles('amt_payment', [0.5])}[0]",
-        "payment_max": "max(amt_payment)",
-    }
-    paid = join_to_rows(payments, income_types, [APPLICANT], "inner").where("amt_payment IS NOT NULL")
-    return aggregate(paid, ["name_income_type"], figures)
+    income_types = all_applications(tables).select(APPLICANT, "name_income_type")
+    paid = join_to_rows(payments, income_types, [APPLICANT], "inner")
+    return sketch_quantiles(paid, ["name_income_type"], "amt_payment", [0.5]).selectExpr(
+        "name_income_type",
+        "value_count AS payment_count",
+        "mean_value AS payment_mean",
+        "quantiles[0] AS payment_median",
+        "max_value AS payment_max",
+    )
 
 
 def target_rate_by_bin(spark: SparkSession, source_dir: str) -> DataFrame:

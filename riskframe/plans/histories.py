@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.aggregate import (
     any_row,
-    count_distinct,
     count_where,
     max_ratio,
     rate_where,
@@ -24,13 +23,13 @@ from riskframe.functions.aggregate import (
 from riskframe.functions.scalar import status_to_late, unbounded_ratio
 from riskframe.operators import cleaning
 from riskframe.operators.columns import numeric_columns, select_columns
-from riskframe.operators.grouping import aggregate, aggregate_numeric, rollup_through
+from riskframe.operators.grouping import aggregate, aggregate_numeric, count_distinct_by, rollup_through
 from riskframe.operators.joins import attach_features
 from riskframe.operators.matrix import FeatureMatrix
-from riskframe.plans.applications import NO_SUCH_DAY, ROW_KEYS, stacked
+from riskframe.plans.applications import NO_SUCH_DAY, ROW_KEYS
 from riskframe.sources.schemas import APPLICANT, APPLICATION_TABLES, ID_COLUMNS, LOAN_MILESTONES, OUTSIDE_LOAN
 from riskframe.sources.storage import OutputFolder
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import all_applications, read_table, read_tables
 
 IS_LATE = f"{status_to_late('status')} = 1"
 IS_ACTIVE = "credit_active = 'Active'"
@@ -58,24 +57,26 @@ def bureau_rollup(bureau: DataFrame, reports: DataFrame, skip: Collection[str] =
         "loans_count": "count(*)",
         "active_app_count": count_where(IS_ACTIVE),
         "active_app_credit_amt": sum_where("amt_credit_sum", IS_ACTIVE),
-        "bureau_loan_types": count_distinct("credit_type"),
         **named_ratio(*DEBT_RATIO),
         "active_ratio": rate_where(IS_ACTIVE),
     }
-    return rollup_through(reports, bureau, OUTSIDE_LOAN, APPLICANT, LATE_RATIO, features)
+    rollup = rollup_through(reports, bureau, OUTSIDE_LOAN, APPLICANT, LATE_RATIO, features)
+    types = count_distinct_by(bureau, [APPLICANT], "credit_type", "bureau_loan_types")
+    return _joined_before("amt_credit_debit_ratio", rollup, types)
 
 
 def previous_rollup(previous: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     """Earlier applications per applicant, with their placeholder days read as missing."""
     extra = {
-        "onus_loan_types": count_distinct("name_contract_type"),
         "tot_pre_count": "count(*)",
         "approve_count": count_where(IS_APPROVED),
         "app_rate": rate_where(IS_APPROVED),
         "previous_app_credit_ratio": ratio_of_sums("amt_application", "amt_credit"),
     }
     names = ("var", "mean", "max", "min", "sum")
-    return aggregate_numeric(clear_milestones(previous), [APPLICANT], names, "previous_", {*ID_COLUMNS, *skip}, extra)
+    rollup = aggregate_numeric(clear_milestones(previous), [APPLICANT], names, "previous_", {*ID_COLUMNS, *skip}, extra)
+    types = count_distinct_by(previous, [APPLICANT], "name_contract_type", "onus_loan_types")
+    return _joined_before("tot_pre_count", rollup, types)
 
 
 def card_rollup(statements: DataFrame, skip: Collection[str] = ()) -> DataFrame:
@@ -128,7 +129,7 @@ def applicant_credit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         "amt_credit_debit_ratio",
         "bureau_late_ratio_mean",
     )
-    return attach_features(select_columns(stacked(tables), ROW_KEYS), [summary], APPLICANT)
+    return attach_features(select_columns(all_applications(tables), ROW_KEYS), [summary], APPLICANT)
 
 
 def bureau_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -192,7 +193,7 @@ def payment_gap_features(spark: SparkSession, source_dir: str) -> DataFrame:
         "short_rate": rate_where("payment_diff > 0", empty=0.0),
         **statistics({"payment_ratio": ("mean", "min"), "payment_diff": ("mean", "max", "sum")}),
     }
-    return attach_features(select_columns(stacked(tables), ROW_KEYS), [aggregate(gaps, [APPLICANT], features)], APPLICANT)
+    return attach_features(select_columns(all_applications(tables), ROW_KEYS), [aggregate(gaps, [APPLICANT], features)], APPLICANT)
 
 
 def replace_infinite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -202,7 +203,13 @@ def replace_infinite(spark: SparkSession, source_dir: str) -> DataFrame:
         ratio_without_infinity(tables["bureau"], *DEBT_RATIO),
         ratio_without_infinity(tables["installments_payments"], *PAID_RATIO),
     ]
-    return attach_features(select_columns(stacked(tables), ROW_KEYS), ratios, APPLICANT)
+    return attach_features(select_columns(all_applications(tables), ROW_KEYS), ratios, APPLICANT)
+
+
+def _joined_before(column: str, rollup: DataFrame, further: DataFrame) -> DataFrame:
+    at = rollup.columns.index(column)
+    order = [*rollup.columns[:at], *further.columns[1:], *rollup.columns[at:]]
+    return select_columns(attach_features(rollup, [further], APPLICANT), order)
 
 
 def _stored_as_long(rollup: DataFrame, name: str, output_dir: str | None) -> DataFrame:

@@ -9,13 +9,12 @@ from riskframe.operators.columns import derive
 from riskframe.operators.joins import key_integrity
 from riskframe.operators.profiling import table_shapes
 from riskframe.operators.reshaping import split_cohorts, stack_cohorts, stack_named
-from riskframe.plans.applications import read_applications, stacked
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import infer_types, read_csv, write_csv
 from riskframe.sources.csv_lines import REASON, parse_lines, split_lines
 from riskframe.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL, OUTSIDE_LOAN, SCHEMAS, SOURCE_TABLES
 from riskframe.sources.storage import OutputFolder
-from riskframe.sources.tables import csv_path, read_table, read_tables
+from riskframe.sources.tables import all_applications, csv_path, read_applications, read_table, read_tables
 
 APPLICATION_SCHEMA = SCHEMAS["application_test"]
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", REASON, "raw_line")
@@ -70,7 +69,7 @@ def csv_sink(spark: SparkSession, source_dir: str, output_dir: str | None = None
 def key_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check before joining how each history's keys fit its parent: fan-out, repeated rows and orphans."""
     tables = read_tables(spark, source_dir, SOURCE_TABLES)
-    applications = stacked(tables)
+    applications = all_applications(tables)
 
     def report(name: str) -> DataFrame:
         parent, key = (tables["bureau"], OUTSIDE_LOAN) if name == "bureau_balance" else (applications, APPLICANT)

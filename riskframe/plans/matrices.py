@@ -25,13 +25,7 @@ from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.reshaping import labelled_rows, stack, to_long
 from riskframe.operators.selection import collinearity_report, drop_sparse_features, dropped_names, sparsity_report
 from riskframe.plans import histories
-from riskframe.plans.applications import (
-    ROW_KEYS,
-    clean_applications,
-    clean_listed_applications,
-    clean_revised_applications,
-    stacked,
-)
+from riskframe.plans.applications import ROW_KEYS, clean_applications, clean_listed_applications, clean_revised_applications
 from riskframe.session import map_concurrently, run_concurrently
 from riskframe.sources.csv_files import read_matrix_csv, write_matrix_csv
 from riskframe.sources.schemas import (
@@ -43,7 +37,7 @@ from riskframe.sources.schemas import (
     SOURCE_TABLES,
 )
 from riskframe.sources.storage import OutputFolder, checkpointed
-from riskframe.sources.tables import read_tables
+from riskframe.sources.tables import all_applications, read_tables
 
 LISTED_TABLES = (*APPLICATION_TABLES, *APPLICANT_HISTORIES)
 
@@ -92,7 +86,7 @@ def build_main_matrix(tables: Mapping[str, DataFrame]) -> MainMatrix:
     A mostly missing source column loses its own feature, indicators and statistics. Features that
     merely use it, such as a ratio, stay until the second pruning.
     """
-    sources = {"applications": stacked(tables), **{name: tables[name] for name in APPLICANT_HISTORIES}}
+    sources = {"applications": all_applications(tables), **{name: tables[name] for name in APPLICANT_HISTORIES}}
     spark = sources["applications"].sparkSession
     sparse = dict(zip(sources, map_concurrently(spark, lambda df: dropped_names(sparsity_report(df)), sources.values())))
     form, *rollups = run_concurrently(
@@ -112,14 +106,14 @@ def build_listed_matrix(tables: Mapping[str, DataFrame]) -> FeatureMatrix:
     """The listed form features and 170 hand-picked statistics, with the form's text still beside them."""
     days_ago = {name: rescale(name, -1) for name in ("days_credit", "days_credit_update")}
     rollups = _listed_rollups({**tables, "bureau": derive(tables["bureau"], days_ago)}, ("mean", "max"), {})
-    return _join_rollups(pack_form(clean_listed_applications(stacked(tables))), rollups)
+    return _join_rollups(pack_form(clean_listed_applications(all_applications(tables))), rollups)
 
 
 def build_revised_matrix(tables: Mapping[str, DataFrame]) -> FeatureMatrix:
     """Like ``build_listed_matrix``, with four year columns, active loans and summed days past due."""
     active = {"active_count": count_where(histories.IS_ACTIVE), "active_ratio": rate_where(histories.IS_ACTIVE)}
     rollups = _listed_rollups(tables, ("mean", "max", "sum"), active)
-    return _join_rollups(pack_form(clean_revised_applications(stacked(tables))), rollups)
+    return _join_rollups(pack_form(clean_revised_applications(all_applications(tables))), rollups)
 
 
 def _encoded_form(form: DataFrame) -> FeatureMatrix:

@@ -11,12 +11,12 @@ from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.operators.reshaping import name_positions, stack
 from riskframe.operators.selection import apply_report, collinearity_report, sparsity_report
-from riskframe.plans.applications import ROW_KEYS, read_applications, stacked
+from riskframe.plans.applications import ROW_KEYS
 from riskframe.plans.histories import clear_milestones
 from riskframe.session import map_concurrently
 from riskframe.sources.schemas import APPLICANT, APPLICANT_HISTORIES, APPLICATION_TABLES, ID_COLUMNS
 from riskframe.sources.storage import OutputFolder, checkpointed
-from riskframe.sources.tables import read_table, read_tables
+from riskframe.sources.tables import all_applications, read_applications, read_table, read_tables
 
 # Each table to prune, with the percentage of missing values above which a column goes.
 PRUNING_RUNS = (*((name, 50) for name in ("applications", *APPLICANT_HISTORIES)), ("bureau", 30))
@@ -26,7 +26,7 @@ def drop_sparse_columns(spark: SparkSession, source_dir: str, output_dir: str |
     """Store the applications and five histories without their mostly missing columns, and report each decision."""
     output = OutputFolder(spark, output_dir)
     tables = read_tables(spark, source_dir, [*APPLICATION_TABLES, *APPLICANT_HISTORIES])
-    tables["applications"] = stacked(tables)
+    tables["applications"] = all_applications(tables)
 
     def prune(run: tuple[str, int]) -> DataFrame:
         name, percent = run

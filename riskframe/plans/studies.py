@@ -39,12 +39,7 @@ from riskframe.operators.splitting import (
     split_side,
     stratified_split,
 )
-from riskframe.plans.applications import (
-    clean_listed_applications,
-    clean_revised_applications,
-    read_applications,
-    stacked,
-)
+from riskframe.plans.applications import clean_listed_applications, clean_revised_applications
 from riskframe.plans.matrices import (
     LISTED_TABLES,
     build_listed_matrix,
@@ -55,7 +50,7 @@ from riskframe.plans.matrices import (
 from riskframe.session import map_concurrently, run_concurrently
 from riskframe.sources.schemas import APPLICANT, LABEL, SOURCE_TABLES
 from riskframe.sources.storage import OutputFolder, checkpointed, small_table
-from riskframe.sources.tables import read_tables
+from riskframe.sources.tables import all_applications, read_applications, read_tables
 
 MAIN_TOP_FEATURES = 80
 VARIANT_TOP_FEATURES = 50
@@ -84,7 +79,7 @@ def fit_on_split(
     train, valid = rows.transform(split_side, TRAIN), rows.transform(split_side, VALID)
     if settings.patience is None:
         return train_weighted(train, LABEL, settings, fills), []
-    return train_early_stopping(train, valid, LABEL, settings, fills)
+    return train_early_stopping(train, valid, APPLICANT, LABEL, settings, fills)
 
 
 def default_risk_study(
@@ -216,7 +211,7 @@ def compare_models(
     tables = read_tables(spark, source_dir, LISTED_TABLES)
     matrix, levels = _encoded(build_listed_matrix(tables))
     rows = held_out(matrix)
-    form = with_indicators(pack_form(clean_listed_applications(stacked(tables))), levels)
+    form = with_indicators(pack_form(clean_listed_applications(all_applications(tables))), levels)
     unflagged = rows.drop(["days_employed_anomaly"])
     means = fit_means(unflagged.transform(split_side, TRAIN))
     variants = {
@@ -235,7 +230,7 @@ def compare_revised_models(
     tables = read_tables(spark, source_dir, LISTED_TABLES)
     matrix, levels = _encoded(build_revised_matrix(tables))
     rows = held_out(matrix)
-    form = with_indicators(pack_form(clean_revised_applications(stacked(tables))), levels)
+    form = with_indicators(pack_form(clean_revised_applications(all_applications(tables))), levels)
     variants = {
         "applications": Variant(rows.select(form.names), BASELINE.shortened(rounds)),
         "all_tables": Variant(rows, BASELINE.shortened(rounds)),
@@ -265,13 +260,13 @@ def train_on_oversampled(
     output = OutputFolder(spark, output_dir)
     matrix, levels = _encoded(build_listed_matrix(read_tables(spark, source_dir, LISTED_TABLES)))
     rows = held_out(matrix)
-    train = rows.transform(split_side, TRAIN)
+    train, valid = rows.transform(split_side, TRAIN), rows.transform(split_side, VALID)
     fills = dict.fromkeys(rows.names, 0.0) | fit_means(train)
     balanced = oversample_smote(train.fill(fills), APPLICANT, LABEL, slack=APPROXIMATE_SLACK)
     balanced = lay_out(balanced, [APPLICANT, "gap"])
     classes = {"before": class_balance(train.rows, LABEL), "after": class_balance(balanced.rows, LABEL)}
     output.write("training_classes", stack_named(classes, "balancing"))
-    model, _ = train_early_stopping(balanced, rows.transform(split_side, VALID), LABEL, BASELINE.shortened(rounds), fills)
+    model, _ = train_early_stopping(balanced, valid, APPLICANT, LABEL, BASELINE.shortened(rounds), fills)
     return _save_and_score(replace(model, levels=levels), rows, output).drop("prediction")
 
 

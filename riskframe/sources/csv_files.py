@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from riskframe.functions.fields import MISSING_TOKENS, is_decimal, parsed, without_tokens
 from riskframe.functions.sql import first_match, literal, quoted
+from riskframe.operators.cleaning import nans_to_null
 from riskframe.operators.columns import project, storable_names, text_columns
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.matrix import FeatureMatrix
@@ -52,13 +53,17 @@ def read_csv(
     if line_breaks is None:
         line_breaks = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
+    if schema is not None and not missing_tokens:
+        return nans_to_null(reader.schema(schema).csv(path))
+
+    # Spark's reader knows a single token for null, so with several the fields are read as text and then cast.
     if schema is not None:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
     fields = reader.csv(path)
     text = project(fields, {name: without_tokens(quoted(name), missing_tokens) for name in fields.columns})
     if schema is None:
         schema = _inferred_schema(text)
-    return project(text, {field.name: _parsed_or_failed(field) for field in schema})
+    return nans_to_null(project(text, {field.name: _cast_or_fail(field) for field in schema}))
 
 
 def write_matrix_csv(matrix: FeatureMatrix, path: str, mode: str = "errorifexists") -> None:
@@ -101,9 +106,10 @@ def _inferred_schema(text: DataFrame) -> StructType:
     return StructType([StructField(name, _INFERRED_TYPES[found.get(name, "string")]) for name in text.columns])
 
 
-def _parsed_or_failed(field: StructField) -> str:
-    text = quoted(field.name)
+def _cast_or_fail(field: StructField) -> str:
+    """Outside ANSI mode a plain cast would turn an unreadable value into null unnoticed."""
+    text, kind = quoted(field.name), field.dataType.simpleString()
     if isinstance(field.dataType, StringType):
         return text
-    complaint = literal(f"column {field.name} holds a value that is no {field.dataType.simpleString()}: ")
-    return f"if({text} IS NULL, NULL, coalesce({parsed(text, field.dataType)}, raise_error({complaint} || {text})))"
+    complaint = literal(f"column {field.name} holds a value that is no {kind}")
+    return f"if({text} IS NULL, NULL, coalesce(try_cast({text} AS {kind}), raise_error({complaint})))"

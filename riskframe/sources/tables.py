@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import nans_to_null
 from riskframe.operators.columns import require_columns
+from riskframe.operators.reshaping import stack_cohorts
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import read_csv
-from riskframe.sources.schemas import SCHEMAS
+from riskframe.sources.schemas import APPLICATION_TABLES, LABEL, SCHEMAS
 from riskframe.sources.storage import matching_paths
 
 
@@ -43,3 +44,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     """Open several tables, listing their files side by side."""
     return dict(zip(names, map_concurrently(spark, lambda name: read_table(spark, source_dir, name), names)))
+
+
+def all_applications(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All applications, labelled or not, out of the opened source tables."""
+    return stack_cohorts(tables["application_train"], tables["application_test"], LABEL)
+
+
+def read_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All applications of a source folder. Those without an outcome have the label 2."""
+    return all_applications(read_tables(spark, source_dir, APPLICATION_TABLES))

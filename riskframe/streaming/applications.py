@@ -37,6 +37,11 @@ def maintain_application_intake(
     return append_stream(features, output, "intake_features", every), append_stream(rejected, output, "quarantine", every)
 
 
+def with_history(applications: DataFrame, history: DataFrame) -> FeatureMatrix:
+    """The scoring model's input: the form's features and the stored history features, for a batch or a stream."""
+    return pack_form(clean_applications(applications)).join([FeatureMatrix.pack(history, [APPLICANT])], APPLICANT)
+
+
 def prepare_scoring(source_dir: str, output: OutputFolder, rounds: int | None = QUICK_ROUNDS) -> None:
     """Store the outside-loan features, and save a model of them and the form fitted on the labelled applications."""
     spark = output.spark
@@ -46,7 +51,7 @@ def prepare_scoring(source_dir: str, output: OutputFolder, rounds: int | None =
         lambda: output.write("bureau_features", bureau_rollup(bureau, reports)),
         lambda: fit_levels(clean_applications(labelled)),
     )
-    rows = held_out(with_indicators(_with_history(labelled, history), levels))
+    rows = held_out(with_indicators(with_history(labelled, history), levels))
     model, _ = fit_on_split(rows, BASELINE.shortened(rounds))
     replace(model, levels=levels).save(output.path("model"))
 
@@ -54,7 +59,7 @@ def prepare_scoring(source_dir: str, output: OutputFolder, rounds: int | None =
 def maintain_scores(applications: DataFrame, output: OutputFolder, every: str | None = None) -> LiveTable:
     """Append each arriving application's score, using what ``prepare_scoring`` stored. Nothing is refitted."""
     model = RiskModel.load(output.path("model"))
-    matrix = _with_history(applications, output.spark.read.parquet(output.path("bureau_features")))
+    matrix = with_history(applications, output.spark.read.parquet(output.path("bureau_features")))
     matrix = matrix.transform(derive, {"loans_count": f"bigint({matrix.feature('loans_count')})"})
     return append_stream(model.predict(matrix), output, "scores", every)
 
@@ -75,7 +80,3 @@ def stream_score_applications(
     if not RiskModel.is_saved(output.path("model")):
         prepare_scoring(source_dir, output, rounds)
     return maintain_scores(replay_table(source_dir, "application_test", output), output).final()
-
-
-def _with_history(applications: DataFrame, history: DataFrame) -> FeatureMatrix:
-    return pack_form(clean_applications(applications)).join([FeatureMatrix.pack(history, [APPLICANT])], APPLICANT)

@@ -32,3 +32,7 @@ SELECT line_id, file_name, sk_id_curr, {AGE} AS age,
 FROM ({ACCEPTED_LINES}) raw
 WHERE code_gender IS DISTINCT FROM 'XNA'
 """
+
+QUARANTINED_LINES = f"""
+FROM application_csv ANTI JOIN ({ACCEPTED_LINES}) USING (line_id) WHERE line_no <> 1 AND raw_line <> ''
+"""
