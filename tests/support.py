@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskframe.sources.schemas import SCHEMAS
+from riskframe.sources.storage import small_table
 
 
 def data_dir(name: str) -> str:
@@ -57,9 +58,21 @@ def write_sources(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def frame(schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the active session."""
+    return small_table(SparkSession.active(), rows, schema)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """All rows as tuples, sorted with nulls last."""
-    return sorted(map(tuple, df.collect()), key=lambda row: [(value is None, value or 0) if value is None else (False, value) for value in row])
+    return sorted(map(tuple, df.collect()), key=lambda row: [(value is None, value) for value in row])
+
+
+def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float | None:
+    """The ROC area by comparing every positive with every negative."""
+    labels, scores = np.array(list(labels)), np.array(list(scores))
+    margins = np.sign(scores[labels == 1, None] - scores[labels == 0])
+    return (margins.mean() + 1) / 2 if margins.size else None
 
 
 def plan_of(df: DataFrame) -> str:
