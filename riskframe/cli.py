@@ -72,7 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="folder with the tables, as <name>.parquet or <name>.csv")
         command.add_argument("--output", help="folder for the result and for whatever else the job stores")
         command.add_argument("--master", help="Spark master, if neither spark-submit nor spark-defaults.conf names one")

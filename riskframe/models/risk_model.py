@@ -17,11 +17,14 @@ from riskframe.functions.sql import UP_TO_THIS_ROW, over, quoted
 from riskframe.models.settings import TreeSettings
 from riskframe.operators.encoding import Levels, with_indicators
 from riskframe.operators.matrix import FEATURES, FeatureMatrix
-from riskframe.sources.storage import matching_paths, read_text, small_table, write_text
+from riskframe.sources.storage import exists, read_text, small_table, write_text
 
 # MLlib's trees take no gaps. A value below every real one lets a single split set the gaps apart.
 MISSING = -1e30
 
+_IMPORTANCE_SCHEMA = (
+    "feature string, split_count bigint, split_share double, importance_rank int, in_top boolean, gain_share double"
+)
 _SPLIT_FEATURE = re.compile(r"If \(feature (\d+) ")
 _LEAF_VALUE = re.compile(r"Predict: (\S+)")
 _TREE_START = re.compile(r"Tree \d+ \(weight (\S+)\):")
@@ -93,20 +96,22 @@ class RiskModel:
         splits = Counter(map(int, _SPLIT_FEATURE.findall(self.trees.toDebugString)))
         gains = self.trees.featureImportances.toArray()
         ranked = sorted(enumerate(self.features), key=lambda item: (-splits[item[0]], item[1]))
+        shares = {at: splits[at] / splits.total() if splits else None for at, _ in ranked}
         rows = [
-            (name, splits[at], splits[at] / splits.total() if splits else None, rank, rank <= top and at in splits, gains[at])
+            (name, splits[at], shares[at], rank, rank <= top and at in splits, gains[at])
             for rank, (at, name) in enumerate(ranked, 1)
         ]
-        return small_table(
-            SparkSession.active(),
-            rows,
-            "feature string, split_count bigint, split_share double, importance_rank int, in_top boolean, gain_share double",
-        )
+        return small_table(SparkSession.active(), rows, _IMPORTANCE_SCHEMA)
 
     def save(self, path: str) -> None:
         """Write the trees in MLlib's format and everything else as ``model.json``, both inside ``path``."""
         self.trees.write().overwrite().save(f"{path}/trees")
-        described = {"settings": asdict(self.settings), "kept_rounds": self.rounds, "fills": self.fills, "levels": self.levels}
+        described = {
+            "settings": asdict(self.settings),
+            "kept_rounds": self.rounds,
+            "fills": self.fills,
+            "levels": self.levels,
+        }
         write_text(SparkSession.active(), f"{path}/model.json", json.dumps(described, indent=1))
 
     @classmethod
@@ -119,7 +124,7 @@ class RiskModel:
     @staticmethod
     def is_saved(path: str) -> bool:
         """Whether a ``save`` to the path ran to its end."""
-        return bool(matching_paths(SparkSession.active(), f"{path}/model.json"))
+        return exists(SparkSession.active(), f"{path}/model.json")
 
     def agrees_with(self, other: RiskModel) -> bool:
         """Whether both models give every row the same score: the same inputs, and the same trees digit for digit."""

@@ -43,8 +43,10 @@ def lay_out(matrix: FeatureMatrix, keys: Sequence[str]) -> FeatureMatrix:
     """
     cells = matrix.rows.count() * len(matrix.names)
     cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(cells / MIN_PARTITION_CELLS), cores), math.ceil(cells / MAX_PARTITION_CELLS), 1)
-    return matrix.transform(lambda rows: checkpointed(rows.repartition(partitions, *keys).sortWithinPartitions(*keys)))
+    waves = math.ceil(cells / (MAX_PARTITION_CELLS * cores))
+    partitions = max(min(math.ceil(cells / MIN_PARTITION_CELLS), waves * cores), 1)
+    ordered = matrix.rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return FeatureMatrix(checkpointed(ordered), matrix.names)
 
 
 def train_weighted(

@@ -69,9 +69,9 @@ def log1p_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def bin_values(df: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
     """Add ``bin_no``, ``lower_edge`` and ``upper_edge`` of the value's right-closed bin; null outside all bins."""
-    edge_array = f"array({literals(map(float, edges))})"
+    ends = f"array({literals(map(float, edges))})"
     numbered = derive(df, {"bin_no": bin_number(quoted(column), edges)})
-    return derive(numbered, {"lower_edge": f"get({edge_array}, bin_no - 1)", "upper_edge": f"get({edge_array}, bin_no)"})
+    return derive(numbered, {"lower_edge": f"get({ends}, bin_no - 1)", "upper_edge": f"get({ends}, bin_no)"})
 
 
 def payment_gap(df: DataFrame, paid: str, due: str) -> DataFrame:

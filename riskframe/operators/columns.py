@@ -64,7 +64,7 @@ def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     renamed = [names.get(name, name) for name in df.columns]
     if len(set(renamed)) < len(renamed):
         raise ValueError("renaming would give two columns the same name")
-    return df.toDF(*renamed)
+    return df if renamed == df.columns else df.toDF(*renamed)
 
 
 def storable_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:

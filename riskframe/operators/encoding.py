@@ -41,7 +41,7 @@ class LevelColumn(NamedTuple):
         return equals(quoted(self.source), self.level)
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str] | None = None, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def fit_levels(df: DataFrame, columns: Sequence[str] | None = None, max_levels: int = MAX_LEVELS) -> Levels:
     """The non-null levels of each text column in code point order, found in one scan."""
     columns = text_columns(df) if columns is None else list(columns)
     cells = to_cells(df, [], columns, "string")
@@ -95,7 +95,7 @@ def attach_crosstab(df: DataFrame, key: str, levels: Levels, extra: Mapping[str,
 
 
 def _indicator_array(source: str, levels: Sequence[str]) -> str:
-    """Slide a window over a constant array of zeros around one 1, which takes the same code for any number of levels."""
+    """A slice of a constant array of zeros around one 1, which is the same short code for any number of levels."""
     count = len(levels)
     ruler = f"concat(array_repeat(0D, {count - 1}), array(1D), array_repeat(0D, {count}))"
     level_no = f"coalesce(int(array_position(array({literals(levels)}), {quoted(source)})), 0)"

@@ -21,7 +21,7 @@ from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.joins import join_to_rows
 from riskframe.operators.matrix import FEATURES, FeatureMatrix
-from riskframe.operators.space_tree import SpaceTree, as_arrays, depth_for, nearest
+from riskframe.operators.space_tree import FOUND_SCHEMA, SpaceTree, as_arrays, as_lists, depth_for, nearest
 from riskframe.sources.storage import checkpointed
 
 # Tasks receive this code with the job, so executors need not have the package installed.
@@ -39,7 +39,6 @@ APPROXIMATE_SLACK = 0.5
 
 _LEVELS_PER_PASS = 8
 _SAMPLE_PER_CELL = 64
-_FOUND = "id bigint, neighbour_ids array<bigint>, distances array<double>"
 
 
 def nearest_neighbours(
@@ -80,85 +79,83 @@ def _among_copies(points: DataFrame, thinned: DataFrame, k: int) -> DataFrame:
 
 
 def _search(points: DataFrame, count: int, depth: int, k: int, slack: float) -> DataFrame:
-    cells = _cut_into_cells(points, count, depth)
+    cuts = _cut_into_cells(points, count, depth)
+    found = _search_own_cells(_with_cells(points, cuts), k, slack)
+    if depth:
+        home = checkpointed(found)
+        away = _search_other_cells(home, cuts, k, slack)
+        found = home.select(away.columns).unionByName(away)
+    pairs = found.selectExpr("id", "inline(arrays_zip(neighbour_ids, distances)) AS (neighbour_id, distance)")
+    place = f"row_number() {over(['id'], ['distance', 'neighbour_id'])} AS neighbour_no"
+    ranked = pairs.where("distance < double('inf')").selectExpr("id", place, "neighbour_id", "distance")
+    return ranked.where(f"neighbour_no <= {k}")
 
-    def as_columns(neighbour_ids: np.ndarray, distances: np.ndarray) -> dict[str, pa.Array]:
-        offsets = np.arange(0, distances.size + 1, k, dtype=np.int32)
-        return {
-            "neighbour_ids": pa.ListArray.from_arrays(offsets, neighbour_ids.ravel()),
-            "distances": pa.ListArray.from_arrays(offsets, distances.ravel()),
-        }
 
-    def search_home(cell: pa.Table) -> pa.Table:
+def _search_own_cells(located: DataFrame, k: int, slack: float) -> DataFrame:
+    def search(cell: pa.Table) -> pa.Table:
         residents = as_arrays(cell)
         found = nearest(*residents, *residents, np.full(len(cell), np.inf), k, slack)
-        point = cell["point"].cast(pa.list_(pa.float64()))
-        return pa.table({"id": cell["id"], **as_columns(*found), "point": point, "cell": cell["cell"]})
+        return found.append_column("point", as_lists(residents[1])).append_column("cell", cell["cell"])
+
+    return located.groupBy("cell").applyInArrow(search, f"{FOUND_SCHEMA}, point array<double>, cell bigint")
+
+
+def _search_other_cells(home: DataFrame, cuts: Broadcast, k: int, slack: float) -> DataFrame:
+    """Send each point to the other cells that lie nearer than the last neighbour it has so far."""
 
     def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = SpaceTree(*cuts.value)
         for batch in filter(len, batches):
-            rows, reached = cells.value.reach(as_arrays(batch)[1], batch["radius"].to_numpy() / (1 + slack))
+            rows, reached = cells.reach(as_arrays(batch)[1], batch["radius"].to_numpy() / (1 + slack))
             away = reached != batch["cell"].to_numpy()[rows]
             yield batch.drop_columns("cell").take(rows[away]).append_column("cell", pa.array(reached[away]))
 
-    def search_away(cell: pa.Table, visitors: pa.Table) -> pa.Table:
-        if not len(cell) or not len(visitors):
-            return pa.table({"id": visitors["id"][:0], **as_columns(np.zeros(0, np.int64), np.zeros(0))})
-        found = nearest(*as_arrays(cell), *as_arrays(visitors), visitors["radius"].to_numpy(), k, slack)
-        return pa.table({"id": visitors["id"], **as_columns(*found)})
+    def search(cell: pa.Table, visitors: pa.Table) -> pa.Table:
+        return nearest(*as_arrays(cell), *as_arrays(visitors), visitors["radius"].to_numpy(), k, slack)
 
-    found = _with_cells(points, cells).groupBy("cell").applyInArrow(search_home, f"{_FOUND}, point array<double>, cell bigint")
-    if depth:
-        home = checkpointed(found)
-        visits = home.selectExpr("id", "point", f"distances[{k - 1}] AS radius", "cell").mapInArrow(
-            plan_visits, "id bigint, point array<double>, radius double, cell bigint"
-        )
-        residents = home.select("id", "point", "cell").groupBy("cell")
-        away = residents.cogroup(visits.groupBy("cell")).applyInArrow(search_away, _FOUND)
-        found = home.select(away.columns).unionByName(away)
-
-    candidates = found.selectExpr("id", "inline(arrays_zip(neighbour_ids, distances)) AS (neighbour_id, distance)")
-    return (
-        candidates.where("distance < double('inf')")
-        .selectExpr("id", f"row_number() {over(['id'], ['distance', 'neighbour_id'])} AS neighbour_no", "neighbour_id", "distance")
-        .where(f"neighbour_no <= {k}")
+    visits = home.selectExpr("id", "point", f"distances[{k - 1}] AS radius", "cell").mapInArrow(
+        plan_visits, "id bigint, point array<double>, radius double, cell bigint"
     )
+    residents = home.select("id", "point", "cell")
+    return residents.groupBy("cell").cogroup(visits.groupBy("cell")).applyInArrow(search, FOUND_SCHEMA)
 
 
-def _cut_into_cells(points: DataFrame, count: int, depth: int) -> Broadcast[SpaceTree]:
-    """Grow the tree of cells several levels per pass. Each cell is cut in a task of its own, on a bounded sample."""
+def _cut_into_cells(points: DataFrame, count: int, depth: int) -> Broadcast:
+    """Broadcast the arrays of the tree of cells. Each pass cuts every cell in a task of its own, from a sample."""
     if depth > MAX_DEPTH:
         raise ValueError(f"{count} points need more than {2**MAX_DEPTH} cells; raise cell_points")
-    context = points.sparkSession.sparkContext
-    whole = SpaceTree.blank(depth)
-    cells = context.broadcast(SpaceTree.blank(0))
+    whole = SpaceTree.blank(depth).arrays()
+
+    def top(levels: int) -> Broadcast:
+        return points.sparkSession.sparkContext.broadcast([values[: 2**levels] for values in whole.values()])
+
     for done in range(0, depth, _LEVELS_PER_PASS):
         levels = min(_LEVELS_PER_PASS, depth - done)
         share = _SAMPLE_PER_CELL * 2 ** (done + levels) / count
         sample = points.where(f"{uniform_draw('id', done)} < {literal(share)}")
-        cuts = _further_cuts(_with_cells(sample, cells), levels).toArrow()
-        for name, values in whole._asdict().items():
+        cuts = _further_cuts(_with_cells(sample, top(done)), levels).toArrow()
+        for name, values in whole.items():
             values[cuts["node"].to_numpy()] = cuts[name].to_numpy()
-        cells = context.broadcast(SpaceTree(*(values[: 2 ** (done + levels)] for values in whole)))
-    return cells
+    return top(depth)
 
 
 def _further_cuts(sample: DataFrame, levels: int) -> DataFrame:
-    def cut_cell(cell: pa.Table) -> pa.Table:
+    def cut(cell: pa.Table) -> pa.Table:
         subtree = SpaceTree.fit(*as_arrays(cell), levels)
         root = cell["cell"][0].as_py()
         nodes = np.concatenate([np.arange(root << level, (root + 1) << level) for level in range(levels)])
-        return pa.table({"node": nodes, **{name: values[1:] for name, values in subtree._asdict().items()}})
+        return pa.table({"node": nodes, **{name: values[1:] for name, values in subtree.arrays().items()}})
 
-    return sample.groupBy("cell").applyInArrow(cut_cell, "node bigint, axis int, cut double, tie_id bigint")
+    return sample.groupBy("cell").applyInArrow(cut, "node bigint, axis int, cut double, tie_id bigint")
 
 
-def _with_cells(points: DataFrame, cells: Broadcast[SpaceTree]) -> DataFrame:
-    if cells.value.depth == 0:
+def _with_cells(points: DataFrame, cuts: Broadcast) -> DataFrame:
+    if SpaceTree(*cuts.value).depth == 0:
         return derive(points, {"cell": "1L"})
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = SpaceTree(*cuts.value)
         for batch in filter(len, batches):
-            yield batch.append_column("cell", pa.array(cells.value.locate(*as_arrays(batch))))
+            yield batch.append_column("cell", pa.array(cells.locate(*as_arrays(batch))))
 
     return points.mapInArrow(locate, "id bigint, point array<double>, cell bigint")

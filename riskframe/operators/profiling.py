@@ -5,7 +5,7 @@ A profile reads all of its columns together, never one column per job.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.aggregate import StatisticSpec, statistic, statistics
 from riskframe.functions.scalar import ratio
-from riskframe.functions.sql import as_rows, first_match, literal, quoted
+from riskframe.functions.sql import first_match, literal, quoted
 from riskframe.operators.cleaning import bin_values, fill_constant
 from riskframe.operators.columns import derive, exact_names, numeric_columns, project, select_columns, text_columns
 from riskframe.operators.grouping import aggregate, group_size
 from riskframe.operators.joins import attach_features
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.ordering import number_rows, small_rank
-from riskframe.operators.quantiles import QUARTILES, exact_quantiles, sketch_quantiles
+from riskframe.operators.quantiles import MERGE_PART, QUARTILES, exact_quantiles, sketch_quantiles
 from riskframe.operators.reshaping import name_positions, stack_named, to_cells
 from riskframe.sources.storage import small_table
 
@@ -66,14 +66,15 @@ def missing_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def missing_profile(df: DataFrame) -> DataFrame:
-    """Each column's ``total`` and ``percent`` of missing cells, and its ``missing_rank`` from the emptiest."""
+def missing_profile(df: DataFrame, top: int | None = None) -> DataFrame:
+    """``total`` and ``percent`` of missing cells and ``missing_rank``, of all columns or the ``top`` emptiest."""
     figures = {
         "total": "missing_count",
         "percent": ratio("100D * missing_count", "row_count"),
         "missing_rank": small_rank(["-missing_count", "column_name"]),
     }
-    return project(missing_counts(df), figures, keep=["column_name"])
+    profile = project(missing_counts(df), figures, keep=["column_name"])
+    return profile if top is None else profile.where(f"missing_rank <= {top}")
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -140,17 +141,17 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def distinct_counts_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``value_count`` and its ``distinct_estimate``, from one scan and no shuffle of values."""
-
-    def figures(name: str) -> dict[str, str]:
-        # Hashing first gives the sketch one input type, and keeps it from skipping empty text.
-        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        return {
-            "column_name": literal(name),
-            "value_count": f"count({quoted(name)})",
-            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))",
-        }
-
-    return df.selectExpr(as_rows(map(figures, columns)))
+    # Hashing first gives the sketch one input type, and keeps it from skipping empty text.
+    hashes = project(df, {name: f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))" for name in columns})
+    parts = aggregate(
+        derive(to_cells(hashes, [], columns, "bigint"), {"_part": MERGE_PART}),
+        ["position", "_part"],
+        {"_count": "count(value)", "_sketch": f"hll_sketch_agg(value, {SKETCH_BITS})"},
+    )
+    figures = {"value_count": "sum(_count)", "distinct_estimate": "hll_sketch_estimate(hll_union_agg(_sketch))"}
+    listed = small_table(df.sparkSession, enumerate(columns), "position int, column_name string")
+    estimates = listed.join(aggregate(parts, ["position"], figures), "position", "left")
+    return fill_constant(estimates.drop("position"), 0)
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -184,8 +185,8 @@ def segment_summary(df: DataFrame, keys: Sequence[str], spec: StatisticSpec) ->
     with_median = [column for column, names in spec.items() if "median" in names]
     if with_median:
         middles = exact_quantiles(to_cells(df, keys, with_median), [*keys, "position"], "value", {"middle": 0.5})
-        side_by_side = {f"{name}_median": f"max(if(position = {at}, middle, NULL))" for at, name in enumerate(with_median)}
-        summary = summary.join(aggregate(middles, keys, side_by_side), keys, "left")
+        medians = {f"{name}_median": f"max(if(position = {at}, middle, NULL))" for at, name in enumerate(with_median)}
+        summary = summary.join(aggregate(middles, keys, medians), keys, "left")
     return select_columns(summary, [*keys, *(f"{column}_{name}" for column, names in spec.items() for name in names)])
 
 
@@ -215,7 +216,8 @@ def _numbers(df: DataFrame, columns: Sequence[str] | None) -> FeatureMatrix:
 
 
 def _description(numbers: FeatureMatrix, figures: DataFrame, shown: Sequence[str]) -> DataFrame:
-    return numbers.report(figures).selectExpr("feature AS column_name", "coalesce(value_count, 0) AS value_count", *shown)
+    report = numbers.report(figures)
+    return report.selectExpr("feature AS column_name", "coalesce(value_count, 0) AS value_count", *shown)
 
 
 def _default_figures(label: str) -> dict[str, str]:

@@ -16,8 +16,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # A KLL sketch of this size takes at most 400 kB, and is off by less than 0.0003 in rank 99 times in 100.
 SKETCH_SIZE = 16_384
 
-# A group's sketches are first merged in this many parts, so that no task gathers one from every partition.
-MERGE_PARTS = 512
+# A group's sketches are first merged in parts, so that no task gathers one from every partition.
+MERGE_PART = "spark_partition_id() % 512"
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probabilities: Mapping[str, float]) -> DataFrame:
@@ -54,7 +54,7 @@ def sketch_quantiles(df: DataFrame, by: Sequence[str], column: str, probabilitie
     """
     value = f"double({quoted(column)})"
     parts = aggregate(
-        derive(df.where(f"{value} IS NOT NULL"), {"_part": f"spark_partition_id() % {MERGE_PARTS}"}),
+        derive(df.where(f"{value} IS NOT NULL"), {"_part": MERGE_PART}),
         [*by, "_part"],
         {
             "_count": "count(*)",

@@ -6,19 +6,24 @@ The same tree cuts all points into cells, one per Spark group, and a cell into l
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+FOUND_SCHEMA = "id bigint, neighbour_ids array<bigint>, distances array<double>"
+
 LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 8192
 _AXIS_SAMPLE = 256
 _ROUNDING_MARGIN = 1 + 1e-9
 
 
-class SpaceTree(NamedTuple):
+@dataclass
+class SpaceTree:
     """A complete binary tree of cuts. Node 1 is the root, and node n has the children 2n and 2n + 1.
 
     A point goes right if its (coordinate, id) lies above the node's (cut, tie_id). The id keeps the
@@ -53,6 +58,10 @@ class SpaceTree(NamedTuple):
     def depth(self) -> int:
         return len(self.axis).bit_length() - 1
 
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The tree's fields in order, each with one entry per node."""
+        return {"axis": self.axis, "cut": self.cut, "tie_id": self.tie_id}
+
     def locate(self, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The leaf of each point."""
         nodes, rows = np.ones(len(ids), np.int64), np.arange(len(ids))
@@ -66,7 +75,7 @@ class SpaceTree(NamedTuple):
 
         Crossing a cut changes the distance to the box along that one axis only (Arya and Mount, 1993).
         """
-        low, high = self._extents()
+        low, high = self._extents
         rows, nodes, squared = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros(len(points))
         limit = np.square(radius) * _ROUNDING_MARGIN
         for _ in range(self.depth):
@@ -81,6 +90,7 @@ class SpaceTree(NamedTuple):
             squared = np.concatenate([squared, across[crosses]])
         return rows, nodes
 
+    @cached_property
     def _extents(self) -> tuple[np.ndarray, np.ndarray]:
         """The ends of each node's box along the axis that the node cuts."""
         low, high = np.full(len(self.cut), -np.inf), np.full(len(self.cut), np.inf)
@@ -96,7 +106,13 @@ class SpaceTree(NamedTuple):
 
 def as_arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ``id`` column as a vector and the ``point`` column as a matrix."""
-    return rows["id"].to_numpy(), pc.list_flatten(rows["point"]).to_numpy().reshape(len(rows), -1)
+    coordinates = pc.list_flatten(rows["point"]).to_numpy()
+    return rows["id"].to_numpy(), coordinates.reshape(len(rows), -1 if len(rows) else 0)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
 def depth_for(points: int, per_leaf: int) -> int:
@@ -112,7 +128,7 @@ def nearest(
     radius: np.ndarray,
     k: int,
     slack: float,
-) -> tuple[np.ndarray, np.ndarray]:
+) -> pa.Table:
     """The ids and distances of each query's ``k`` nearest points within its radius, ties to the smaller id.
 
     A query never finds its own id. Places that stay empty have an infinite distance.
@@ -135,7 +151,7 @@ def nearest(
         best_ids[rows], best[rows] = np.take_along_axis(all_ids, order, 1), np.take_along_axis(distances, order, 1)
 
     by_home = np.argsort(homes, kind="stable")
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+    for start in range(0, len(queries) if leaves else 0, _QUERIES_AT_ONCE):
         chunk = by_home[start : start + _QUERIES_AT_ONCE]
         for leaf, rows in _grouped(homes[chunk], chunk):
             compare(leaf, rows)
@@ -143,7 +159,7 @@ def nearest(
         away = reached != homes[chunk[rows]]
         for leaf, visitors in _grouped(reached[away], chunk[rows[away]]):
             compare(leaf, visitors)
-    return best_ids, best
+    return pa.table({"id": query_ids, "neighbour_ids": as_lists(best_ids), "distances": as_lists(best)})
 
 
 def _widest_axis(sample: np.ndarray) -> int:
@@ -159,7 +175,7 @@ def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.sqrt(squared)
 
 
-def _grouped(labels: np.ndarray, values: np.ndarray):
+def _grouped(labels: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(labels, kind="stable")
     names, starts = np.unique(labels[order], return_index=True)
     return zip(names.tolist(), np.split(values[order], starts[1:]))

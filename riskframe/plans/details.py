@@ -56,8 +56,9 @@ def entity_history(spark: SparkSession, source_dir: str, applicant: int | None =
 
 def payment_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every payment, the share of the amount due that was paid and the amount left."""
-    payments = read_table(spark, source_dir, "installments_payments").select(*PAYMENT_KEYS, "amt_instalment", "amt_payment")
-    return cleaning.payment_gap(payments, "amt_payment", "amt_instalment")
+    payments = read_table(spark, source_dir, "installments_payments")
+    amounts = payments.select(*PAYMENT_KEYS, "amt_instalment", "amt_payment")
+    return cleaning.payment_gap(amounts, paid="amt_payment", due="amt_instalment")
 
 
 def window_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,9 +97,9 @@ def bureau_row_features(spark: SparkSession, source_dir: str, output_dir: str |
 
     counts = encoding.level_columns(levels, bureau.columns)
     statuses = {count.level: quoted(count.name) for count in counts if count.source == "credit_active"}
-    own_type = first_match(((count.condition, quoted(count.name)) for count in counts if count.source == "credit_type"), "0L")
+    types = [(count.condition, quoted(count.name)) for count in counts if count.source == "credit_type"]
     shown = {name: statuses.get(status, "0L") for name, status in STATUS_COUNTS.items()}
-    shown |= {"same_type_count": own_type} | {name: name for name in record}
+    shown |= {"same_type_count": first_match(types, "0L")} | {name: name for name in record}
     return project(stored, shown, keep=[OUTSIDE_LOAN, APPLICANT, "loans_count"])
 
 

@@ -39,7 +39,9 @@ WINDOW applicant AS (PARTITION BY sk_id_curr)
 """
 
 LOAN_CROSS_TABLES = f"""
-WITH loans AS (FROM {cells("bureau", ["credit_active", "credit_type"], "sk_id_curr", "VARCHAR")} WHERE value IS NOT NULL)
+WITH loans AS (
+    FROM {cells("bureau", ["credit_active", "credit_type"], "sk_id_curr", "VARCHAR")} WHERE value IS NOT NULL
+)
 SELECT column_name, sk_id_curr, level, count(*) FILTER (value = level) AS loan_count
 FROM loans JOIN (SELECT DISTINCT column_name, value AS level FROM loans) USING (column_name)
 GROUP BY column_name, sk_id_curr, level

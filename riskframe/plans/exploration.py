@@ -15,7 +15,7 @@ from riskframe.operators.quantiles import sketch_quantiles
 from riskframe.operators.reshaping import stack_named
 from riskframe.plans.applications import AMOUNTS, CONTACT_COUNT, ROW_KEYS, with_years
 from riskframe.plans.histories import LATE_RATIO
-from riskframe.session import map_concurrently
+from riskframe.session import map_concurrently, map_values_concurrently
 from riskframe.sources.schemas import (
     APPLICANT,
     APPLICATION_TABLES,
@@ -50,10 +50,10 @@ def application_profile_report(spark: SparkSession, source_dir: str, output_dir:
     in_years = with_years(applications)
     reports = {
         "column_profile": lambda: profiling.column_profile(applications),
-        "tenure_and_age_by_income_type": lambda: profiling.segment_summary(in_years, ["name_income_type"], TENURE_AND_AGE),
+        "income_types": lambda: profiling.segment_summary(in_years, ["name_income_type"], TENURE_AND_AGE),
         "histograms": lambda: profiling.histogram(in_years, ["age", "years_employed"]),
         "class_balance": lambda: profiling.class_balance(applications, LABEL),
-        "emptiest_columns": lambda: profiling.missing_profile(applications).where(f"missing_rank <= {EMPTIEST_COLUMNS}"),
+        "emptiest_columns": lambda: profiling.missing_profile(applications, top=EMPTIEST_COLUMNS),
         "level_frequencies": lambda: profiling.category_frequencies(applications),
         "default_rate_by_age": lambda: profiling.target_rate_by_bin(in_years, "age", AGE_EDGES, LABEL),
         "contact_channels": lambda: _by_contact_channels(applications),
@@ -97,8 +97,8 @@ def describe_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of the numeric columns of applications and payments."""
     tables = read_tables(spark, source_dir, [*APPLICATION_TABLES, "installments_payments"])
     inputs = {"applications": all_applications(tables), "installments_payments": tables["installments_payments"]}
-    described = map_concurrently(spark, lambda df: profiling.describe_numeric(df.drop(*ID_COLUMNS, LABEL)), inputs.values())
-    return stack_named(dict(zip(inputs, described)))
+    measures = {name: df.drop(*ID_COLUMNS, LABEL) for name, df in inputs.items()}
+    return stack_named(map_values_concurrently(spark, profiling.describe_numeric, measures))
 
 
 def describe_histories_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +112,8 @@ def distinct_counts_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate how many applicants, loans and levels each history holds, to size joins and encodings."""
 
     def estimates(df: DataFrame) -> DataFrame:
-        return profiling.distinct_counts_approx(df, [name for name in ID_COLUMNS if name in df.columns] + text_columns(df))
+        ids = [name for name in ID_COLUMNS if name in df.columns]
+        return profiling.distinct_counts_approx(df, ids + text_columns(df))
 
     return stack_named({name: estimates(df) for name, df in read_tables(spark, source_dir, HISTORY_TABLES).items()})
 
@@ -154,7 +155,8 @@ def target_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def target_rate_by_late_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """The default rate by how often the applicant was late on their worst outside loan."""
-    applications, bureau, reports = read_tables(spark, source_dir, ["application_train", "bureau", "bureau_balance"]).values()
+    tables = read_tables(spark, source_dir, ["application_train", "bureau", "bureau_balance"])
+    applications, bureau, reports = tables.values()
     worst = {"loans_count": "count(*)", "worst_late_ratio": "max(late_ratio)"}
     lateness = rollup_through(reports, bureau, OUTSIDE_LOAN, APPLICANT, LATE_RATIO, worst)
     band = first_match((condition, f"'{name}'") for name, condition in LATENESS_BANDS.items())

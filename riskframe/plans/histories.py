@@ -6,7 +6,7 @@ join to the applications. An applicant with a very long history therefore costs
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +47,8 @@ RECENT_PERIODS = {"6m": 183, "12m": 365}
 
 def delinquency(reports: DataFrame) -> DataFrame:
     """Each outside loan's number of monthly reports, of late ones, and the late share. Also works on a stream."""
-    return aggregate(reports, [OUTSIDE_LOAN], {"tot_count": "count(*)", "late_count": count_where(IS_LATE), **LATE_RATIO})
+    figures = {"tot_count": "count(*)", "late_count": count_where(IS_LATE), **LATE_RATIO}
+    return aggregate(reports, [OUTSIDE_LOAN], figures)
 
 
 def bureau_rollup(bureau: DataFrame, reports: DataFrame, skip: Collection[str] = ()) -> DataFrame:
@@ -129,7 +130,7 @@ def applicant_credit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         "amt_credit_debit_ratio",
         "bureau_late_ratio_mean",
     )
-    return attach_features(select_columns(all_applications(tables), ROW_KEYS), [summary], APPLICANT)
+    return _per_application(tables, summary)
 
 
 def bureau_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -193,7 +194,7 @@ def payment_gap_features(spark: SparkSession, source_dir: str) -> DataFrame:
         "short_rate": rate_where("payment_diff > 0", empty=0.0),
         **statistics({"payment_ratio": ("mean", "min"), "payment_diff": ("mean", "max", "sum")}),
     }
-    return attach_features(select_columns(all_applications(tables), ROW_KEYS), [aggregate(gaps, [APPLICANT], features)], APPLICANT)
+    return _per_application(tables, aggregate(gaps, [APPLICANT], features))
 
 
 def replace_infinite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,7 +204,11 @@ def replace_infinite(spark: SparkSession, source_dir: str) -> DataFrame:
         ratio_without_infinity(tables["bureau"], *DEBT_RATIO),
         ratio_without_infinity(tables["installments_payments"], *PAID_RATIO),
     ]
-    return attach_features(select_columns(all_applications(tables), ROW_KEYS), ratios, APPLICANT)
+    return _per_application(tables, *ratios)
+
+
+def _per_application(tables: Mapping[str, DataFrame], *rollups: DataFrame) -> DataFrame:
+    return attach_features(select_columns(all_applications(tables), ROW_KEYS), rollups, APPLICANT)
 
 
 def _joined_before(column: str, rollup: DataFrame, further: DataFrame) -> DataFrame:

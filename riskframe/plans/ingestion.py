@@ -31,9 +31,12 @@ def load_source_tables(spark: SparkSession, source_dir: str, output_dir: str | N
 
     The output folder then serves as the source folder of any other job.
     """
-    delivered = {f"{name}.parquet": read_csv(spark, csv_path(source_dir, name), SCHEMAS[name]) for name in SOURCE_TABLES}
-    stored = OutputFolder(spark, output_dir).write_all(delivered)
-    return table_shapes(dict(zip(SOURCE_TABLES, stored.values())), count_missing=True)
+    output = OutputFolder(spark, output_dir)
+
+    def load(name: str) -> DataFrame:
+        return output.write(f"{name}.parquet", read_csv(spark, csv_path(source_dir, name), SCHEMAS[name]))
+
+    return table_shapes(dict(zip(SOURCE_TABLES, map_concurrently(spark, load, SOURCE_TABLES))), count_missing=True)
 
 
 def csv_scan(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +63,7 @@ def csv_sink(spark: SparkSession, source_dir: str, output_dir: str | None = None
     cohorts = dict(zip(("labelled.csv", "unlabelled.csv"), split_cohorts(read_applications(spark, source_dir), LABEL)))
 
     def round_trip(name: str) -> DataFrame:
-        write_csv(cohorts[name], output.path(name), mode="overwrite")
+        write_csv(cohorts[name], output.claim(name), mode="overwrite")
         return read_csv(spark, output.path(name), cohorts[name].schema, missing_tokens=())
 
     return stack_cohorts(*map_concurrently(spark, round_trip, cohorts), LABEL)

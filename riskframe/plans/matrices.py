@@ -25,8 +25,13 @@ from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.reshaping import labelled_rows, stack, to_long
 from riskframe.operators.selection import collinearity_report, drop_sparse_features, dropped_names, sparsity_report
 from riskframe.plans import histories
-from riskframe.plans.applications import ROW_KEYS, clean_applications, clean_listed_applications, clean_revised_applications
-from riskframe.session import map_concurrently, run_concurrently
+from riskframe.plans.applications import (
+    ROW_KEYS,
+    clean_applications,
+    clean_listed_applications,
+    clean_revised_applications,
+)
+from riskframe.session import map_values_concurrently, run_concurrently
 from riskframe.sources.csv_files import read_matrix_csv, write_matrix_csv
 from riskframe.sources.schemas import (
     APPLICANT,
@@ -88,7 +93,7 @@ def build_main_matrix(tables: Mapping[str, DataFrame]) -> MainMatrix:
     """
     sources = {"applications": all_applications(tables), **{name: tables[name] for name in APPLICANT_HISTORIES}}
     spark = sources["applications"].sparkSession
-    sparse = dict(zip(sources, map_concurrently(spark, lambda df: dropped_names(sparsity_report(df)), sources.values())))
+    sparse = map_values_concurrently(spark, lambda df: dropped_names(sparsity_report(df)), sources)
     form, *rollups = run_concurrently(
         spark,
         lambda: _encoded_form(clean_applications(sources["applications"]).drop(*sparse["applications"])),
@@ -99,7 +104,8 @@ def build_main_matrix(tables: Mapping[str, DataFrame]) -> MainMatrix:
         lambda: histories.installment_rollup(tables["installments_payments"], sparse["installments_payments"]),
     )
     joined = _join_rollups(form, rollups)
-    return MainMatrix({name: df.drop(*sparse[name]) for name, df in sources.items()}, joined, drop_sparse_features(joined))
+    pruned_sources = {name: df.drop(*sparse[name]) for name, df in sources.items()}
+    return MainMatrix(pruned_sources, joined, drop_sparse_features(joined))
 
 
 def build_listed_matrix(tables: Mapping[str, DataFrame]) -> FeatureMatrix:
@@ -146,9 +152,9 @@ def _listed_rollups(
 
 def _join_rollups(form: FeatureMatrix, rollups: Sequence[DataFrame]) -> FeatureMatrix:
     joined = form.join([FeatureMatrix.pack(rollup, [APPLICANT]) for rollup in rollups], APPLICANT)
-    joined, applicants = run_concurrently(form.rows.sparkSession, lambda: joined.transform(checkpointed), form.rows.count)
-    require_one_row_per_key(joined.rows, APPLICANT, applicants)
-    return joined
+    rows, applicants = run_concurrently(form.rows.sparkSession, lambda: checkpointed(joined.rows), form.rows.count)
+    require_one_row_per_key(rows, APPLICANT, applicants)
+    return FeatureMatrix(rows, joined.names)
 
 
 def feature_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -191,7 +197,7 @@ def export_feature_matrix(spark: SparkSession, source_dir: str, output_dir: str
     matrix = _zero_for_infinite(matrix, tables["installments_payments"], "instal_", *histories.PAID_RATIO)
     matrix = matrix.select(stages.pruned.names)
 
-    path = OutputFolder(spark, output_dir).path("feature_matrix.csv")
+    path = OutputFolder(spark, output_dir).claim("feature_matrix.csv")
     filled = matrix.fill(fit_means(matrix))
     write_matrix_csv(filled, path, mode="overwrite")
 

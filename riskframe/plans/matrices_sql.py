@@ -36,7 +36,8 @@ def _history_origins() -> str:
     """Each history feature in order, with the table and column whose pruning takes it along."""
     origins = []
     for name, (_, prefix, names, further) in ROLLUPS.items():
-        origins += [(feature, name, column) for column in measures(name) for feature in named_statistics(prefix, [column], names)]
+        for column in measures(name):
+            origins += [(feature, name, column) for feature in named_statistics(prefix, [column], names)]
         origins += [(feature, name, "") for feature in further]
     return ", ".join(str((place, *origin)) for place, origin in enumerate(origins))
 

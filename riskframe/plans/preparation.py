@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sql import array_of, as_rows, first_match, literal, quoted
+from riskframe.functions.sql import aliased, array_of, as_rows, first_match, literal, quoted
 from riskframe.operators import encoding, imputation
 from riskframe.operators.columns import numeric_columns, project, rename_columns, text_columns
 from riskframe.operators.matrix import FeatureMatrix
@@ -32,7 +32,8 @@ def drop_sparse_columns(spark: SparkSession, source_dir: str, output_dir: str |
         name, percent = run
         report = checkpointed(sparsity_report(tables[name], percent / 100))
         output.write(f"{name}_{percent}", apply_report(tables[name], report))
-        return report.drop("row_count").selectExpr(f"{literal(name)} AS table_name", f"{percent} AS threshold_percent", "*")
+        run_columns = aliased({"table_name": literal(name), "threshold_percent": literal(percent)})
+        return report.drop("row_count").selectExpr(*run_columns, "*")
 
     return stack(map_concurrently(spark, prune, PRUNING_RUNS))
 
@@ -94,7 +95,7 @@ def one_hot(spark: SparkSession, source_dir: str, output_dir: str | None = None)
 def fit_apply_preprocessing(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save medians, scales and levels from the labelled applications, then apply them to the new ones."""
     labelled, new = read_tables(spark, source_dir, APPLICATION_TABLES).values()
-    path = OutputFolder(spark, output_dir).path("preprocessor.json")
+    path = OutputFolder(spark, output_dir).claim("preprocessor.json")
     Preprocessor.fit(labelled, numeric_columns(labelled, ROW_KEYS), text_columns(labelled)).save(spark, path)
     features = Preprocessor.load(spark, path).transform(new, keep=[APPLICANT])
     cells = features.cells().selectExpr(APPLICANT, "position + 1 AS feature_no", "position", "value")

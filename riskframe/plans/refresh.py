@@ -40,6 +40,7 @@ def refresh_card_features(spark: SparkSession, source_dir: str, output_dir: str
     """Store the statistics of the older card months, merge the newest month in, and return all in long form."""
     statements = read_table(spark, source_dir, "credit_card_balance")
     store = KeyedTable(spark, OutputFolder(spark, output_dir).path("card_summaries"), [APPLICANT])
-    apply_card_delivery(store, statements.where(f"months_balance < {NEWEST_MONTH} OR months_balance IS NULL"), "history")
-    apply_card_delivery(store, statements.where(f"months_balance >= {NEWEST_MONTH}"), "newest-month")
+    is_new = f"months_balance >= {NEWEST_MONTH}"
+    apply_card_delivery(store, statements.where(f"NOT {is_new} OR months_balance IS NULL"), "history")
+    apply_card_delivery(store, statements.where(is_new), "newest-month")
     return card_statistics(store).to_long()

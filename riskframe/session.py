@@ -55,6 +55,13 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
         return [future.result() for future in pending]
 
 
+def map_values_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Mapping[str, Item]
+) -> dict[str, Result]:
+    """``map_concurrently`` for named items, with each result under its item's name."""
+    return dict(zip(items, map_concurrently(spark, action, items.values())))
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run different independent Spark actions side by side and return their results in order."""
     return map_concurrently(spark, lambda action: action(), actions)

@@ -15,9 +15,11 @@ from riskframe.operators.grouping import aggregate
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.reshaping import name_positions, to_cells
 from riskframe.session import session_settings
+from riskframe.sources.storage import largest_file_size
 
 # A file that may hold quoted line breaks is read by one task, so written files are kept short.
 MAX_RECORDS_PER_FILE = 500_000
+MAX_UNSPLIT_BYTES = 256 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -41,29 +43,27 @@ def read_csv(
     schema: StructType | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     line_breaks: bool | None = None,
+    open_schema: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file or folder. Empty fields and the missing tokens become null.
 
     With a schema, a header that differs from it or a value that does not fit its type fails the
-    job. Without one, types are inferred from all values, which costs one more scan.
+    job. Without one, types are inferred from all values, which costs one more scan. An
+    ``open_schema`` only fixes the types of the columns that it names, and the header decides the rest.
 
-    ``line_breaks`` tells whether quoted text may span lines, and is assumed of any table with text.
-    Turn it off to let Spark split one very large file over many tasks.
+    ``line_breaks`` tells whether quoted text may span lines. If so, each file is read by one task. By
+    default that is assumed of small files, and looked up in one more scan if any file is large.
     """
-    if line_breaks is None:
-        line_breaks = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
+    line_breaks = _may_span_lines(spark, path) if line_breaks is None else line_breaks
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
-    if schema is not None and not missing_tokens:
+    if schema is None or open_schema:
+        text = _without_tokens(reader.csv(path), missing_tokens)
+        return _cast(text, _inferred_schema(text, schema or StructType()))
+    if not missing_tokens:
         return nans_to_null(reader.schema(schema).csv(path))
-
     # Spark's reader knows a single token for null, so with several the fields are read as text and then cast.
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
-    fields = reader.csv(path)
-    text = project(fields, {name: without_tokens(quoted(name), missing_tokens) for name in fields.columns})
-    if schema is None:
-        schema = _inferred_schema(text)
-    return nans_to_null(project(text, {field.name: _cast_or_fail(field) for field in schema}))
+    all_text = StructType([StructField(name, StringType()) for name in schema.names])
+    return _cast(_without_tokens(reader.schema(all_text).csv(path), missing_tokens), schema)
 
 
 def write_matrix_csv(matrix: FeatureMatrix, path: str, mode: str = "errorifexists") -> None:
@@ -98,12 +98,31 @@ def infer_types(text: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     )
     figures = {"missing_count": "count(*) - count(value)", "inferred_type": narrowest}
     found = aggregate(to_cells(text, by, columns, "string"), [*by, "position"], figures)
-    return name_positions(found.selectExpr(*map(quoted, by), "position + 1 AS column_no", "position", *figures), columns)
+    numbered = found.selectExpr(*map(quoted, by), "position + 1 AS column_no", "position", *figures)
+    return name_positions(numbered, columns)
+
+
+def _may_span_lines(spark: SparkSession, path: str) -> bool:
+    """A record can go on in the next line only if its line holds an odd number of quotes."""
+    if largest_file_size(spark, path) <= MAX_UNSPLIT_BYTES:
+        return True
+    return not spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
 
+def _without_tokens(fields: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
+    return project(fields, {name: without_tokens(quoted(name), missing_tokens) for name in fields.columns})
 
-def _inferred_schema(text: DataFrame) -> StructType:
-    found = {row.column_name: row.inferred_type for row in infer_types(text, text.columns).collect()}
-    return StructType([StructField(name, _INFERRED_TYPES[found.get(name, "string")]) for name in text.columns])
+
+def _inferred_schema(text: DataFrame, known: StructType) -> StructType:
+    types = {field.name.lower(): field.dataType for field in known}
+    if unknown := [name for name in text.columns if name.lower() not in types]:
+        found = infer_types(text, unknown).collect()
+        types |= {row.column_name.lower(): _INFERRED_TYPES[row.inferred_type] for row in found}
+    return StructType([StructField(name, types.get(name.lower(), StringType())) for name in text.columns])
+
+
+def _cast(text: DataFrame, schema: StructType) -> DataFrame:
+    return nans_to_null(project(text, {field.name: _cast_or_fail(field) for field in schema}))
 
 
 def _cast_or_fail(field: StructField) -> str:

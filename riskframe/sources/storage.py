@@ -48,16 +48,27 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def _on_file_system(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path, on any file system that Spark can read."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.exists(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern, sorted, on any file system that Spark can read."""
+    """The existing paths that match a glob pattern, sorted."""
     file_system, location = _on_file_system(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def largest_file_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of the largest file at or under the path. No file is opened."""
+    return spark.read.format("binaryFile").load(path).selectExpr("coalesce(max(length), 0)").first()[0]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, such as a marker or a model's settings."""
     file_system, location = _on_file_system(spark, path)
@@ -81,8 +92,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 class OutputFolder:
     """The folder under which one job keeps its named results.
 
-    Writing a name again replaces that result and touches nothing else. Without a ``root``, the job
-    gets a new folder inside the shared folder.
+    Writing a name again replaces that result and touches nothing else. A file or folder that was
+    there before, and is no such result, is never overwritten. Without a ``root``, the job gets a new
+    folder inside the shared folder.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -93,9 +105,18 @@ class OutputFolder:
         """Where the result of that name lies."""
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of a result that is about to be written or replaced. Fails if something else lies there."""
+        marker = self.path(f"_results/{name}.claimed")
+        if not exists(self.spark, marker):
+            if exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} exists and is no result of an earlier run")
+            write_text(self.spark, marker, "")
+        return self.path(name)
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table and return the stored copy, so that later steps do not compute it again."""
-        df.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        df.write.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import nans_to_null
-from riskframe.operators.columns import require_columns
+from riskframe.operators.columns import rename_columns, require_columns
 from riskframe.operators.reshaping import stack_cohorts
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.schemas import APPLICATION_TABLES, LABEL, SCHEMAS
-from riskframe.sources.storage import matching_paths
+from riskframe.sources.storage import exists
 
 
 def parquet_path(source_dir: str, name: str) -> str:
@@ -28,17 +28,19 @@ def csv_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Open ``<name>.parquet``, or else ``<name>.csv``, with NaN read as null.
 
-    A table that lacks a declared column is refused. A stored table may have further columns, which
-    jobs over "every numeric column" then pick up.
+    Column names are read in lower case, and a table that lacks a declared column is refused. It may
+    have further columns, which jobs over "every numeric column" then pick up.
     """
     stored, delivered = parquet_path(source_dir, name), csv_path(source_dir, name)
-    if matching_paths(spark, stored):
-        table = spark.read.parquet(stored)
-        require_columns(table, SCHEMAS[name].names, name)
-        return nans_to_null(table)
-    if matching_paths(spark, delivered):
-        return read_csv(spark, delivered, SCHEMAS[name])
-    raise FileNotFoundError(f"neither {stored} nor {delivered} exists")
+    if exists(spark, stored):
+        table = nans_to_null(spark.read.parquet(stored))
+    elif exists(spark, delivered):
+        table = read_csv(spark, delivered, SCHEMAS[name], open_schema=True)
+    else:
+        raise FileNotFoundError(f"neither {stored} nor {delivered} exists")
+    table = rename_columns(table, {column: column.lower() for column in table.columns})
+    require_columns(table, SCHEMAS[name].names, name)
+    return table
 
 
 def read_tables(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -21,7 +21,7 @@ from riskframe.sources.csv_lines import REASON
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import read_tables
-from riskframe.streaming.feeds import replay_table
+from riskframe.streaming.feeds import lookup_table, replay_table
 from riskframe.streaming.sinks import LiveTable, append_stream
 
 INTAKE_COLUMNS = ("line_id", "file_name", APPLICANT, "age", "years_employed", *AFFORDABILITY, "contact_cnt")
@@ -34,7 +34,7 @@ def maintain_application_intake(
     parsed = parse_application_lines(lines)
     features = clean_applications(parsed.where(f"{REASON} IS NULL")).select(*INTAKE_COLUMNS)
     rejected = parsed.where(f"{REASON} IS NOT NULL").select(*QUARANTINE_COLUMNS)
-    return append_stream(features, output, "intake_features", every), append_stream(rejected, output, "quarantine", every)
+    return append_stream(features, output, "features", every), append_stream(rejected, output, "quarantine", every)
 
 
 def with_history(applications: DataFrame, history: DataFrame) -> FeatureMatrix:
@@ -45,7 +45,8 @@ def with_history(applications: DataFrame, history: DataFrame) -> FeatureMatrix:
 def prepare_scoring(source_dir: str, output: OutputFolder, rounds: int | None = QUICK_ROUNDS) -> None:
     """Store the outside-loan features, and save a model of them and the form fitted on the labelled applications."""
     spark = output.spark
-    labelled, bureau, reports = read_tables(spark, source_dir, ["application_train", "bureau", "bureau_balance"]).values()
+    tables = read_tables(spark, source_dir, ["application_train", "bureau", "bureau_balance"])
+    labelled, bureau, reports = tables.values()
     history, levels = run_concurrently(
         spark,
         lambda: output.write("bureau_features", bureau_rollup(bureau, reports)),
@@ -53,15 +54,16 @@ def prepare_scoring(source_dir: str, output: OutputFolder, rounds: int | None =
     )
     rows = held_out(with_indicators(with_history(labelled, history), levels))
     model, _ = fit_on_split(rows, BASELINE.shortened(rounds))
-    replace(model, levels=levels).save(output.path("model"))
+    replace(model, levels=levels).save(output.claim("model"))
 
 
 def maintain_scores(applications: DataFrame, output: OutputFolder, every: str | None = None) -> LiveTable:
     """Append each arriving application's score, using what ``prepare_scoring`` stored. Nothing is refitted."""
     model = RiskModel.load(output.path("model"))
-    matrix = with_history(applications, output.spark.read.parquet(output.path("bureau_features")))
+    history = lookup_table(output.spark.read.parquet(output.path("bureau_features")), APPLICANT)
+    matrix = with_history(applications, history)
     matrix = matrix.transform(derive, {"loans_count": f"bigint({matrix.feature('loans_count')})"})
-    return append_stream(model.predict(matrix), output, "scores", every)
+    return append_stream(model.predict(matrix), output, "scores", every)._replace(cached=[history])
 
 
 def stream_application_intake(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import nans_to_null
 from riskframe.sources.schemas import SCHEMAS
-from riskframe.sources.storage import OutputFolder, matching_paths, write_text
+from riskframe.sources.storage import OutputFolder, exists, matching_paths, write_text
 from riskframe.sources.tables import parquet_path, read_table
 
 REPLAY_BATCHES = 3
@@ -31,10 +31,18 @@ def replay_table(source_dir: str, name: str, output: OutputFolder, batches: int
     spark = output.spark
     table = read_table(spark, source_dir, name)
     folder, files = parquet_path(source_dir, name), len(table.inputFiles())
-    if files < batches or not matching_paths(spark, folder):
+    if files < batches or not exists(spark, folder):
         folder = output.path(f"replay/{name}")
-        if not matching_paths(spark, f"{folder}/_COMPLETE"):
+        if not exists(spark, f"{folder}/_COMPLETE"):
             output.write(f"replay/{name}", table.repartition(max(batches, table.rdd.getNumPartitions())))
             write_text(spark, f"{folder}/_COMPLETE", "")
         files = len(matching_paths(spark, f"{folder}/*.parquet"))
     return watch_folder(spark, folder, name, math.ceil(files / batches))
+
+
+def lookup_table(table: DataFrame, key: str) -> DataFrame:
+    """Cache a fixed table partitioned and sorted by its key, so that each batch's join shuffles only the batch."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = table.repartition(partitions, key).sortWithinPartitions(key).persist()
+    cached.count()
+    return cached

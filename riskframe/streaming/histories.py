@@ -14,7 +14,7 @@ from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.schemas import APPLICANT, OUTSIDE_LOAN
 from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import read_table
-from riskframe.streaming.feeds import replay_table
+from riskframe.streaming.feeds import lookup_table, replay_table
 from riskframe.streaming.sinks import LiveTable, start_query, upsert_batch, upsert_stream
 
 
@@ -44,7 +44,7 @@ def maintain_applicant_late_ratio(
     running aggregate cannot follow. Each batch therefore updates a table of loans, then recomputes
     from it the applicants whose loans it changed.
     """
-    owners = bureau.select(OUTSIDE_LOAN, APPLICANT)
+    owners = lookup_table(bureau.select(OUTSIDE_LOAN, APPLICANT), OUTSIDE_LOAN)
     hot_applicants = find_hot_keys(owners, [APPLICANT])
     loans = KeyedTable(output.spark, output.path("reported_loans"), [APPLICANT, OUTSIDE_LOAN])
     applicants = KeyedTable(output.spark, output.path("applicant_late_ratio"), [APPLICANT])
@@ -61,7 +61,7 @@ def maintain_applicant_late_ratio(
         applicants.upsert(aggregate(their_loans, [APPLICANT], lateness), change_id)
 
     writer = delinquency(reports).writeStream.outputMode("update").foreachBatch(apply_batch)
-    return LiveTable(start_query(writer, output, "applicant_late_ratio", every), applicants.read)
+    return LiveTable(start_query(writer, output, "applicant_late_ratio", every), applicants.read, [owners])
 
 
 def stream_loan_delinquency(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,14 +23,19 @@ STATE_SETTINGS = {
 
 
 class LiveTable(NamedTuple):
-    """A result table and the query that keeps it current."""
+    """A result table, the query that keeps it current, and the fixed tables that are cached for that query."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    cached: Sequence[DataFrame] = ()
 
     def final(self) -> DataFrame:
-        """The table once the query has ended."""
-        self.query.awaitTermination()
+        """Wait for the query to end, release its cached tables and return the result."""
+        try:
+            self.query.awaitTermination()
+        finally:
+            for table in self.cached:
+                table.unpersist()
         return self.read()
 
 

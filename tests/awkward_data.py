@@ -76,7 +76,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         if rng.random() < missing_share:
             return float("nan") if kind == "double" and rng.random() < 0.3 else None
         if kind == "string":
-            return rng.choice(USUAL_TEXT.get(name, AWKWARD_TEXT if name.endswith("n_type") or name == "credit_type" else AWKWARD_TEXT[:3]))
+            has_many_levels = name.endswith("n_type") or name == "credit_type"
+            return rng.choice(USUAL_TEXT.get(name, AWKWARD_TEXT if has_many_levels else AWKWARD_TEXT[:3]))
         if name.startswith("flag_"):
             return 1 if name == "flag_mobil" else rng.randrange(2)
         if name.startswith("days_"):
@@ -101,7 +102,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     form_gaps = {"elevators_avg": 1.0, "wallsmaterial_mode": 1.0, "housetype_mode": 0.8, "amt_annuity": 0.3}
     reports = rows("bureau_balance", [{OUTSIDE_LOAN: rng.randrange(60, 280)} for _ in range(600)], status=0.1)
-    lines = [("first.csv", ("sk_id_curr,...", *AWKWARD_LINES)), ("second.csv", ("header", "21,a,b,c,d,7", "21,a,b,c,d,7"))]
+    lines = [
+        ("first.csv", ("sk_id_curr,...", *AWKWARD_LINES)),
+        ("second.csv", ("header", "21,a,b,c,d,7", "21,a,b,c,d,7")),
+    ]
     return {
         "application_train": rows(
             "application_train", [{APPLICANT: n, LABEL: int(n % 4 == 0)} for n in range(70)], **form_gaps

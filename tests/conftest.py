@@ -1,3 +1,5 @@
+import contextlib
+
 import pytest
 
 from riskframe.session import build_session, session_settings
@@ -6,8 +8,10 @@ from tests.support import data_dir, write_sources
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    """Spark starts in an empty folder, so that its Python workers cannot import the package, as on a cluster."""
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -32,7 +32,8 @@ def test_names_from_data_can_be_stored_and_selected(spark, tmp_path):
     wanted = ["a", "A", "a ", "a~2", "b.c`d", "${x}", "İ", "i", "ı", "ς", "Σ", "taken"]
     names = storable_names(wanted, taken=["Taken"])
     assert names[:4] == ["a", "A~2", "a ", "a~2~2"]
-    spark.range(1).selectExpr(*(f"{at} AS {quoted(name)}" for at, name in enumerate(names))).write.parquet(f"{tmp_path}/t")
+    wide = spark.range(1).selectExpr(*(f"{at} AS {quoted(name)}" for at, name in enumerate(names)))
+    wide.write.parquet(f"{tmp_path}/t")
     assert list(spark.read.parquet(f"{tmp_path}/t").selectExpr(*map(quoted, names)).first()) == list(range(len(names)))
 
 
@@ -45,7 +46,8 @@ class TestRowExpressions:
     def test_ratios_over_zero(self):
         rows = [(6.0, 3.0), (1.0, 0.0), (-1.0, 0.0), (0.0, 0.0), (None, 0.0)]
         assert values_of(scalar.ratio("a", "b"), "a double, b double", rows) == [2.0, None, None, None, None]
-        assert values_of(scalar.unbounded_ratio("a", "b"), "a double, b double", rows) == [2.0, math.inf, -math.inf, None, None]
+        unbounded = values_of(scalar.unbounded_ratio("a", "b"), "a double, b double", rows)
+        assert unbounded == [2.0, math.inf, -math.inf, None, None]
 
     def test_one_missing_flag_leaves_no_sum(self):
         assert values_of(scalar.flag_sum(["a", "b"]), "a int, b int", [(1, 1), (1, None)]) == [2, None]

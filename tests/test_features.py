@@ -13,7 +13,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @pytest.fixture
 def matrix():
-    return FeatureMatrix.pack(frame("id int, a int, b double, c boolean", [(1, 1, None, True), (2, None, 5, False)]), ["id"])
+    df = frame("id int, a int, b double, c boolean", [(1, 1, None, True), (2, None, 5, False)])
+    return FeatureMatrix.pack(df, ["id"])
 
 
 @pytest.fixture
@@ -31,7 +32,8 @@ def test_features_are_selected_replaced_and_filled_by_name(matrix):
 
 
 def test_a_joined_matrix_is_null_where_the_key_is_absent(matrix):
-    joined = matrix.select(["a"]).join([FeatureMatrix.pack(frame("id int, x int, y int", [(2, 7, 8), (9, 0, 0)]), ["id"])], "id")
+    other = FeatureMatrix.pack(frame("id int, x int, y int", [(2, 7, 8), (9, 0, 0)]), ["id"])
+    joined = matrix.select(["a"]).join([other], "id")
     assert joined.to_wide().columns == ["id", "a", "x", "y"]
     assert rows_of(joined.to_wide()) == [(1, 1, None, None), (2, None, 7, 8)]
 

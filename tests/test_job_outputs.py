@@ -21,8 +21,8 @@ def test_loaded_csv_files_serve_as_a_source_folder(spark, tmp_path):
     given = data_dir("sf0.001")
     for name in SOURCE_TABLES:
         write_csv(spark.read.parquet(f"{given}/{name}.parquet"), f"{tmp_path}/delivered/{name}.csv")
-    reports = [rows_of(ingestion.load_source_tables(spark, f"{tmp_path}/delivered", f"{tmp_path}/stored")) for _ in range(2)]
-    assert reports[0] == reports[1]
+    first = rows_of(ingestion.load_source_tables(spark, f"{tmp_path}/delivered", f"{tmp_path}/stored"))
+    assert rows_of(ingestion.load_source_tables(spark, f"{tmp_path}/delivered", f"{tmp_path}/stored")) == first
     for name in SOURCE_TABLES:
         assert_same_table(read_table(spark, f"{tmp_path}/stored", name), run_sql(given, f"FROM {table(name)}"))
     assert_same_table(matrices.feature_matrix(spark, f"{tmp_path}/delivered"), matrices.feature_matrix(spark, given))
@@ -49,7 +49,7 @@ def test_the_profile_report_writes_the_tables_behind_its_charts(spark, small_sou
     same_as_job = {
         "class_balance": exploration.class_balance,
         "default_rate_by_age": exploration.target_rate_by_bin,
-        "tenure_and_age_by_income_type": exploration.segment_summary,
+        "income_types": exploration.segment_summary,
         "contact_channels": exploration.contact_channel_counts,
     }
     for name, job in same_as_job.items():
@@ -82,7 +82,8 @@ def test_a_second_export_replaces_the_first(spark, awkward_sources, tmp_path):
         with part.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     assert set(report.value_count) == {len(records)}
-    assert all(record.keys() == {"sk_id_curr", "target", *report.feature} and all(record.values()) for record in records)
+    for record in records:
+        assert record.keys() == {"sk_id_curr", "target", *report.feature} and all(record.values())
 
 
 def test_pruned_tables_keep_all_rows_and_the_columns_not_dropped(spark, awkward_sources, tmp_path):
@@ -134,7 +135,7 @@ def test_each_table_is_shuffled_at_most_once(spark, small_sources, job, shuffles
 
 def test_the_command_line_runs_a_job_and_stores_its_result(spark, small_sources, tmp_path, capsys):
     cli.main(["crosstab_counts", small_sources, "--output", str(tmp_path)])
-    assert {path.name for path in tmp_path.iterdir()} == {"result", "credit_active", "credit_type"}
+    assert {path.name for path in tmp_path.glob("[!_]*")} == {"result", "credit_active", "credit_type"}
     assert "loan_count" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -18,7 +18,8 @@ def test_top_rows_put_nulls_last_and_need_no_full_sort():
 
 
 def test_rows_are_numbered_without_gaps_through_ties_and_nulls(spark):
-    rows = spark.range(0, 3000, numPartitions=6).selectExpr("id % 2 AS g", "if(id % 3 = 0, 7, nullif(id % 100, 1)) AS v")
+    ids = spark.range(0, 3000, numPartitions=6)
+    rows = ids.selectExpr("id % 2 AS g", "if(id % 3 = 0, 7, nullif(id % 100, 1)) AS v")
     numbered = number_rows(rows, ["v"], by=["g"]).toPandas().sort_values("row_no")
     for _, group in numbered.groupby("g"):
         assert group.row_no.tolist() == list(range(1, 1501))
@@ -31,7 +32,8 @@ def test_one_large_group_is_spread_over_the_slices(spark):
 
 
 def test_quartiles_interpolate():
-    assert rows_of(exact_quantiles(frame("v int", [(1,), (2,), (3,), (4,), (None,)]), [], "v", QUARTILES)) == [(1.75, 2.5, 3.25)]
+    values = frame("v int", [(1,), (2,), (3,), (4,), (None,)])
+    assert rows_of(exact_quantiles(values, [], "v", QUARTILES)) == [(1.75, 2.5, 3.25)]
 
 
 def test_exact_quantiles_equal_numpy():
@@ -43,7 +45,8 @@ def test_exact_quantiles_equal_numpy():
         "pair": np.array([-1e300, 1e300]),
     }
     probabilities = {f"q{at}": q for at, q in enumerate([0, 0.001, 0.125, 0.25, 1 / 3, 0.5, 0.9, 1])}
-    df = frame("g string, v double", [(name, value) for name, values in groups.items() for value in values] + [("none", None)])
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    df = frame("g string, v double", [*rows, ("none", None)])
     found = {name: quantiles for name, *quantiles in exact_quantiles(df, ["g"], "v", probabilities).collect()}
     assert found.keys() == groups.keys()
     for name, values in groups.items():

@@ -26,6 +26,10 @@ def doubles(**columns):
     return frame(", ".join(f"{name} double" for name in columns), rows)
 
 
+def by_table_and_column(df):
+    return {(row.table_name, row.column_name): row for row in df.collect()}
+
+
 def assert_near_rank(estimate, values, q):
     assert (values < estimate).sum() <= (q + 0.001) * len(values) + 1
     assert (values <= estimate).sum() >= (q - 0.001) * len(values) - 1
@@ -90,7 +94,7 @@ def test_pairwise_correlations_keep_their_digits_across_tasks_and_batches(spark)
 
 
 def test_approximate_descriptions_of_the_histories(spark, sources):
-    found = {(row.table_name, row.column_name): row for row in exploration.describe_histories_approx(spark, sources).collect()}
+    found = by_table_and_column(exploration.describe_histories_approx(spark, sources))
     assert found.keys() == {(name, column) for name in HISTORY_TABLES for column in measures(name)}
     for name in HISTORY_TABLES:
         rows = run_sql(sources, f"FROM {table(name)}")
@@ -100,18 +104,20 @@ def test_approximate_descriptions_of_the_histories(spark, sources):
             if not len(values):
                 assert set(row[3:]) == {None}
                 continue
-            assert (row.mean_value, row.min_value, row.max_value) == (pytest.approx(values.mean()), values.min(), values.max())
+            assert row.mean_value == pytest.approx(values.mean())
+            assert (row.min_value, row.max_value) == (values.min(), values.max())
             for estimate, q in ((row.p25, 0.25), (row.p50, 0.5), (row.p75, 0.75)):
                 assert_near_rank(estimate, values, q)
 
 
 def test_approximate_distinct_counts(spark, sources):
-    found = {(row.table_name, row.column_name): row for row in exploration.distinct_counts_approx(spark, sources).collect()}
+    found = by_table_and_column(exploration.distinct_counts_approx(spark, sources))
     for name in HISTORY_TABLES:
         rows = run_sql(sources, f"FROM {name}")
         for column in [*set(ID_COLUMNS) & set(SCHEMAS[name].names), *of_type(name, "string")]:
             row, values = found.pop((name, column)), rows[column].drop_null()
-            assert (row.value_count, row.distinct_estimate) == (len(values), pytest.approx(len(values.unique()), rel=0.05))
+            assert row.value_count == len(values)
+            assert row.distinct_estimate == pytest.approx(len(values.unique()), rel=0.05)
     assert not found
 
 

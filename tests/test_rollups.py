@@ -4,8 +4,8 @@ import pytest
 
 from riskframe.functions import aggregate as figures
 from riskframe.operators import grouping, joins, windows
-from riskframe.operators.summaries import merge_summaries, summarise, summary_statistics
 from riskframe.operators.columns import project
+from riskframe.operators.summaries import merge_summaries, summarise, summary_statistics
 from riskframe.plans.histories import bureau_rollup
 from tests.support import assert_same_table, frame, plan_of, rows_of
 
@@ -65,7 +65,8 @@ def test_reports_roll_up_through_loans_without_weighting():
             (3, 30, "Active", None, 0, 10),
         ],
     )
-    reports = frame("sk_id_bureau bigint, status string", [(10, "C"), (10, "0"), (10, "1"), (10, None), (11, "X"), (30, "2")])
+    statuses = [(10, "C"), (10, "0"), (10, "1"), (10, None), (11, "X"), (30, "2")]
+    reports = frame("sk_id_bureau bigint, status string", statuses)
     applicants = frame("sk_id_curr bigint", [(1,), (2,), (3,), (4,)])
     summary = joins.attach_features(applicants, [bureau_rollup(loans, reports)], "sk_id_curr").select(
         "sk_id_curr",
@@ -102,7 +103,8 @@ def test_hot_keys_do_not_change_a_join(amounts, how):
     hot_keys = joins.find_hot_keys(amounts, ["k"], above=1)
     assert [tuple(key) for key in hot_keys] == [(2,)]
     for hot in (hot_keys, [(3,)], []):
-        assert rows_of(joins.join_to_rows(amounts, per_key, ["k"], how, hot)) == rows_of(amounts.join(per_key, "k", how))
+        joined = joins.join_to_rows(amounts, per_key, ["k"], how, hot)
+        assert rows_of(joined) == rows_of(amounts.join(per_key, "k", how))
 
 
 def test_group_statistics_reach_every_row(amounts):
@@ -121,7 +123,7 @@ def test_a_key_with_a_third_of_the_rows_never_meets_in_one_task(spark):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS v")
     enriched = windows.window_stats(rows, ["k"], {"v": ["count"]})
     assert "Window" not in plan_of(enriched)
-    per_task = enriched.selectExpr("spark_partition_id() AS task", "k", "v_count").where("k = 0").groupBy("task", "v_count")
+    per_task = enriched.selectExpr("spark_partition_id() AS task", "*").where("k = 0").groupBy("task", "v_count")
     assert {(row.v_count, row["count"]) for row in per_task.count().collect()} == {(30_000, 3750)}
 
 

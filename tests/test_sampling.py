@@ -123,7 +123,9 @@ def test_synthetic_rows_are_uniform_repeatable_and_between_neighbours():
     np.testing.assert_allclose(np.quantile(gaps, [0, 0.25, 0.5, 1]), [0, 0.25, 0.5, 1], atol=0.03)
 
 
-@pytest.mark.parametrize(("labels", "wanted"), [([1, 0, 0, 0], 0), ([1, 1, 1, 0], 0), ([0, 0], 0), ([1, 1, 0, 0, 0], 1)])
+@pytest.mark.parametrize(
+    ("labels", "wanted"), [([1, 0, 0, 0], 0), ([1, 1, 1, 0], 0), ([0, 0], 0), ([1, 1, 0, 0, 0], 1)]
+)
 def test_synthetic_rows_need_two_outnumbered_defaults(labels, wanted):
     points = np.arange(float(len(labels)))[:, None]
     assert synthetic_rows(as_matrix(points, labels), "id", "y").rows.count() == wanted

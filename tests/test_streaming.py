@@ -72,7 +72,8 @@ def test_an_applicants_lateness_can_fall_and_only_changed_rows_are_written(spark
         rows = frame("sk_id_bureau bigint, status string", statuses)
         rows.coalesce(1).write.parquet(f"{tmp_path}/inbox", mode="append")
         stream = watch_folder(spark, f"{tmp_path}/inbox", "bureau_balance")
-        return rows_of(histories.maintain_applicant_late_ratio(stream, bureau, OutputFolder(spark, str(tmp_path))).final())
+        live = histories.maintain_applicant_late_ratio(stream, bureau, OutputFolder(spark, str(tmp_path)))
+        return rows_of(live.final())
 
     assert report((10, "3"), (11, "0"), (20, "C")) == [(1, 2, 2, 0.5, 1.0), (2, 1, 1, 0.0, 0.0)]
     assert report((10, "0"), (99, "5")) == [(1, 2, 3, 0.25, 0.5), (2, 1, 1, 0.0, 0.0)]
@@ -95,7 +96,8 @@ def test_streamed_scores_equal_the_saved_models_batch_scores(spark, small_source
     applications.prepare_scoring(small_sources, output, rounds=3)
     for part in range(3):
         deliver(small_sources, "application_test", tmp_path / "inbox", part)
-        scores = applications.maintain_scores(watch_folder(spark, f"{tmp_path}/inbox", "application_test"), output).final()
+        stream = watch_folder(spark, f"{tmp_path}/inbox", "application_test")
+        scores = applications.maintain_scores(stream, output).final()
     history = spark.read.parquet(output.path("bureau_features"))
     batch = applications.with_history(read_table(spark, small_sources, "application_test"), history)
     assert_same_table(scores.drop("loans_count"), RiskModel.load(output.path("model")).predict(batch))

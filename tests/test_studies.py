@@ -1,7 +1,6 @@
 """The model jobs from source tables to output folder."""
 
 import json
-from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -140,6 +139,6 @@ def test_tuning_keeps_the_setting_with_the_best_validation_area(spark, small_sou
     saved = RiskModel.load(f"{tmp_path}/model").settings
     assert (saved.max_depth, saved.row_share * 100) == tuple(ranked.iloc[0][["max_depth", "row_percent"]])
     for row in grid.itertuples():
-        scores = pd.read_parquet(Path(tmp_path, "scores", f"max_depth={row.max_depth}", f"row_percent={row.row_percent}"))
+        scores = pd.read_parquet(tmp_path / f"scores/max_depth={row.max_depth}/row_percent={row.row_percent}")
         valid = scores[scores.split == "valid"]
         assert pairwise_auc(valid.target, valid.probability) == pytest.approx(row.valid_auc)
