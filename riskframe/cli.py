@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from riskframe.models.settings import QUICK, Budget
 from riskframe.plans import (
     applications,
     details,
@@ -20,8 +21,8 @@ from riskframe.plans import (
     sampling,
     studies,
 )
-from riskframe.session import build_session
-from riskframe.sources.storage import OutputFolder
+from riskframe.session import build_session, size_shuffles
+from riskframe.sources.storage import OutputFolder, folder_size
 from riskframe.streaming import applications as live_applications
 from riskframe.streaming import histories as live_histories
 
@@ -58,9 +59,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job and show the start of its result. With ``--output``, the result is stored there as ``result``."""
     options = vars(_parser().parse_args(arguments))
     job, source_dir, output_dir = jobs()[options.pop("job")], options.pop("source"), options.pop("output")
-    spark = build_session(options.pop("master"))
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
+    if "rounds" in options:
+        options["budget"] = Budget(options.pop("rounds"), options.pop("learning_rate"), options.pop("patience"))
+    spark = build_session(options.pop("master"))
+    size_shuffles(spark, folder_size(spark, source_dir))
     result = job(spark, source_dir, **options)
     if output_dir:
         result = OutputFolder(spark, output_dir).write("result", result)
@@ -77,18 +81,27 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="folder with the tables, as <name>.parquet or <name>.csv")
         command.add_argument("--output", help="folder for the result and for whatever else the job stores")
         command.add_argument("--master", help="Spark master, if neither spark-submit nor spark-defaults.conf names one")
-        parameters = inspect.signature(job).parameters
-        if "rounds" in parameters:
-            help_text = "boosting rounds at most, or 'full' for the preset's whole budget (default: %(default)s)"
-            command.add_argument("--rounds", type=_rounds, default=parameters["rounds"].default, help=help_text)
-        if "applicant" in parameters:
-            command.add_argument("--applicant", type=int, help="the applicant's id")
+        _add_job_options(command, inspect.signature(job).parameters)
     return parser
 
 
+def _add_job_options(command: argparse.ArgumentParser, parameters: Mapping[str, inspect.Parameter]) -> None:
+    if "budget" in parameters:
+        rounds_help = "boosting rounds at most, or 'full' for the preset's whole budget (default: %(default)s)"
+        command.add_argument("--rounds", type=_rounds, default=QUICK.rounds, help=rounds_help)
+        command.add_argument("--learning-rate", type=float, help="default: one that suits the number of rounds")
+        command.add_argument("--patience", type=_positive, help="rounds without gain after which boosting stops")
+    if "applicant" in parameters:
+        command.add_argument("--applicant", type=int, help="the applicant's id")
+    if "delivery_id" in parameters:
+        command.add_argument("--delivery-id", default=parameters["delivery_id"].default, help="a new one each month")
+
+
 def _rounds(text: str) -> int | None:
-    if text == "full":
-        return None
+    return None if text == "full" else _positive(text)
+
+
+def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
-        raise argparse.ArgumentTypeError("give a positive number or 'full'")
+        raise argparse.ArgumentTypeError(f"{text} is no positive whole number")
     return int(text)

@@ -13,10 +13,11 @@ from riskframe.functions.sql import Scalar, literal, quoted
 
 StatisticSpec = Mapping[str, Iterable[str]]
 
+# The mean is spelled out so that it shares the shuffled sum and count with those statistics.
 # Merging partial moments leaves a tiny spread on equal values, so equal extremes decide that it is 0.
 _STATISTICS = {
     "count": "count({0})",
-    "mean": "avg({0})",
+    "mean": "try_divide(sum({0}), count({0}))",
     "min": "min({0})",
     "max": "max({0})",
     "sum": "coalesce(sum({0}), 0D)",

@@ -8,6 +8,15 @@ from dataclasses import dataclass, replace
 _TOTAL_STEP = 5.0
 
 
+@dataclass(frozen=True)
+class Budget:
+    """How long one run boosts, whichever preset it uses. What is left out follows from the preset."""
+
+    rounds: int | None = None
+    learning_rate: float | None = None
+    patience: int | None = None
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How trees are grown and when boosting ends.
@@ -29,16 +38,15 @@ class TreeSettings:
     positive_weight: float = 1.0
     seed: int = 42
 
-    def shortened(self, rounds: int | None) -> TreeSettings:
-        """At most ``rounds`` rounds, at a rate and patience to match. ``None`` changes nothing."""
-        if rounds is None or rounds >= self.rounds:
-            return self
-        return replace(
-            self,
-            rounds=rounds,
-            learning_rate=min(max(self.learning_rate, _TOTAL_STEP / rounds), 1.0),
-            patience=self.patience and min(self.patience, max(rounds // 4, 1)),
-        )
+    def within(self, budget: Budget) -> TreeSettings:
+        """These settings with the budget's. Fewer rounds bring a higher rate and less patience, unless it sets them."""
+        rounds = budget.rounds or self.rounds
+        rate, patience = self.learning_rate, self.patience
+        if rounds < self.rounds:
+            rate = min(max(rate, _TOTAL_STEP / rounds), 1.0)
+            patience = patience and min(patience, max(rounds // 4, 1))
+        patience = patience and (budget.patience or patience)
+        return replace(self, rounds=rounds, learning_rate=budget.learning_rate or rate, patience=patience)
 
 
 BASELINE = TreeSettings()
@@ -46,5 +54,6 @@ MAIN = TreeSettings(max_depth=6, max_leaves=35)
 FIXED_BUDGET = TreeSettings(rounds=1000, patience=None, max_depth=5, max_leaves=None, row_share=0.5, column_share=1.0)
 WEIGHTED = replace(FIXED_BUDGET, positive_weight=0.8)
 
-# What a job runs unless told otherwise. Every tree level is a Spark job, so the full budgets take hours.
-QUICK_ROUNDS = 20
+# Every tree level is a Spark job, so a preset's full budget takes hours. Jobs run QUICK unless told otherwise.
+FULL = Budget()
+QUICK = Budget(rounds=20)

@@ -59,6 +59,18 @@ def roc_auc_approx(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
     )
 
 
+def class_outcomes(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's right and wrong 0/1 predictions, and ``class_auc``, the ROC area of those predictions."""
+    cases = {"true_positives": (1, 1), "false_negatives": (1, 0), "true_negatives": (0, 0), "false_positives": (0, 1)}
+    counts = {
+        name: f"count_if({quoted(label)} = {actual} AND {quoted(prediction)} = {predicted})"
+        for name, (actual, predicted) in cases.items()
+    }
+    found = ratio("true_positives", "true_positives + false_negatives")
+    cleared = ratio("true_negatives", "true_negatives + false_positives")
+    return derive(aggregate(df, by, counts), {"class_auc": f"({found} + {cleared}) / 2"})
+
+
 def feature_aucs(matrix: FeatureMatrix, label: str, exact: bool = True) -> DataFrame:
     """The area of each feature taken as a score, all in one scan."""
     areas = (roc_auc if exact else roc_auc_approx)(matrix.cells(), label, "value", ["position"])

@@ -17,6 +17,8 @@ from riskframe.sources.storage import small_table
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 4096
 
+MAX_BROADCAST_ROWS = 200_000
+
 GROUP_SIZE = "_group_size"
 
 
@@ -34,6 +36,15 @@ def attach_features(base: DataFrame, tables: Iterable[DataFrame], key: str) -> D
     return base
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast if it proves to have at most ``max_rows`` rows; else leave it to be shuffled.
+
+    Spark would learn the size of a computed table only after shuffling the other side of the join too.
+    """
+    rows = df.limit(max_rows + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if len(rows) <= max_rows else df
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], above: int = HOT_KEY_ROWS) -> list[Row]:
     """The heaviest keys, at most ``MAX_HOT_KEYS``, among those with more than ``above`` rows."""
     return heaviest_keys(group_size(rows, keys, GROUP_SIZE), keys, above)

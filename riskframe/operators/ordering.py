@@ -14,6 +14,7 @@ from riskframe.functions.sql import UP_TO_THIS_ROW, Scalar, over, quoted
 from riskframe.operators.cleaning import lookup_entity
 from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import aggregate
+from riskframe.operators.joins import broadcast_if_small
 from riskframe.sources.storage import checkpointed
 
 SLICE = "_slice"
@@ -67,7 +68,7 @@ def running_total(
         keep=slice_key,
     )
     within = f"sum({weight}) {over(slice_key, _sort_clauses(order_by), UP_TO_THIS_ROW)}"
-    placed = slices.join(spans.where(only_slices), slice_key)
+    placed = slices.join(broadcast_if_small(spans.where(only_slices)), slice_key)
     return project(placed, {"running_total": f"slice_start + {within}"}, keep=[*df.columns, "group_total"])
 
 

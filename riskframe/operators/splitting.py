@@ -12,13 +12,14 @@ from riskframe.functions.scalar import equals, seeded_hash, uniform_draw
 from riskframe.functions.sql import UP_TO_THIS_ROW, first_match, literal, over, quoted
 from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import group_size
+from riskframe.operators.joins import broadcast_if_small
 
 SPLIT = "split"
 TRAIN, VALID = "train", "valid"
 SPLIT_SEED = 42
 
 MAX_CLASSES = 1000
-_BUCKET_BITS = 16
+_BUCKET_BITS = 12
 
 
 def holdout_split(df: DataFrame, key: str, fraction: float = 0.2, seed: int = SPLIT_SEED) -> DataFrame:
@@ -41,12 +42,10 @@ def stratified_split(df: DataFrame, key: str, label: str, fraction: float = 0.3,
     draws = derive(draws, {"bucket": f"shiftright(draw, {64 - _BUCKET_BITS})"})
     quota = f"round({_share(fraction)} * sum(row_count) {over(['class'])})"
     earlier = f"sum(row_count) {over(['class'], ['bucket'], UP_TO_THIS_ROW)} - row_count"
-    last_buckets = derive(group_size(draws, ["class", "bucket"]), {"wanted": f"{quota} - ({earlier})"}).where(
-        "wanted BETWEEN 1 AND row_count"
-    )
-    placed = derive(
-        draws.join(last_buckets, ["class", "bucket"]), {"place": f"row_number() {over(['class', 'bucket'], ['draw'])}"}
-    )
+    buckets = derive(group_size(draws, ["class", "bucket"]), {"wanted": f"{quota} - ({earlier})"})
+    last_buckets = broadcast_if_small(buckets.where("wanted BETWEEN 1 AND row_count"))
+    place = f"row_number() {over(['class', 'bucket'], ['draw'])}"
+    placed = derive(draws.join(last_buckets, ["class", "bucket"]), {"place": place})
     cutoffs = placed.where("place = wanted").select("class", "draw").limit(MAX_CLASSES + 1).collect()
     if len(cutoffs) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")

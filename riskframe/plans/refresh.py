@@ -36,11 +36,17 @@ def card_statistics(store: KeyedTable) -> FeatureMatrix:
     return FeatureMatrix.pack(rows, [APPLICANT, "merge_action", "row_count"])
 
 
-def refresh_card_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the statistics of the older card months, merge the newest month in, and return all in long form."""
+def refresh_card_features(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, delivery_id: str = "newest-month"
+) -> DataFrame:
+    """Merge the newest month of card statements into the stored statistics, and return those in long form.
+
+    The first run into an output folder stores the statistics of the older months. Later runs read the
+    newest month alone, and apply it only if its ``delivery_id`` is new.
+    """
     statements = read_table(spark, source_dir, "credit_card_balance")
     store = KeyedTable(spark, OutputFolder(spark, output_dir).path("card_summaries"), [APPLICANT])
     is_new = f"months_balance >= {NEWEST_MONTH}"
     apply_card_delivery(store, statements.where(f"NOT {is_new} OR months_balance IS NULL"), "history")
-    apply_card_delivery(store, statements.where(is_new), "newest-month")
+    apply_card_delivery(store, statements.where(is_new), delivery_id)
     return card_statistics(store).to_long()

@@ -1,7 +1,7 @@
 """Default-risk models: from the source tables to scores, saved models and feature rankings.
 
-Every job takes ``rounds``. The default is a short run at a high learning rate; ``None`` runs the
-preset's full budget.
+Every job takes a ``budget``. The default is a short run at a high learning rate; ``FULL`` runs the
+presets as they are.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.scalar import recoded
 from riskframe.functions.sql import literal
 from riskframe.models.risk_model import RiskModel
-from riskframe.models.settings import BASELINE, FIXED_BUDGET, MAIN, QUICK_ROUNDS, WEIGHTED, TreeSettings
+from riskframe.models.settings import BASELINE, FIXED_BUDGET, MAIN, QUICK, WEIGHTED, Budget, TreeSettings
 from riskframe.models.training import CurvePoint, lay_out, train_early_stopping, train_weighted
 from riskframe.operators.cleaning import filter_rows
 from riskframe.operators.columns import derive
 from riskframe.operators.encoding import Levels, fit_levels, with_indicators
-from riskframe.operators.evaluation import roc_auc
+from riskframe.operators.evaluation import class_outcomes, roc_auc
 from riskframe.operators.imputation import fit_means
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.neighbours import APPROXIMATE_SLACK
@@ -83,7 +83,7 @@ def fit_on_split(
 
 
 def default_risk_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """The main job: build the pruned matrix, fit a model with early stopping and score the labelled applicants.
 
@@ -107,7 +107,7 @@ def default_risk_study(
 
     def fit_and_score() -> DataFrame:
         rows = held_out(stages.pruned)
-        model, _ = fit_on_split(rows, MAIN.shortened(rounds))
+        model, _ = fit_on_split(rows, MAIN.within(budget))
         output.write("top_features", model.feature_importance(MAIN_TOP_FEATURES).where("in_top"))
         return _save_and_score(model, rows, output)
 
@@ -116,12 +116,12 @@ def default_risk_study(
 
 
 def score_unlabelled(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Fit and save the main model, then score the applicants without an outcome with the saved copy."""
     output = OutputFolder(spark, output_dir)
     matrix = build_main_matrix(read_tables(spark, source_dir, SOURCE_TABLES)).pruned
-    fitted, _ = fit_on_split(held_out(matrix), MAIN.shortened(rounds))
+    fitted, _ = fit_on_split(held_out(matrix), MAIN.within(budget))
     fitted.save(output.claim("model"))
     saved = RiskModel.load(output.path("model"))
     if not saved.agrees_with(fitted):
@@ -129,28 +129,28 @@ def score_unlabelled(
     return output.write("scores", saved.predict(matrix.transform(unlabelled_rows, LABEL)))
 
 
-def feature_importance(spark: SparkSession, source_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, source_dir: str, budget: Budget = QUICK) -> DataFrame:
     """Rank every feature of the main model by the number of tree splits that use it."""
     matrix = build_main_matrix(read_tables(spark, source_dir, SOURCE_TABLES)).pruned
-    model, _ = fit_on_split(held_out(matrix), MAIN.shortened(rounds))
+    model, _ = fit_on_split(held_out(matrix), MAIN.within(budget))
     return model.feature_importance(MAIN_TOP_FEATURES).drop("gain_share")
 
 
 def train_baseline_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Fit and save a model of the application form alone, and score the labelled applicants."""
     matrix, levels = _baseline_matrix(spark, source_dir)
     rows = held_out(matrix)
-    model, _ = fit_on_split(rows, BASELINE.shortened(rounds))
+    model, _ = fit_on_split(rows, BASELINE.within(budget))
     return _save_and_score(replace(model, levels=levels), rows, OutputFolder(spark, output_dir)).drop("prediction")
 
 
 def validation_curve(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """The baseline model's validation AUC tree by tree until training stops. Saves the model at its best round."""
-    settings = BASELINE.shortened(rounds)
+    settings = BASELINE.within(budget)
     matrix, levels = _baseline_matrix(spark, source_dir)
     model, curve = fit_on_split(held_out(matrix), settings)
     replace(model, levels=levels).save(OutputFolder(spark, output_dir).claim("model"))
@@ -159,7 +159,7 @@ def validation_curve(
     return derive(points, {name: literal(value) for name, value in budget.items()})
 
 
-def cross_validate_model(spark: SparkSession, source_dir: str, rounds: int | None = QUICK_ROUNDS) -> DataFrame:
+def cross_validate_model(spark: SparkSession, source_dir: str, budget: Budget = QUICK) -> DataFrame:
     """Score each of five folds with a baseline model that never saw it, not even to decide when to stop."""
     matrix, _ = _baseline_matrix(spark, source_dir)
     rows = lay_out(matrix.transform(labelled_rows, LABEL).transform(assign_folds, APPLICANT, FOLDS), [APPLICANT])
@@ -167,7 +167,7 @@ def cross_validate_model(spark: SparkSession, source_dir: str, rounds: int | Non
     def score_fold(fold: int) -> DataFrame:
         others = rows.transform(filter_rows, "fold", fold, negate=True)
         others = others.transform(holdout_split, APPLICANT, seed=SPLIT_SEED + fold)
-        model, _ = fit_on_split(others, BASELINE.shortened(rounds))
+        model, _ = fit_on_split(others, BASELINE.within(budget))
         return model.predict(rows.transform(filter_rows, "fold", fold)).drop("prediction")
 
     scores = checkpointed(stack(map_concurrently(spark, score_fold, range(1, FOLDS + 1))))
@@ -175,7 +175,7 @@ def cross_validate_model(spark: SparkSession, source_dir: str, rounds: int | Non
 
 
 def tune_tree_settings(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Try three depths and two row shares for the baseline model on one split, and save the best model."""
     output = OutputFolder(spark, output_dir)
@@ -185,7 +185,7 @@ def tune_tree_settings(
 
     def try_out(point: tuple[int, int]) -> tuple[RiskModel, dict]:
         depth, percent = point
-        model, _ = fit_on_split(rows, replace(BASELINE, max_depth=depth, row_share=percent / 100).shortened(rounds))
+        model, _ = fit_on_split(rows, replace(BASELINE, max_depth=depth, row_share=percent / 100).within(budget))
         scores = output.write(f"scores/max_depth={depth}/row_percent={percent}", model.predict(rows))
         return model, _areas(scores, SPLIT)
 
@@ -205,7 +205,7 @@ def tune_tree_settings(
 
 
 def compare_models(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Fit four models on one split of the listed matrix: what do histories, mean filling and a fixed budget add?"""
     tables = read_tables(spark, source_dir, LISTED_TABLES)
@@ -215,16 +215,16 @@ def compare_models(
     unflagged = rows.drop(["days_employed_anomaly"])
     means = fit_means(unflagged.transform(split_side, TRAIN))
     variants = {
-        "applications": Variant(rows.select(form.names), BASELINE.shortened(rounds)),
-        "all_tables": Variant(rows, BASELINE.shortened(rounds)),
-        "mean_filled": Variant(unflagged, BASELINE.shortened(rounds), means),
-        "fixed_budget": Variant(unflagged, FIXED_BUDGET.shortened(rounds), means),
+        "applications": Variant(rows.select(form.names), BASELINE.within(budget)),
+        "all_tables": Variant(rows, BASELINE.within(budget)),
+        "mean_filled": Variant(unflagged, BASELINE.within(budget), means),
+        "fixed_budget": Variant(unflagged, FIXED_BUDGET.within(budget), means),
     }
     return _compare(variants, OutputFolder(spark, output_dir))
 
 
 def compare_revised_models(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Fit the revised matrix with and without its histories on one split, to see what they add."""
     tables = read_tables(spark, source_dir, LISTED_TABLES)
@@ -232,26 +232,28 @@ def compare_revised_models(
     rows = held_out(matrix)
     form = with_indicators(pack_form(clean_revised_applications(all_applications(tables))), levels)
     variants = {
-        "applications": Variant(rows.select(form.names), BASELINE.shortened(rounds)),
-        "all_tables": Variant(rows, BASELINE.shortened(rounds)),
+        "applications": Variant(rows.select(form.names), BASELINE.within(budget)),
+        "all_tables": Variant(rows, BASELINE.within(budget)),
     }
     return _compare(variants, OutputFolder(spark, output_dir))
 
 
 def weighted_model_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Fit a class-weighted model on a stratified 70/30 split of the revised matrix, and predict classes."""
     output = OutputFolder(spark, output_dir)
     matrix, levels = _encoded(build_revised_matrix(read_tables(spark, source_dir, LISTED_TABLES)))
     rows = lay_out(matrix.transform(labelled_rows, LABEL), [APPLICANT]).transform(stratified_split, APPLICANT, LABEL)
     output.write("training_classes", class_balance(split_side(rows.rows, TRAIN), LABEL))
-    model, _ = fit_on_split(rows, WEIGHTED.shortened(rounds))
-    return _save_and_score(replace(model, levels=levels), rows, output)
+    model, _ = fit_on_split(rows, WEIGHTED.within(budget))
+    scores = _save_and_score(replace(model, levels=levels), rows, output)
+    output.write("class_outcomes", class_outcomes(scores, LABEL, "prediction", [SPLIT]))
+    return scores
 
 
 def train_on_oversampled(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Fit on training rows balanced with synthetic defaults, and score the real labelled applicants.
 
@@ -266,7 +268,7 @@ def train_on_oversampled(
     balanced = lay_out(balanced, [APPLICANT, "gap"])
     classes = {"before": class_balance(train.rows, LABEL), "after": class_balance(balanced.rows, LABEL)}
     output.write("training_classes", stack_named(classes, "balancing"))
-    model, _ = train_early_stopping(balanced, valid, APPLICANT, LABEL, BASELINE.shortened(rounds), fills)
+    model, _ = train_early_stopping(balanced, valid, APPLICANT, LABEL, BASELINE.within(budget), fills)
     return _save_and_score(replace(model, levels=levels), rows, output).drop("prediction")
 
 
@@ -285,15 +287,17 @@ def _compare(variants: Mapping[str, Variant], output: OutputFolder) -> DataFrame
     def judge(name: str) -> tuple[DataFrame, tuple]:
         model, _ = fit_on_split(*variants[name])
         output.write(f"top_features/variant={name}", model.feature_importance(VARIANT_TOP_FEATURES).where("in_top"))
-        scores = output.write(f"scores/variant={name}", model.predict(variants[name].rows).drop("prediction"))
+        scores = output.write(f"scores/variant={name}", model.predict(variants[name].rows))
         areas = _areas(scores, SPLIT)
         summary = (name, json.dumps(asdict(model.settings)), model.rounds, areas.get(TRAIN), areas.get(VALID))
         return _with_areas(scores, areas, SPLIT), summary
 
     scores, summaries = zip(*map_concurrently(output.spark, judge, variants))
     layout = "variant string, settings string, kept_rounds int, train_auc double, valid_auc double"
-    output.write("variants", small_table(output.spark, summaries, layout))
-    return stack_named(dict(zip(variants, scores)), "variant")
+    scores = stack_named(dict(zip(variants, scores)), "variant")
+    outcomes = class_outcomes(scores, LABEL, "prediction", ["variant", SPLIT])
+    output.write_all({"variants": small_table(output.spark, summaries, layout), "class_outcomes": outcomes})
+    return scores.drop("prediction")
 
 
 def _save_and_score(model: RiskModel, rows: FeatureMatrix, output: OutputFolder) -> DataFrame:

@@ -15,6 +15,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SOURCE_BYTES_PER_PARTITION = 128 * 2**20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a method above 8000 bytes, so Spark should split such generated code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One matrix job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -32,6 +37,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
+    """Unless the number of shuffle partitions has been set, fit it to the data, with at least one per core."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        partitions = max(source_bytes // SOURCE_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", min(partitions, MAX_SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

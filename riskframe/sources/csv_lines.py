@@ -13,12 +13,13 @@ from pyspark.sql.types import StringType, StructType
 
 from riskframe.functions.fields import MISSING_TOKENS, parsed, without_tokens
 from riskframe.functions.sql import as_rows, first_match, literal, quoted
-from riskframe.operators.columns import derive
+from riskframe.operators.columns import project
 
 REASON = "reason"
 
 # Possessive repeats keep matching linear, and off the stack, on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_UNQUOTED_FIELD = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 
 
 def split_lines(lines: DataFrame, columns: Sequence[str], missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -33,15 +34,15 @@ def split_lines(lines: DataFrame, columns: Sequence[str], missing_tokens: Sequen
         ],
         "'unclosed or stray quote'",
     )
-    layout = literal(", ".join(f"{quoted(name)} string" for name in columns))
-    # Generators make the results real columns. As plain aliases, a later filter would copy the parser per field.
-    fields = lines.where("line_no != 1 AND raw_line != ''").selectExpr(
-        "*", f"""inline(array(from_csv(raw_line, {layout}, map('escape', '"'))))"""
-    )
-    return derive(
-        fields.selectExpr("*", as_rows([{REASON: reason}])),
-        {name: without_tokens(quoted(name), missing_tokens) for name in columns},
-    )
+    # from_csv forgives stray quotes, drops some control characters and can carry text over into the next line.
+    written = f"regexp_extract_all(raw_line || ',', {literal(f'({_FIELD}),')})"
+    unquoted = f"transform({written}, field -> {_UNQUOTED_FIELD})"
+    fields = f"transform({unquoted}, text -> {without_tokens('text', missing_tokens)})"
+    # A generator makes these real columns. As plain aliases, a later filter would copy them once per use.
+    records = lines.where("line_no != 1 AND raw_line != ''")
+    split = records.selectExpr("*", as_rows([{"_fields": fields, REASON: reason}]))
+    by_position = {name: f"get(_fields, {at})" for at, name in enumerate(columns)}
+    return project(split, by_position | {REASON: REASON}, keep=lines.columns)
 
 
 def parse_lines(

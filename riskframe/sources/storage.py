@@ -64,6 +64,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under the path."""
+    file_system, location = _on_file_system(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    return file_system.getContentSummary(location).getLength()
+
+
 def largest_file_size(spark: SparkSession, path: str) -> int:
     """The size in bytes of the largest file at or under the path. No file is opened."""
     return spark.read.format("binaryFile").load(path).selectExpr("coalesce(max(length), 0)").first()[0]

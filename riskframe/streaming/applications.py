@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.risk_model import RiskModel
-from riskframe.models.settings import BASELINE, QUICK_ROUNDS
+from riskframe.models.settings import BASELINE, QUICK, Budget
 from riskframe.operators.columns import derive
 from riskframe.operators.encoding import fit_levels, with_indicators
 from riskframe.operators.matrix import FeatureMatrix
@@ -42,7 +42,7 @@ def with_history(applications: DataFrame, history: DataFrame) -> FeatureMatrix:
     return pack_form(clean_applications(applications)).join([FeatureMatrix.pack(history, [APPLICANT])], APPLICANT)
 
 
-def prepare_scoring(source_dir: str, output: OutputFolder, rounds: int | None = QUICK_ROUNDS) -> None:
+def prepare_scoring(source_dir: str, output: OutputFolder, budget: Budget = QUICK) -> None:
     """Store the outside-loan features, and save a model of them and the form fitted on the labelled applications."""
     spark = output.spark
     tables = read_tables(spark, source_dir, ["application_train", "bureau", "bureau_balance"])
@@ -53,7 +53,7 @@ def prepare_scoring(source_dir: str, output: OutputFolder, rounds: int | None =
         lambda: fit_levels(clean_applications(labelled)),
     )
     rows = held_out(with_indicators(with_history(labelled, history), levels))
-    model, _ = fit_on_split(rows, BASELINE.shortened(rounds))
+    model, _ = fit_on_split(rows, BASELINE.within(budget))
     replace(model, levels=levels).save(output.claim("model"))
 
 
@@ -75,10 +75,10 @@ def stream_application_intake(spark: SparkSession, source_dir: str, output_dir:
 
 
 def stream_score_applications(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, rounds: int | None = QUICK_ROUNDS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
 ) -> DataFrame:
     """Stream the unlabelled applications into a table of scores. A resumed run keeps the model that it began with."""
     output = OutputFolder(spark, output_dir)
     if not RiskModel.is_saved(output.path("model")):
-        prepare_scoring(source_dir, output, rounds)
+        prepare_scoring(source_dir, output, budget)
     return maintain_scores(replay_table(source_dir, "application_test", output), output).final()

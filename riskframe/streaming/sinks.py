@@ -42,7 +42,8 @@ class LiveTable(NamedTuple):
 def start_query(writer: DataStreamWriter, output: OutputFolder, name: str, every: str | None = None) -> StreamingQuery:
     """Start or resume a query. It runs a batch ``every`` interval, or else ends once it has caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(output.spark, STATE_SETTINGS):
+    unset = {key: value for key, value in STATE_SETTINGS.items() if output.spark.conf.get(key, None) is None}
+    with session_settings(output.spark, unset):
         return writer.option("checkpointLocation", output.path(f"checkpoints/{name}")).start()
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from riskframe.models import training
 from riskframe.models.risk_model import RiskModel
-from riskframe.models.settings import BASELINE, WEIGHTED, TreeSettings
+from riskframe.models.settings import BASELINE, FULL, WEIGHTED, Budget, TreeSettings
 from riskframe.operators.encoding import with_indicators
 from riskframe.operators.matrix import FeatureMatrix
 from tests.support import frame, pairwise_auc, rows_of
@@ -115,6 +115,7 @@ def test_no_tree_has_more_leaves_than_allowed(train):
 
 
 def test_a_shortened_run_trades_rounds_for_rate():
-    assert BASELINE.shortened(None) == BASELINE == BASELINE.shortened(9000)
-    assert BASELINE.shortened(20) == replace(BASELINE, rounds=20, learning_rate=0.25, patience=5)
-    assert WEIGHTED.shortened(800) == replace(WEIGHTED, rounds=800)
+    assert BASELINE.within(FULL) == BASELINE
+    assert BASELINE.within(Budget(20)) == replace(BASELINE, rounds=20, learning_rate=0.25, patience=5)
+    assert BASELINE.within(Budget(20, 0.1, 9)) == replace(BASELINE, rounds=20, learning_rate=0.1, patience=9)
+    assert WEIGHTED.within(Budget(800, patience=3)) == replace(WEIGHTED, rounds=800)

@@ -107,6 +107,13 @@ def test_hot_keys_do_not_change_a_join(amounts, how):
         assert rows_of(joined) == rows_of(amounts.join(per_key, "k", how))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(3, True), (2, False)])
+def test_a_table_is_broadcast_only_within_its_bound(amounts, max_rows, is_broadcast):
+    joined = amounts.join(joins.broadcast_if_small(grouping.group_size(amounts, ["k"]), max_rows), "k")
+    assert ("BroadcastHashJoin" in plan_of(joined), joined.count()) == (is_broadcast, 4)
+
+
 def test_group_statistics_reach_every_row(amounts):
     counted = windows.window_count(amounts.drop("kind"), ["k"], "v", "n")
     assert rows_of(windows.window_stats(counted, ["k"], {"v": ["max"]})) == [

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskframe.models.risk_model import RiskModel
+from riskframe.models.settings import Budget
 from riskframe.plans.histories_sql import LOAN_DELINQUENCY
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.storage import OutputFolder
@@ -93,7 +94,7 @@ def test_intake_resumes_and_quarantines_what_it_rejects(spark, awkward_sources,
 
 def test_streamed_scores_equal_the_saved_models_batch_scores(spark, small_sources, tmp_path):
     output = OutputFolder(spark, f"{tmp_path}/out")
-    applications.prepare_scoring(small_sources, output, rounds=3)
+    applications.prepare_scoring(small_sources, output, budget=Budget(3))
     for part in range(3):
         deliver(small_sources, "application_test", tmp_path / "inbox", part)
         stream = watch_folder(spark, f"{tmp_path}/inbox", "application_test")

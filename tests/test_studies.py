@@ -6,13 +6,14 @@ import pandas as pd
 import pytest
 
 from riskframe.models.risk_model import RiskModel
+from riskframe.models.settings import Budget
 from riskframe.plans import sampling, studies
 from riskframe.plans.matrices_sql import MATRIX_TARGET_CORRELATION
 from riskframe.plans.tables_sql import table
 from riskframe.streaming.applications import stream_score_applications
 from tests.support import data_dir, pairwise_auc, run_sql
 
-FEW_ROUNDS = 3
+FEW_ROUNDS = Budget(rounds=3)
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,8 @@ def test_the_weighted_study(spark, large_sources, tmp_path):
     assert ((sizes.valid - 0.3 * sizes.sum(axis=1)).abs() <= 0.5).all()
     assert pd.read_parquet(tmp_path / "training_classes").set_index("target").total.to_dict() == sizes.train.to_dict()
     assert RiskModel.load(f"{tmp_path}/model").settings.positive_weight == 0.8
+    of_classes = {side: pairwise_auc(rows.target, rows.prediction) for side, rows in scores.groupby("split")}
+    assert dict(pd.read_parquet(tmp_path / "class_outcomes").set_index("split").class_auc) == pytest.approx(of_classes)
 
 
 def test_training_on_oversampled_rows(spark, large_sources, tmp_path):
@@ -92,12 +95,12 @@ def test_cross_validation(spark, large_sources):
 
 
 def test_the_baseline_is_kept_at_the_best_round_of_its_curve(spark, small_sources, tmp_path):
-    curve = studies.validation_curve(spark, small_sources, str(tmp_path), rounds=8).toPandas().sort_values("round_no")
+    curve = studies.validation_curve(spark, small_sources, str(tmp_path), Budget(8)).toPandas().sort_values("round_no")
     last = curve.iloc[-1]
     assert curve.round_no.tolist() == list(range(1, int(min(last.best_round + last.patience, last.round_budget)) + 1))
     assert curve.best_auc.tolist() == curve.valid_auc.cummax().tolist()
     assert RiskModel.load(f"{tmp_path}/model").rounds == last.best_round
-    scores = studies.train_baseline_model(spark, small_sources, rounds=8).toPandas()
+    scores = studies.train_baseline_model(spark, small_sources, budget=Budget(8)).toPandas()
     assert checked_areas(scores, small_sources)["valid"] == pytest.approx(last.best_auc)
 
 
