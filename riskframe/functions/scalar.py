@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
 
 from riskframe.functions.sql import Scalar, first_match, literal, literals
@@ -63,8 +64,8 @@ def unbounded_ratio(numerator: str, denominator: str) -> str:
 
 
 def flag_sum(flags: Iterable[str]) -> str:
-    """How many of the 0/1 flags are set."""
-    return f"({' + '.join(flags)})"
+    """How many of the 0/1 flags are set. Absurd values that overflow give null instead of ending the job."""
+    return reduce("try_add({}, {})".format, flags)
 
 
 def bin_number(value: str, edges: Sequence[float]) -> str:

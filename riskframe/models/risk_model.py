@@ -17,7 +17,10 @@ from riskframe.functions.sql import UP_TO_THIS_ROW, over, quoted
 from riskframe.models.settings import TreeSettings
 from riskframe.operators.encoding import Levels, with_indicators
 from riskframe.operators.matrix import FEATURES, FeatureMatrix
-from riskframe.sources.storage import exists, read_text, small_table, write_text
+from riskframe.sources.storage import OutputFolder, exists, read_text, small_table, write_text
+
+# The name of a job's model in its output folder.
+MODEL = "model"
 
 # MLlib's trees take no gaps. A value below every real one lets a single split set the gaps apart.
 MISSING = -1e30
@@ -103,8 +106,9 @@ class RiskModel:
         ]
         return small_table(SparkSession.active(), rows, _IMPORTANCE_SCHEMA)
 
-    def save(self, path: str) -> None:
-        """Write the trees in MLlib's format and everything else as ``model.json``, both inside ``path``."""
+    def save(self, output: OutputFolder, name: str = MODEL) -> str:
+        """Store the trees in MLlib's format and everything else as ``model.json``, and return the model's path."""
+        path = output.claim(name)
         self.trees.write().overwrite().save(f"{path}/trees")
         described = {
             "settings": asdict(self.settings),
@@ -112,7 +116,8 @@ class RiskModel:
             "fills": self.fills,
             "levels": self.levels,
         }
-        write_text(SparkSession.active(), f"{path}/model.json", json.dumps(described, indent=1))
+        write_text(output.spark, f"{path}/model.json", json.dumps(described, indent=1))
+        return path
 
     @classmethod
     def load(cls, path: str) -> RiskModel:

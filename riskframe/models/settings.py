@@ -54,6 +54,6 @@ MAIN = TreeSettings(max_depth=6, max_leaves=35)
 FIXED_BUDGET = TreeSettings(rounds=1000, patience=None, max_depth=5, max_leaves=None, row_share=0.5, column_share=1.0)
 WEIGHTED = replace(FIXED_BUDGET, positive_weight=0.8)
 
-# Every tree level is a Spark job, so a preset's full budget takes hours. Jobs run QUICK unless told otherwise.
+# Every tree level is a Spark job, so a full budget is thousands of jobs. Studies run QUICK unless told otherwise.
 FULL = Budget()
 QUICK = Budget(rounds=20)

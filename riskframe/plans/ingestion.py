@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sql import literal
+from riskframe.operators.cleaning import filter_rows
 from riskframe.operators.columns import derive
 from riskframe.operators.joins import key_integrity
 from riskframe.operators.profiling import table_shapes
@@ -17,13 +18,29 @@ from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import all_applications, csv_path, read_applications, read_table, read_tables
 
 APPLICATION_SCHEMA = SCHEMAS["application_test"]
+OUTCOME = "outcome"
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", REASON, "raw_line")
 
 
 def parse_application_lines(lines: DataFrame) -> DataFrame:
-    """Delivered lines with their typed fields. Only a rejected line has a ``reason`` and keeps its text."""
+    """Delivered lines with their typed fields and ``outcome``. Only a rejected one has a ``reason`` and its text."""
     parsed = parse_lines(lines, APPLICATION_SCHEMA, required=[APPLICANT])
-    return derive(parsed, {"raw_line": f"if({REASON} IS NULL, NULL, raw_line)"})
+    routing = {
+        "raw_line": f"if({REASON} IS NULL, NULL, raw_line)",
+        OUTCOME: f"if({REASON} IS NULL, {literal(ACCEPTED)}, {literal(QUARANTINED)})",
+    }
+    return derive(parsed, routing)
+
+
+def accepted_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that were accepted."""
+    return filter_rows(parsed, OUTCOME, ACCEPTED)
+
+
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """The file, line number, reason and text of the parsed lines that were rejected."""
+    return filter_rows(parsed, OUTCOME, QUARANTINED).select(*QUARANTINE_COLUMNS)
 
 
 def load_source_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,9 +63,8 @@ def csv_scan(spark: SparkSession, source_dir: str, output_dir: str | None = None
     ``applications``, so each line is parsed once and lands in exactly one of them.
     """
     parsed = parse_application_lines(read_table(spark, source_dir, "application_csv"))
-    routed = derive(parsed, {"outcome": f"if({REASON} IS NULL, 'accepted', 'quarantined')"})
-    stored = OutputFolder(spark, output_dir).write("applications", routed, partition_by=["outcome"])
-    return stored.where("outcome = 'accepted'").select("line_id", *APPLICATION_SCHEMA.names)
+    stored = OutputFolder(spark, output_dir).write("applications", parsed, partition_by=[OUTCOME])
+    return accepted_lines(stored).select("line_id", *APPLICATION_SCHEMA.names)
 
 
 def csv_infer_types(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -122,10 +122,9 @@ def score_unlabelled(
     output = OutputFolder(spark, output_dir)
     matrix = build_main_matrix(read_tables(spark, source_dir, SOURCE_TABLES)).pruned
     fitted, _ = fit_on_split(held_out(matrix), MAIN.within(budget))
-    fitted.save(output.claim("model"))
-    saved = RiskModel.load(output.path("model"))
+    saved = RiskModel.load(fitted.save(output))
     if not saved.agrees_with(fitted):
-        raise RuntimeError(f"the model read from {output.path('model')} differs from the one fitted")
+        raise RuntimeError(f"the model read back from {output.root} differs from the one fitted")
     return output.write("scores", saved.predict(matrix.transform(unlabelled_rows, LABEL)))
 
 
@@ -153,7 +152,7 @@ def validation_curve(
     settings = BASELINE.within(budget)
     matrix, levels = _baseline_matrix(spark, source_dir)
     model, curve = fit_on_split(held_out(matrix), settings)
-    replace(model, levels=levels).save(OutputFolder(spark, output_dir).claim("model"))
+    replace(model, levels=levels).save(OutputFolder(spark, output_dir))
     budget = {"round_budget": settings.rounds, "patience": settings.patience, "learning_rate": settings.learning_rate}
     points = small_table(spark, curve, "round_no int, valid_auc double, best_round int, best_auc double")
     return derive(points, {name: literal(value) for name, value in budget.items()})
@@ -191,7 +190,7 @@ def tune_tree_settings(
 
     models, areas = zip(*map_concurrently(spark, try_out, grid))
     best = max(range(len(grid)), key=lambda at: areas[at].get(VALID, -1.0))
-    replace(models[best], levels=levels).save(output.claim("model"))
+    replace(models[best], levels=levels).save(output)
     labelled = rows.rows.count()
     return small_table(
         spark,
@@ -305,7 +304,7 @@ def _save_and_score(model: RiskModel, rows: FeatureMatrix, output: OutputFolder)
         scores = output.write("scores", model.predict(rows))
         return _with_areas(scores, _areas(scores, SPLIT), SPLIT)
 
-    return run_concurrently(output.spark, score, lambda: model.save(output.claim("model")))[0]
+    return run_concurrently(output.spark, score, lambda: model.save(output))[0]
 
 
 def _areas(scores: DataFrame, by: str) -> dict:

@@ -67,7 +67,10 @@ def read_csv(
 
 
 def write_matrix_csv(matrix: FeatureMatrix, path: str, mode: str = "errorifexists") -> None:
-    """Write a matrix with one field per feature, headed by the exact names, even those that differ only in case."""
+    """Write a matrix with one field per feature, headed by the exact names, even those that differ only in case.
+
+    Spark takes such names only in a case-sensitive session, so the session is made one for the write.
+    """
     with session_settings(matrix.rows.sparkSession, _EXACT_NAMES):
         write_csv(matrix.to_wide().toDF(*matrix.other_columns, *matrix.names), path, mode)
 

@@ -30,8 +30,8 @@ class KeyedTable:
     An upsert writes only the changed rows, to a folder of their own, and then a marker. Readers
     ignore folders without a marker, so a stop at any moment leaves the old table or the new one.
     Every ``snapshot_every`` upserts the whole table is written instead, which bounds what a reader
-    must merge. Nothing is deleted: folders older than the newest snapshot may be expired freely.
-    There must be one writer at a time.
+    must merge. Nothing is deleted: folders older than the newest snapshot may be expired once
+    their changes can no longer be sent again. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16) -> None:

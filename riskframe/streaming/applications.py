@@ -6,14 +6,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.models.risk_model import RiskModel
+from riskframe.models.risk_model import MODEL, RiskModel
 from riskframe.models.settings import BASELINE, QUICK, Budget
+from riskframe.operators.cleaning import overwrite_where
 from riskframe.operators.columns import derive
 from riskframe.operators.encoding import fit_levels, with_indicators
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.plans.applications import AFFORDABILITY, clean_applications
 from riskframe.plans.histories import bureau_rollup
-from riskframe.plans.ingestion import QUARANTINE_COLUMNS, parse_application_lines
+from riskframe.plans.ingestion import OUTCOME, QUARANTINE_COLUMNS, accepted_lines, parse_application_lines
 from riskframe.plans.matrices import pack_form
 from riskframe.plans.studies import fit_on_split, held_out
 from riskframe.session import run_concurrently
@@ -27,14 +28,22 @@ from riskframe.streaming.sinks import LiveTable, append_stream
 INTAKE_COLUMNS = ("line_id", "file_name", APPLICANT, "age", "years_employed", *AFFORDABILITY, "contact_cnt")
 
 
-def maintain_application_intake(
-    lines: DataFrame, output: OutputFolder, every: str | None = None
-) -> tuple[LiveTable, LiveTable]:
-    """Append the features of accepted CSV lines to one table, and rejected lines with their reason to another."""
+def maintain_application_intake(lines: DataFrame, output: OutputFolder, every: str | None = None) -> LiveTable:
+    """Append the features of accepted CSV lines, and rejected lines with their reason, to the table ``intake``.
+
+    The two are its partitions ``outcome=accepted`` and ``outcome=quarantined``, so each line is parsed
+    once and a batch commits both together. ``intake_features`` and ``quarantined_lines`` read them.
+    """
     parsed = parse_application_lines(lines)
-    features = clean_applications(parsed.where(f"{REASON} IS NULL")).select(*INTAKE_COLUMNS)
-    rejected = parsed.where(f"{REASON} IS NOT NULL").select(*QUARANTINE_COLUMNS)
-    return append_stream(features, output, "features", every), append_stream(rejected, output, "quarantine", every)
+    # Cleaning drops an application of unknown gender, but must not drop a rejected line.
+    cleaned = clean_applications(overwrite_where(parsed, "code_gender", f"{REASON} IS NOT NULL", None))
+    columns = dict.fromkeys([*INTAKE_COLUMNS, *QUARANTINE_COLUMNS, OUTCOME])
+    return append_stream(cleaned.select(*columns), output, "intake", every, partition_by=[OUTCOME])
+
+
+def intake_features(intake: DataFrame) -> DataFrame:
+    """The features of the accepted lines in the intake table."""
+    return accepted_lines(intake).select(*INTAKE_COLUMNS)
 
 
 def with_history(applications: DataFrame, history: DataFrame) -> FeatureMatrix:
@@ -54,12 +63,12 @@ def prepare_scoring(source_dir: str, output: OutputFolder, budget: Budget = QUIC
     )
     rows = held_out(with_indicators(with_history(labelled, history), levels))
     model, _ = fit_on_split(rows, BASELINE.within(budget))
-    replace(model, levels=levels).save(output.claim("model"))
+    replace(model, levels=levels).save(output)
 
 
 def maintain_scores(applications: DataFrame, output: OutputFolder, every: str | None = None) -> LiveTable:
     """Append each arriving application's score, using what ``prepare_scoring`` stored. Nothing is refitted."""
-    model = RiskModel.load(output.path("model"))
+    model = RiskModel.load(output.path(MODEL))
     history = lookup_table(output.spark.read.parquet(output.path("bureau_features")), APPLICANT)
     matrix = with_history(applications, history)
     matrix = matrix.transform(derive, {"loans_count": f"bigint({matrix.feature('loans_count')})"})
@@ -69,9 +78,8 @@ def maintain_scores(applications: DataFrame, output: OutputFolder, every: str |
 def stream_application_intake(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream delivered CSV lines into a table of application features and a quarantine."""
     output = OutputFolder(spark, output_dir)
-    features, quarantine = maintain_application_intake(replay_table(source_dir, "application_csv", output), output)
-    quarantine.query.awaitTermination()
-    return features.final()
+    intake = maintain_application_intake(replay_table(source_dir, "application_csv", output), output)
+    return intake_features(intake.final())
 
 
 def stream_score_applications(
@@ -79,6 +87,6 @@ def stream_score_applications(
 ) -> DataFrame:
     """Stream the unlabelled applications into a table of scores. A resumed run keeps the model that it began with."""
     output = OutputFolder(spark, output_dir)
-    if not RiskModel.is_saved(output.path("model")):
+    if not RiskModel.is_saved(output.path(MODEL)):
         prepare_scoring(source_dir, output, budget)
     return maintain_scores(replay_table(source_dir, "application_test", output), output).final()

@@ -47,9 +47,12 @@ def start_query(writer: DataStreamWriter, output: OutputFolder, name: str, every
         return writer.option("checkpointLocation", output.path(f"checkpoints/{name}")).start()
 
 
-def append_stream(rows: DataFrame, output: OutputFolder, name: str, every: str | None = None) -> LiveTable:
+def append_stream(
+    rows: DataFrame, output: OutputFolder, name: str, every: str | None = None, partition_by: Sequence[str] = ()
+) -> LiveTable:
     """Append a stream to the Parquet table ``name``. Spark's file sink commits each row exactly once."""
-    query = start_query(rows.writeStream.format("parquet").option("path", output.path(name)), output, name, every)
+    writer = rows.writeStream.format("parquet").option("path", output.path(name)).partitionBy(*partition_by)
+    query = start_query(writer, output, name, every)
     return LiveTable(query, lambda: output.spark.read.schema(rows.schema).parquet(output.path(name)))
 
 

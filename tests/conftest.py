@@ -4,14 +4,16 @@ import pytest
 
 from riskframe.session import build_session, session_settings
 from tests.awkward_data import awkward_tables
-from tests.support import data_dir, write_sources
+from tests.support import AS_ON_A_CLUSTER, data_dir, write_sources
+
+TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Spark starts in an empty folder, so that its Python workers cannot import the package, as on a cluster."""
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
-        session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+        session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -33,7 +35,5 @@ def empty_sources(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Keep small data in many partitions and off broadcast joins, so that it takes the paths of large data."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield

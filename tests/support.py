@@ -17,6 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from riskframe.sources.schemas import SCHEMAS
 from riskframe.sources.storage import small_table
 
+# Keeps small data in many partitions and off broadcast joins, so that it takes the paths of large data.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def data_dir(name: str) -> str:
     """One of the folders of given tables."""

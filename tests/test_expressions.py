@@ -49,8 +49,9 @@ class TestRowExpressions:
         unbounded = values_of(scalar.unbounded_ratio("a", "b"), "a double, b double", rows)
         assert unbounded == [2.0, math.inf, -math.inf, None, None]
 
-    def test_one_missing_flag_leaves_no_sum(self):
-        assert values_of(scalar.flag_sum(["a", "b"]), "a int, b int", [(1, 1), (1, None)]) == [2, None]
+    def test_a_missing_or_absurd_flag_leaves_no_sum(self):
+        flags = [(1, 1), (1, None), (1, 2**31 - 1)]
+        assert values_of(scalar.flag_sum(["a", "b"]), "a int, b int", flags) == [2, None, None]
 
     def test_only_three_exact_statuses_are_not_late(self):
         statuses = [(status,) for status in ("C", "0", "X", "1", "c", "C ", None)]

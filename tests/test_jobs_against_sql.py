@@ -1,5 +1,7 @@
 """Every job with an exact result equals its SQL statement, on the given tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskframe.plans import (
@@ -22,10 +24,11 @@ from riskframe.plans import (
     sampling,
     sampling_sql,
 )
+from riskframe.session import session_settings
 from riskframe.streaming import applications as live_applications
 from riskframe.streaming import histories as live_histories
 from riskframe.streaming import results_sql
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, plan_of, run_sql
 
 STATEMENTS = {
     ingestion.csv_scan: ingestion_sql.PARSED_APPLICATIONS,
@@ -111,20 +114,48 @@ ROWS_WITHOUT_DATA = {
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+def run_jobs(request, spark, sources):
+    """Run the selected tests' jobs a few at a time, since one small job leaves most cores idle."""
+
+    def run(job):
+        result = job(spark, sources)
+        return plan_of(result), result.toArrow()
+
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def on_given_tables(request, spark, small_sources):
+    return run_jobs(request, spark, small_sources)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_sources):
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        return run_jobs(request, spark, awkward_sources)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_sources):
+    return run_jobs(request, spark, empty_sources)
+
+
 @every_job
-def test_on_the_given_tables(spark, small_sources, job):
-    result = job(spark, small_sources)
-    plan = plan_of(result)
+def test_on_the_given_tables(on_given_tables, small_sources, job):
+    plan, rows = on_given_tables[job].result()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
-    assert_same_table(result, run_sql(small_sources, STATEMENTS[job]))
+    assert_same_table(rows, run_sql(small_sources, STATEMENTS[job]))
 
 
 @every_job
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_on_awkward_tables(spark, awkward_sources, job):
-    assert_same_table(job(spark, awkward_sources), run_sql(awkward_sources, STATEMENTS[job]))
+def test_on_awkward_tables(on_awkward_tables, awkward_sources, job):
+    _, rows = on_awkward_tables[job].result()
+    assert_same_table(rows, run_sql(awkward_sources, STATEMENTS[job]))
 
 
 @every_job
-def test_on_empty_tables(spark, empty_sources, job):
-    assert len(job(spark, empty_sources).collect()) == ROWS_WITHOUT_DATA.get(job, 0)
+def test_on_empty_tables(on_empty_tables, job):
+    _, rows = on_empty_tables[job].result()
+    assert len(rows) == ROWS_WITHOUT_DATA.get(job, 0)

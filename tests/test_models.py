@@ -10,6 +10,7 @@ from riskframe.models.risk_model import RiskModel
 from riskframe.models.settings import BASELINE, FULL, WEIGHTED, Budget, TreeSettings
 from riskframe.operators.encoding import with_indicators
 from riskframe.operators.matrix import FeatureMatrix
+from riskframe.sources.storage import OutputFolder
 from tests.support import frame, pairwise_auc, rows_of
 
 SMALL = TreeSettings(rounds=6, learning_rate=0.3, patience=2, max_depth=2, max_leaves=None, column_share=1.0)
@@ -65,11 +66,11 @@ def test_the_curve_shows_what_each_shorter_model_scores(model, valid):
     assert rows_of(training.validation_curve(model, valid, "id", "y", every=3)) == [curve[2], curve[5]]
 
 
-def test_a_reloaded_model_scores_the_same_and_encodes_text_itself(model, valid, tmp_path):
+def test_a_reloaded_model_scores_the_same_and_encodes_text_itself(spark, model, valid, tmp_path):
     kept = replace(model.first_trees(4), levels=LEVELS)
-    assert not RiskModel.is_saved(str(tmp_path))
-    kept.save(str(tmp_path))
-    loaded = RiskModel.load(str(tmp_path))
+    assert not RiskModel.is_saved(f"{tmp_path}/model")
+    loaded = RiskModel.load(kept.save(OutputFolder(spark, str(tmp_path))))
+    assert RiskModel.is_saved(f"{tmp_path}/model")
     assert (loaded.rounds, loaded.settings) == (4, SMALL)
     assert loaded.agrees_with(kept) and not loaded.agrees_with(replace(model, levels=LEVELS))
     assert rows_of(loaded.predict(planted(2))) == rows_of(kept.predict(valid))

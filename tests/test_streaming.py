@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from riskframe.models.risk_model import RiskModel
 from riskframe.models.settings import Budget
 from riskframe.plans.histories_sql import LOAN_DELINQUENCY
+from riskframe.plans.ingestion import quarantined_lines
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import read_table
@@ -86,8 +87,8 @@ def test_intake_resumes_and_quarantines_what_it_rejects(spark, awkward_sources,
     for part in range(3):
         deliver(awkward_sources, "application_csv", tmp_path / "inbox", part)
         stream = watch_folder(spark, f"{tmp_path}/inbox", "application_csv")
-        tables = applications.maintain_application_intake(stream, OutputFolder(spark, f"{tmp_path}/out"))
-        features, quarantine = (table.final() for table in tables)
+        intake = applications.maintain_application_intake(stream, OutputFolder(spark, f"{tmp_path}/out")).final()
+    features, quarantine = applications.intake_features(intake), quarantined_lines(intake)
     assert_same_table(features, run_sql(awkward_sources, results_sql.INTAKE_FEATURES))
     assert_same_table(quarantine.dropna().drop("reason"), run_sql(awkward_sources, results_sql.QUARANTINED_LINES))
 
