@@ -91,6 +91,8 @@ def _add_job_options(command: argparse.ArgumentParser, parameters: Mapping[str,
         command.add_argument("--rounds", type=_rounds, default=QUICK.rounds, help=rounds_help)
         command.add_argument("--learning-rate", type=float, help="default: one that suits the number of rounds")
         command.add_argument("--patience", type=_positive, help="rounds without gain after which boosting stops")
+    if "model_dir" in parameters:
+        command.add_argument("--model-dir", help="apply this saved model instead of fitting one")
     if "applicant" in parameters:
         command.add_argument("--applicant", type=int, help="the applicant's id")
     if "delivery_id" in parameters:

@@ -98,7 +98,7 @@ def with_exact_names(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
         for name, exact in names.items()
         if name != exact
     }
-    return df.select(*(tagged.get(name, quoted(name)) for name in df.columns)) if tagged else df
+    return df.withColumns(tagged) if tagged else df
 
 
 def _folded(name: str) -> str:

@@ -7,7 +7,7 @@ its joins, so the histories are rolled up once, however often the matrix is read
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from riskframe.functions.scalar import rescale
 from riskframe.operators.cleaning import fill_constant
 from riskframe.operators.columns import derive, text_columns
 from riskframe.operators.correlation import target_correlation
-from riskframe.operators.encoding import fit_levels, with_indicators
+from riskframe.operators.encoding import Levels, fit_levels, with_indicators
 from riskframe.operators.grouping import aggregate, aggregate_by_spec
 from riskframe.operators.imputation import fit_means
 from riskframe.operators.joins import require_one_row_per_key
@@ -73,11 +73,12 @@ CARD_PREFIX = "credit__"
 
 
 class MainMatrix(NamedTuple):
-    """The main matrix, ``pruned``, and the stages that it passed through."""
+    """The main matrix, ``pruned``, the stages that it passed through and the levels behind its indicators."""
 
     pruned_sources: dict[str, DataFrame]
     joined: FeatureMatrix
     pruned: FeatureMatrix
+    levels: Levels
 
 
 def pack_form(form: DataFrame) -> FeatureMatrix:
@@ -94,18 +95,20 @@ def build_main_matrix(tables: Mapping[str, DataFrame]) -> MainMatrix:
     sources = {"applications": all_applications(tables), **{name: tables[name] for name in APPLICANT_HISTORIES}}
     spark = sources["applications"].sparkSession
     sparse = map_values_concurrently(spark, lambda df: dropped_names(sparsity_report(df)), sources)
-    form, *rollups = run_concurrently(
-        spark,
-        lambda: _encoded_form(clean_applications(sources["applications"]).drop(*sparse["applications"])),
-        lambda: histories.bureau_rollup(tables["bureau"], tables["bureau_balance"], sparse["bureau"]),
-        lambda: histories.previous_rollup(tables["previous_application"], sparse["previous_application"]),
-        lambda: histories.card_rollup(tables["credit_card_balance"], sparse["credit_card_balance"]),
-        lambda: histories.pos_rollup(tables["pos_cash_balance"], sparse["pos_cash_balance"]),
-        lambda: histories.installment_rollup(tables["installments_payments"], sparse["installments_payments"]),
-    )
-    joined = _join_rollups(form, rollups)
+    form = clean_applications(sources["applications"]).drop(*sparse["applications"])
+    levels, rollups = run_concurrently(spark, lambda: fit_levels(form), lambda: _main_rollups(tables, sparse))
+    joined = _join_rollups(_encoded_form(form, levels), rollups)
     pruned_sources = {name: df.drop(*sparse[name]) for name, df in sources.items()}
-    return MainMatrix(pruned_sources, joined, drop_sparse_features(joined))
+    return MainMatrix(pruned_sources, joined, drop_sparse_features(joined), levels)
+
+
+def build_scoring_matrix(tables: Mapping[str, DataFrame]) -> FeatureMatrix:
+    """Everything that a main matrix can hold, for the unlabelled applicants, with their text still beside it.
+
+    Nothing is fitted or pruned, so a saved model finds its features however sparse these tables are.
+    """
+    rollups = _main_rollups(tables, dict.fromkeys(APPLICANT_HISTORIES, ()))
+    return _join_rollups(pack_form(clean_applications(tables["application_test"])), rollups)
 
 
 def build_listed_matrix(tables: Mapping[str, DataFrame]) -> FeatureMatrix:
@@ -122,10 +125,20 @@ def build_revised_matrix(tables: Mapping[str, DataFrame]) -> FeatureMatrix:
     return _join_rollups(pack_form(clean_revised_applications(all_applications(tables))), rollups)
 
 
-def _encoded_form(form: DataFrame) -> FeatureMatrix:
+def _main_rollups(tables: Mapping[str, DataFrame], skip: Mapping[str, Collection[str]]) -> list[DataFrame]:
+    return [
+        histories.bureau_rollup(tables["bureau"], tables["bureau_balance"], skip["bureau"]),
+        histories.previous_rollup(tables["previous_application"], skip["previous_application"]),
+        histories.card_rollup(tables["credit_card_balance"], skip["credit_card_balance"]),
+        histories.pos_rollup(tables["pos_cash_balance"], skip["pos_cash_balance"]),
+        histories.installment_rollup(tables["installments_payments"], skip["installments_payments"]),
+    ]
+
+
+def _encoded_form(form: DataFrame, levels: Levels) -> FeatureMatrix:
     """Indicators go in order of their names, since of two collinear features the later one is dropped."""
     numbers = pack_form(form)
-    encoded = with_indicators(numbers, fit_levels(form))
+    encoded = with_indicators(numbers, levels)
     return encoded.select([*numbers.names, *sorted(encoded.names[len(numbers.names) :])])
 
 

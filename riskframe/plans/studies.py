@@ -45,10 +45,11 @@ from riskframe.plans.matrices import (
     build_listed_matrix,
     build_main_matrix,
     build_revised_matrix,
+    build_scoring_matrix,
     pack_form,
 )
 from riskframe.session import map_concurrently, run_concurrently
-from riskframe.sources.schemas import APPLICANT, LABEL, SOURCE_TABLES
+from riskframe.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL, SOURCE_TABLES
 from riskframe.sources.storage import OutputFolder, checkpointed, small_table
 from riskframe.sources.tables import all_applications, read_applications, read_tables
 
@@ -109,23 +110,33 @@ def default_risk_study(
         rows = held_out(stages.pruned)
         model, _ = fit_on_split(rows, MAIN.within(budget))
         output.write("top_features", model.feature_importance(MAIN_TOP_FEATURES).where("in_top"))
-        return _save_and_score(model, rows, output)
+        return _save_and_score(replace(model, levels=stages.levels), rows, output)
 
     scores, _ = run_concurrently(spark, fit_and_score, report_inputs)
     return scores.drop("prediction")
 
 
 def score_unlabelled(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    budget: Budget = QUICK,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Fit and save the main model, then score the applicants without an outcome with the saved copy."""
+    """Fit and save the main model, then score the applicants without an outcome with the saved copy.
+
+    With ``model_dir``, a main model that an earlier run saved is applied instead, and nothing is fitted.
+    """
     output = OutputFolder(spark, output_dir)
-    matrix = build_main_matrix(read_tables(spark, source_dir, SOURCE_TABLES)).pruned
-    fitted, _ = fit_on_split(held_out(matrix), MAIN.within(budget))
-    saved = RiskModel.load(fitted.save(output))
-    if not saved.agrees_with(fitted):
-        raise RuntimeError(f"the model read back from {output.root} differs from the one fitted")
-    return output.write("scores", saved.predict(matrix.transform(unlabelled_rows, LABEL)))
+    if model_dir:
+        model = RiskModel.load(model_dir)
+        unlabelled = build_scoring_matrix(read_tables(spark, source_dir, ["application_test", *HISTORY_TABLES]))
+    else:
+        stages = build_main_matrix(read_tables(spark, source_dir, SOURCE_TABLES))
+        fitted, _ = fit_on_split(held_out(stages.pruned), MAIN.within(budget))
+        model = _saved_copy(replace(fitted, levels=stages.levels), output)
+        unlabelled = stages.pruned.transform(unlabelled_rows, LABEL)
+    return output.write("scores", model.predict(unlabelled).select(APPLICANT, "probability", "prediction"))
 
 
 def feature_importance(spark: SparkSession, source_dir: str, budget: Budget = QUICK) -> DataFrame:
@@ -299,6 +310,13 @@ def _compare(variants: Mapping[str, Variant], output: OutputFolder) -> DataFrame
     return scores.drop("prediction")
 
 
+def _saved_copy(fitted: RiskModel, output: OutputFolder) -> RiskModel:
+    saved = RiskModel.load(fitted.save(output))
+    if not saved.agrees_with(fitted):
+        raise RuntimeError(f"the model read back from {output.root} differs from the one fitted")
+    return saved
+
+
 def _save_and_score(model: RiskModel, rows: FeatureMatrix, output: OutputFolder) -> DataFrame:
     def score() -> DataFrame:
         scores = output.write("scores", model.predict(rows))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SOURCE_BYTES_PER_PARTITION = 128 * 2**20
 MAX_SHUFFLE_PARTITIONS = 100_000
 
@@ -37,11 +39,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def stream_partitions(spark: SparkSession) -> int:
+    """The shuffle partitions of a new stream: as set, or else one per core, and on a cluster at least Spark's default.
+
+    Every partition keeps a state store and commits it in every batch, so spare ones are not free.
+    """
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        return partitions
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, partitions)
+
+
 def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
     """Unless the number of shuffle partitions has been set, fit it to the data, with at least one per core."""
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
         partitions = max(source_bytes // SOURCE_BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
-        spark.conf.set("spark.sql.shuffle.partitions", min(partitions, MAX_SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, MAX_SHUFFLE_PARTITIONS))
 
 
 @contextmanager

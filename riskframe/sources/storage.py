@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.session import map_concurrently
-
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+from riskframe.session import is_local, map_concurrently
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not _LOCAL_MASTER.fullmatch(context.master):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskframe-")
     if context.getCheckpointDir() is None:

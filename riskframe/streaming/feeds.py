@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import nans_to_null
+from riskframe.session import stream_partitions
 from riskframe.sources.schemas import SCHEMAS
 from riskframe.sources.storage import OutputFolder, exists, matching_paths, write_text
 from riskframe.sources.tables import parquet_path, read_table
@@ -42,7 +43,6 @@ def replay_table(source_dir: str, name: str, output: OutputFolder, batches: int
 
 def lookup_table(table: DataFrame, key: str) -> DataFrame:
     """Cache a fixed table partitioned and sorted by its key, so that each batch's join shuffles only the batch."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cached = table.repartition(partitions, key).sortWithinPartitions(key).persist()
+    cached = table.repartition(stream_partitions(table.sparkSession), key).sortWithinPartitions(key).persist()
     cached.count()
     return cached

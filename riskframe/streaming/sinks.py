@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskframe.session import session_settings
+from riskframe.session import SHUFFLE_PARTITIONS, session_settings, stream_partitions
 from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.storage import OutputFolder
 
@@ -43,7 +43,7 @@ def start_query(writer: DataStreamWriter, output: OutputFolder, name: str, every
     """Start or resume a query. It runs a batch ``every`` interval, or else ends once it has caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     unset = {key: value for key, value in STATE_SETTINGS.items() if output.spark.conf.get(key, None) is None}
-    with session_settings(output.spark, unset):
+    with session_settings(output.spark, unset | {SHUFFLE_PARTITIONS: str(stream_partitions(output.spark))}):
         return writer.option("checkpointLocation", output.path(f"checkpoints/{name}")).start()
 
 

@@ -1,6 +1,7 @@
 """The model jobs from source tables to output folder."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
@@ -11,7 +12,7 @@ from riskframe.plans import sampling, studies
 from riskframe.plans.matrices_sql import MATRIX_TARGET_CORRELATION
 from riskframe.plans.tables_sql import table
 from riskframe.streaming.applications import stream_score_applications
-from tests.support import data_dir, pairwise_auc, run_sql
+from tests.support import data_dir, pairwise_auc, rows_of, run_sql
 
 FEW_ROUNDS = Budget(rounds=3)
 
@@ -22,6 +23,26 @@ def large_sources():
     return data_dir("sf0.1")
 
 
+@pytest.fixture(scope="module")
+def large_runs(spark, large_sources, tmp_path_factory):
+    """The result and output folder of each job judged by its accuracy. One fit leaves most cores idle."""
+    jobs = [
+        studies.default_risk_study,
+        studies.score_unlabelled,
+        studies.weighted_model_study,
+        studies.train_on_oversampled,
+        studies.cross_validate_model,
+        stream_score_applications,
+    ]
+
+    def run(job, folder):
+        options = {} if job is studies.cross_validate_model else {"output_dir": str(folder)}
+        return job(spark, large_sources, **options).toPandas(), folder
+
+    with ThreadPoolExecutor(3) as pool:
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp("study")) for job in jobs}
+
+
 def known_gender(sources, name="application_train"):
     sql = f"FROM {table(name)} WHERE code_gender IS DISTINCT FROM 'XNA'"
     return run_sql(sources, sql).to_pandas().set_index("sk_id_curr")
@@ -36,28 +57,28 @@ def checked_areas(scores, sources, by="split", column="auc"):
     return areas
 
 
-def test_the_main_study(spark, large_sources, tmp_path):
-    scores = studies.default_risk_study(spark, large_sources, str(tmp_path)).toPandas()
+def test_the_main_study(spark, large_sources, large_runs):
+    scores, output = large_runs[studies.default_risk_study].result()
     assert checked_areas(scores, large_sources)["valid"] >= 0.80
     sides = sampling.holdout_split(spark, large_sources).toPandas().set_index("sk_id_curr").split
     assert scores.split.tolist() == sides[scores.sk_id_curr].tolist()
 
-    top = pd.read_parquet(tmp_path / "top_features")
+    top = pd.read_parquet(output / "top_features")
     assert len(top) <= 80 and {"payment_ratio", "years_employed", "yr_phone_change"} <= set(top.feature)
     assert top.feature.str.match("bureau_|previous_|pos_|instal_").any()
-    unlabelled = pd.read_parquet(tmp_path / "unlabelled")
+    unlabelled = pd.read_parquet(output / "unlabelled")
     assert "target" not in unlabelled and len(unlabelled) == len(known_gender(large_sources, "application_test"))
-    shapes = pd.read_parquet(tmp_path / "table_shapes")
+    shapes = pd.read_parquet(output / "table_shapes")
     assert shapes.stage.value_counts().to_dict() == {"loaded": 8, "pruned": 6, "joined": 2}
     assert shapes.set_index("table_name").column_count["feature_matrix"] == unlabelled.shape[1] + 1
-    assert pd.read_parquet(tmp_path / "class_balance").percent.sum() == pytest.approx(100)
-    model = RiskModel.load(f"{tmp_path}/model")
+    assert pd.read_parquet(output / "class_balance").percent.sum() == pytest.approx(100)
+    model = RiskModel.load(f"{output}/model")
     assert model.settings.max_depth == 6 and not {"sk_id_curr", "target"} & set(model.features)
 
 
 @pytest.mark.parametrize("job", [studies.score_unlabelled, stream_score_applications], ids=lambda job: job.__name__)
-def test_unlabelled_applicants_get_plausible_scores(spark, large_sources, job):
-    scores = job(spark, large_sources).toPandas().set_index("sk_id_curr")
+def test_unlabelled_applicants_get_plausible_scores(large_sources, large_runs, job):
+    scores = large_runs[job].result()[0].set_index("sk_id_curr")
     applications = known_gender(large_sources, "application_test")
     assert sorted(scores.index) == sorted(applications.index)
     assert (scores.prediction == (scores.probability > 0.5)).all()
@@ -65,22 +86,31 @@ def test_unlabelled_applicants_get_plausible_scores(spark, large_sources, job):
     assert scores.probability.corr(applications.amt_annuity / applications.amt_credit.where(lambda x: x != 0)) > 0.1
 
 
-def test_the_weighted_study(spark, large_sources, tmp_path):
-    scores = studies.weighted_model_study(spark, large_sources, str(tmp_path)).toPandas()
+def test_a_saved_main_model_scores_any_later_tables(spark, large_sources, awkward_sources, large_runs):
+    scores, output = large_runs[studies.score_unlabelled].result()
+    again = studies.score_unlabelled(spark, large_sources, model_dir=f"{output}/model")
+    assert rows_of(again) == sorted(scores.itertuples(index=False, name=None))
+    strangers = studies.score_unlabelled(spark, awkward_sources, model_dir=f"{output}/model").toPandas()
+    assert sorted(strangers.sk_id_curr) == sorted(known_gender(awkward_sources, "application_test").index)
+    assert strangers.probability.between(0, 1).all()
+
+
+def test_the_weighted_study(large_sources, large_runs):
+    scores, output = large_runs[studies.weighted_model_study].result()
     assert checked_areas(scores, large_sources)["valid"] >= 0.80
     sizes = pd.crosstab(scores.target, scores.split)
     assert ((sizes.valid - 0.3 * sizes.sum(axis=1)).abs() <= 0.5).all()
-    assert pd.read_parquet(tmp_path / "training_classes").set_index("target").total.to_dict() == sizes.train.to_dict()
-    assert RiskModel.load(f"{tmp_path}/model").settings.positive_weight == 0.8
+    assert pd.read_parquet(output / "training_classes").set_index("target").total.to_dict() == sizes.train.to_dict()
+    assert RiskModel.load(f"{output}/model").settings.positive_weight == 0.8
     of_classes = {side: pairwise_auc(rows.target, rows.prediction) for side, rows in scores.groupby("split")}
-    assert dict(pd.read_parquet(tmp_path / "class_outcomes").set_index("split").class_auc) == pytest.approx(of_classes)
+    assert dict(pd.read_parquet(output / "class_outcomes").set_index("split").class_auc) == pytest.approx(of_classes)
 
 
-def test_training_on_oversampled_rows(spark, large_sources, tmp_path):
-    scores = studies.train_on_oversampled(spark, large_sources, str(tmp_path)).toPandas()
+def test_training_on_oversampled_rows(large_sources, large_runs):
+    scores, output = large_runs[studies.train_on_oversampled].result()
     assert checked_areas(scores, large_sources)["valid"] >= 0.75
     real = scores[scores.split == "train"].target.value_counts()
-    assert pd.read_parquet(tmp_path / "training_classes").set_index(["balancing", "target"]).total.to_dict() == {
+    assert pd.read_parquet(output / "training_classes").set_index(["balancing", "target"]).total.to_dict() == {
         ("before", 0): real[0],
         ("before", 1): real[1],
         ("after", 0): real[0],
@@ -88,8 +118,8 @@ def test_training_on_oversampled_rows(spark, large_sources, tmp_path):
     }
 
 
-def test_cross_validation(spark, large_sources):
-    scores = studies.cross_validate_model(spark, large_sources).toPandas()
+def test_cross_validation(large_sources, large_runs):
+    scores, _ = large_runs[studies.cross_validate_model].result()
     areas = checked_areas(scores, large_sources, "fold", "fold_auc")
     assert list(areas) == [1, 2, 3, 4, 5] and sum(areas.values()) / 5 >= 0.75
 
