@@ -24,6 +24,8 @@ MAX_UNSPLIT_BYTES = 256 * 2**20
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
