@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+BATCH_BYTES = 4 * 2**20
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive segments of these sizes start, followed by their total."""
@@ -67,14 +69,22 @@ def group_numbers(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.cumsum(run_starts(*(batch[key].to_numpy() for key in keys))) - 1
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes, none of them empty."""
+    for batch in filter(len, batches):
+        step = max(1, len(batch) * BATCH_BYTES // batch.nbytes)
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Re-cut batches that are sorted by integer keys, so that no key's rows span two batches."""
+    """``small_batches`` of rows that are sorted by integer keys, such that no key's rows span two batches."""
     unfinished = []
-    for batch in filter(len, batches):
-        batch = pa.concat_batches([*unfinished, batch])
-        groups = group_numbers(batch, keys)
+    for batch in small_batches(batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        groups = group_numbers(rows, keys)
         last = np.searchsorted(groups, groups[-1])
         if last:
-            yield batch.slice(0, last)
-        unfinished = [batch.slice(last)]
+            yield rows.slice(0, last)
+        unfinished = [rows.slice(last)]
     yield from unfinished

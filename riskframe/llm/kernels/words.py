@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from riskframe.llm.kernels.arrays import offsets_of, segment_sums
+from riskframe.llm.kernels.arrays import offsets_of, scrambled, segment_sums
 
 _ASCII_PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]+"
@@ -62,4 +62,14 @@ def texts_from_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
 
 def hashes(texts: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each text, the same in every process."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts.cast(pa.large_binary()).to_numpy(False)), np.uint64, len(texts))
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(texts))
+
+
+def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each word, a hash of the ``width`` words from it on. Words beyond the end count as 0."""
+    windows = scrambled(word_hashes)
+    for step in range(1, width):
+        windows[:-step] += word_hashes[step:]
+        windows = scrambled(windows)
+    return windows
