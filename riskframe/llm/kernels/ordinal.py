@@ -8,18 +8,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskframe.llm.kernels.arrays import as_lists, rows_as_lists
+from riskframe.llm.kernels.arrays import as_lists, rows_as_lists, segment_sums
 from riskframe.llm.kernels.words import hashes, split_terms
 
 FEATURES = "features array<int>, counts array<int>"
 
+# A word's value falls with the square root of its text's length, from SHORT_WORDS on. At USUAL_WORDS it is unscaled.
+SHORT_WORDS = 100
+USUAL_WORDS = 300
+
 
 @dataclass(frozen=True)
 class SeverityModel:
     """P(grade > ``grades[k]``) is the logistic function of a text's score minus ``thresholds[k]``.
 
-    The score is the same for all thresholds: the sum of ``weights`` times ln(1 + count) over the hashed
-    words in ``features``, which are sorted.
+    The score is the same for all thresholds: the sum of ``weights`` times ln(1 + count), scaled for the
+    text's length, over the hashed words in ``features``, which are sorted.
     """
 
     features: tuple[int, ...] = ()
@@ -38,25 +42,28 @@ class SeverityModel:
 def word_features(texts: pa.Array) -> list:
     """The columns of ``FEATURES``: a 32-bit hash of each distinct word in lower case, and how often it occurs."""
     terms = split_terms(texts)
-    seen, counts = np.unique(terms.owners() << 32 | terms.codes, return_counts=True)
+    features = hashes(terms.vocabulary).astype(np.uint32)[terms.codes]
+    seen, counts = np.unique(terms.owners() << 32 | features, return_counts=True)
     offsets = np.searchsorted(seen >> 32, np.arange(len(texts) + 1))
-    features = hashes(terms.vocabulary).astype(np.int32)[seen & 0xFFFFFFFF]
-    return [as_lists(features, offsets), as_lists(counts.astype(np.int32), offsets)]
+    return [as_lists(seen.astype(np.int32), offsets), as_lists(counts.astype(np.int32), offsets)]
 
 
 def design_matrix(features: pa.ListArray, counts: pa.ListArray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
     """The row, column and value of each entry, with one column per sorted ``chosen`` feature."""
-    found = features.flatten().to_numpy()
+    found, times = features.flatten().to_numpy(), counts.flatten().to_numpy()
     entries = np.flatnonzero(pc.is_in(found, pa.array(chosen, pa.int32())))
-    rows = np.searchsorted(features.offsets.to_numpy() - features.offsets[0].as_py(), entries, side="right") - 1
-    return rows, np.searchsorted(chosen, found[entries]), np.log1p(counts.flatten().to_numpy()[entries])
+    offsets = features.offsets.to_numpy() - features.offsets[0].as_py()
+    rows = np.searchsorted(offsets, entries, side="right") - 1
+    scale = np.sqrt(USUAL_WORDS / np.maximum(segment_sums(times, offsets), SHORT_WORDS))
+    return rows, np.searchsorted(chosen, found[entries]), np.log1p(times[entries]) * scale[rows]
 
 
 def chosen_entries(chosen: np.ndarray, batch: pa.RecordBatch) -> list:
-    """Each row's ``grade``, and the columns and values of its entries in the design matrix."""
+    """Each row's ``text_key`` and ``grade``, and the columns and values of its entries in the design matrix."""
     rows, columns, values = design_matrix(batch["features"], batch["counts"], chosen)
     offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-    return [batch["grade"], as_lists(columns.astype(np.int32), offsets), as_lists(values.astype(np.float32), offsets)]
+    entries = as_lists(columns.astype(np.int32), offsets), as_lists(values.astype(np.float32), offsets)
+    return [batch["text_key"], batch["grade"], *entries]
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

@@ -2,62 +2,89 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
 
 from riskframe.llm.kernels.ordinal import logistic
 
-_MAX_STEP = 1.0
-_MIN_GAP = 1e-3
+_REMEMBERED_STEPS = 20
+_MAX_HALVINGS = 40
 
 
 def fit_cumulative_link(
-    entries: tuple[np.ndarray, np.ndarray, np.ndarray],
-    levels: np.ndarray,
-    n_columns: int,
-    l1: float,
-    l2: float,
-    max_sweeps: int = 60,
-    tolerance: float = 1e-3,
+    entries: tuple[np.ndarray, np.ndarray, np.ndarray], levels: np.ndarray, n_columns: int, l1: float, l2: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and rising thresholds that maximise the likelihood, less an elastic-net penalty on the weights.
 
     ``entries`` are the rows, columns and values of the matrix. ``levels`` number the rows' grades from 0,
-    without gaps. Each sweep takes a bounded Newton step in every threshold and then in every weight.
+    without gaps.
+    """
+    rows, columns, values = entries[0].astype(np.intp), entries[1].astype(np.intp), entries[2].astype(float)
+    counts = np.bincount(levels)
+
+    def loss(point: np.ndarray) -> tuple[float, np.ndarray | None]:
+        weights, cuts = point[:n_columns], np.array([-np.inf, *point[n_columns:], np.inf])
+        gaps = np.diff(cuts)
+        if (gaps <= 0).any():
+            return np.inf, None
+        scores = np.bincount(rows, values * weights[columns], len(levels))
+        # A grade's probability is the product of not falling short, not exceeding, and a term of the gap alone.
+        short, over = cuts[levels] - scores, scores - cuts[levels + 1]
+        total = (np.logaddexp(0, short) + np.logaddexp(0, over)).sum() - counts @ np.log(-np.expm1(-gaps))
+        short, over, squeeze = logistic(short), logistic(over), counts * np.exp(-gaps) / -np.expm1(-gaps)
+        by_weight = np.bincount(columns, values * (over - short)[rows], n_columns) + l2 * weights
+        by_cut = (np.bincount(levels, short) + squeeze)[1:] - (np.bincount(levels, over) + squeeze)[:-1]
+        return total + l2 / 2 * weights @ weights, np.append(by_weight, by_cut)
+
+    at_most = np.cumsum(counts)[:-1] / len(levels)
+    start = np.append(np.zeros(n_columns), np.log(at_most / (1 - at_most)))
+    spread = np.append(np.bincount(columns, values**2, n_columns), counts[:-1] + counts[1:])
+    best = _minimise(loss, start, l1 * (np.arange(len(start)) < n_columns), 1 / (1 + spread))
+    return best[:n_columns], best[n_columns:]
+
+
+def _minimise(
+    loss: Callable, point: np.ndarray, l1: np.ndarray, scales: np.ndarray, max_steps: int = 400, tolerance: float = 1e-4
+) -> np.ndarray:
+    """Minimise a smooth loss plus ``l1`` times the absolute values by orthant-wise L-BFGS (Andrew and Gao, 2007).
+
+    It ends when ten steps together gain less than ``tolerance`` of the objective.
     """
-    rows, columns, values = entries
-    order = np.argsort(columns, kind="stable")
-    ends = np.searchsorted(columns[order], np.arange(1, n_columns))
-    by_column = list(zip(np.split(rows[order], ends), np.split(values[order].astype(float), ends)))[:n_columns]
-
-    at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    cuts = np.array([-np.inf, *np.log(at_most / (1 - at_most)), np.inf])
-    weights, scores = np.zeros(n_columns), np.zeros(len(levels))
-    for _ in range(max_sweeps):
-        before = np.append(weights, cuts[1:-1])
-        for level in range(1, len(cuts) - 1):
-            moved = cuts[level] + _threshold_step(scores, levels, cuts, level)
-            cuts[level] = np.clip(moved, cuts[level - 1] + _MIN_GAP, cuts[level + 1] - _MIN_GAP)
-        lower, upper = cuts[levels], cuts[levels + 1]
-        for column, (own, value) in enumerate(by_column):
-            reached, exceeded = logistic(scores[own] - lower[own]), logistic(scores[own] - upper[own])
-            slope = value @ (reached + exceeded - 1) + l2 * weights[column]
-            curvature = value**2 @ (reached * (1 - reached) + exceeded * (1 - exceeded)) + l2
-            target = weights[column] - slope / curvature
-            target = np.sign(target) * max(abs(target) - l1 / curvature, 0)
-            step = min(max(target - weights[column], -_MAX_STEP), _MAX_STEP)
-            weights[column] += step
-            np.add.at(scores, own, step * value)
-        if np.allclose(before, np.append(weights, cuts[1:-1]), rtol=0, atol=tolerance):
+    value, gradient = loss(point)
+    objectives, memory = deque([value + l1 @ np.abs(point)], 11), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(max_steps):
+        slope = gradient + np.where(point == 0, -np.clip(gradient, -l1, l1), l1 * np.sign(point))
+        orthant = np.where(point == 0, -np.sign(slope), np.sign(point))
+        direction = _quasi_newton_direction(slope, memory, scales)
+        for halvings in range(_MAX_HALVINGS):
+            moved = point + direction / 2**halvings
+            moved[(l1 > 0) & (np.sign(moved) != orthant)] = 0
+            value, new_gradient = loss(moved)
+            if value + l1 @ np.abs(moved) < objectives[-1] + 1e-4 * slope @ (moved - point):
+                break
+        else:
+            break
+        step, change = moved - point, np.where(orthant != 0, new_gradient - gradient, 0)
+        if step @ change > 0:
+            memory.append((step, change))
+        point, gradient = moved, new_gradient
+        objectives.append(value + l1 @ np.abs(point))
+        if len(objectives) == objectives.maxlen and objectives[0] - objectives[-1] < tolerance * objectives[-1]:
             break
-    return weights, cuts[1:-1]
-
-
-def _threshold_step(scores: np.ndarray, levels: np.ndarray, cuts: np.ndarray, level: int) -> float:
-    """A Newton step for the threshold below ``level``, which only the rows of the two adjoining grades feel."""
-    near = (levels == level) | (levels == level - 1)
-    scores, levels = scores[near], levels[near]
-    likelihood = logistic(scores - cuts[levels]) - logistic(scores - cuts[levels + 1])
-    above = logistic(scores - cuts[level])
-    slopes = np.where(levels == level, 1, -1) * above * (1 - above) / np.maximum(likelihood, 1e-300)
-    curvature = (slopes * (slopes - 1 + 2 * above)).sum()
-    return float(np.clip(-slopes.sum() / max(curvature, 1e-9), -_MAX_STEP, _MAX_STEP))
+    return point
+
+
+def _quasi_newton_direction(slope: np.ndarray, memory: deque, scales: np.ndarray) -> np.ndarray:
+    direction, shares = -slope, []
+    for step, change in reversed(memory):
+        shares.append(step @ direction / (step @ change))
+        direction = direction - shares[-1] * change
+    direction = direction * scales
+    if memory:
+        step, change = memory[-1]
+        direction *= step @ change / (change @ (scales * change))
+    for (step, change), share in zip(memory, reversed(shares)):
+        direction = direction + (share - change @ direction / (step @ change)) * step
+    return direction

@@ -34,20 +34,22 @@ def fit_severity(
     It is fitted on at most ``max_documents`` of them, chosen by a seeded hash of ``doc_id``. Spark counts
     all of their words and picks the ``max_features`` that go most strongly with a high grade; only
     those columns are collected. Equal texts count once, and an id or text with several grades takes the
-    highest. Null ids and grades are ignored. Without any graded document, the model calls everything clean.
+    highest. Null ids, texts and grades are ignored. Without graded texts, the model calls everything clean.
     """
-    graded = aggregate(grades.where("doc_id IS NOT NULL AND grade IS NOT NULL"), ["doc_id"], {"grade": "int(max(grade))"})
+    graded = aggregate(grades.where("grade IS NOT NULL"), ["doc_id"], {"grade": "int(max(grade))"})
     sample = graded.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = aggregate(texts, ["text"], {"grade": "max(grade)"})
-    examples = checkpointed(map_texts(texts, {"grade": "grade"}, word_features, FEATURES))
+    examples = checkpointed(map_texts(texts, {"text_key": "xxhash64(text)", "grade": "grade"}, word_features, FEATURES))
     mean_grade = examples.selectExpr("avg(grade)").first()[0]
     if mean_grade is None:
         return SeverityModel()
 
     features = _telling_features(examples, mean_grade, max_features)
-    schema = "grade int, columns array<int>, values array<float>"
+    schema = "text_key long, grade int, columns array<int>, values array<float>"
     matrix = map_batches(examples, partial(chosen_entries, np.array(features, np.int32)), schema).toArrow()
+    # A fixed order of the rows makes the fit the same to the last digit.
+    matrix = matrix.sort_by("text_key")
     columns, values = matrix["columns"].combine_chunks(), matrix["values"].combine_chunks()
     entries = tuple(part.to_numpy() for part in (pc.list_parent_indices(columns), columns.flatten(), values.flatten()))
     seen, levels = np.unique(matrix["grade"].to_numpy(), return_inverse=True)
@@ -57,11 +59,12 @@ def fit_severity(
     return SeverityModel(*(tuple(part.tolist()) for part in parts))
 
 
-def predict_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+def predict_severity(docs: DataFrame, model: SeverityModel, threshold: float = 0.25) -> DataFrame:
     """Per row: ``doc_id``, ``toxic``, ``toxic_probability``, ``expected_severity`` and the median ``grade``.
 
-    A document is toxic if a grade above 0 is more likely than not. Whole texts are scored, each row by
-    itself and without a shuffle. A null or empty text has no features and gets the model's base rates.
+    A document is toxic if the probability of a grade above 0 exceeds ``threshold``. The default takes a
+    missed toxic text to cost as much as three clean ones lost. Whole texts are scored, each row by itself
+    and without a shuffle. A null or empty text has no features and gets the model's base rates.
     """
     scored = map_texts(docs, {"doc_id": "doc_id"}, model.probabilities, "p array<double>")
 
@@ -69,7 +72,7 @@ def predict_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         return " + ".join(["0D", *(f"p[{level}]" for level, grade in enumerate(model.grades) if grade > limit)])
 
     result = {
-        "toxic": f"{above(0)} > 0.5",
+        "toxic": f"{above(0)} > {threshold}",
         "toxic_probability": above(0),
         "expected_severity": " + ".join(f"{grade} * p[{level}]" for level, grade in enumerate(model.grades)),
         "grade": first_match((f"{above(grade)} <= 0.5", str(grade)) for grade in model.grades),
