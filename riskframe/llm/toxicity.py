@@ -32,7 +32,7 @@ def fit_severity(
     """Fit the model to the documents that have an integer ``grade``, of which 0 means clean, in ``grades``.
 
     It is fitted on at most ``max_documents`` of them, chosen by a seeded hash of ``doc_id``. Spark counts
-    all of their words and picks the ``max_features`` that go most strongly with a high grade; only
+    all of their words and picks the ``max_features`` that go most strongly with a grade above 0; only
     those columns are collected. Equal texts count once, and an id or text with several grades takes the
     highest. Null ids, texts and grades are ignored. Without graded texts, the model calls everything clean.
     """
@@ -41,11 +41,11 @@ def fit_severity(
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = aggregate(texts, ["text"], {"grade": "max(grade)"})
     examples = checkpointed(map_texts(texts, {"text_key": "xxhash64(text)", "grade": "grade"}, word_features, FEATURES))
-    mean_grade = examples.selectExpr("avg(grade)").first()[0]
-    if mean_grade is None:
+    toxic_share = examples.selectExpr("avg(int(grade > 0))").first()[0]
+    if toxic_share is None:
         return SeverityModel()
 
-    features = _telling_features(examples, mean_grade, max_features)
+    features = _telling_features(examples, toxic_share, max_features)
     schema = "text_key long, grade int, columns array<int>, values array<float>"
     matrix = map_batches(examples, partial(chosen_entries, np.array(features, np.int32)), schema).toArrow()
     # A fixed order of the rows makes the fit the same to the last digit.
@@ -90,9 +90,9 @@ def load_model(spark: SparkSession, path: str) -> SeverityModel:
     return SeverityModel(**{name: tuple(values) for name, values in json.loads(read_text(spark, path)).items()})
 
 
-def _telling_features(examples: DataFrame, mean_grade: float, limit: int) -> list[int]:
-    """The words whose documents lie the most standard errors above the mean grade, sorted by hash."""
-    excess = f"(sum(grade) - count(*) * {literal(mean_grade)}) / sqrt(count(*))"
+def _telling_features(examples: DataFrame, toxic_share: float, limit: int) -> list[int]:
+    """The words whose documents are toxic more often than others by the most standard errors, sorted by hash."""
+    excess = f"(count_if(grade > 0) - count(*) * {literal(toxic_share)}) / sqrt(count(*))"
     words = examples.selectExpr("grade", "explode(features) AS feature")
     words = aggregate(words, ["feature"], {"excess": excess, "documents": "count(*)"})
     strongest = words.where("documents > 1 AND excess > 0").orderBy(F.desc("excess"), "feature").limit(limit)
