@@ -15,7 +15,7 @@ from riskframe.sources.csv_files import infer_types, read_csv, write_csv
 from riskframe.sources.csv_lines import REASON, parse_lines, split_lines
 from riskframe.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL, OUTSIDE_LOAN, SCHEMAS, SOURCE_TABLES
 from riskframe.sources.storage import OutputFolder
-from riskframe.sources.tables import all_applications, csv_path, read_applications, read_table, read_tables
+from riskframe.sources.tables import all_applications, csv_path, in_any_case, read_applications, read_table, read_tables
 
 APPLICATION_SCHEMA = SCHEMAS["application_test"]
 OUTCOME = "outcome"
@@ -51,7 +51,8 @@ def load_source_tables(spark: SparkSession, source_dir: str, output_dir: str | N
     output = OutputFolder(spark, output_dir)
 
     def load(name: str) -> DataFrame:
-        return output.write(f"{name}.parquet", read_csv(spark, csv_path(source_dir, name), SCHEMAS[name]))
+        path = csv_path(source_dir, name)
+        return output.write(f"{name}.parquet", read_csv(spark, in_any_case(spark, path) or path, SCHEMAS[name]))
 
     return table_shapes(dict(zip(SOURCE_TABLES, map_concurrently(spark, load, SOURCE_TABLES))), count_missing=True)
 

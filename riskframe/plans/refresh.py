@@ -9,19 +9,23 @@ from riskframe.operators.columns import derive, project
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.summaries import merge_summaries, summarise, summary_statistics
 from riskframe.plans.matrices import CARD_PREFIX, LISTED_STATISTICS
-from riskframe.sources.keyed_table import KeyedTable
-from riskframe.sources.schemas import APPLICANT, CARD_MEASURES
+from riskframe.sources.keyed_table import KeyedTable, with_keys_of
+from riskframe.sources.schemas import APPLICANT, CARD_MEASURES, SCHEMAS
 from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import read_table
 
 NEWEST_MONTH = -1
+HISTORY = "history"
 
 
 def apply_card_delivery(store: KeyedTable, statements: DataFrame, delivery_id: str) -> bool:
     """Merge statements into the stored summaries of their applicants. A delivery applied before is skipped."""
+    if store.has_applied(delivery_id):
+        return False
     fresh = summarise(statements, [APPLICANT], CARD_MEASURES)
-    if store.change_ids():
-        merged = merge_summaries(store.read(), fresh, [APPLICANT], CARD_MEASURES)
+    if store.last_change():
+        stored = store.read(lambda rows: with_keys_of(rows, statements, APPLICANT))
+        merged = merge_summaries(stored, fresh, [APPLICANT], CARD_MEASURES)
     else:
         merged = derive(fresh, {"is_new": "TRUE"})
     return store.upsert(derive(merged, {"delivery_id": literal(delivery_id)}), delivery_id)
@@ -29,7 +33,7 @@ def apply_card_delivery(store: KeyedTable, statements: DataFrame, delivery_id: s
 
 def card_statistics(store: KeyedTable) -> FeatureMatrix:
     """Each applicant's card statistics, with the ``merge_action`` that the latest delivery took on them."""
-    untouched = f"delivery_id != {literal(store.change_ids()[-1])}"
+    untouched = f"delivery_id != {literal(store.last_change())}"
     action = first_match([(untouched, "'unchanged'"), ("is_new", "'inserted'")], "'updated'")
     features = summary_statistics(CARD_MEASURES, LISTED_STATISTICS, CARD_PREFIX)
     rows = project(store.read(), {"merge_action": action, "row_count": "row_count", **features}, keep=[APPLICANT])
@@ -42,11 +46,27 @@ def refresh_card_features(
     """Merge the newest month of card statements into the stored statistics, and return those in long form.
 
     The first run into an output folder stores the statistics of the older months. Later runs read the
-    newest month alone, and apply it only if its ``delivery_id`` is new.
+    newest month alone. A delivery is known by its rows: the same rows again change nothing, and any
+    others are merged. One that holds all rows of the delivery before it is that delivery grown, and adds
+    only its further rows. Another ``delivery_id`` marks a new delivery, even if it has such rows.
     """
-    statements = read_table(spark, source_dir, "credit_card_balance")
-    store = KeyedTable(spark, OutputFolder(spark, output_dir).path("card_summaries"), [APPLICANT])
+    output = OutputFolder(spark, output_dir)
+    statements = read_table(spark, source_dir, "credit_card_balance").select(*SCHEMAS["credit_card_balance"].names)
+    store = KeyedTable(spark, output.path("card_summaries"), [APPLICANT])
     is_new = f"months_balance >= {NEWEST_MONTH}"
-    apply_card_delivery(store, statements.where(f"NOT {is_new} OR months_balance IS NULL"), "history")
-    apply_card_delivery(store, statements.where(is_new), delivery_id)
+    apply_card_delivery(store, statements.where(f"NOT {is_new} OR months_balance IS NULL"), HISTORY)
+
+    change_id, last_id = f"{delivery_id}-{_fingerprint(statements.where(is_new))}", store.last_change()
+    if not store.has_applied(change_id):
+        delivery = output.write(f"deliveries/{change_id}", statements.where(is_new))
+        if last_id.rpartition("-")[0] == delivery_id:
+            last = spark.read.parquet(output.path(f"deliveries/{last_id}"))
+            delivery = delivery.exceptAll(last) if last.exceptAll(delivery).isEmpty() else delivery
+        apply_card_delivery(store, delivery, change_id)
     return card_statistics(store).to_long()
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """The same text for the same rows, whatever their order or the files that hold them."""
+    total = rows.selectExpr("sum(cast(xxhash64(to_json(struct(*))) AS decimal(20, 0)))").first()[0]
+    return f"{int(total or 0) % 2**64:016x}"

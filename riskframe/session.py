@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -63,20 +63,18 @@ def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
         spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, MAX_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def in_own_session(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a copy of its session with further SQL settings, which no other job then sees."""
+    spark, view = df.sparkSession, f"riskframe_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for key, value in (changed | dict(settings)).items():
+        own.conf.set(key, value)
+    df.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

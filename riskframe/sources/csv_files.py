@@ -14,12 +14,15 @@ from riskframe.operators.columns import project, storable_names, text_columns
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.reshaping import name_positions, to_cells
-from riskframe.session import session_settings
-from riskframe.sources.storage import largest_file_size
+from riskframe.session import in_own_session
+from riskframe.sources.storage import exists, is_folder, write_text
 
 # A file that may hold quoted line breaks is read by one task, so written files are kept short.
 MAX_RECORDS_PER_FILE = 500_000
-MAX_UNSPLIT_BYTES = 256 * 2**20
+
+# The session setting, and the marker in a folder, that declare that quoted text may span lines.
+LINE_BREAKS_SETTING = "spark.riskframe.csv.lineBreaks"
+_LINE_BREAKS_MARKER = "_LINE_BREAKS"
 
 _DIALECT = {
     "header": True,
@@ -37,6 +40,8 @@ _INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "string": Strin
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of UTF-8 files, each with a header. Null and empty text both become an empty field."""
     df.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE).mode(mode).csv(path)
+    if text_columns(df) or any("\n" in name or "\r" in name for name in df.columns):
+        write_text(df.sparkSession, f"{path}/{_LINE_BREAKS_MARKER}", "")
 
 
 def read_csv(
@@ -54,9 +59,10 @@ def read_csv(
     ``open_schema`` only fixes the types of the columns that it names, and the header decides the rest.
 
     ``line_breaks`` tells whether quoted text may span lines. If so, each file is read by one task. By
-    default that is assumed of small files, and looked up in one more scan if any file is large.
+    default files are split, unless the session's ``LINE_BREAKS_SETTING`` is true or ``write_csv`` has
+    marked the folder as holding text.
     """
-    line_breaks = _may_span_lines(spark, path) if line_breaks is None else line_breaks
+    line_breaks = _declares_line_breaks(spark, path) if line_breaks is None else line_breaks
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
     if schema is None or open_schema:
         text = _without_tokens(reader.csv(path), missing_tokens)
@@ -71,18 +77,17 @@ def read_csv(
 def write_matrix_csv(matrix: FeatureMatrix, path: str, mode: str = "errorifexists") -> None:
     """Write a matrix with one field per feature, headed by the exact names, even those that differ only in case.
 
-    Spark takes such names only in a case-sensitive session, so the session is made one for the write.
+    Spark takes such names only in a case-sensitive session, so the write gets one of its own.
     """
-    with session_settings(matrix.rows.sparkSession, _EXACT_NAMES):
-        write_csv(matrix.to_wide().toDF(*matrix.other_columns, *matrix.names), path, mode)
+    write_csv(in_own_session(matrix.to_wide(), _EXACT_NAMES).toDF(*matrix.other_columns, *matrix.names), path, mode)
 
 
 def read_matrix_csv(path: str, like: FeatureMatrix) -> FeatureMatrix:
     """Read back what ``write_matrix_csv`` wrote for a matrix of the same layout, matching fields by position."""
     others = like.other_columns
     features = [StructField(name, DoubleType()) for name in storable_names(like.names, others)]
-    has_line_breaks = bool(text_columns(like.rows)) or any("\n" in name or "\r" in name for name in like.names)
-    reader = like.rows.sparkSession.read.options(**_DIALECT, multiLine=has_line_breaks, mode="FAILFAST")
+    spark = like.rows.sparkSession
+    reader = spark.read.options(**_DIALECT, multiLine=_declares_line_breaks(spark, path), mode="FAILFAST")
     wide = reader.schema(StructType([*(like.rows.schema[name] for name in others), *features])).csv(path)
     return FeatureMatrix(FeatureMatrix.pack(wide, others).rows, like.names)
 
@@ -107,11 +112,10 @@ def infer_types(text: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return name_positions(numbered, columns)
 
 
-def _may_span_lines(spark: SparkSession, path: str) -> bool:
-    """A record can go on in the next line only if its line holds an odd number of quotes."""
-    if largest_file_size(spark, path) <= MAX_UNSPLIT_BYTES:
+def _declares_line_breaks(spark: SparkSession, path: str) -> bool:
+    if spark.conf.get(LINE_BREAKS_SETTING, "false").lower() == "true":
         return True
-    return not spark.read.text(path).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+    return is_folder(spark, path) and exists(spark, f"{path}/{_LINE_BREAKS_MARKER}")
 
 
 def _without_tokens(fields: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:

@@ -1,96 +1,154 @@
-"""A Parquet table that takes upserts."""
+"""A Parquet table that takes upserts, and lookups that read only part of a stored table."""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sql import over
-from riskframe.sources.storage import matching_paths, write_text
+from riskframe.functions.sql import literals, over, quoted
+from riskframe.operators.grouping import distinct_keys
+from riskframe.operators.joins import join_to_rows
+from riskframe.sources.storage import exists, folder_size, read_text, write_text
+
+MAX_PUSHED_KEYS = 4096
+PAGE_ROWS = 2000
 
-_MARKER = "_COMMITTED"
 _VERSION = "_version"
 _CHANGE_ID = re.compile(r"[A-Za-z0-9_-]+")
 
 
-class _Commit(NamedTuple):
-    path: str
+def write_clustered(rows: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write files that are sorted by key and have short pages, so that a lookup can skip nearly all pages."""
+    ordered = rows.sortWithinPartitions(*map(quoted, keys))
+    ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path, mode=mode)
+
+
+def with_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in the batch.
+
+    Up to ``MAX_PUSHED_KEYS`` keys become a filter that reaches the scan. More are joined, with the same result.
+    """
+    keys = distinct_keys(batch, [key])
+    values = [value for (value,) in keys.limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(values) > MAX_PUSHED_KEYS:
+        return join_to_rows(rows, keys, [key], "inner")
+    return rows.where(f"{quoted(key)} IN ({literals(values)})" if values else "FALSE")
+
+
+class _Manifest(NamedTuple):
+    """One version of a table: the change that made it, and the bytes in each of its folders, oldest first."""
+
     version: int
-    is_snapshot: bool
     change_id: str
+    folders: dict[str, int]
 
 
 class KeyedTable:
-    """One current row per key, kept as a snapshot and the changed rows written since.
+    """One current row per key, kept in a few folders of which the newer ones win.
 
-    An upsert writes only the changed rows, to a folder of their own, and then a marker. Readers
-    ignore folders without a marker, so a stop at any moment leaves the old table or the new one.
-    Every ``snapshot_every`` upserts the whole table is written instead, which bounds what a reader
-    must merge. Nothing is deleted: folders older than the newest snapshot may be expired once
-    their changes can no longer be sent again. There must be one writer at a time.
+    An upsert writes the changed rows to a folder of their own, and then a manifest that lists the live
+    folders. A stop at any moment thus leaves the old table or the new one, and nothing is ever listed.
+    At ``max_folders`` an upsert merges the newer folders, but leaves alone an older one that is larger
+    than all of those, so a large table is not rewritten for small changes. Nothing is deleted: folders
+    that the newest manifest does not list may be expired. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 16) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.max_folders = max_folders
+
+    def last_change(self) -> str | None:
+        """The id of the newest change, if there has been one."""
+        newest = self._newest_manifest()
+        return newest and newest.change_id
 
-    def change_ids(self) -> list[str]:
-        """The changes applied so far, oldest first."""
-        return [commit.change_id for commit in self._commits()]
+    def has_applied(self, change_id: str) -> bool:
+        """Whether the change has been committed."""
+        return self._manifest_of(change_id) is not None
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``only`` filters by key before versions are merged, which saves merging the rest."""
-        current = _since_snapshot(self._commits())
-        if not current:
+        """The current rows. ``only`` filters by key before versions are merged, which saves reading the rest."""
+        newest = self._newest_manifest()
+        if newest is None:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        rows = self._open(current) if only is None else only(self._open(current))
-        return (rows if len(current) == 1 else self._newest(rows)).drop(_VERSION)
+        rows = self._open(list(newest.folders))
+        rows = rows if only is None else only(rows)
+        return (rows if len(newest.folders) == 1 else self._newest_rows(rows)).drop(_VERSION)
 
     def changed_by(self, change_id: str) -> DataFrame:
         """The rows that one change wrote."""
-        (commit,) = (commit for commit in self._commits() if commit.change_id == change_id)
-        return self._open([commit]).where(f"{_VERSION} = {commit.version}").drop(_VERSION)
+        version, _, folders = self._manifest_of(change_id)
+        return self._open(list(folders)[-1:]).where(f"{_VERSION} = {version}").drop(_VERSION)
 
     def upsert(self, changes: DataFrame, change_id: str) -> bool:
         """Insert or replace one row per key. A change that was applied before is skipped, and gives false."""
-        if not _CHANGE_ID.fullmatch(change_id):
-            raise ValueError(f"a change id holds only letters, digits, - and _, unlike {change_id!r}")
-        commits = self._commits()
-        if any(commit.change_id == change_id for commit in commits):
+        if self.has_applied(change_id):
             return False
-        current = _since_snapshot(commits)
-        version = commits[-1].version + 1 if commits else 1
+        newest = self._newest_manifest() or _Manifest(0, "", {})
+        version, merged = newest.version + 1, self._folders_to_merge(newest.folders)
         rows = changes.selectExpr("*", f"{version}L AS {_VERSION}")
-        is_snapshot = not current or len(current) >= self.snapshot_every
-        if current and is_snapshot:
-            rows = self._newest(self._open(current).unionByName(rows))
-        kind = "snapshot" if is_snapshot else "changes"
-        folder = f"{self.path}/{version:010d}.{kind}.{change_id}.{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(folder)
-        write_text(self.spark, f"{folder}/{_MARKER}", "")
+        if merged:
+            rows = self._newest_rows(rows.unionByName(self._open(merged)))
+        folder = f"{version:010d}.{uuid.uuid4().hex[:8]}"
+        write_clustered(rows, f"{self.path}/{folder}", self.keys)
+
+        live = {name: size for name, size in newest.folders.items() if name not in merged}
+        live[folder] = folder_size(self.spark, f"{self.path}/{folder}")
+        self._write(f"_changes/{change_id}", version)
+        self._write(f"_manifests/{version}", _Manifest(version, change_id, live)._asdict())
         return True
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in matching_paths(self.spark, f"{self.path}/*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            version, kind, change_id, _ = folder.rpartition("/")[2].split(".")
-            commits.append(_Commit(folder, int(version), kind == "snapshot", change_id))
-        return commits
+    def _folders_to_merge(self, folders: dict[str, int]) -> list[str]:
+        if len(folders) < self.max_folders:
+            return []
+        sizes, spared = list(folders.values()), 0
+        while spared < self.max_folders // 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        return list(folders)[spared:]
 
-    def _open(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+    def _newest_manifest(self) -> _Manifest | None:
+        """Versions count from 1 without gaps, so the last is found by bisection. A stop may have cut it short."""
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = f"row_number() {over(self.keys, [f'{_VERSION} DESC'])} AS _age"
-        return rows.selectExpr("*", age).where("_age = 1").drop("_age")
+        def is_unwritten(version: int) -> bool:
+            return not exists(self.spark, f"{self.path}/_manifests/{version}.json")
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unwritten) - 1
+        return self._manifest(last) or self._manifest(last - 1)
+
+    def _manifest_of(self, change_id: str) -> _Manifest | None:
+        if not _CHANGE_ID.fullmatch(change_id):
+            raise ValueError(f"a change id holds only letters, digits, - and _, unlike {change_id!r}")
+        version = self._read(f"_changes/{change_id}")
+        manifest = version and self._manifest(version)
+        return manifest if manifest and manifest.change_id == change_id else None
 
+    def _manifest(self, version: int) -> _Manifest | None:
+        fields = self._read(f"_manifests/{version}")
+        return fields and _Manifest(**fields)
 
-def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    return commits[max((at for at, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+    def _write(self, name: str, value: object) -> None:
+        write_text(self.spark, f"{self.path}/{name}.json", json.dumps(value) + "\n")
+
+    def _read(self, name: str) -> dict | int | None:
+        """What ``_write`` wrote, if it came as far as the line's end."""
+        path = f"{self.path}/{name}.json"
+        text = read_text(self.spark, path) if exists(self.spark, path) else ""
+        return json.loads(text) if text.endswith("\n") else None
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+        age = f"row_number() {over(self.keys, [f'{_VERSION} DESC'])} AS _age"
+        return rows.selectExpr("*", age).where("_age = 1").drop("_age")

@@ -55,10 +55,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern, sorted."""
-    file_system, location = _on_file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = _on_file_system(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders that lie directly in a folder, sorted; none if there is no such folder."""
+    file_system, location = _on_file_system(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in entries)
 
 
 def folder_size(spark: SparkSession, path: str) -> int:
@@ -69,9 +76,10 @@ def folder_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def largest_file_size(spark: SparkSession, path: str) -> int:
-    """The size in bytes of the largest file at or under the path. No file is opened."""
-    return spark.read.format("binaryFile").load(path).selectExpr("coalesce(max(length), 0)").first()[0]
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size in bytes of each data file at or under the path, by the address that a scan reports for it."""
+    files = spark.read.format("binaryFile").load(path)
+    return dict(files.select("_metadata.file_path", "length").collect())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -12,7 +12,7 @@ from riskframe.operators.reshaping import stack_cohorts
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.schemas import APPLICATION_TABLES, LABEL, SCHEMAS
-from riskframe.sources.storage import exists
+from riskframe.sources.storage import exists, names_in
 
 
 def parquet_path(source_dir: str, name: str) -> str:
@@ -25,19 +25,39 @@ def csv_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.csv"
 
 
+def in_any_case(spark: SparkSession, path: str) -> str | None:
+    """The path if it exists, or else one beside it whose name differs only in case."""
+    if exists(spark, path):
+        return path
+    folder, _, name = path.rpartition("/")
+    return next((f"{folder}/{found}" for found in names_in(spark, folder) if found.lower() == name.lower()), None)
+
+
+def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where the table lies: in ``<name>.parquet``, or else in ``<name>.csv``, whatever the case of that name."""
+    stored, delivered = parquet_path(source_dir, name), csv_path(source_dir, name)
+    path = in_any_case(spark, stored) or in_any_case(spark, delivered)
+    if path is None:
+        raise FileNotFoundError(f"neither {stored} nor {delivered} exists")
+    return path
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a ``table_path`` names Parquet rather than CSV."""
+    return path.lower().endswith(".parquet")
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Open ``<name>.parquet``, or else ``<name>.csv``, with NaN read as null.
+    """Open the table at its ``table_path``, with NaN read as null.
 
     Column names are read in lower case, and a table that lacks a declared column is refused. It may
     have further columns, which jobs over "every numeric column" then pick up.
     """
-    stored, delivered = parquet_path(source_dir, name), csv_path(source_dir, name)
-    if exists(spark, stored):
-        table = nans_to_null(spark.read.parquet(stored))
-    elif exists(spark, delivered):
-        table = read_csv(spark, delivered, SCHEMAS[name], open_schema=True)
+    path = table_path(spark, source_dir, name)
+    if is_parquet(path):
+        table = nans_to_null(spark.read.parquet(path))
     else:
-        raise FileNotFoundError(f"neither {stored} nor {delivered} exists")
+        table = read_csv(spark, path, SCHEMAS[name], open_schema=True)
     table = rename_columns(table, {column: column.lower() for column in table.columns})
     require_columns(table, SCHEMAS[name].names, name)
     return table

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.risk_model import MODEL, RiskModel
-from riskframe.models.settings import BASELINE, QUICK, Budget
+from riskframe.models.settings import BASELINE, FULL, Budget
 from riskframe.operators.cleaning import overwrite_where
 from riskframe.operators.columns import derive
 from riskframe.operators.encoding import fit_levels, with_indicators
@@ -19,11 +19,12 @@ from riskframe.plans.matrices import pack_form
 from riskframe.plans.studies import fit_on_split, held_out
 from riskframe.session import run_concurrently
 from riskframe.sources.csv_lines import REASON
+from riskframe.sources.keyed_table import with_keys_of, write_clustered
 from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import read_tables
-from riskframe.streaming.feeds import lookup_table, replay_table
-from riskframe.streaming.sinks import LiveTable, append_stream
+from riskframe.streaming.feeds import replay_table
+from riskframe.streaming.sinks import LiveTable, append_batches, append_stream
 
 INTAKE_COLUMNS = ("line_id", "file_name", APPLICANT, "age", "years_employed", *AFFORDABILITY, "contact_cnt")
 
@@ -51,28 +52,35 @@ def with_history(applications: DataFrame, history: DataFrame) -> FeatureMatrix:
     return pack_form(clean_applications(applications)).join([FeatureMatrix.pack(history, [APPLICANT])], APPLICANT)
 
 
-def prepare_scoring(source_dir: str, output: OutputFolder, budget: Budget = QUICK) -> None:
+def prepare_scoring(source_dir: str, output: OutputFolder, budget: Budget = FULL) -> None:
     """Store the outside-loan features, and save a model of them and the form fitted on the labelled applications."""
     spark = output.spark
     tables = read_tables(spark, source_dir, ["application_train", "bureau", "bureau_balance"])
     labelled, bureau, reports = tables.values()
-    history, levels = run_concurrently(
+    history = output.claim("bureau_features")
+    _, levels = run_concurrently(
         spark,
-        lambda: output.write("bureau_features", bureau_rollup(bureau, reports)),
+        lambda: write_clustered(bureau_rollup(bureau, reports), history, [APPLICANT], "overwrite"),
         lambda: fit_levels(clean_applications(labelled)),
     )
-    rows = held_out(with_indicators(with_history(labelled, history), levels))
+    rows = held_out(with_indicators(with_history(labelled, spark.read.parquet(history)), levels))
     model, _ = fit_on_split(rows, BASELINE.within(budget))
     replace(model, levels=levels).save(output)
 
 
 def maintain_scores(applications: DataFrame, output: OutputFolder, every: str | None = None) -> LiveTable:
-    """Append each arriving application's score, using what ``prepare_scoring`` stored. Nothing is refitted."""
+    """Append each arriving application's score, using what ``prepare_scoring`` stored. Nothing is refitted.
+
+    A batch looks its own applicants up in the stored features, instead of being joined with all of them.
+    """
     model = RiskModel.load(output.path(MODEL))
-    history = lookup_table(output.spark.read.parquet(output.path("bureau_features")), APPLICANT)
-    matrix = with_history(applications, history)
-    matrix = matrix.transform(derive, {"loans_count": f"bigint({matrix.feature('loans_count')})"})
-    return append_stream(model.predict(matrix), output, "scores", every)._replace(cached=[history])
+    history = output.spark.read.parquet(output.path("bureau_features"))
+
+    def score(batch: DataFrame) -> DataFrame:
+        matrix = with_history(batch, with_keys_of(history, batch, APPLICANT))
+        return model.predict(matrix.transform(derive, {"loans_count": f"bigint({matrix.feature('loans_count')})"}))
+
+    return append_batches(applications, score, output, "scores", every)
 
 
 def stream_application_intake(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,7 +91,7 @@ def stream_application_intake(spark: SparkSession, source_dir: str, output_dir:
 
 
 def stream_score_applications(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Stream the unlabelled applications into a table of scores. A resumed run keeps the model that it began with."""
     output = OutputFolder(spark, output_dir)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.functions.sql import literals
 from riskframe.operators.cleaning import nans_to_null
-from riskframe.session import stream_partitions
 from riskframe.sources.schemas import SCHEMAS
-from riskframe.sources.storage import OutputFolder, exists, matching_paths, write_text
-from riskframe.sources.tables import parquet_path, read_table
+from riskframe.sources.storage import OutputFolder, exists, file_sizes, is_folder, read_text, write_text
+from riskframe.sources.tables import is_parquet, read_table, table_path
 
 REPLAY_BATCHES = 3
 
@@ -24,25 +25,43 @@ def watch_folder(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def replay_table(source_dir: str, name: str, output: OutputFolder, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+    """A stored table as a stream of up to ``batches`` batches. A resumed query gets each file added since, once.
 
-    A Parquet table of enough files is read in place. Any other is first split into files in the
-    output folder, once, so that a resumed query finds the files that it has already seen.
+    A folder of Parquet files is watched in place, however few it holds. A single file or CSV cannot be, so
+    its rows pass through an inbox in the output folder. A query keeps to the folder that it first watched.
     """
     spark = output.spark
-    table = read_table(spark, source_dir, name)
-    folder, files = parquet_path(source_dir, name), len(table.inputFiles())
-    if files < batches or not exists(spark, folder):
-        folder = output.path(f"replay/{name}")
-        if not exists(spark, f"{folder}/_COMPLETE"):
-            output.write(f"replay/{name}", table.repartition(max(batches, table.rdd.getNumPartitions())))
-            write_text(spark, f"{folder}/_COMPLETE", "")
-        files = len(matching_paths(spark, f"{folder}/*.parquet"))
-    return watch_folder(spark, folder, name, math.ceil(files / batches))
-
-
-def lookup_table(table: DataFrame, key: str) -> DataFrame:
-    """Cache a fixed table partitioned and sorted by its key, so that each batch's join shuffles only the batch."""
-    cached = table.repartition(stream_partitions(table.sparkSession), key).sortWithinPartitions(key).persist()
-    cached.count()
-    return cached
+    source, table = table_path(spark, source_dir, name), read_table(spark, source_dir, name)
+    in_place = is_parquet(source) and is_folder(spark, source)
+    record, watched = output.path(f"checkpoints/{name}.source"), source if in_place else f"replay/{name}"
+    if not exists(spark, record):
+        write_text(spark, record, watched)
+    elif read_text(spark, record) != watched:
+        raise ValueError(f"the stream in {output.root} began with another source than {source}")
+    if in_place:
+        return watch_folder(spark, source, name, math.ceil(len(table.inputFiles()) / batches))
+    files = _deliver_new_files(table, source, watched, output, batches)
+    return watch_folder(spark, output.path(f"{watched}/*"), name, math.ceil(files / batches))
+
+
+def _deliver_new_files(table: DataFrame, source: str, inbox: str, output: OutputFolder, batches: int) -> int:
+    """Copy the rows of the files that no delivery lists yet into the next one, and return its number of files.
+
+    The list is written last, so an unfinished delivery is made again before any query reads it.
+    """
+    spark, delivered, number = output.spark, {}, 0
+    while exists(spark, listing := output.path(f"{inbox}/{number}/_sources.json")):
+        delivered |= json.loads(read_text(spark, listing))
+        number += 1
+    present = file_sizes(spark, source)
+    if altered := [path for path, size in delivered.items() if present.get(path) != size]:
+        raise ValueError(f"{altered[0]} was changed or removed after it was streamed; a source may only gain files")
+
+    new = {path: size for path, size in present.items() if path not in delivered}
+    if number and not new:
+        return 0
+    rows = table.where(f"_metadata.file_path IN ({literals(new)})") if delivered else table
+    files = max(batches, rows.rdd.getNumPartitions())
+    output.write(f"{inbox}/{number}", rows.repartition(files))
+    write_text(spark, listing, json.dumps(new))
+    return files

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.aggregate import statistics
-from riskframe.operators.grouping import aggregate, distinct_keys
-from riskframe.operators.joins import find_hot_keys, join_to_rows
+from riskframe.operators.grouping import aggregate
 from riskframe.operators.selection import sparsity_report
 from riskframe.plans.histories import PAID_RATIO, delinquency, named_ratio
 from riskframe.plans.matrices import LISTED_PAYMENT_SPEC
-from riskframe.sources.keyed_table import KeyedTable
+from riskframe.sources.keyed_table import KeyedTable, with_keys_of, write_clustered
 from riskframe.sources.schemas import APPLICANT, OUTSIDE_LOAN
-from riskframe.sources.storage import OutputFolder
+from riskframe.sources.storage import OutputFolder, checkpointed
 from riskframe.sources.tables import read_table
-from riskframe.streaming.feeds import lookup_table, replay_table
-from riskframe.streaming.sinks import LiveTable, start_query, upsert_batch, upsert_stream
+from riskframe.streaming.feeds import replay_table
+from riskframe.streaming.sinks import LiveTable, stream_writer, upsert_stream
 
 
 def maintain_loan_delinquency(reports: DataFrame, output: OutputFolder, every: str | None = None) -> LiveTable:
@@ -42,10 +41,11 @@ def maintain_applicant_late_ratio(
 
     A loan's new ratio replaces its old one, so an applicant's mean and maximum can fall, which a
     running aggregate cannot follow. Each batch therefore updates a table of loans, then recomputes
-    from it the applicants whose loans it changed.
+    from it the applicants whose loans it changed. The loans and their owners are stored sorted by key,
+    so a batch reads only the pages that hold its own.
     """
-    owners = lookup_table(bureau.select(OUTSIDE_LOAN, APPLICANT), OUTSIDE_LOAN)
-    hot_applicants = find_hot_keys(owners, [APPLICANT])
+    write_clustered(bureau.select(OUTSIDE_LOAN, APPLICANT), output.claim("loan_owners"), [OUTSIDE_LOAN], "overwrite")
+    owners = output.spark.read.parquet(output.path("loan_owners"))
     loans = KeyedTable(output.spark, output.path("reported_loans"), [APPLICANT, OUTSIDE_LOAN])
     applicants = KeyedTable(output.spark, output.path("applicant_late_ratio"), [APPLICANT])
     lateness = {
@@ -54,14 +54,14 @@ def maintain_applicant_late_ratio(
         **statistics({"late_ratio": ("mean", "max")}),
     }
 
-    def apply_batch(changed_loans: DataFrame, batch_id: int) -> None:
-        change_id = upsert_batch(loans, changed_loans.join(owners, OUTSIDE_LOAN), batch_id)
-        touched = distinct_keys(loans.changed_by(change_id), [APPLICANT])
-        their_loans = loans.read(lambda rows: join_to_rows(rows, touched, [APPLICANT], "inner", hot_applicants))
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        changed, change_id = checkpointed(batch), f"batch-{batch_id}"
+        loans.upsert(with_keys_of(owners, changed, OUTSIDE_LOAN).join(changed, OUTSIDE_LOAN), change_id)
+        their_loans = loans.read(lambda rows: with_keys_of(rows, loans.changed_by(change_id), APPLICANT))
         applicants.upsert(aggregate(their_loans, [APPLICANT], lateness), change_id)
 
-    writer = delinquency(reports).writeStream.outputMode("update").foreachBatch(apply_batch)
-    return LiveTable(start_query(writer, output, "applicant_late_ratio", every), applicants.read, [owners])
+    writer = stream_writer(delinquency(reports), output, "applicant_late_ratio", every).outputMode("update")
+    return LiveTable(writer.foreachBatch(apply_batch).start(), applicants.read)
 
 
 def stream_loan_delinquency(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskframe.session import SHUFFLE_PARTITIONS, session_settings, stream_partitions
+from riskframe.session import SHUFFLE_PARTITIONS, in_own_session, stream_partitions
 from riskframe.sources.keyed_table import KeyedTable
-from riskframe.sources.storage import OutputFolder
+from riskframe.sources.storage import OutputFolder, exists, small_table
 
 # State grows with the number of loans, so it is kept on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -23,46 +23,59 @@ STATE_SETTINGS = {
 
 
 class LiveTable(NamedTuple):
-    """A result table, the query that keeps it current, and the fixed tables that are cached for that query."""
+    """A result table and the query that keeps it current."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
-    cached: Sequence[DataFrame] = ()
 
     def final(self) -> DataFrame:
-        """Wait for the query to end, release its cached tables and return the result."""
-        try:
-            self.query.awaitTermination()
-        finally:
-            for table in self.cached:
-                table.unpersist()
+        """Wait for the query to end, and return the result."""
+        self.query.awaitTermination()
         return self.read()
 
 
-def start_query(writer: DataStreamWriter, output: OutputFolder, name: str, every: str | None = None) -> StreamingQuery:
-    """Start or resume a query. It runs a batch ``every`` interval, or else ends once it has caught up."""
+def stream_writer(rows: DataFrame, output: OutputFolder, name: str, every: str | None = None) -> DataStreamWriter:
+    """A writer that starts or resumes a query. It runs a batch ``every`` interval, or else until it has caught up."""
+    spark = rows.sparkSession
+    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    writer = in_own_session(rows, unset | {SHUFFLE_PARTITIONS: str(stream_partitions(spark))}).writeStream
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = {key: value for key, value in STATE_SETTINGS.items() if output.spark.conf.get(key, None) is None}
-    with session_settings(output.spark, unset | {SHUFFLE_PARTITIONS: str(stream_partitions(output.spark))}):
-        return writer.option("checkpointLocation", output.path(f"checkpoints/{name}")).start()
+    return writer.option("checkpointLocation", output.path(f"checkpoints/{name}"))
 
 
 def append_stream(
     rows: DataFrame, output: OutputFolder, name: str, every: str | None = None, partition_by: Sequence[str] = ()
 ) -> LiveTable:
     """Append a stream to the Parquet table ``name``. Spark's file sink commits each row exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", output.path(name)).partitionBy(*partition_by)
-    query = start_query(writer, output, name, every)
+    query = stream_writer(rows, output, name, every).partitionBy(*partition_by).start(output.path(name), "parquet")
     return LiveTable(query, lambda: output.spark.read.schema(rows.schema).parquet(output.path(name)))
 
 
+def append_batches(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], output: OutputFolder, name: str, every: str | None = None
+) -> LiveTable:
+    """Append what ``step`` makes of each batch to the Parquet table ``name``, as a partition that is written once."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        partition = f"{name}/batch={batch_id}"
+        if not exists(output.spark, output.path(f"{partition}/_SUCCESS")):
+            output.write(partition, step(batch))
+
+    def read() -> DataFrame:
+        if not exists(output.spark, output.path(name)):
+            return step(small_table(output.spark, [], rows.schema))
+        return output.spark.read.parquet(output.path(name)).drop("batch")
+
+    return LiveTable(stream_writer(rows, output, name, every).foreachBatch(append).start(), read)
+
+
 def upsert_stream(
     rows: DataFrame, keys: Sequence[str], output: OutputFolder, name: str, every: str | None = None
 ) -> LiveTable:
     """Keep the keyed table ``name`` equal to a streaming aggregate, writing only the rows that a batch changes."""
     table = KeyedTable(output.spark, output.path(name), keys)
-    writer = rows.writeStream.outputMode("update").foreachBatch(partial(upsert_batch, table))
-    return LiveTable(start_query(writer, output, name, every), table.read)
+    writer = stream_writer(rows, output, name, every).outputMode("update")
+    return LiveTable(writer.foreachBatch(partial(upsert_batch, table)).start(), table.read)
 
 
 def upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> str:

@@ -2,9 +2,9 @@ import contextlib
 
 import pytest
 
-from riskframe.session import build_session, session_settings
+from riskframe.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import AS_ON_A_CLUSTER, data_dir, write_sources
+from tests.support import AS_ON_A_CLUSTER, data_dir, session_settings, write_sources
 
 TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
 
@@ -12,8 +12,9 @@ TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Spark starts in an empty folder, so that its Python workers cannot import the package, as on a cluster."""
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
-        session = build_session("local[*]", TEST_SETTINGS)
+        session = build_session("local[*]", TEST_SETTINGS | shared)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -84,3 +86,74 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float | None
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """Compute the rows, and count those that the Parquet readers had to decode for it."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(at).longMetric("numOutputRows").value() for at in range(leaves.size()))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then put the earlier values back."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def recorded_calls(module: object, name: str) -> Iterator[list[tuple[tuple, object]]]:
+    """Collect the positional arguments and the result of each call of a module's function."""
+    function, calls = getattr(module, name), []
+
+    def recording(*arguments, **options):
+        result = function(*arguments, **options)
+        calls.append((arguments, result))
+        return result
+
+    with mock.patch.object(module, name, recording):
+        yield calls
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the plan behind every checkpoint, which the plan of a result no longer shows."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recording(df: DataFrame) -> DataFrame:
+        plans.append(plan_of(df))
+        return checkpoint(df)
+
+    with mock.patch.object(frame_class, "checkpoint", recording):
+        yield plans
+
+
+def losing_shuffle_output(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[pa.Table, pa.Table]:
+    """A result's rows before and after half of every shuffle's output vanishes, as it does with a lost executor."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    first_shuffle = context.newShuffleId()
+    result = build()
+    undisturbed = result.toArrow()
+
+    shuffles = range(first_shuffle, context.newShuffleId())
+    for status in map(tracker.shuffleStatuses().get, shuffles):
+        if status.isDefined():
+            for partition in range(0, status.get().numAvailableMapOutputs(), 2):
+                status.get().removeMapOutput(partition, executor)
+    surviving = {shuffle: tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffles}
+
+    recovered = result.toArrow()
+    assert any(tracker.getNumAvailableOutputs(shuffle) > left for shuffle, left in surviving.items())
+    return undisturbed, recovered

@@ -24,11 +24,10 @@ from riskframe.plans import (
     sampling,
     sampling_sql,
 )
-from riskframe.session import session_settings
 from riskframe.streaming import applications as live_applications
 from riskframe.streaming import histories as live_histories
 from riskframe.streaming import results_sql
-from tests.support import AS_ON_A_CLUSTER, assert_same_table, plan_of, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, plan_of, recorded_plans, run_sql, session_settings
 
 STATEMENTS = {
     ingestion.csv_scan: ingestion_sql.PARSED_APPLICATIONS,
@@ -128,7 +127,8 @@ def run_jobs(request, spark, sources):
 
 @pytest.fixture(scope="module")
 def on_given_tables(request, spark, small_sources):
-    return run_jobs(request, spark, small_sources)
+    with recorded_plans(spark) as before_checkpoints:
+        return run_jobs(request, spark, small_sources), "".join(before_checkpoints)
 
 
 @pytest.fixture(scope="module")
@@ -144,7 +144,9 @@ def on_empty_tables(request, spark, empty_sources):
 
 @every_job
 def test_on_the_given_tables(on_given_tables, small_sources, job):
-    plan, rows = on_given_tables[job].result()
+    results, before_checkpoints = on_given_tables
+    plan, rows = results[job].result()
+    plan += before_checkpoints
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
     assert_same_table(rows, run_sql(small_sources, STATEMENTS[job]))
 

@@ -11,7 +11,7 @@ from riskframe.operators.neighbours import nearest_neighbours
 from riskframe.operators.ordering import number_rows
 from riskframe.operators.oversampling import synthetic_rows
 from riskframe.operators.quantiles import QUARTILES, exact_quantiles, sketch_quantiles
-from tests.support import rows_of
+from tests.support import losing_shuffle_output
 
 OPERATORS = {
     "roc_auc": lambda df: roc_auc(df, "y", "v"),
@@ -26,19 +26,6 @@ OPERATORS = {
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", OPERATORS)
 def test_losing_half_of_every_shuffle_changes_no_result(spark, name):
-    context = spark.sparkContext._jsc.sc()
-    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
-    first_shuffle = context.newShuffleId()
     rows = spark.range(0, 3000, numPartitions=6).selectExpr("id", "int(id % 7 = 0) AS y", "id * 7919 % 1009 AS v")
-    result = OPERATORS[name](rows)
-    undisturbed = rows_of(result)
-
-    shuffles = range(first_shuffle, context.newShuffleId())
-    for status in map(tracker.shuffleStatuses().get, shuffles):
-        if status.isDefined():
-            for partition in range(0, status.get().numAvailableMapOutputs(), 2):
-                status.get().removeMapOutput(partition, executor)
-    surviving = {shuffle: tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffles}
-
-    assert rows_of(result) == undisturbed
-    assert any(tracker.getNumAvailableOutputs(shuffle) > left for shuffle, left in surviving.items())
+    undisturbed, recovered = losing_shuffle_output(spark, lambda: OPERATORS[name](rows))
+    assert sorted(map(repr, recovered.to_pylist())) == sorted(map(repr, undisturbed.to_pylist()))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,14 +16,25 @@ from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import read_table
 from riskframe.streaming import applications, histories, results_sql
 from riskframe.streaming.feeds import replay_table, watch_folder
-from tests.support import assert_same_table, frame, rows_of, run_sql
+from tests.support import (
+    assert_same_table,
+    data_dir,
+    frame,
+    plan_of,
+    recorded_calls,
+    rows_of,
+    rows_scanned,
+    run_sql,
+    write_sources,
+)
 
 
-def deliver(sources, name, inbox: Path, part: int, parts: int = 3):
+def deliver(sources, name, inbox: Path, part: int, parts: int = 3, kind: str = "parquet"):
     """Put one share of a table's rows into the inbox, as a file."""
     rows = pq.read_table(f"{sources}/{name}.parquet")
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows.take(list(range(part, len(rows), parts))), inbox / f"{part}.parquet")
+    write = pq.write_table if kind == "parquet" else pyarrow.csv.write_csv
+    write(rows.take(list(range(part, len(rows), parts))), inbox / f"part {part}.{kind}")
 
 
 def fail_after_upserts(patch, count):
@@ -99,7 +111,9 @@ def test_streamed_scores_equal_the_saved_models_batch_scores(spark, small_source
     for part in range(3):
         deliver(small_sources, "application_test", tmp_path / "inbox", part)
         stream = watch_folder(spark, f"{tmp_path}/inbox", "application_test")
-        scores = applications.maintain_scores(stream, output).final()
+        with recorded_calls(applications, "with_keys_of") as lookups:
+            scores = applications.maintain_scores(stream, output).final()
+        assert lookups and all("PushedFilters: [In(sk_id_curr" in plan_of(found) for _, found in lookups)
     history = spark.read.parquet(output.path("bureau_features"))
     batch = applications.with_history(read_table(spark, small_sources, "application_test"), history)
     assert_same_table(scores.drop("loans_count"), RiskModel.load(output.path("model")).predict(batch))
@@ -112,7 +126,7 @@ def test_a_replay_takes_several_batches_and_a_second_run_adds_nothing(spark, awk
     for _ in range(2):
         result = histories.stream_loan_delinquency(spark, awkward_sources, str(tmp_path))
         assert_same_table(result, run_sql(awkward_sources, LOAN_DELINQUENCY))
-        assert len(KeyedTable(spark, f"{tmp_path}/loan_delinquency", ["sk_id_bureau"]).change_ids()) == 3
+        assert KeyedTable(spark, f"{tmp_path}/loan_delinquency", ["sk_id_bureau"]).last_change() == "batch-2"
 
 
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_sources, tmp_path):
@@ -122,3 +136,41 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_sources
     live = histories.maintain_loan_delinquency(replay_table(f"{tmp_path}/sources", "bureau_balance", output), output)
     assert_same_table(live.final(), run_sql(awkward_sources, LOAN_DELINQUENCY))
     assert not Path(output.path("replay")).exists()
+
+
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+@pytest.mark.parametrize(
+    ("job", "name", "statement"),
+    [
+        (histories.stream_loan_delinquency, "bureau_balance", LOAN_DELINQUENCY),
+        (applications.stream_application_intake, "application_csv", results_sql.INTAKE_FEATURES),
+    ],
+    ids=["upserting", "appending"],
+)
+def test_a_resumed_job_follows_a_source_from_one_file_to_four(spark, tmp_path, job, name, statement, kind):
+    so_far = write_sources(tmp_path / "so_far", {})
+    for part in range(4):
+        deliver(data_dir("sf0.001"), name, tmp_path / "sources" / f"{name}.{kind}", part, 4, kind)
+        deliver(data_dir("sf0.001"), name, tmp_path / "parts", part, 4)
+        pq.write_table(pq.read_table(tmp_path / "parts"), f"{so_far}/{name}.parquet")
+        assert_same_table(job(spark, f"{tmp_path}/sources", f"{tmp_path}/out"), run_sql(so_far, statement))
+
+
+def test_a_source_that_changes_under_a_stream_is_refused(spark, tmp_path):
+    reports = [{"sk_id_bureau": loan, "status": "C"} for loan in range(9)]
+    sources = write_sources(tmp_path / "sources", {"bureau_balance": reports[:1]})
+    histories.stream_loan_delinquency(spark, sources, f"{tmp_path}/out")
+    write_sources(tmp_path / "sources", {"bureau_balance": reports})
+    with pytest.raises(ValueError, match="may only gain files"):
+        histories.stream_loan_delinquency(spark, sources, f"{tmp_path}/out")
+
+
+def test_a_batch_of_one_loan_reads_only_part_of_the_stored_loans(spark, tmp_path):
+    bureau = spark.range(0, 200_000, numPartitions=2).selectExpr("id AS sk_id_bureau", "id DIV 2 AS sk_id_curr")
+    for loans, status in ((bureau, "0"), (bureau.where("sk_id_bureau = 70000"), "1")):
+        loans.selectExpr("sk_id_bureau", f"'{status}' AS status").write.parquet(f"{tmp_path}/inbox", mode="append")
+        stream = watch_folder(spark, f"{tmp_path}/inbox", "bureau_balance")
+        with recorded_calls(histories, "with_keys_of") as lookups:
+            result = histories.maintain_applicant_late_ratio(stream, bureau, OutputFolder(spark, str(tmp_path))).final()
+    assert rows_of(result.where("late_ratio_max > 0")) == [(35_000, 2, 3, 0.25, 0.5)]
+    assert len(lookups) == 2 and all(rows_scanned(found) < 20_000 for _, found in lookups)
