@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskframe.models.settings import QUICK, Budget
+from riskframe.models.settings import Budget
 from riskframe.plans import (
     applications,
     details,
@@ -22,6 +22,7 @@ from riskframe.plans import (
     studies,
 )
 from riskframe.session import build_session, size_shuffles
+from riskframe.sources.csv_files import LINE_BREAKS_SETTING
 from riskframe.sources.storage import OutputFolder, folder_size
 from riskframe.streaming import applications as live_applications
 from riskframe.streaming import histories as live_histories
@@ -63,7 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["output_dir"] = output_dir
     if "rounds" in options:
         options["budget"] = Budget(options.pop("rounds"), options.pop("learning_rate"), options.pop("patience"))
-    spark = build_session(options.pop("master"))
+    spark = build_session(options.pop("master"), {LINE_BREAKS_SETTING: "true"} if options.pop("line_breaks") else None)
     size_shuffles(spark, folder_size(spark, source_dir))
     result = job(spark, source_dir, **options)
     if output_dir:
@@ -81,26 +82,24 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="folder with the tables, as <name>.parquet or <name>.csv")
         command.add_argument("--output", help="folder for the result and for whatever else the job stores")
         command.add_argument("--master", help="Spark master, if neither spark-submit nor spark-defaults.conf names one")
+        command.add_argument("--line-breaks", action="store_true", help="quoted CSV text may span lines")
         _add_job_options(command, inspect.signature(job).parameters)
     return parser
 
 
 def _add_job_options(command: argparse.ArgumentParser, parameters: Mapping[str, inspect.Parameter]) -> None:
     if "budget" in parameters:
-        rounds_help = "boosting rounds at most, or 'full' for the preset's whole budget (default: %(default)s)"
-        command.add_argument("--rounds", type=_rounds, default=QUICK.rounds, help=rounds_help)
+        command.add_argument("--rounds", type=_positive, help="boosting rounds at most (default: all of the preset's)")
         command.add_argument("--learning-rate", type=float, help="default: one that suits the number of rounds")
         command.add_argument("--patience", type=_positive, help="rounds without gain after which boosting stops")
     if "model_dir" in parameters:
         command.add_argument("--model-dir", help="apply this saved model instead of fitting one")
     if "applicant" in parameters:
         command.add_argument("--applicant", type=int, help="the applicant's id")
+    if "table" in parameters:
+        command.add_argument("--table", default=parameters["table"].default, help="default: %(default)s")
     if "delivery_id" in parameters:
-        command.add_argument("--delivery-id", default=parameters["delivery_id"].default, help="a new one each month")
-
-
-def _rounds(text: str) -> int | None:
-    return None if text == "full" else _positive(text)
+        command.add_argument("--delivery-id", default=parameters["delivery_id"].default, help="tells equal ones apart")
 
 
 def _positive(text: str) -> int:

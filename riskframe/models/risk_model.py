@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import UP_TO_THIS_ROW, over, quoted
+from riskframe.functions.sql import quoted
 from riskframe.models.settings import TreeSettings
 from riskframe.operators.encoding import Levels, with_indicators
 from riskframe.operators.matrix import FEATURES, FeatureMatrix
@@ -28,9 +31,6 @@ MISSING = -1e30
 _IMPORTANCE_SCHEMA = (
     "feature string, split_count bigint, split_share double, importance_rank int, in_top boolean, gain_share double"
 )
-_SPLIT_FEATURE = re.compile(r"If \(feature (\d+) ")
-_LEAF_VALUE = re.compile(r"Predict: (\S+)")
-_TREE_START = re.compile(r"Tree \d+ \(weight (\S+)\):")
 
 
 def assemble_features(matrix: FeatureMatrix, fills: Mapping[str, float] | None = None) -> DataFrame:
@@ -56,6 +56,23 @@ class RiskModel:
     def rounds(self) -> int:
         return self.trees.getNumTrees
 
+    @cached_property
+    def nodes(self) -> pa.Table:
+        """Each node's ``tree`` (from 0) and, in preorder, either its ``feature`` and ``cut`` or its ``leaf_value``.
+
+        MLlib shows its nodes only in the table that it saves, so the trees are saved to the shared folder once.
+        """
+        scratch = OutputFolder(SparkSession.active())
+        self.trees.write().save(scratch.path("trees"))
+        saved = scratch.spark.read.parquet(scratch.path("trees/data")).selectExpr(
+            "treeID AS tree",
+            "nodeData.id",
+            "if(nodeData.leftChild >= 0, nodeData.split.featureIndex, NULL) AS feature",
+            "nodeData.split.leftCategoriesOrThreshold AS cut",
+            "if(nodeData.leftChild >= 0, NULL, nodeData.prediction) AS leaf_value",
+        )
+        return saved.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+
     def predict(self, matrix: FeatureMatrix) -> DataFrame:
         """The matrix's other columns, the ``probability`` of label 1 and the 0/1 ``prediction``. Also on a stream."""
         rows = self._inputs(matrix)
@@ -63,27 +80,26 @@ class RiskModel:
         scored = self.trees.transform(rows).select(*others, vector_to_array("probability")[1].alias("probability"))
         return scored.selectExpr("*", "int(probability > 0.5) AS prediction")
 
-    def staged_scores(self, matrix: FeatureMatrix, key: str) -> DataFrame:
-        """The matrix's other columns and, per ``round_no``, the ``score`` of the trees up to it. Keys are unique.
+    def staged_scores(self, matrix: FeatureMatrix) -> DataFrame:
+        """The matrix's other columns and, per ``round_no``, the ``score`` of the trees up to it.
 
-        One pass finds a row's leaf in every tree. The leaves' values, a table as small as the model, are
-        then added up round by round.
+        One pass finds a row's leaf in every tree and adds up their values within the row, without a shuffle.
         """
-        leaf_values = [
-            (round_no, leaf_no, float(weight) * float(value))
-            for round_no, (weight, text) in enumerate(self._printed_trees(), 1)
-            for leaf_no, value in enumerate(_LEAF_VALUE.findall(text))
-        ]
-        steps = small_table(matrix.rows.sparkSession, leaf_values, "round_no int, leaf_no int, step double")
+        leaves = self.nodes.filter(pc.field("leaf_value").is_valid())
+        steps = leaves["leaf_value"].to_numpy() * np.array(self.trees.treeWeights)[leaves["tree"].to_numpy()]
+        first_leaf = np.searchsorted(leaves["tree"].to_numpy(), np.arange(self.rounds))
+
+        @F.arrow_udf("array<double>")
+        def running_sums(reached: pa.Array) -> pa.Array:
+            numbers = reached.flatten().to_numpy().astype(int).reshape(-1, len(first_leaf))
+            offsets = np.arange(len(numbers) + 1, dtype=np.int32) * len(first_leaf)
+            return pa.ListArray.from_arrays(offsets, steps[first_leaf + numbers].cumsum(axis=1).ravel())
+
         rows = self._inputs(matrix)
         others = [quoted(name) for name in rows.columns if name != FEATURES]
         routed = self.trees.transform(rows, {self.trees.leafCol: "leaves"})
-        leaves = routed.select(*others, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
-        return (
-            leaves.selectExpr(*others, "tree + 1 AS round_no", "int(leaf) AS leaf_no")
-            .join(F.broadcast(steps), ["round_no", "leaf_no"])
-            .selectExpr(*others, "round_no", f"sum(step) {over([key], ['round_no'], UP_TO_THIS_ROW)} AS score")
-        )
+        staged = routed.select(*others, F.posexplode(running_sums(vector_to_array("leaves"))).alias("tree", "score"))
+        return staged.selectExpr(*others, "tree + 1 AS round_no", "score")
 
     def first_trees(self, rounds: int) -> RiskModel:
         """The model as it was after ``rounds`` rounds. Only MLlib's JVM class can be built from a list of trees."""
@@ -92,11 +108,13 @@ class RiskModel:
         whole = self.trees._java_obj
         model_class = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
         shorter = model_class(whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds], len(self.fills))
-        return replace(self, trees=GBTClassificationModel(shorter))
+        model = replace(self, trees=GBTClassificationModel(shorter))
+        vars(model)["nodes"] = self.nodes.filter(pc.field("tree") < rounds)
+        return model
 
     def feature_importance(self, top: int = 50) -> DataFrame:
         """Every feature's splits, share of splits, rank by splits, whether it is ``in_top``, and share of gain."""
-        splits = Counter(map(int, _SPLIT_FEATURE.findall(self.trees.toDebugString)))
+        splits = Counter(self.nodes["feature"].drop_null().to_pylist())
         gains = self.trees.featureImportances.toArray()
         ranked = sorted(enumerate(self.features), key=lambda item: (-splits[item[0]], item[1]))
         shares = {at: splits[at] / splits.total() if splits else None for at, _ in ranked}
@@ -134,15 +152,10 @@ class RiskModel:
     def agrees_with(self, other: RiskModel) -> bool:
         """Whether both models give every row the same score: the same inputs, and the same trees digit for digit."""
         same_inputs = list(self.fills.items()) == list(other.fills.items()) and self.levels == other.levels
-        return same_inputs and self._printed_trees() == other._printed_trees()
+        return same_inputs and self.trees.treeWeights == other.trees.treeWeights and self.nodes.equals(other.nodes)
 
     def _inputs(self, matrix: FeatureMatrix) -> DataFrame:
         unencoded = {name: levels for name, levels in self.levels.items() if name in matrix.other_columns}
         if unencoded:
             matrix = with_indicators(matrix, unencoded)
         return assemble_features(matrix.select(self.features), self.fills)
-
-    def _printed_trees(self) -> list[tuple[str, str]]:
-        """Each tree's weight and text. MLlib prints the leaves in the order in which it numbers them."""
-        _, *parts = _TREE_START.split(self.trees.toDebugString)
-        return list(zip(parts[::2], parts[1::2]))

@@ -22,17 +22,18 @@ class TreeSettings:
     """How trees are grown and when boosting ends.
 
     ``patience`` is the number of rounds without a gain in validation AUC after which training
-    stops. ``max_leaves`` is enforced by giving every leaf at least that fraction of the rows.
-    ``row_share`` is drawn per tree and ``column_share`` per split. MLlib has no L1 or L2 penalty on
-    leaves, so there is no setting for one.
+    stops. ``row_share`` is drawn per tree and ``column_share`` per split. A split must lower the variance
+    of its rows' residuals by ``min_split_gain``, and is chosen among ``max_bins`` quantiles of each feature.
+    MLlib has no limit on the number of leaves and no L1 or L2 penalty, so there are no settings for them.
     """
 
     rounds: int = 5000
     learning_rate: float = 0.01
     patience: int | None = 150
     max_depth: int = 7
-    max_leaves: int | None = 48
     min_leaf_rows: int = 20
+    min_split_gain: float = 0.0
+    max_bins: int = 32
     row_share: float = 0.9
     column_share: float = 0.8
     positive_weight: float = 1.0
@@ -50,10 +51,10 @@ class TreeSettings:
 
 
 BASELINE = TreeSettings()
-MAIN = TreeSettings(max_depth=6, max_leaves=35)
-FIXED_BUDGET = TreeSettings(rounds=1000, patience=None, max_depth=5, max_leaves=None, row_share=0.5, column_share=1.0)
+MAIN = TreeSettings(max_depth=6)
+FIXED_BUDGET = TreeSettings(rounds=1000, patience=None, max_depth=5, row_share=0.5, column_share=1.0)
 WEIGHTED = replace(FIXED_BUDGET, positive_weight=0.8)
 
-# Every tree level is a Spark job, so a full budget is thousands of jobs. Studies run QUICK unless told otherwise.
+# Jobs run their FULL preset unless told otherwise. Every tree level is a Spark job, so a trial is better run QUICK.
 FULL = Budget()
 QUICK = Budget(rounds=20)

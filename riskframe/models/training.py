@@ -22,8 +22,13 @@ from riskframe.sources.storage import checkpointed, shared_folder
 # neither tiny nor larger than about 128 MB.
 MIN_PARTITION_CELLS = 750_000
 MAX_PARTITION_CELLS = 16_000_000
+USUAL_PARTITIONS = 64
 
-_FIRST_FIT_PATIENCES = 4
+_PROBE_PATIENCES = 4
+
+
+class NoLabelledRows(ValueError):
+    """There is nothing to fit a model to."""
 
 
 class CurvePoint(NamedTuple):
@@ -39,12 +44,14 @@ def lay_out(matrix: FeatureMatrix, keys: Sequence[str]) -> FeatureMatrix:
     """Checkpoint the rows in even partitions and a fixed order, once for any number of fits.
 
     MLlib draws its row samples by position. A stored order makes a fit independent of the layout of
-    the source files, and lets a replacement executor rebuild exactly the sample that was lost.
+    the source files and of the number of cores, and lets a replacement executor rebuild exactly the
+    sample that was lost.
     """
-    cells = matrix.rows.count() * len(matrix.names)
-    cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(cells / (MAX_PARTITION_CELLS * cores))
-    partitions = max(min(math.ceil(cells / MIN_PARTITION_CELLS), waves * cores), 1)
+    rows = matrix.rows.count()
+    if not rows:
+        raise NoLabelledRows("a model needs labelled rows, and there are none")
+    cells = rows * len(matrix.names)
+    partitions = math.ceil(max(min(cells / MIN_PARTITION_CELLS, USUAL_PARTITIONS), cells / MAX_PARTITION_CELLS, 1))
     ordered = matrix.rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
     return FeatureMatrix(checkpointed(ordered), matrix.names)
 
@@ -67,7 +74,8 @@ def train_weighted(
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
-        minWeightFractionPerNode=1 / settings.max_leaves if settings.max_leaves else 0.0,
+        minInfoGain=settings.min_split_gain,
+        maxBins=settings.max_bins,
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.column_share)),
         seed=settings.seed,
@@ -78,7 +86,6 @@ def train_weighted(
 def train_early_stopping(
     train: FeatureMatrix,
     valid: FeatureMatrix,
-    key: str,
     label: str,
     settings: TreeSettings,
     fills: Mapping[str, float] | None = None,
@@ -88,27 +95,23 @@ def train_early_stopping(
     Returns the model and the curve up to the stop. If the validation rows lack a class there is no
     curve, and all trees fitted are kept.
 
-    MLlib can neither stop on AUC nor continue a fit. So a short model is fitted first and doubled
-    in length until its curve holds the stop, which ties the cost to the stop and not to the budget.
+    MLlib can neither stop on AUC nor continue a fit. So a short probe is fitted first, and the whole
+    budget only if the probe's curve does not hold the stop.
     """
     patience = settings.patience or settings.rounds
-    rounds = _FIRST_FIT_PATIENCES * patience
-    while True:
-        rounds = min(rounds, settings.rounds)
+    for rounds in sorted({min(_PROBE_PATIENCES * patience, settings.rounds), settings.rounds}):
         model = replace(train_weighted(train, label, replace(settings, rounds=rounds), fills), settings=settings)
-        areas = [auc for _, auc in sorted(validation_curve(model, valid, key, label).collect())]
-        curve = until_stop(areas, patience)
+        curve = until_stop([auc for _, auc in sorted(validation_curve(model, valid, label).collect())], patience)
         if not curve:
             return model, curve
-        last = curve[-1]
-        if last.round_no - last.best_round >= patience or rounds == settings.rounds:
-            return model.first_trees(last.best_round), curve
-        rounds *= 2
+        if curve[-1].round_no - curve[-1].best_round >= patience:
+            break
+    return model.first_trees(curve[-1].best_round), curve
 
 
-def validation_curve(model: RiskModel, valid: FeatureMatrix, key: str, label: str, every: int = 1) -> DataFrame:
+def validation_curve(model: RiskModel, valid: FeatureMatrix, label: str, every: int = 1) -> DataFrame:
     """``round_no`` and the exact ``valid_auc`` of the trees up to it; no rows if the validation rows lack a class."""
-    scores = model.staged_scores(valid, key).where(f"round_no % {every} = 0")
+    scores = model.staged_scores(valid).where(f"round_no % {every} = 0")
     areas = roc_auc(scores, label, "score", ["round_no"])
     return areas.where("auc IS NOT NULL").selectExpr("round_no", "auc AS valid_auc")
 

@@ -3,6 +3,9 @@
 Space is cut into cells of bounded size. Every point first searches its own cell, which bounds how
 far its neighbours can be, and then visits only the cells within that distance. Equal points are
 thinned first, so a mass of copies never lands in one cell.
+
+With many equally spread features nearly all cells are within reach. Such data is searched approximately
+instead, in a fixed number of random-projection trees (Dasgupta and Freund, 2008).
 """
 
 from __future__ import annotations
@@ -21,13 +24,16 @@ from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.joins import join_to_rows
 from riskframe.operators.matrix import FEATURES, FeatureMatrix
+from riskframe.operators.reshaping import stack
 from riskframe.operators.space_tree import FOUND_SCHEMA, SpaceTree, as_arrays, as_lists, depth_for, nearest
+from riskframe.session import map_concurrently
 from riskframe.sources.storage import checkpointed
 
 # Tasks receive this code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(space_tree)
 
-# A cell holds about this many coordinates at most (32 MB), and is not cut below MIN_CELL_POINTS.
+# Points are cut into USUAL_CELLS, unless those would hold over CELL_VALUES (32 MB) or under MIN_CELL_POINTS.
+USUAL_CELLS = 256
 CELL_VALUES = 4_000_000
 MIN_CELL_POINTS = 2000
 
@@ -37,18 +43,29 @@ MAX_DEPTH = 22
 # The slack at which an approximate search still finds well over nine in ten true neighbours.
 APPROXIMATE_SLACK = 0.5
 
+FOREST_TREES = 8
+_PROJECTED_AXES = 16
+
 _LEVELS_PER_PASS = 8
 _SAMPLE_PER_CELL = 64
 
 
 def nearest_neighbours(
-    matrix: FeatureMatrix, key: str, k: int = 5, slack: float = 0.0, cell_points: int | None = None
+    matrix: FeatureMatrix,
+    key: str,
+    k: int = 5,
+    slack: float = 0.0,
+    cell_points: int | None = None,
+    trees: int | None = None,
 ) -> DataFrame:
     """The key, ``neighbour_no``, ``neighbour_id`` and ``distance`` of each row's ``k`` nearest other rows.
 
     The key is a unique integer, and ties go to the smaller one. The features must have no gaps. With
     ``slack`` above 0 the search is approximate and visits fewer cells: distances are still true, and
     at most ``1 + slack`` times those of the exact answer.
+
+    With ``trees``, a point is compared only with its own cell in each of that many random trees. The work
+    per point is then the same for any number of rows, but no bound on the error holds.
     """
     points = project(matrix.rows, {"id": f"bigint({quoted(key)})", "point": FEATURES})
     copy_no = f"row_number() {over(['point'], ['id'])}"
@@ -60,10 +77,16 @@ def nearest_neighbours(
     if unusable:
         raise ValueError("coordinates must be finite; fill the gaps first")
     if cell_points is None:
-        even_share = count // points.sparkSession.sparkContext.defaultParallelism + 1
-        cell_points = max(MIN_CELL_POINTS, min(even_share, CELL_VALUES // width))
-
-    found = _search(thinned.select("id", "point"), count, depth_for(count, cell_points), k, slack)
+        largest = 0 if trees else min(count // USUAL_CELLS, CELL_VALUES // width)
+        cell_points = max(MIN_CELL_POINTS, largest)
+
+    depth, distinct = depth_for(count, cell_points), thinned.select("id", "point")
+    if trees and depth:
+        candidates = _search_forest(distinct, count, depth, k, width, trees)
+    else:
+        candidates = _search(distinct, count, depth, k, slack, cell_points)
+    place = f"row_number() {over(['id'], ['distance', 'neighbour_id'])} AS neighbour_no"
+    found = candidates.selectExpr("id", place, "neighbour_id", "distance").where(f"neighbour_no <= {k}")
     if most_copies == k + 1:
         found = found.unionByName(_among_copies(points, thinned, k))
     return found.withColumnRenamed("id", key)
@@ -78,17 +101,38 @@ def _among_copies(points: DataFrame, thinned: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _search(points: DataFrame, count: int, depth: int, k: int, slack: float) -> DataFrame:
+def _search(points: DataFrame, count: int, depth: int, k: int, slack: float, cell_points: int) -> DataFrame:
     cuts = _cut_into_cells(points, count, depth)
     found = _search_own_cells(_with_cells(points, cuts), k, slack)
     if depth:
         home = checkpointed(found)
-        away = _search_other_cells(home, cuts, k, slack)
+        away = _search_other_cells(home, cuts, k, slack, max(cell_points, MIN_CELL_POINTS))
         found = home.select(away.columns).unionByName(away)
+    return _as_pairs(found)
+
+
+def _search_forest(points: DataFrame, count: int, depth: int, k: int, width: int, trees: int) -> DataFrame:
+    """Each tree cuts the points along random directions of its own. Distances are those of the whole points."""
+
+    def search_tree(seed: int) -> DataFrame:
+        axes = np.random.default_rng(seed).standard_normal((width, _PROJECTED_AXES))
+
+        def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                # Unlike a matrix product, this rounds a row alike in batches of any size.
+                shadow = np.einsum("pw,wa->pa", as_arrays(batch)[1], axes)
+                yield pa.record_batch({"id": batch["id"], "point": as_lists(shadow), "whole": batch["point"]})
+
+        shadows = points.mapInArrow(projected, "id bigint, point array<double>, whole array<double>")
+        located = _with_cells(shadows, _cut_into_cells(shadows.drop("whole"), count, depth))
+        return _as_pairs(_search_own_cells(located.selectExpr("id", "whole AS point", "cell"), k, 0.0))
+
+    return stack(map_concurrently(points.sparkSession, search_tree, range(trees))).repartition("id").distinct()
+
+
+def _as_pairs(found: DataFrame) -> DataFrame:
     pairs = found.selectExpr("id", "inline(arrays_zip(neighbour_ids, distances)) AS (neighbour_id, distance)")
-    place = f"row_number() {over(['id'], ['distance', 'neighbour_id'])} AS neighbour_no"
-    ranked = pairs.where("distance < double('inf')").selectExpr("id", place, "neighbour_id", "distance")
-    return ranked.where(f"neighbour_no <= {k}")
+    return pairs.where("distance < double('inf')")
 
 
 def _search_own_cells(located: DataFrame, k: int, slack: float) -> DataFrame:
@@ -100,8 +144,11 @@ def _search_own_cells(located: DataFrame, k: int, slack: float) -> DataFrame:
     return located.groupBy("cell").applyInArrow(search, f"{FOUND_SCHEMA}, point array<double>, cell bigint")
 
 
-def _search_other_cells(home: DataFrame, cuts: Broadcast, k: int, slack: float) -> DataFrame:
-    """Send each point to the other cells that lie nearer than the last neighbour it has so far."""
+def _search_other_cells(home: DataFrame, cuts: Broadcast, k: int, slack: float, party_size: int) -> DataFrame:
+    """Send each point to the other cells that lie nearer than the last neighbour it has so far.
+
+    A cell's visitors come in parties of bounded size, each of which meets a copy of the cell.
+    """
 
     def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = SpaceTree(*cuts.value)
@@ -116,8 +163,13 @@ def _search_other_cells(home: DataFrame, cuts: Broadcast, k: int, slack: float)
     visits = home.selectExpr("id", "point", f"distances[{k - 1}] AS radius", "cell").mapInArrow(
         plan_visits, "id bigint, point array<double>, radius double, cell bigint"
     )
-    residents = home.select("id", "point", "cell")
-    return residents.groupBy("cell").cogroup(visits.groupBy("cell")).applyInArrow(search, FOUND_SCHEMA)
+    visits = checkpointed(visits)
+    parties = checkpointed(aggregate(visits, ["cell"], {"parties": f"ceil(count(*) / {party_size})"}))
+    visitors = derive(join_to_rows(visits, parties, ["cell"], "inner"), {"party": "pmod(xxhash64(id), parties)"})
+    residents = home.select("id", "point", "cell").join(parties, "cell")
+    residents = derive(residents, {"party": "explode(sequence(0, parties - 1))"})
+    meetings = residents.groupBy("cell", "party").cogroup(visitors.groupBy("cell", "party"))
+    return meetings.applyInArrow(search, FOUND_SCHEMA)
 
 
 def _cut_into_cells(points: DataFrame, count: int, depth: int) -> Broadcast:
@@ -158,4 +210,4 @@ def _with_cells(points: DataFrame, cuts: Broadcast) -> DataFrame:
         for batch in filter(len, batches):
             yield batch.append_column("cell", pa.array(cells.locate(*as_arrays(batch))))
 
-    return points.mapInArrow(locate, "id bigint, point array<double>, cell bigint")
+    return points.mapInArrow(locate, f"{points.schema.toDDL()}, cell bigint")

@@ -25,13 +25,13 @@ def synthetic_rows(
     k: int = 5,
     ratio: float = 1.0,
     seed: int = OVERSAMPLING_SEED,
-    slack: float = 0.0,
+    trees: int | None = None,
 ) -> FeatureMatrix:
     """New rows with label 1, enough to bring that class to ``ratio`` times the rows with label 0.
 
     Each lies at a random ``gap`` on the way from a random minority row, ``base_id``, to one of its
     ``k`` nearest minority rows, ``neighbour_id``. The features must have no gaps. Draws are hashes of
-    the new row's number, so they are the same for any partitioning. ``slack`` is that of
+    the new row's number, so they are the same for any partitioning. ``trees`` is that of
     ``nearest_neighbours``. Fewer than two minority rows give nothing.
     """
     spark = matrix.rows.sparkSession
@@ -42,7 +42,7 @@ def synthetic_rows(
     bases, neighbours = run_concurrently(
         spark,
         lambda: number_rows(minority.select("base_id"), ["base_id"], name="base_no"),
-        lambda: checkpointed(nearest_neighbours(FeatureMatrix(minority, matrix.names), "base_id", k, slack)),
+        lambda: checkpointed(nearest_neighbours(FeatureMatrix(minority, matrix.names), "base_id", k, trees=trees)),
     )
     # Copies of one point all have the same neighbours, so one neighbour may be shared by very many bases.
     ends = join_to_rows(neighbours, minority.toDF("neighbour_id", "neighbour"), ["neighbour_id"], "inner")

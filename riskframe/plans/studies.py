@@ -1,14 +1,16 @@
 """Default-risk models: from the source tables to scores, saved models and feature rankings.
 
-Every job takes a ``budget``. The default is a short run at a high learning rate; ``FULL`` runs the
-presets as they are.
+Every job takes a ``budget``. The default runs the presets as they are; a shorter one trades rounds for a
+higher learning rate. Without labelled applicants, a job that returns a row for each of them or for each
+round returns none, and any other fails with ``NoLabelledRows``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
+from functools import wraps
 from itertools import product
 from typing import NamedTuple
 
@@ -17,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.scalar import recoded
 from riskframe.functions.sql import literal
 from riskframe.models.risk_model import RiskModel
-from riskframe.models.settings import BASELINE, FIXED_BUDGET, MAIN, QUICK, WEIGHTED, Budget, TreeSettings
-from riskframe.models.training import CurvePoint, lay_out, train_early_stopping, train_weighted
+from riskframe.models.settings import BASELINE, FIXED_BUDGET, FULL, MAIN, WEIGHTED, Budget, TreeSettings
+from riskframe.models.training import CurvePoint, NoLabelledRows, lay_out, train_early_stopping, train_weighted
 from riskframe.operators.cleaning import filter_rows
 from riskframe.operators.columns import derive
 from riskframe.operators.encoding import Levels, fit_levels, with_indicators
 from riskframe.operators.evaluation import class_outcomes, roc_auc
 from riskframe.operators.imputation import fit_means
 from riskframe.operators.matrix import FeatureMatrix
-from riskframe.operators.neighbours import APPROXIMATE_SLACK
+from riskframe.operators.neighbours import FOREST_TREES
 from riskframe.operators.oversampling import oversample_smote
 from riskframe.operators.profiling import class_balance, table_shapes
 from riskframe.operators.reshaping import labelled_rows, stack, stack_named, unlabelled_rows
@@ -59,6 +61,11 @@ FOLDS = 5
 TUNED_DEPTHS = (5, 6, 7)
 TUNED_ROW_PERCENTS = (50, 90)
 
+_SCORES = f"{APPLICANT} bigint, {LABEL} int, {SPLIT} string, probability double"
+_CURVE = "round_no int, valid_auc double, best_round int, best_auc double"
+
+Job = Callable[..., DataFrame]
+
 
 class Variant(NamedTuple):
     """One of several models fitted on the same split."""
@@ -68,6 +75,20 @@ class Variant(NamedTuple):
     fills: Mapping[str, float] | None = None
 
 
+def _empty_without_labels(layout: str) -> Callable[[Job], Job]:
+    def decorate(job: Job) -> Job:
+        @wraps(job)
+        def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+            try:
+                return job(spark, *arguments, **options)
+            except NoLabelledRows:
+                return small_table(spark, [], layout)
+
+        return run
+
+    return decorate
+
+
 def held_out(matrix: FeatureMatrix) -> FeatureMatrix:
     """The labelled applicants, 20% of them marked for validation, laid out for training."""
     return lay_out(matrix.transform(labelled_rows, LABEL).transform(holdout_split, APPLICANT), [APPLICANT])
@@ -80,16 +101,17 @@ def fit_on_split(
     train, valid = rows.transform(split_side, TRAIN), rows.transform(split_side, VALID)
     if settings.patience is None:
         return train_weighted(train, LABEL, settings, fills), []
-    return train_early_stopping(train, valid, APPLICANT, LABEL, settings, fills)
+    return train_early_stopping(train, valid, LABEL, settings, fills)
 
 
+@_empty_without_labels(f"{_SCORES}, auc double")
 def default_risk_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """The main job: build the pruned matrix, fit a model with early stopping and score the labelled applicants.
 
-    Also writes the model, its 80 most used features, the class balance, the shape of the tables at
-    each stage and the features of the unlabelled applicants.
+    Also writes the model, its validation curve, its 80 most used features, the class balance, the shape
+    of the tables at each stage and the features of the unlabelled applicants.
     """
     output = OutputFolder(spark, output_dir)
     tables = read_tables(spark, source_dir, SOURCE_TABLES)
@@ -108,9 +130,9 @@ def default_risk_study(
 
     def fit_and_score() -> DataFrame:
         rows = held_out(stages.pruned)
-        model, _ = fit_on_split(rows, MAIN.within(budget))
-        output.write("top_features", model.feature_importance(MAIN_TOP_FEATURES).where("in_top"))
-        return _save_and_score(replace(model, levels=stages.levels), rows, output)
+        model, curve = fit_on_split(rows, MAIN.within(budget))
+        top_features = model.feature_importance(MAIN_TOP_FEATURES).where("in_top")
+        return _save_and_score(replace(model, levels=stages.levels), curve, rows, output, top_features=top_features)
 
     scores, _ = run_concurrently(spark, fit_and_score, report_inputs)
     return scores.drop("prediction")
@@ -120,7 +142,7 @@ def score_unlabelled(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Fit and save the main model, then score the applicants without an outcome with the saved copy.
@@ -133,31 +155,35 @@ def score_unlabelled(
         unlabelled = build_scoring_matrix(read_tables(spark, source_dir, ["application_test", *HISTORY_TABLES]))
     else:
         stages = build_main_matrix(read_tables(spark, source_dir, SOURCE_TABLES))
-        fitted, _ = fit_on_split(held_out(stages.pruned), MAIN.within(budget))
+        fitted, curve = fit_on_split(held_out(stages.pruned), MAIN.within(budget))
+        output.write("validation_curve", small_table(spark, curve, _CURVE))
         model = _saved_copy(replace(fitted, levels=stages.levels), output)
         unlabelled = stages.pruned.transform(unlabelled_rows, LABEL)
     return output.write("scores", model.predict(unlabelled).select(APPLICANT, "probability", "prediction"))
 
 
-def feature_importance(spark: SparkSession, source_dir: str, budget: Budget = QUICK) -> DataFrame:
+def feature_importance(spark: SparkSession, source_dir: str, budget: Budget = FULL) -> DataFrame:
     """Rank every feature of the main model by the number of tree splits that use it."""
     matrix = build_main_matrix(read_tables(spark, source_dir, SOURCE_TABLES)).pruned
     model, _ = fit_on_split(held_out(matrix), MAIN.within(budget))
     return model.feature_importance(MAIN_TOP_FEATURES).drop("gain_share")
 
 
+@_empty_without_labels(f"{_SCORES}, auc double")
 def train_baseline_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Fit and save a model of the application form alone, and score the labelled applicants."""
     matrix, levels = _baseline_matrix(spark, source_dir)
     rows = held_out(matrix)
-    model, _ = fit_on_split(rows, BASELINE.within(budget))
-    return _save_and_score(replace(model, levels=levels), rows, OutputFolder(spark, output_dir)).drop("prediction")
+    model, curve = fit_on_split(rows, BASELINE.within(budget))
+    output = OutputFolder(spark, output_dir)
+    return _save_and_score(replace(model, levels=levels), curve, rows, output).drop("prediction")
 
 
+@_empty_without_labels(f"{_CURVE}, round_budget int, patience int, learning_rate double")
 def validation_curve(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """The baseline model's validation AUC tree by tree until training stops. Saves the model at its best round."""
     settings = BASELINE.within(budget)
@@ -165,11 +191,11 @@ def validation_curve(
     model, curve = fit_on_split(held_out(matrix), settings)
     replace(model, levels=levels).save(OutputFolder(spark, output_dir))
     budget = {"round_budget": settings.rounds, "patience": settings.patience, "learning_rate": settings.learning_rate}
-    points = small_table(spark, curve, "round_no int, valid_auc double, best_round int, best_auc double")
-    return derive(points, {name: literal(value) for name, value in budget.items()})
+    return derive(small_table(spark, curve, _CURVE), {name: literal(value) for name, value in budget.items()})
 
 
-def cross_validate_model(spark: SparkSession, source_dir: str, budget: Budget = QUICK) -> DataFrame:
+@_empty_without_labels(f"{APPLICANT} bigint, {LABEL} int, fold int, probability double, fold_auc double")
+def cross_validate_model(spark: SparkSession, source_dir: str, budget: Budget = FULL) -> DataFrame:
     """Score each of five folds with a baseline model that never saw it, not even to decide when to stop."""
     matrix, _ = _baseline_matrix(spark, source_dir)
     rows = lay_out(matrix.transform(labelled_rows, LABEL).transform(assign_folds, APPLICANT, FOLDS), [APPLICANT])
@@ -185,7 +211,7 @@ def cross_validate_model(spark: SparkSession, source_dir: str, budget: Budget =
 
 
 def tune_tree_settings(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Try three depths and two row shares for the baseline model on one split, and save the best model."""
     output = OutputFolder(spark, output_dir)
@@ -214,8 +240,9 @@ def tune_tree_settings(
     )
 
 
+@_empty_without_labels(f"variant string, {_SCORES}, auc double")
 def compare_models(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Fit four models on one split of the listed matrix: what do histories, mean filling and a fixed budget add?"""
     tables = read_tables(spark, source_dir, LISTED_TABLES)
@@ -233,8 +260,9 @@ def compare_models(
     return _compare(variants, OutputFolder(spark, output_dir))
 
 
+@_empty_without_labels(f"variant string, {_SCORES}, auc double")
 def compare_revised_models(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Fit the revised matrix with and without its histories on one split, to see what they add."""
     tables = read_tables(spark, source_dir, LISTED_TABLES)
@@ -248,22 +276,24 @@ def compare_revised_models(
     return _compare(variants, OutputFolder(spark, output_dir))
 
 
+@_empty_without_labels(f"{_SCORES}, prediction int, auc double")
 def weighted_model_study(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Fit a class-weighted model on a stratified 70/30 split of the revised matrix, and predict classes."""
     output = OutputFolder(spark, output_dir)
     matrix, levels = _encoded(build_revised_matrix(read_tables(spark, source_dir, LISTED_TABLES)))
     rows = lay_out(matrix.transform(labelled_rows, LABEL), [APPLICANT]).transform(stratified_split, APPLICANT, LABEL)
     output.write("training_classes", class_balance(split_side(rows.rows, TRAIN), LABEL))
-    model, _ = fit_on_split(rows, WEIGHTED.within(budget))
-    scores = _save_and_score(replace(model, levels=levels), rows, output)
+    model, curve = fit_on_split(rows, WEIGHTED.within(budget))
+    scores = _save_and_score(replace(model, levels=levels), curve, rows, output)
     output.write("class_outcomes", class_outcomes(scores, LABEL, "prediction", [SPLIT]))
     return scores
 
 
+@_empty_without_labels(f"{_SCORES}, auc double")
 def train_on_oversampled(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = QUICK
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, budget: Budget = FULL
 ) -> DataFrame:
     """Fit on training rows balanced with synthetic defaults, and score the real labelled applicants.
 
@@ -274,12 +304,12 @@ def train_on_oversampled(
     rows = held_out(matrix)
     train, valid = rows.transform(split_side, TRAIN), rows.transform(split_side, VALID)
     fills = dict.fromkeys(rows.names, 0.0) | fit_means(train)
-    balanced = oversample_smote(train.fill(fills), APPLICANT, LABEL, slack=APPROXIMATE_SLACK)
+    balanced = oversample_smote(train.fill(fills), APPLICANT, LABEL, trees=FOREST_TREES)
     balanced = lay_out(balanced, [APPLICANT, "gap"])
     classes = {"before": class_balance(train.rows, LABEL), "after": class_balance(balanced.rows, LABEL)}
     output.write("training_classes", stack_named(classes, "balancing"))
-    model, _ = train_early_stopping(balanced, valid, APPLICANT, LABEL, BASELINE.within(budget), fills)
-    return _save_and_score(replace(model, levels=levels), rows, output).drop("prediction")
+    model, curve = train_early_stopping(balanced, valid, LABEL, BASELINE.within(budget), fills)
+    return _save_and_score(replace(model, levels=levels), curve, rows, output).drop("prediction")
 
 
 def _encoded(matrix: FeatureMatrix) -> tuple[FeatureMatrix, Levels]:
@@ -292,10 +322,11 @@ def _baseline_matrix(spark: SparkSession, source_dir: str) -> tuple[FeatureMatri
 
 
 def _compare(variants: Mapping[str, Variant], output: OutputFolder) -> DataFrame:
-    """Fit the variants side by side. Writes their scores, their most used features and one summary row each."""
+    """Fit the variants side by side. Writes their scores, curves and most used features, and a summary row each."""
 
     def judge(name: str) -> tuple[DataFrame, tuple]:
-        model, _ = fit_on_split(*variants[name])
+        model, curve = fit_on_split(*variants[name])
+        output.write(f"validation_curve/variant={name}", small_table(output.spark, curve, _CURVE))
         output.write(f"top_features/variant={name}", model.feature_importance(VARIANT_TOP_FEATURES).where("in_top"))
         scores = output.write(f"scores/variant={name}", model.predict(variants[name].rows))
         areas = _areas(scores, SPLIT)
@@ -317,12 +348,16 @@ def _saved_copy(fitted: RiskModel, output: OutputFolder) -> RiskModel:
     return saved
 
 
-def _save_and_score(model: RiskModel, rows: FeatureMatrix, output: OutputFolder) -> DataFrame:
+def _save_and_score(
+    model: RiskModel, curve: Sequence[CurvePoint], rows: FeatureMatrix, output: OutputFolder, **reports: DataFrame
+) -> DataFrame:
     def score() -> DataFrame:
         scores = output.write("scores", model.predict(rows))
         return _with_areas(scores, _areas(scores, SPLIT), SPLIT)
 
-    return run_concurrently(output.spark, score, lambda: model.save(output))[0]
+    if model.settings.patience:
+        reports["validation_curve"] = small_table(output.spark, curve, _CURVE)
+    return run_concurrently(output.spark, score, lambda: model.save(output), lambda: output.write_all(reports))[0]
 
 
 def _areas(scores: DataFrame, by: str) -> dict:

@@ -7,13 +7,13 @@ import pytest
 
 from riskframe.models import training
 from riskframe.models.risk_model import RiskModel
-from riskframe.models.settings import BASELINE, FULL, WEIGHTED, Budget, TreeSettings
+from riskframe.models.settings import BASELINE, FULL, MAIN, WEIGHTED, Budget, TreeSettings
 from riskframe.operators.encoding import with_indicators
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.sources.storage import OutputFolder
-from tests.support import frame, pairwise_auc, rows_of
+from tests.support import frame, pairwise_auc, plan_of, recorded_calls, rows_of
 
-SMALL = TreeSettings(rounds=6, learning_rate=0.3, patience=2, max_depth=2, max_leaves=None, column_share=1.0)
+SMALL = TreeSettings(rounds=6, learning_rate=0.3, patience=2, max_depth=2, column_share=1.0)
 LEVELS = {"kind": ["a", "b"]}
 
 
@@ -61,9 +61,10 @@ def test_the_planted_signal_is_found_in_values_and_in_gaps(model, valid):
 
 
 def test_the_curve_shows_what_each_shorter_model_scores(model, valid):
-    curve = rows_of(training.validation_curve(model, valid, "id", "y"))
+    curve = rows_of(training.validation_curve(model, valid, "y"))
     assert curve == [(rounds, pytest.approx(area_of(model.first_trees(rounds), valid))) for rounds in range(1, 7)]
-    assert rows_of(training.validation_curve(model, valid, "id", "y", every=3)) == [curve[2], curve[5]]
+    assert rows_of(training.validation_curve(model, valid, "y", every=3)) == [curve[2], curve[5]]
+    assert "Exchange" not in plan_of(model.staged_scores(valid))
 
 
 def test_a_reloaded_model_scores_the_same_and_encodes_text_itself(spark, model, valid, tmp_path):
@@ -78,7 +79,7 @@ def test_a_reloaded_model_scores_the_same_and_encodes_text_itself(spark, model,
 
 def test_labels_without_signal_stop_training_long_before_the_budget(spark):
     train, valid = (with_indicators(planted(seed, signal=0.0), LEVELS) for seed in (3, 4))
-    model, curve = training.train_early_stopping(train, valid, "id", "y", replace(SMALL, rounds=5000))
+    model, curve = training.train_early_stopping(train, valid, "y", replace(SMALL, rounds=5000))
     assert curve[-1].round_no == curve[-1].best_round + SMALL.patience
     assert model.rounds == curve[-1].best_round and model.settings.rounds == 5000
     assert area_of(model, valid) == pytest.approx(curve[-1].best_auc) and abs(curve[-1].best_auc - 0.5) < 0.08
@@ -89,13 +90,15 @@ def test_training_goes_on_while_the_curve_rises(spark):
     rows = [(at, int(row.sum() > 0), list(row)) for at, row in enumerate(causes)]
     matrix = FeatureMatrix(frame("id int, y int, features array<double>", rows), tuple("abcdefghijkl"))
     stumps = replace(SMALL, rounds=12, patience=1, max_depth=1)
-    model, curve = training.train_early_stopping(matrix, matrix, "id", "y", stumps)
+    with recorded_calls(training, "train_weighted") as fits:
+        model, curve = training.train_early_stopping(matrix, matrix, "y", stumps)
     assert model.rounds == curve[-1].best_round > 4
+    assert [fitted.rounds for _, fitted in fits] == [4, 12]
 
 
 def test_validation_rows_of_one_class_give_no_curve(train, valid):
     one_class = valid.transform(lambda rows: rows.where("y = 0"))
-    model, curve = training.train_early_stopping(train, one_class, "id", "y", replace(SMALL, rounds=2))
+    model, curve = training.train_early_stopping(train, one_class, "y", replace(SMALL, rounds=2))
     assert (model.rounds, curve) == (2, [])
 
 
@@ -110,9 +113,26 @@ def test_a_lighter_positive_class_lowers_the_probabilities(model, train):
     assert means[0] < means[1] - 0.05
 
 
-def test_no_tree_has_more_leaves_than_allowed(train):
-    fitted = training.train_weighted(train, "y", replace(SMALL, rounds=2, max_depth=7, max_leaves=9))
-    assert all(3 < (tree.numNodes + 1) // 2 <= 9 for tree in fitted.trees.trees)
+@pytest.mark.parametrize("preset", [BASELINE, MAIN], ids=["baseline", "main"])
+def test_a_rare_segment_that_always_defaults_is_learned(spark, preset):
+    columns = "id", "int(id % 100 = 0 OR id % 13 = 0) AS y", "int(id % 100 = 0) AS rare", "hash(id) AS noise"
+    matrix = FeatureMatrix.pack(spark.range(0, 6000, numPartitions=1).selectExpr(*columns), ["id", "y"])
+    fitted = training.train_weighted(matrix, "y", preset.within(Budget(2)))
+    assert fitted.feature_importance().where("feature = 'rare'").first().split_count > 0
+    assert fitted.predict(matrix).where("id % 100 = 0").selectExpr("min(probability)").first()[0] > 0.8
+
+
+def test_bins_and_a_least_gain_restrain_the_splits(model, train):
+    coarse = training.train_weighted(train, "y", replace(SMALL, max_bins=2))
+    assert len({tuple(node["cut"]) for node in coarse.nodes.to_pylist() if node["feature"] == 0}) == 1
+    assert len(training.train_weighted(train, "y", replace(SMALL, min_split_gain=0.1)).nodes) < len(model.nodes)
+
+
+def test_the_layout_for_training_ignores_the_number_of_cores(spark, monkeypatch):
+    matrix = FeatureMatrix(spark.range(5000).selectExpr("id", "array(1D) AS features"), ("x",) * 1000)
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        assert training.lay_out(matrix, ["id"]).rows.rdd.getNumPartitions() == 7
 
 
 def test_a_shortened_run_trades_rounds_for_rate():

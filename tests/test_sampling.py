@@ -4,15 +4,16 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from riskframe.operators import space_tree, splitting
+from riskframe.operators import neighbours, space_tree, splitting
 from riskframe.operators.matrix import FeatureMatrix
-from riskframe.operators.neighbours import APPROXIMATE_SLACK, nearest_neighbours
+from riskframe.operators.neighbours import APPROXIMATE_SLACK, FOREST_TREES, nearest_neighbours
 from riskframe.operators.oversampling import synthetic_rows
 from riskframe.plans import sampling
 from riskframe.plans.sampling_sql import APPLICATION_POINTS, NEAREST_DEFAULTS
-from tests.support import data_dir, frame, rows_of, run_sql
+from tests.support import assert_same_table, data_dir, frame, recorded_calls, rows_of, run_sql, write_sources
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -100,6 +101,40 @@ def test_approximate_neighbours_keep_their_guarantee():
     assert (found[:, 3] > exact[4::5, 3].repeat(5)).mean() < 0.05
 
 
+def test_random_trees_do_the_same_work_per_point_for_four_times_the_points():
+    """284 standardised features that follow eight hidden causes, so that no feature dominates the distance."""
+    rng = np.random.default_rng(7)
+    for count in (1000, 4000):
+        points = rng.normal(size=(count, 8)) @ rng.normal(size=(8, 284)) + rng.normal(size=(count, 284)) / 2
+        points /= points.std(axis=0)
+        with recorded_calls(neighbours, "_search_own_cells") as searches:
+            found = rows_of(nearest_neighbours(as_matrix(points), "id", cell_points=250, trees=FOREST_TREES))
+        cells = searches[0][0][0].groupBy("cell").count().toPandas()["count"]
+        assert len(searches) == FOREST_TREES and cells.sum() == count and cells.max() < 400
+        exact = np.argsort(np.square(points).sum(axis=1) - 2 * points @ points.T)[:, 1:6]
+        assert len(found) == exact.size and sum(other in exact[at] for at, _, other, _ in found) > 0.95 * exact.size
+
+
+def test_approximate_neighbours_ignore_the_number_of_cores(spark, monkeypatch):
+    matrix, found = as_matrix(np.random.default_rng(8).normal(size=(9000, 6))), []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found.append(rows_of(nearest_neighbours(matrix, "id", slack=APPROXIMATE_SLACK)))
+    assert found[0] == found[1]
+
+
+def test_a_much_visited_cell_meets_its_visitors_in_parties(monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 20)
+    points = np.random.default_rng(9).integers(0, 50, size=(400, 8)).astype(float)
+    assert rows_of(nearest_neighbours(as_matrix(points), "id")) == brute_force(points)
+
+
+def test_the_neighbours_of_more_defaults_than_one_cell_holds(spark, tmp_path):
+    applications = pq.read_table(f"{data_dir('sf0.1')}/application_train.parquet").slice(0, 4500).to_pylist()
+    sources = write_sources(tmp_path, {"application_train": [row | {"target": 1} for row in applications]})
+    assert_same_table(sampling.minority_neighbours(spark, sources), run_sql(sources, NEAREST_DEFAULTS))
+
+
 def test_approximate_neighbours_of_the_given_defaults(spark):
     exact = run_sql(data_dir("sf0.1"), f"FROM ({NEAREST_DEFAULTS}) WHERE neighbour_no = 5").to_pandas()
     found = sampling.minority_neighbours_approx(spark, data_dir("sf0.1")).toPandas()
@@ -114,10 +149,10 @@ def test_synthetic_rows_are_uniform_repeatable_and_between_neighbours():
     made = rows_of(synthetic_rows(matrix, "id", "y").rows)
     assert made == rows_of(synthetic_rows(matrix.transform(lambda rows: rows.repartition(3)), "id", "y").rows)
 
-    bases, neighbours, gaps, labels, features = map(np.array, zip(*made))
+    bases, partners, gaps, labels, features = map(np.array, zip(*made))
     assert len(made) == 3960 and set(labels) == {1}
-    np.testing.assert_allclose(features, points[bases] + gaps[:, None] * (points[neighbours] - points[bases]))
-    drawn = Counter(zip(bases, neighbours))
+    np.testing.assert_allclose(features, points[bases] + gaps[:, None] * (points[partners] - points[bases]))
+    drawn = Counter(zip(bases, partners))
     assert drawn.keys() == {(base, other) for base, _, other, _ in brute_force(points[:40])}
     assert max(drawn.values()) < 45
     np.testing.assert_allclose(np.quantile(gaps, [0, 0.25, 0.5, 1]), [0, 0.25, 0.5, 1], atol=0.03)

@@ -1,20 +1,24 @@
 """The model jobs from source tables to output folder."""
 
+import inspect
 import json
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pytest
 
+from riskframe.cli import jobs
 from riskframe.models.risk_model import RiskModel
-from riskframe.models.settings import Budget
+from riskframe.models.settings import FULL, QUICK, Budget
+from riskframe.models.training import NoLabelledRows
 from riskframe.plans import sampling, studies
 from riskframe.plans.matrices_sql import MATRIX_TARGET_CORRELATION
 from riskframe.plans.tables_sql import table
 from riskframe.streaming.applications import stream_score_applications
-from tests.support import data_dir, pairwise_auc, rows_of, run_sql
+from tests.support import data_dir, pairwise_auc, recorded_calls, rows_of, run_sql
 
 FEW_ROUNDS = Budget(rounds=3)
+SOME_ROUNDS = Budget(rounds=8)
 
 
 @pytest.fixture(scope="module")
@@ -26,21 +30,25 @@ def large_sources():
 @pytest.fixture(scope="module")
 def large_runs(spark, large_sources, tmp_path_factory):
     """The result and output folder of each job judged by its accuracy. One fit leaves most cores idle."""
-    jobs = [
-        studies.default_risk_study,
-        studies.score_unlabelled,
-        studies.weighted_model_study,
-        studies.train_on_oversampled,
-        studies.cross_validate_model,
-        stream_score_applications,
-    ]
+    budgets = {
+        studies.default_risk_study: QUICK,
+        studies.score_unlabelled: QUICK,
+        studies.weighted_model_study: QUICK,
+        studies.train_on_oversampled: QUICK,
+        studies.cross_validate_model: QUICK,
+        stream_score_applications: QUICK,
+        studies.validation_curve: SOME_ROUNDS,
+        studies.train_baseline_model: SOME_ROUNDS,
+        studies.compare_models: SOME_ROUNDS,
+        studies.tune_tree_settings: SOME_ROUNDS,
+    }
 
     def run(job, folder):
         options = {} if job is studies.cross_validate_model else {"output_dir": str(folder)}
-        return job(spark, large_sources, **options).toPandas(), folder
+        return job(spark, large_sources, budget=budgets[job], **options).toPandas(), folder
 
     with ThreadPoolExecutor(3) as pool:
-        return {job: pool.submit(run, job, tmp_path_factory.mktemp("study")) for job in jobs}
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp("study")) for job in budgets}
 
 
 def known_gender(sources, name="application_train"):
@@ -74,6 +82,8 @@ def test_the_main_study(spark, large_sources, large_runs):
     assert pd.read_parquet(output / "class_balance").percent.sum() == pytest.approx(100)
     model = RiskModel.load(f"{output}/model")
     assert model.settings.max_depth == 6 and not {"sk_id_curr", "target"} & set(model.features)
+    curve = pd.read_parquet(output / "validation_curve")
+    assert (curve.best_round.max(), curve.best_auc.max()) == (model.rounds, pytest.approx(scores.auc.min(), abs=1e-4))
 
 
 @pytest.mark.parametrize("job", [studies.score_unlabelled, stream_score_applications], ids=lambda job: job.__name__)
@@ -124,14 +134,66 @@ def test_cross_validation(large_sources, large_runs):
     assert list(areas) == [1, 2, 3, 4, 5] and sum(areas.values()) / 5 >= 0.75
 
 
-def test_the_baseline_is_kept_at_the_best_round_of_its_curve(spark, small_sources, tmp_path):
-    curve = studies.validation_curve(spark, small_sources, str(tmp_path), Budget(8)).toPandas().sort_values("round_no")
+def test_the_baseline_is_kept_at_the_best_round_of_its_curve(large_sources, large_runs):
+    curve, output = large_runs[studies.validation_curve].result()
+    curve = curve.sort_values("round_no")
     last = curve.iloc[-1]
     assert curve.round_no.tolist() == list(range(1, int(min(last.best_round + last.patience, last.round_budget)) + 1))
     assert curve.best_auc.tolist() == curve.valid_auc.cummax().tolist()
-    assert RiskModel.load(f"{tmp_path}/model").rounds == last.best_round
-    scores = studies.train_baseline_model(spark, small_sources, budget=Budget(8)).toPandas()
-    assert checked_areas(scores, small_sources)["valid"] == pytest.approx(last.best_auc)
+    assert RiskModel.load(f"{output}/model").rounds == last.best_round
+    scores, _ = large_runs[studies.train_baseline_model].result()
+    assert checked_areas(scores, large_sources)["valid"] == pytest.approx(last.best_auc) and last.best_auc >= 0.75
+
+
+def test_compared_and_tuned_models_are_accurate(large_sources, large_runs):
+    scores, _ = large_runs[studies.compare_models].result()
+    for name, rows in scores.groupby("variant"):
+        assert checked_areas(rows, large_sources)["valid"] >= (0.75 if name == "applications" else 0.78)
+    assert large_runs[studies.tune_tree_settings].result()[0].valid_auc.max() >= 0.75
+
+
+def test_every_job_runs_its_whole_preset_unless_told_otherwise():
+    budgets = [inspect.signature(job).parameters.get("budget") for job in jobs().values()]
+    assert [budget.default for budget in budgets if budget] == [FULL] * 12
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        studies.default_risk_study,
+        studies.validation_curve,
+        studies.cross_validate_model,
+        studies.compare_models,
+        studies.weighted_model_study,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_without_labelled_applicants_there_are_no_rows(spark, empty_sources, large_runs, job):
+    result = job(spark, empty_sources).toPandas()
+    assert result.empty and result.dtypes.equals(large_runs[job].result()[0].dtypes)
+
+
+def test_without_labelled_applicants_nothing_can_be_tuned(spark, empty_sources):
+    with pytest.raises(NoLabelledRows):
+        studies.tune_tree_settings(spark, empty_sources)
+
+
+def applicants_in(*matrices):
+    return {row.sk_id_curr for matrix in matrices for row in matrix.rows.select("sk_id_curr").collect()}
+
+
+def test_a_fold_reaches_neither_its_own_fit_nor_the_stop(spark, small_sources):
+    with recorded_calls(studies, "train_early_stopping") as fits:
+        scores = studies.cross_validate_model(spark, small_sources, Budget(1)).toPandas()
+    unseen = {frozenset(scores.sk_id_curr) - applicants_in(*arguments[:2]) for arguments, _ in fits}
+    assert unseen == {frozenset(rows.sk_id_curr) for _, rows in scores.groupby("fold")}
+
+
+def test_no_validation_row_shapes_a_fill_or_a_synthetic_row(spark, small_sources):
+    with recorded_calls(studies, "oversample_smote") as balanced, recorded_calls(studies, "fit_means") as filled:
+        scores = studies.train_on_oversampled(spark, small_sources, budget=Budget(1)).toPandas()
+    seen = applicants_in(*(arguments[0] for arguments, _ in [*balanced, *filled]))
+    assert seen == set(scores[scores.split == "train"].sk_id_curr)
 
 
 def test_every_feature_is_ranked_under_its_exact_name(spark, awkward_sources):
