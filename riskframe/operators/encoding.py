@@ -12,18 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from riskframe.functions.scalar import equals
-from riskframe.functions.sql import literals, quoted
+from riskframe.functions.sql import array_of, literal, literals, quoted
 from riskframe.operators.columns import drop_columns, project, storable_names, text_columns, with_exact_names
-from riskframe.operators.grouping import aggregate, distinct_keys
+from riskframe.operators.grouping import aggregate, distinct_keys, group_size
+from riskframe.operators.joins import GROUP_SIZE, attach_features, broadcast_if_small
 from riskframe.operators.matrix import FeatureMatrix
-from riskframe.operators.reshaping import to_cells
-from riskframe.operators.windows import window_aggregate
+from riskframe.operators.reshaping import name_positions, to_cells
+from riskframe.operators.windows import attach_groups
+from riskframe.sources.storage import small_table
 
 Levels = Mapping[str, Sequence[str]]
 
-# Each level becomes a column, so a table with more than this is refused instead of being encoded.
-MAX_LEVELS = 10_000
-
 
 class LevelColumn(NamedTuple):
     """The column that stands for one level of a text column."""
@@ -41,12 +40,15 @@ class LevelColumn(NamedTuple):
         return equals(quoted(self.source), self.level)
 
 
-def fit_levels(df: DataFrame, columns: Sequence[str] | None = None, max_levels: int = MAX_LEVELS) -> Levels:
-    """The non-null levels of each text column in code point order, found in one scan."""
+def fit_levels(df: DataFrame, columns: Sequence[str] | None = None, max_levels: int | None = None) -> Levels:
+    """The non-null levels of each text column in code point order, found in one scan.
+
+    Each is to become a column. A caller who wants no more than ``max_levels`` of them gets an error instead.
+    """
     columns = text_columns(df) if columns is None else list(columns)
-    cells = to_cells(df, [], columns, "string")
-    found = distinct_keys(cells, ["position", "value"]).orderBy("position", "value").limit(max_levels + 1).collect()
-    if len(found) > max_levels:
+    levels = distinct_keys(to_cells(df, [], columns, "string"), ["position", "value"])
+    found = sorted((levels if max_levels is None else levels.limit(max_levels + 1)).collect())
+    if max_levels is not None and len(found) > max_levels:
         raise ValueError(f"the columns {', '.join(columns)} have more than {max_levels} levels between them")
     return {name: [level for position, level in found if position == at] for at, name in enumerate(columns)}
 
@@ -73,6 +75,21 @@ def one_hot(df: DataFrame, levels: Levels | None = None) -> DataFrame:
     return _named_after(encoded, indicators)
 
 
+def set_indicators(df: DataFrame, levels: Levels, keep: Sequence[str]) -> DataFrame:
+    """``one_hot`` in long form: per row and text column, the ``indicator`` that is 1, found by a join with the levels.
+
+    Also returns ``keep``, ``column_name``, ``indicator_no`` (from 1) and the column's ``level_count``.
+    """
+    positions = {source: at for at, source in enumerate(levels)}
+    numbered = enumerate(level_columns(levels), 1)
+    listed = [(positions[each.source], each.level, each.exact_name, no) for no, each in numbered]
+    indicators = small_table(df.sparkSession, listed, "position int, value string, indicator string, indicator_no int")
+    cells = to_cells(df, keep, levels, "string").join(broadcast_if_small(indicators), ["position", "value"], "left")
+    counts = array_of((literal(len(found)) for found in levels.values()), "int")
+    found = project(cells, {"level_count": f"{counts}[position]"}, [*keep, "position", "indicator", "indicator_no"])
+    return name_positions(found, levels)
+
+
 def with_indicators(matrix: FeatureMatrix, levels: Levels | None = None) -> FeatureMatrix:
     """``one_hot`` for the text columns beside a matrix: their indicators become its last features."""
     levels = fit_levels(matrix.rows) if levels is None else levels
@@ -84,14 +101,34 @@ def with_indicators(matrix: FeatureMatrix, levels: Levels | None = None) -> Feat
 def crosstab_counts(df: DataFrame, key: str, column: str, levels: Sequence[str] | None = None) -> DataFrame:
     """One row per key and one count per level, 0 for pairs that never occur. Rows without a level are ignored."""
     counted = level_columns(fit_levels(df, [column]) if levels is None else {column: levels}, df.columns)
-    rows = df.where(f"{quoted(column)} IS NOT NULL")
-    return _named_after(aggregate(rows, [key], _counts(counted)), counted) if counted else distinct_keys(rows, [key])
+    return _named_after(project(_count_maps(df, key, column), _counts(counted), [key]), counted)
+
 
+def crosstab_cells(df: DataFrame, key: str, column: str, levels: Sequence[str]) -> DataFrame:
+    """``crosstab_counts`` in long form: the ``row_count`` of every key and ``level``."""
+    every_level = f"explode({array_of(map(literal, levels), 'string')}) AS level"
+    cells = _count_maps(df, key, column).selectExpr("*", every_level)
+    return project(cells, {"row_count": _count_of(column, "level")}, [key, "level"])
 
-def attach_crosstab(df: DataFrame, key: str, levels: Levels, extra: Mapping[str, str] | None = None) -> DataFrame:
-    """Put the key's count of every level on each of its rows, after ``extra`` aggregates of the same grouping."""
-    counted = level_columns(levels, df.columns)
-    return _named_after(window_aggregate(df, [key], {**(extra or {}), **_counts(counted)}), counted)
+
+def attach_crosstab(
+    df: DataFrame,
+    key: str,
+    levels: Levels,
+    extra: Mapping[str, str] | None = None,
+    own_counts: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Put the key's count of every level on each of its rows, after ``extra`` aggregates of the same grouping.
+
+    ``own_counts`` names further columns, each for the count of the row's own level of a text column. The
+    counts pass through the join as one map per text column, so its cost does not grow with the levels.
+    """
+    extra, counted = extra or {}, level_columns(levels, df.columns)
+    groups = aggregate(df, [key], {**extra, GROUP_SIZE: "count(*)"})
+    groups = attach_features(groups, [_count_maps(df, key, column) for column in levels], key)
+    own = {name: _count_of(column, quoted(column)) for name, column in (own_counts or {}).items()}
+    counts = {name: f"if({quoted(key)} IS NULL, NULL, {count})" for name, count in (_counts(counted) | own).items()}
+    return _named_after(project(attach_groups(df, groups, [key]), counts, [*df.columns, *extra]), counted)
 
 
 def _indicator_array(source: str, levels: Sequence[str]) -> str:
@@ -102,8 +139,18 @@ def _indicator_array(source: str, levels: Sequence[str]) -> str:
     return f"slice({ruler}, {count + 1} - {level_no}, {count})"
 
 
+def _count_maps(df: DataFrame, key: str, column: str) -> DataFrame:
+    """Per key, a map from the levels that it has to their counts."""
+    entries = f"map_from_entries(collect_list(struct({quoted(column)}, {GROUP_SIZE})))"
+    return aggregate(group_size(df, [key, column], GROUP_SIZE), [key], {f"_{column}_counts": entries})
+
+
+def _count_of(column: str, level: str) -> str:
+    return f"coalesce({quoted(f'_{column}_counts')}[{level}], 0L)"
+
+
 def _counts(columns: Iterable[LevelColumn]) -> dict[str, str]:
-    return {column.name: f"count_if({column.condition})" for column in columns}
+    return {column.name: _count_of(column.source, literal(column.level)) for column in columns}
 
 
 def _named_after(df: DataFrame, columns: Iterable[LevelColumn]) -> DataFrame:

@@ -21,9 +21,14 @@ from riskframe.sources.storage import checkpointed
 
 def window_aggregate(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Append any named aggregates of the row's whole group."""
-    groups = checkpointed(aggregate(df, keys, {**aggregates, GROUP_SIZE: "count(*)"}))
-    joined = join_to_rows(df, groups.drop(GROUP_SIZE), keys, hot_keys=heaviest_keys(groups, keys))
-    return select_columns(joined, [*df.columns, *aggregates])
+    groups = aggregate(df, keys, {**aggregates, GROUP_SIZE: "count(*)"})
+    return select_columns(attach_groups(df, groups, keys), [*df.columns, *aggregates])
+
+
+def attach_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each row with its group's figures, among which ``GROUP_SIZE`` tells the hot keys."""
+    groups = checkpointed(groups)
+    return join_to_rows(df, groups.drop(GROUP_SIZE), keys, hot_keys=heaviest_keys(groups, keys))
 
 
 def window_count(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:

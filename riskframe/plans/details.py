@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.aggregate import scaled_sum, statistics
 from riskframe.functions.scalar import rescale
-from riskframe.functions.sql import first_match, quoted
+from riskframe.functions.sql import quoted
 from riskframe.operators import cleaning, encoding, ordering, windows
 from riskframe.operators.columns import project
 from riskframe.operators.grouping import distinct_keys
-from riskframe.operators.reshaping import name_positions, stack_named, to_cells
+from riskframe.operators.reshaping import stack_named
 from riskframe.plans.histories import RECENT_PERIODS
-from riskframe.sources.schemas import APPLICANT, EARLIER_APPLICATION, OUTSIDE_LOAN
+from riskframe.sources.keyed_table import with_keys_of
+from riskframe.sources.schemas import APPLICANT, EARLIER_APPLICATION, OUTSIDE_LOAN, SCHEMAS
 from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import read_table, read_tables
 
@@ -34,10 +35,19 @@ def preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return ordering.preview(read_table(spark, source_dir, "bureau"), [OUTSIDE_LOAN])
 
 
-def lookup_entity(spark: SparkSession, source_dir: str, applicant: int | None = None) -> DataFrame:
-    """Every payment of one applicant, by default the one with the smallest id."""
-    payments = read_table(spark, source_dir, "installments_payments")
-    return cleaning.lookup_entity(payments, APPLICANT, _smallest_id(payments) if applicant is None else applicant)
+def lookup_entity(
+    spark: SparkSession, source_dir: str, applicant: int | None = None, table: str = "installments_payments"
+) -> DataFrame:
+    """Every row of one applicant, by default the one with the smallest id, in the payments or another table.
+
+    That may be any source table, or one that a job stored in the folder, such as ``feature_matrix``.
+    Monthly reports on outside loans are found through the applicant's loans.
+    """
+    if table == "bureau_balance":
+        loans = lookup_entity(spark, source_dir, applicant, "bureau")
+        return with_keys_of(read_table(spark, source_dir, table), loans, OUTSIDE_LOAN)
+    rows = read_table(spark, source_dir, table) if table in SCHEMAS else spark.read.parquet(f"{source_dir}/{table}")
+    return cleaning.lookup_entity(rows, APPLICANT, _smallest_id(rows) if applicant is None else applicant)
 
 
 def entity_history(spark: SparkSession, source_dir: str, applicant: int | None = None) -> DataFrame:
@@ -71,14 +81,11 @@ def crosstab_counts(spark: SparkSession, source_dir: str, output_dir: str | None
     """Store the cross tables of applicants against loan status and loan type, and return them in long form."""
     bureau = read_table(spark, source_dir, "bureau")
     levels = encoding.fit_levels(bureau, LOAN_CATEGORIES)
-    stored = OutputFolder(spark, output_dir).write_all(
+    OutputFolder(spark, output_dir).write_all(
         {column: encoding.crosstab_counts(bureau, APPLICANT, column, found) for column, found in levels.items()}
     )
-    cells = {
-        column: name_positions(to_cells(wide, [APPLICANT], wide.columns[1:], "bigint"), levels[column], "level")
-        for column, wide in stored.items()
-    }
-    return stack_named(cells, "column_name").withColumnRenamed("value", "loan_count")
+    cells = {column: encoding.crosstab_cells(bureau, APPLICANT, column, found) for column, found in levels.items()}
+    return stack_named(cells, "column_name").withColumnRenamed("row_count", "loan_count")
 
 
 def bureau_row_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,16 +97,16 @@ def bureau_row_features(spark: SparkSession, source_dir: str, output_dir: str |
     bureau = read_table(spark, source_dir, "bureau")
     levels = encoding.fit_levels(bureau, LOAN_CATEGORIES)
     record = _credit_record()
-    enriched = encoding.attach_crosstab(bureau, APPLICANT, levels, {"loans_count": "count(*)", **record})
+    figures, own_counts = {"loans_count": "count(*)", **record}, {"same_type_count": "credit_type"}
+    enriched = encoding.attach_crosstab(bureau, APPLICANT, levels, figures, own_counts)
     own_columns = set(bureau.columns) - {OUTSIDE_LOAN, APPLICANT, *LOAN_CATEGORIES}
     loans = cleaning.fill_constant(enriched.drop(*own_columns), 0, record)
     stored = OutputFolder(spark, output_dir).write("bureau_row_features", loans)
 
     counts = encoding.level_columns(levels, bureau.columns)
     statuses = {count.level: quoted(count.name) for count in counts if count.source == "credit_active"}
-    types = [(count.condition, quoted(count.name)) for count in counts if count.source == "credit_type"]
     shown = {name: statuses.get(status, "0L") for name, status in STATUS_COUNTS.items()}
-    shown |= {"same_type_count": first_match(types, "0L")} | {name: name for name in record}
+    shown |= {name: name for name in [*own_counts, *record]}
     return project(stored, shown, keep=[OUTSIDE_LOAN, APPLICANT, "loans_count"])
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.sql import aliased, array_of, as_rows, first_match, literal, quoted
+from riskframe.functions.sql import aliased, literal
 from riskframe.operators import encoding, imputation
-from riskframe.operators.columns import numeric_columns, project, rename_columns, text_columns
+from riskframe.operators.columns import numeric_columns, rename_columns, text_columns
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.operators.reshaping import name_positions, stack
@@ -70,26 +70,8 @@ def one_hot(spark: SparkSession, source_dir: str, output_dir: str | None = None)
     """Store the applications with text as 0/1 indicators, and return the one that is set per row and text column."""
     applications = read_applications(spark, source_dir)
     levels = encoding.fit_levels(applications)
-    stored = OutputFolder(spark, output_dir).write("applications", encoding.one_hot(applications, levels))
-
-    indicators = dict(enumerate(encoding.level_columns(levels, applications.columns), 1))
-    per_column = [
-        {
-            "column_name": literal(source),
-            "indicator_no": first_match(
-                ((f"{quoted(each.name)} = 1", literal(no)) for no, each in indicators.items() if each.source == source),
-                "int(NULL)",
-            ),
-            "level_count": literal(len(found)),
-        }
-        for source, found in levels.items()
-    ]
-    names = array_of((literal(each.exact_name) for each in indicators.values()), "string")
-    return project(
-        stored.selectExpr(*ROW_KEYS, as_rows(per_column)),
-        {"indicator": f"get({names}, indicator_no - 1)", "indicator_no": "indicator_no", "level_count": "level_count"},
-        keep=[*ROW_KEYS, "column_name"],
-    )
+    OutputFolder(spark, output_dir).write("applications", encoding.one_hot(applications, levels))
+    return encoding.set_indicators(applications, levels, ROW_KEYS)
 
 
 def fit_apply_preprocessing(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

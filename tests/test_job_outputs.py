@@ -4,17 +4,31 @@ import csv
 from collections import Counter
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe import cli
 from riskframe.operators.columns import exact_names
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.plans import details, exploration, histories, ingestion, matrices, preparation, refresh
+from riskframe.plans.details_sql import LOAN_CROSS_TABLES, LOANS_WITH_CREDIT_RECORD
+from riskframe.plans.preparation_sql import SET_INDICATORS
+from riskframe.plans.refresh_sql import REFRESHED_CARD_FEATURES
 from riskframe.plans.tables_sql import table
 from riskframe.sources.csv_files import write_csv
 from riskframe.sources.schemas import SOURCE_TABLES
 from riskframe.sources.tables import read_table
-from tests.support import assert_same_table, data_dir, plan_of, rows_of, run_sql
+from tests.support import (
+    assert_same_table,
+    data_dir,
+    plan_of,
+    recorded_calls,
+    recorded_plans,
+    rows_of,
+    rows_scanned,
+    run_sql,
+    write_sources,
+)
 
 
 def test_loaded_csv_files_serve_as_a_source_folder(spark, tmp_path):
@@ -66,12 +80,17 @@ def test_the_stored_matrix_holds_the_returned_cells(spark, awkward_sources, tmp_
     assert_same_table(stored.to_long().where("value IS NOT NULL"), cells)
 
 
-def test_the_listed_matrix_is_stored_with_170_statistics_and_no_text(spark, awkward_sources, tmp_path):
-    cells = matrices.listed_feature_matrix(spark, awkward_sources, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/listed_feature_matrix")
+@pytest.mark.parametrize(
+    ("job", "count"), [(matrices.listed_feature_matrix, 170), (matrices.revised_feature_matrix, 172)]
+)
+def test_a_listed_matrix_is_stored_with_its_statistics_and_no_text(spark, awkward_sources, tmp_path, job, count):
+    cells = job(spark, awkward_sources, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/{job.__name__}")
     levels = {f"{name}_{text}" for name, text in cells.select("feature", "text_value").dropna().collect()}
     assert levels <= set(exact_names(stored).values()) and "string" not in dict(stored.dtypes).values()
-    assert sum("__" in name for name in stored.columns) == 170
+    assert sum("__" in name for name in stored.columns) == count
+    numbers = FeatureMatrix.pack(stored, ["sk_id_curr", "target"]).to_long()
+    assert set(cells.where("value IS NOT NULL").select(numbers.columns).collect()) <= set(numbers.collect())
 
 
 def test_a_second_export_replaces_the_first(spark, awkward_sources, tmp_path):
@@ -119,6 +138,70 @@ def test_a_card_delivery_counts_once_however_often_it_is_applied(spark, awkward_
     assert all("card_summaries" in name for name in again.inputFiles())
 
 
+def test_different_card_deliveries_add_up_to_a_fresh_computation(spark, tmp_path):
+    def statements(month, applicants, balance):
+        return [{"sk_id_curr": each, "months_balance": month, "amt_balance": balance + each} for each in applicants]
+
+    history, first, second = statements(-2, [1, 2], 10.0), statements(-1, [2, 3], 20.0), statements(-1, [1, 3], 30.0)
+    grown = [*second, second[0], *statements(-1, [4], 40.0)]
+    both = first + second
+    for delivered, applied in [(first, first), (second, both), (first, both), (grown, first + grown)]:
+        sources = write_sources(tmp_path / "sources", {"credit_card_balance": history + delivered})
+        merged = refresh.refresh_card_features(spark, sources, f"{tmp_path}/out").drop("merge_action")
+        everything = write_sources(tmp_path / "everything", {"credit_card_balance": history + applied})
+        assert_same_table(merged, run_sql(everything, REFRESHED_CARD_FEATURES).drop_columns("merge_action"))
+
+
+def test_a_delivery_for_one_applicant_reads_only_part_of_the_stored_statistics(spark, tmp_path):
+    months = [{"sk_id_curr": each, "months_balance": -2} for each in range(60_000)]
+    sources = write_sources(tmp_path, {"credit_card_balance": [*months, {"sk_id_curr": 5, "months_balance": -1}]})
+    with recorded_calls(refresh, "with_keys_of") as lookups:
+        refresh.refresh_card_features(spark, sources)
+    assert len(lookups) == 1 and 0 < rows_scanned(lookups[0][1]) < 20_000
+
+
+@pytest.mark.parametrize(
+    ("job", "statement", "stored"),
+    [
+        (preparation.one_hot, SET_INDICATORS, "applications"),
+        (details.crosstab_counts, LOAN_CROSS_TABLES, "credit_type"),
+        (details.bureau_row_features, LOANS_WITH_CREDIT_RECORD, "bureau_row_features"),
+    ],
+    ids=["one_hot", "crosstab", "loan_rows"],
+)
+def test_more_than_ten_thousand_levels_are_all_kept(spark, tmp_path, job, statement, stored):
+    applications = [{"sk_id_curr": at, "target": 0, "organization_type": f"kind {at}"} for at in range(10_300)]
+    loans = [{"sk_id_bureau": at, "sk_id_curr": at % 7, "credit_type": f"kind {at}"} for at in range(10_300)]
+    sources = write_sources(tmp_path / "sources", {"application_train": applications, "bureau": loans})
+    assert_same_table(job(spark, sources, f"{tmp_path}/out"), run_sql(sources, statement))
+    assert sum("_type_kind " in name for name in pq.ParquetDataset(tmp_path / "out" / stored).schema.names) == 10_300
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_no_plan_makes_a_pass_that_it_can_spare(spark):
+    def plans_of(job):
+        with recorded_plans(spark) as plans:
+            plans.append(plan_of(job(spark, data_dir("sf0.001"))))
+        return "".join(plans)
+
+    assert plans_of(exploration.describe_numeric).count("FileScan") == 3
+    assert plans_of(exploration.roc_auc).count("Window") == 1
+    matrix = plans_of(matrices.feature_matrix)
+    assert matrix.count("SortMergeJoin") == 8 and matrix.count("Exchange") <= 12
+
+
+def test_an_applicant_can_be_looked_up_in_any_table(spark, small_sources, tmp_path):
+    reports = "FROM bureau_balance JOIN bureau USING (sk_id_bureau)"
+    applicant = run_sql(small_sources, f"SELECT max(sk_id_curr) {reports}")[0][0].as_py()
+    own = f"WHERE sk_id_curr = {applicant}"
+    found = details.lookup_entity(spark, small_sources, applicant, "bureau_balance")
+    assert_same_table(found, run_sql(small_sources, f"SELECT bureau_balance.* {reports} {own}"))
+    read_table(spark, small_sources, "bureau").write.parquet(f"{tmp_path}/stored_loans")
+    for folder, name in ((small_sources, "bureau"), (str(tmp_path), "stored_loans")):
+        found = details.lookup_entity(spark, folder, applicant, name)
+        assert_same_table(found, run_sql(small_sources, f"FROM {table('bureau')} {own}"))
+
+
 def test_a_lookup_is_filtered_in_the_scan(spark, small_sources):
     assert "EqualTo(sk_id_curr,123)" in plan_of(details.lookup_entity(spark, small_sources, applicant=123))
 
