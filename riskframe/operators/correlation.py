@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.sql import array_of, literal, over, quoted
 from riskframe.operators import pair_moments
 from riskframe.operators.cleaning import fill_constant
-from riskframe.operators.columns import derive
+from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.matrix import FEATURES, FeatureMatrix
 from riskframe.operators.ordering import small_rank
@@ -19,6 +19,8 @@ from riskframe.operators.ordering import small_rank
 # Tasks receive this code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(pair_moments)
 
+_MERGE_PART = "spark_partition_id() DIV 1024"
+
 
 def target_correlation(matrix: FeatureMatrix, label: str) -> DataFrame:
     """Each feature's ``pair_count``, its mean in either class and its correlation ``r`` with a 0/1 label."""
@@ -57,19 +59,10 @@ def pair_correlations(matrix: FeatureMatrix) -> DataFrame:
     )
     per_task = matrix.rows.select(FEATURES).mapInArrow(pair_moments.partition_moments, pair_moments.PARTIAL_SCHEMA)
 
-    pair = over(["a", "b"])
-    steps = {f"step_{side}": f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair})" for side in "ab"}
-    both_vary = " AND ".join(
-        f"(max(m2_{side}) > 0 OR min(if(n > 0, mean_{side}, NULL)) < max(if(n > 0, mean_{side}, NULL)))"
-        for side in "ab"
-    )
-    r = _pearson(
-        both_vary,
-        "sum(comoment + n * step_a * step_b)",
-        "sum(m2_a + n * step_a * step_a)",
-        "sum(m2_b + n * step_b * step_b)",
-    )
-    return aggregate(derive(every_pair.unionByName(per_task), steps), ["a", "b"], {"pair_count": "sum(n)", "r": r})
+    # Merging in two levels keeps any task from gathering a pair's moments from all partitions.
+    parts = _merged(derive(every_pair.unionByName(per_task), {"part": _MERGE_PART}), ["a", "b", "part"])
+    figures = {"pair_count": "n", "r": _pearson("m2_a > 0 AND m2_b > 0", "comoment", "m2_a", "m2_b")}
+    return project(_merged(parts, ["a", "b"]), figures, ["a", "b"])
 
 
 def correlation_matrix(matrix: FeatureMatrix) -> DataFrame:
@@ -80,6 +73,24 @@ def correlation_matrix(matrix: FeatureMatrix) -> DataFrame:
     )
 
 
+def _merged(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge moments around the mean of their largest part, which leaves a constant's spread exactly 0."""
+    centres = {f"centre_{side}": f"max_by(mean_{side}, n) {over(keys)}" for side in "ab"}
+    steps = {side: f"(mean_{side} - centre_{side})" for side in "ab"}
+    shifts = {side: f"(sum(n * {step}) / greatest(sum(n), 1))" for side, step in steps.items()}
+
+    def moment(name: str, left: str, right: str) -> str:
+        return f"sum({name} + n * {steps[left]} * {steps[right]}) - sum(n) * {shifts[left]} * {shifts[right]}"
+
+    together = {
+        "n": "sum(n)",
+        **{f"mean_{side}": f"max(centre_{side}) + {shifts[side]}" for side in "ab"},
+        **{f"m2_{side}": moment(f"m2_{side}", side, side) for side in "ab"},
+        "comoment": moment("comoment", "a", "b"),
+    }
+    return aggregate(derive(moments, centres), keys, together)
+
+
 def _pearson(defined: str, covariance: str, spread_a: str, spread_b: str) -> str:
     r = f"try_divide({covariance}, sqrt({spread_a}) * sqrt({spread_b}))"
     return f"if({defined}, if(abs({r}) > 1, signum({r}), {r}), NULL)"

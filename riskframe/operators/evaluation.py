@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from riskframe.functions.scalar import ratio
@@ -31,8 +33,9 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
         df, [*by, score], {"positives": f"count_if({quoted(label)} = 1)", "negatives": f"count_if({quoted(label)} = 0)"}
     )
     totals = {"positives": "coalesce(sum(positives), 0)", "negatives": "coalesce(sum(negatives), 0)"}
-    within = derive(sorted_slices(tallies, by, [score]), {"wins": _wins([*by, SLICE], score)})
-    slices = aggregate(within, [*by, SLICE], {**totals, "wins": "sum(wins)"})
+    ordered = sorted_slices(tallies, by, [score]).sortWithinPartitions(*map(quoted, [*by, score]))
+    wins = "sum(positives * (so_far - negatives / 2)) - double(sum(positives)) * min(so_far - negatives)"
+    slices = aggregate(_with_negatives_so_far(ordered), [*by, SLICE], {**totals, "wins": wins})
     lower_slices = f"sum(negatives) {over(by, [SLICE], UP_TO_THIS_ROW)} - negatives"
     across = derive(slices, {"wins": f"wins + double(positives) * ({lower_slices})"})
     return aggregate(across, by, {**totals, "auc": ratio("sum(wins)", "double(sum(positives)) * sum(negatives)")})
@@ -77,6 +80,18 @@ def feature_aucs(matrix: FeatureMatrix, label: str, exact: bool = True) -> DataF
     return fill_constant(matrix.report(areas), 0, ["positives", "negatives"])
 
 
+def _with_negatives_so_far(tallies: DataFrame) -> DataFrame:
+    """Append the running sum of the negatives in each partition. A window would shuffle the rows once more for it."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = pa.array([0])
+        for batch in filter(len, batches):
+            so_far = pc.cumulative_sum(batch["negatives"], start=so_far[-1])
+            yield batch.append_column("so_far", so_far)
+
+    return tallies.mapInArrow(add_up, f"{tallies.schema.toDDL()}, so_far bigint")
+
+
 def _wins(partition_by: Sequence[str], score: str) -> str:
     """For the positives of one score: the negatives below it, and half of those that tie."""
     return f"positives * (sum(negatives) {over(partition_by, [quoted(score)], UP_TO_THIS_ROW)} - negatives / 2)"

@@ -6,14 +6,15 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from riskframe.functions.sql import array_of, literal, quoted
 from riskframe.operators.columns import derive, exact_names, project, storable_names, with_exact_names
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.joins import attach_features
 from riskframe.operators.reshaping import name_positions
-from riskframe.sources.storage import small_table
+from riskframe.sources.storage import checkpointed, small_table
 
 FEATURES = "features"
 
@@ -93,6 +94,15 @@ class FeatureMatrix:
         )
         return FeatureMatrix(rows, tuple(name for matrix in (self, *others) for name in matrix.names))
 
+    def measured(self) -> tuple[FeatureMatrix, int, dict[str, float]]:
+        """The checkpointed matrix, its number of rows and each feature's missing share, counted as it is written."""
+        present = array_of((f"count({FEATURES}[{at}])" for at in range(len(self.names))), "bigint")
+        seen = Observation()
+        rows = checkpointed(self.rows.observe(seen, F.expr("count(*) AS row_count"), F.expr(f"{present} AS present")))
+        count, present = seen.get.get("row_count", 0), seen.get.get("present", ())
+        shares = {name: (count - values) / count for name, values in zip(self.names, present)} if count else {}
+        return FeatureMatrix(rows, self.names), count, shares
+
     def cells(self) -> DataFrame:
         """One row per cell, nulls included: the other columns, the feature's ``position`` and its ``value``."""
         # For a plain posexplode, Spark adds a test for an empty array that builds the array a second time.

@@ -47,15 +47,14 @@ def sorted_slices(df: DataFrame, by: Sequence[str], order_by: Sequence[str]) ->
 
 
 def running_total(
-    df: DataFrame, by: Sequence[str], order_by: Sequence[str], weight: str, only_slices: str = "TRUE"
+    slices: DataFrame, by: Sequence[str], order_by: Sequence[str], weight: str, only_slices: str = "TRUE"
 ) -> DataFrame:
     """Append ``running_total``, the group's weight up to and including the row, and ``group_total``.
 
-    Each slice is summed by itself and shifted by the weight of the slices before it. ``only_slices``
-    is a condition on ``slice_start``, ``slice_end`` and ``group_total``; the rows of other slices
-    count towards the totals, but are neither sorted nor returned. ``by`` must hold no nulls.
+    Each of the checkpointed ``sorted_slices`` is summed by itself and shifted by the weight of those before
+    it. ``only_slices`` is a condition on ``slice_start``, ``slice_end`` and ``group_total``; the rows of other
+    slices count towards the totals, but are neither sorted nor returned. ``by`` must hold no nulls.
     """
-    slices = checkpointed(sorted_slices(df, by, order_by))
     slice_key = [*by, SLICE]
     slice_end = f"sum(_slice_weight) {over(by, [SLICE], UP_TO_THIS_ROW)}"
     spans = project(
@@ -69,14 +68,15 @@ def running_total(
     )
     within = f"sum({weight}) {over(slice_key, _sort_clauses(order_by), UP_TO_THIS_ROW)}"
     placed = slices.join(broadcast_if_small(spans.where(only_slices)), slice_key)
-    return project(placed, {"running_total": f"slice_start + {within}"}, keep=[*df.columns, "group_total"])
+    return project(placed, {"running_total": f"slice_start + {within}"}, keep=[*slices.columns, "group_total"])
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), name: str = "row_no") -> DataFrame:
     """Number each group's rows from 1, without gaps, however large the group is."""
     # Tied rows are told apart by the partition they came from, so a mass of copies spreads over many slices.
-    spread = derive(df, {"_origin": "spark_partition_id()"})
-    return project(running_total(spread, by, [*order_by, "_origin"], "1"), {name: "running_total"}, keep=df.columns)
+    spread, order_by = derive(df, {"_origin": "spark_partition_id()"}), [*order_by, "_origin"]
+    slices = checkpointed(sorted_slices(spread, by, order_by))
+    return project(running_total(slices, by, order_by, "1"), {name: "running_total"}, keep=df.columns)
 
 
 def entity_history(

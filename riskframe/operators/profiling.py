@@ -11,16 +11,24 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.aggregate import StatisticSpec, statistic, statistics
+from riskframe.functions.aggregate import StatisticSpec, statistics
 from riskframe.functions.scalar import ratio
 from riskframe.functions.sql import first_match, literal, quoted
 from riskframe.operators.cleaning import bin_values, fill_constant
 from riskframe.operators.columns import derive, exact_names, numeric_columns, project, select_columns, text_columns
 from riskframe.operators.grouping import aggregate, group_size
-from riskframe.operators.joins import attach_features
+from riskframe.operators.joins import attach_features, broadcast_if_small
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.ordering import number_rows, small_rank
-from riskframe.operators.quantiles import MERGE_PART, QUARTILES, exact_quantiles, sketch_quantiles
+from riskframe.operators.quantiles import (
+    COPIES,
+    MERGE_PART,
+    QUARTILES,
+    counted_quantiles,
+    counted_values,
+    exact_quantiles,
+    sketch_quantiles,
+)
 from riskframe.operators.reshaping import name_positions, stack_named, to_cells
 from riskframe.sources.storage import small_table
 
@@ -109,12 +117,21 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
+    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column, from one scan."""
     numbers = _numbers(df, columns)
-    figures = {f"{name}_value": statistic(name, "value") for name in ("mean", "std", "min", "max")}
-    moments = numbers.per_feature({"value_count": "count(value)", **figures})
-    quartiles = exact_quantiles(numbers.cells(), ["position"], "value", QUARTILES)
-    described = moments.join(quartiles, "position", "left")
+    counts = counted_values(numbers.cells(), ["position"], "value")
+    quartiles = broadcast_if_small(counted_quantiles(counts, ["position"], "value", QUARTILES))
+    # The median lies within one deviation of the mean, so squares around it lose no digits.
+    count, offsets, squares = (f"sum({COPIES}{term})" for term in ("", " * (value - p50)", " * pow(value - p50, 2)"))
+    figures = {
+        "value_count": count,
+        "mean_value": f"sum({COPIES} * value) / {count}",
+        "std_value": f"sqrt({ratio(f'{squares} - pow({offsets}, 2) / {count}', f'{count} - 1')})",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        **{name: f"max({name})" for name in QUARTILES},
+    }
+    described = aggregate(counts.join(quartiles, "position"), ["position"], figures)
     return _description(numbers, described, ["mean_value", "std_value", "min_value", *QUARTILES, "max_value"])
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from riskframe.functions.sql import literal, literals, quoted
 from riskframe.operators.columns import derive
 from riskframe.operators.grouping import aggregate, group_size
-from riskframe.operators.ordering import running_total
+from riskframe.operators.ordering import running_total, sorted_slices
+from riskframe.sources.storage import checkpointed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+COPIES = "_copies"
 
 # A KLL sketch of this size takes at most 400 kB, and is off by less than 0.0003 in rank 99 times in 100.
 SKETCH_SIZE = 16_384
@@ -30,14 +32,26 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probabilities
     values are counted where they are read, the counts are cut into sorted slices across the cluster,
     and only the few slices that hold a wanted position are sorted.
     """
+    return counted_quantiles(counted_values(df, by, column), by, column, probabilities)
+
+
+def counted_values(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Each group's distinct values with their number of ``COPIES``, checkpointed in sorted slices."""
+    return checkpointed(sorted_slices(group_size(df, [*by, column], COPIES), by, [column]))
+
+
+def counted_quantiles(
+    counts: DataFrame, by: Sequence[str], column: str, probabilities: Mapping[str, float]
+) -> DataFrame:
+    """``exact_quantiles`` from ``counted_values``."""
     if not all(0 <= q <= 1 for q in probabilities.values()):
         raise ValueError("probabilities lie from 0 to 1")
     positions = {name: f"({literal(float(q))} * (group_total - 1))" for name, q in probabilities.items()}
     wanted = " OR ".join(f"(ceil({at}) >= slice_start AND floor({at}) < slice_end)" for at in positions.values())
-    ranked = running_total(group_size(df, [*by, column], "_copies"), by, [column], "_copies", only_slices=wanted)
+    ranked = running_total(counts, by, [column], COPIES, only_slices=wanted)
 
     def value_at(index: str) -> str:
-        return f"max(if({index} >= running_total - _copies AND {index} < running_total, {quoted(column)}, NULL))"
+        return f"max(if({index} >= running_total - {COPIES} AND {index} < running_total, {quoted(column)}, NULL))"
 
     def interpolated(at: str) -> str:
         below, above = value_at(f"floor({at})"), value_at(f"ceil({at})")

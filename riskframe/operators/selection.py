@@ -6,7 +6,7 @@ columns leave the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -49,10 +49,11 @@ def drop_sparse_columns(df: DataFrame, threshold: float = MAX_MISSING_SHARE, kee
     return apply_report(df, sparsity_report(df, threshold), keep)
 
 
-def drop_sparse_features(matrix: FeatureMatrix, threshold: float = MAX_MISSING_SHARE) -> FeatureMatrix:
-    """``drop_sparse_columns`` for the features of a matrix."""
-    shares = matrix.report(matrix.per_feature({"missing_share": "count_if(value IS NULL) / count(*)"}))
-    return matrix.drop(dropped_names(_dropped_above(shares, "missing_share", threshold)))
+def drop_sparse_features(
+    matrix: FeatureMatrix, missing_shares: Mapping[str, float], threshold: float = MAX_MISSING_SHARE
+) -> FeatureMatrix:
+    """``drop_sparse_columns`` for the features of a matrix, by the shares that ``FeatureMatrix.measured`` found."""
+    return matrix.drop({name for name, share in missing_shares.items() if share > threshold})
 
 
 def drop_collinear(df: DataFrame, threshold: float = MAX_CORRELATION, keep: Collection[str] = ()) -> DataFrame:

@@ -41,7 +41,7 @@ from riskframe.sources.schemas import (
     LABEL,
     SOURCE_TABLES,
 )
-from riskframe.sources.storage import OutputFolder, checkpointed
+from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import all_applications, read_tables
 
 LISTED_TABLES = (*APPLICATION_TABLES, *APPLICANT_HISTORIES)
@@ -97,9 +97,9 @@ def build_main_matrix(tables: Mapping[str, DataFrame]) -> MainMatrix:
     sparse = map_values_concurrently(spark, lambda df: dropped_names(sparsity_report(df)), sources)
     form = clean_applications(sources["applications"]).drop(*sparse["applications"])
     levels, rollups = run_concurrently(spark, lambda: fit_levels(form), lambda: _main_rollups(tables, sparse))
-    joined = _join_rollups(_encoded_form(form, levels), rollups)
+    joined, missing_shares = _join_and_measure(_encoded_form(form, levels), rollups)
     pruned_sources = {name: df.drop(*sparse[name]) for name, df in sources.items()}
-    return MainMatrix(pruned_sources, joined, drop_sparse_features(joined), levels)
+    return MainMatrix(pruned_sources, joined, drop_sparse_features(joined, missing_shares), levels)
 
 
 def build_scoring_matrix(tables: Mapping[str, DataFrame]) -> FeatureMatrix:
@@ -164,10 +164,14 @@ def _listed_rollups(
 
 
 def _join_rollups(form: FeatureMatrix, rollups: Sequence[DataFrame]) -> FeatureMatrix:
+    return _join_and_measure(form, rollups)[0]
+
+
+def _join_and_measure(form: FeatureMatrix, rollups: Sequence[DataFrame]) -> tuple[FeatureMatrix, dict[str, float]]:
     joined = form.join([FeatureMatrix.pack(rollup, [APPLICANT]) for rollup in rollups], APPLICANT)
-    rows, applicants = run_concurrently(form.rows.sparkSession, lambda: checkpointed(joined.rows), form.rows.count)
-    require_one_row_per_key(rows, APPLICANT, applicants)
-    return FeatureMatrix(rows, joined.names)
+    matrix, count, missing_shares = joined.measured()
+    require_one_row_per_key(form.rows, APPLICANT, count)
+    return matrix, missing_shares
 
 
 def feature_matrix(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

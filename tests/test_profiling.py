@@ -9,9 +9,8 @@ from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.selection import drop_collinear, drop_sparse_columns, drop_sparse_features
 from riskframe.plans import exploration
 from riskframe.plans.tables_sql import APPLICATIONS, PAYMENTS, measures, of_type, table
-from riskframe.session import session_settings
 from riskframe.sources.schemas import HISTORY_TABLES, ID_COLUMNS, SCHEMAS
-from tests.support import frame, rows_of, run_sql
+from tests.support import frame, rows_of, run_sql, session_settings
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,7 +53,8 @@ def test_shares_count_the_rows_without_a_level():
 def test_a_column_exactly_half_missing_stays():
     df = doubles(half=[1, 1, np.nan, np.nan], mostly=[1] + [np.nan] * 3, needed=[np.nan] * 4)
     assert drop_sparse_columns(df, keep=["needed"]).columns == ["half", "needed"]
-    assert drop_sparse_features(FeatureMatrix.pack(df)).names == ("half",)
+    matrix, count, missing_shares = FeatureMatrix.pack(df).measured()
+    assert count == df.count() and drop_sparse_features(matrix, missing_shares).names == ("half",)
 
 
 def test_a_column_is_dropped_for_repeating_one_that_is_itself_dropped():
