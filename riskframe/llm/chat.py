@@ -57,7 +57,10 @@ def read_back(conversations: DataFrame) -> DataFrame:
     halves = rf"transform({blocks}, block -> split(substr(block, {len(TURN_START) + 1}), '\n', 2))"
     turn = f"struct(url_decode(half[0]) AS role, {unescaped('half[1]')} AS text)"
     trained = unescaped("substr(formatted, int(span.start) + 1, int(span.length))")
-    read = {"turns": f"transform({halves}, half -> {turn})", "trained_texts": f"transform(loss_spans, span -> {trained})"}
+    read = {
+        "turns": f"transform({halves}, half -> {turn})",
+        "trained_texts": f"transform(loss_spans, span -> {trained})",
+    }
     return project(conversations, read, [name for name in conversations.columns if name.lower() not in read])
 
 

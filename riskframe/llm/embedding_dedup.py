@@ -42,8 +42,14 @@ def similar_embedding_groups(
     if not 0 < cosine < 1:
         raise ValueError("the cosine must lie between 0 and 1")
     usable = f"vec_id IS NOT NULL AND ({label}) IS NOT NULL AND {_IS_USABLE}"
-    content = [f"if({usable}, xxhash64({label}, size(embedding)), NULL)", "xxhash64(embedding)", "xxhash64(1, embedding)"]
-    rows = project(embeddings, {"id": "bigint(vec_id)", "vector": "embedding", **dict(zip(_CONTENT, content))}, ["vec_id"])
+    described = {
+        "id": "bigint(vec_id)",
+        "vector": "embedding",
+        "space": f"if({usable}, xxhash64({label}, size(embedding)), NULL)",
+        "digest_high": "xxhash64(embedding)",
+        "digest_low": "xxhash64(1, embedding)",
+    }
+    rows = project(embeddings, described, ["vec_id"])
     merged = {"first_id": "min(id)", "vector": "any_value(vector)", GROUP_SIZE: "count(*)"}
     vectors = aggregate(rows.where("space IS NOT NULL"), _CONTENT, merged)
     vectors = checkpointed(derive(vectors, {"node": "monotonically_increasing_id()"}))
@@ -74,7 +80,7 @@ def _filter_tiles(vectors: DataFrame, filters: CapFilters, block_vectors: int) -
     meetings = join_groups(passed, checkpointed(shared), ["space", "filter"])
     listed = f"collect_list(struct(filter, ceil({GROUP_SIZE} / {block_vectors}) AS blocks))"
     visitors = aggregate(meetings, ["node"], {"meetings": listed}).join(vectors, "node")
-    visits = visitors.selectExpr(
-        "node", "space", "vector", "first_id AS id", f"{GROUP_SIZE} AS copies", "meetings.filter AS filters", "inline(meetings)"
-    )
+    carried = {"id": "first_id", "copies": GROUP_SIZE, "filters": "meetings.filter"}
+    visits = project(visitors, carried, ["node", "space", "vector", "meetings"])
+    visits = visits.selectExpr("* EXCEPT (meetings)", "inline(meetings)")
     return block_pairs(derive(visits, {"block": "pmod(xxhash64(node), blocks)"}), "blocks")

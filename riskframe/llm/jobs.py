@@ -68,9 +68,10 @@ def format_chats(spark: SparkSession, source_dir: str) -> DataFrame:
 def audited_chats(turns: DataFrame) -> DataFrame:
     """Formatted conversations, after counts and digests of the turns and trained texts read back from them."""
     conversations = read_back(format_reply_trees(chain_turns(turns)))
+    spoken = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
     audit = {
         "n_turns": "bigint(size(turns))",
-        "turns_sha256": r"sha2(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), ''), 256)",
+        "turns_sha256": f"sha2(array_join({spoken}, ''), 256)",
         "loss_chars": "bigint(length(array_join(trained_texts, '')))",
         "loss_sha256": "sha2(array_join(trained_texts, ''), 256)",
         "formatted_chars": "bigint(length(formatted))",

@@ -52,7 +52,8 @@ class NoticeFinder:
         """The column of ``MATCHES``. Alignment is skipped only where too few of a template's words occur at all."""
         terms = split_terms(texts)
         codes = pc.index_in(terms.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[terms.codes]
-        seen, times = np.unique(codes[codes >= 0].astype(np.int64) << 32 | terms.owners()[codes >= 0], return_counts=True)
+        known = codes >= 0
+        seen, times = np.unique(codes[known].astype(np.int64) << 32 | terms.owners()[known], return_counts=True)
         seen_word, seen_in = seen >> 32, seen & 0xFFFFFFFF
         found = [[] for _ in range(len(texts))]
         for name, template, keys in self.templates:

@@ -88,9 +88,12 @@ TEMPLATES = (
         for name, kind, version in _GNU_LICENSES
         for wording in _GNU_WORDINGS
     ),
-    *(Template(f"CC-{short}-4.0", f"CC {short} 4", f"Licensed under CC {short} 4.0.") for short, _ in _COMMONS_LICENSES),
     *(
-        Template(f"CC-{short}-4.0", f"{long} 4", f"Licensed under a Creative Commons {long} 4.0 International License.")
+        Template(f"CC-{short}-4.0", f"{name} 4", f"Licensed under {wording}.")
         for short, long in _COMMONS_LICENSES
+        for name, wording in (
+            (f"CC {short}", f"CC {short} 4.0"),
+            (long, f"a Creative Commons {long} 4.0 International License"),
+        )
     ),
 )

@@ -78,10 +78,8 @@ def _fingerprints(docs: DataFrame, reach: int, passage_words: int | None) -> Dat
     filled = f"array_compact(transform({trimmed}, (line, n) -> if(line = '', NULL, {described})))"
     steps = range(-reach, reach + 1)
     neighbours = ", ".join(f"get(filled, n + {step})" for step in steps)
-    lines = project(
-        docs,
-        {**DOCUMENT_KEY, "near": f"explode({bound('filled', filled, f'transform(filled, (_, n) -> array({neighbours}))')})"},
-    )
+    surrounded = bound("filled", filled, f"transform(filled, (_, n) -> array({neighbours}))")
+    lines = project(docs, {**DOCUMENT_KEY, "near": f"explode({surrounded})"})
     lines = project(
         lines,
         {
@@ -99,7 +97,8 @@ def _with_earliest(positions: DataFrame, key: str, carried: str = "0") -> DataFr
     """Pair every position but a key's first with that first one, of which ``earliest.carried`` is known."""
     earliest = f"min(struct({_POSITION} AS position, {carried} AS carried))"
     shared = aggregate(positions, [key], {"earliest": earliest, GROUP_SIZE: "count(*)"}).where(f"{GROUP_SIZE} > 1")
-    return join_groups(positions, checkpointed(shared), [key]).where(f"{_POSITION} > earliest.position").drop(GROUP_SIZE)
+    paired = join_groups(positions, checkpointed(shared), [key]).drop(GROUP_SIZE)
+    return paired.where(f"{_POSITION} > earliest.position")
 
 
 def _runs_among_later_positions(matches: DataFrame, reach: int) -> DataFrame:

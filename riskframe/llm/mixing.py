@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe.functions.sql import first_match, literal, literals
 from riskframe.llm.frames import WORD_COUNT, annotate

@@ -62,6 +62,7 @@ def _links_between(distinct: DataFrame, docs: DataFrame, minhash: MinHash, block
 
     families = relatives.selectExpr("explode(array(id, other)) AS id", "other AS group").distinct()
     members = families.join(distinct.select(*key, "signature", "bytes"), "id")
-    texts = checkpointed(project(docs, {**_KEY, "text": "make_valid_utf8(text)"}).join(members, key).dropDuplicates(key))
+    texts = project(docs, {**_KEY, "text": "make_valid_utf8(text)"})
+    texts = checkpointed(texts.join(members, key).dropDuplicates(key))
     loads = project(texts, {"load": f"greatest(bytes / {BLOCK_TEXT_BYTES}, {least_load})"}, ["group", *key])
     return connect_candidates(loads, texts.select(*key, "signature", "text"), key, minhash.confirmed)

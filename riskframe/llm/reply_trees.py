@@ -69,7 +69,7 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     jumps, before = [], None
     while (remaining := climbing.count()) not in (0, before):
         jumps.append(climbing.select(*_NODE, "ancestor"))
-        above = rooted.unionByName(climbing).selectExpr("tree", "node AS ancestor", "struct(* EXCEPT (tree, node)) AS up")
+        above = project(rooted.unionByName(climbing), {"ancestor": "node", "up": "struct(*)"}, ["tree"])
         sums = {name: f"{name} + coalesce(up.{name}, 0)" for name in ("length", "total", "scored")}
         joined = climbing.join(above, ["tree", "ancestor"], "left")
         moved = checkpointed(project(joined, {"ancestor": "up.ancestor", **sums}, _NODE))
