@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.scalar import equals
 from riskframe.functions.sql import array_of, literal, literals, quoted
-from riskframe.operators.columns import drop_columns, project, storable_names, text_columns, with_exact_names
+from riskframe.operators.columns import derive, drop_columns, project, storable_names, text_columns, with_exact_names
 from riskframe.operators.grouping import aggregate, distinct_keys, group_size
 from riskframe.operators.joins import GROUP_SIZE, attach_features, broadcast_if_small
 from riskframe.operators.matrix import FeatureMatrix
@@ -100,15 +100,15 @@ def with_indicators(matrix: FeatureMatrix, levels: Levels | None = None) -> Feat
 
 def crosstab_counts(df: DataFrame, key: str, column: str, levels: Sequence[str] | None = None) -> DataFrame:
     """One row per key and one count per level, 0 for pairs that never occur. Rows without a level are ignored."""
-    counted = level_columns(fit_levels(df, [column]) if levels is None else {column: levels}, df.columns)
-    return _named_after(project(_count_maps(df, key, column), _counts(counted), [key]), counted)
+    found = fit_levels(df, [column]) if levels is None else {column: levels}
+    counted = level_columns(found, df.columns)
+    return _named_after(project(_count_arrays(df, key, column, found[column]), _counts(found, counted), [key]), counted)
 
 
 def crosstab_cells(df: DataFrame, key: str, column: str, levels: Sequence[str]) -> DataFrame:
     """``crosstab_counts`` in long form: the ``row_count`` of every key and ``level``."""
-    every_level = f"explode({array_of(map(literal, levels), 'string')}) AS level"
-    cells = _count_maps(df, key, column).selectExpr("*", every_level)
-    return project(cells, {"row_count": _count_of(column, "level")}, [key, "level"])
+    cells = f"inline(arrays_zip({_listed(levels)}, {_counts_of(column)})) AS (level, row_count)"
+    return _count_arrays(df, key, column, levels).selectExpr(quoted(key), cells)
 
 
 def attach_crosstab(
@@ -121,13 +121,17 @@ def attach_crosstab(
     """Put the key's count of every level on each of its rows, after ``extra`` aggregates of the same grouping.
 
     ``own_counts`` names further columns, each for the count of the row's own level of a text column. The
-    counts pass through the join as one map per text column, so its cost does not grow with the levels.
+    counts pass through the join as one array per text column, so its plan does not grow with the levels.
     """
     extra, counted = extra or {}, level_columns(levels, df.columns)
     groups = aggregate(df, [key], {**extra, GROUP_SIZE: "count(*)"})
-    groups = attach_features(groups, [_count_maps(df, key, column) for column in levels], key)
-    own = {name: _count_of(column, quoted(column)) for name, column in (own_counts or {}).items()}
-    counts = {name: f"if({quoted(key)} IS NULL, NULL, {count})" for name, count in (_counts(counted) | own).items()}
+    groups = attach_features(groups, [_count_arrays(df, key, *each) for each in levels.items()], key)
+    zeros = {f"_{name}_counts": f"array_repeat(0L, {len(found)})" for name, found in levels.items()}
+    groups = derive(groups, {name: f"coalesce({quoted(name)}, {none})" for name, none in zeros.items()})
+    counts = _counts(levels, counted)
+    for name, column in (own_counts or {}).items():
+        place = f"int(array_position({_listed(levels[column])}, {quoted(column)})) - 1"
+        counts[name] = f"if({quoted(key)} IS NULL, NULL, coalesce(get({_counts_of(column)}, {place}), 0L))"
     return _named_after(project(attach_groups(df, groups, [key]), counts, [*df.columns, *extra]), counted)
 
 
@@ -139,18 +143,25 @@ def _indicator_array(source: str, levels: Sequence[str]) -> str:
     return f"slice({ruler}, {count + 1} - {level_no}, {count})"
 
 
-def _count_maps(df: DataFrame, key: str, column: str) -> DataFrame:
-    """Per key, a map from the levels that it has to their counts."""
-    entries = f"map_from_entries(collect_list(struct({quoted(column)}, {GROUP_SIZE})))"
-    return aggregate(group_size(df, [key, column], GROUP_SIZE), [key], {f"_{column}_counts": entries})
+def _count_arrays(df: DataFrame, key: str, column: str, levels: Sequence[str]) -> DataFrame:
+    """Per key, one array with its count of each level."""
+    present = f"map_from_entries(collect_list(struct({quoted(column)}, {GROUP_SIZE})))"
+    per_key = aggregate(group_size(df, [key, column], GROUP_SIZE), [key], {"_present": f"array({present})"})
+    counts = f"transform(_present, present -> transform({_listed(levels)}, level -> coalesce(present[level], 0L)))[0]"
+    return per_key.selectExpr(quoted(key), f"{counts} AS {_counts_of(column)}")
 
 
-def _count_of(column: str, level: str) -> str:
-    return f"coalesce({quoted(f'_{column}_counts')}[{level}], 0L)"
+def _counts_of(column: str) -> str:
+    return quoted(f"_{column}_counts")
 
 
-def _counts(columns: Iterable[LevelColumn]) -> dict[str, str]:
-    return {column.name: _count_of(column.source, literal(column.level)) for column in columns}
+def _listed(levels: Sequence[str]) -> str:
+    return array_of(map(literal, levels), "string")
+
+
+def _counts(levels: Levels, columns: Iterable[LevelColumn]) -> dict[str, str]:
+    places = [f"{_counts_of(source)}[{at}]" for source, found in levels.items() for at in range(len(found))]
+    return {column.name: place for column, place in zip(columns, places)}
 
 
 def _named_after(df: DataFrame, columns: Iterable[LevelColumn]) -> DataFrame:

@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.session import is_local, map_concurrently
+from riskframe.session import in_own_session, is_local, map_concurrently
+
+# Compiling a projection of more columns takes Spark minutes, so it is told to interpret it.
+_MAX_COMPILED_COLUMNS = 2000
+_INTERPRETED = {"spark.sql.codegen.factoryMode": "NO_CODEGEN"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -129,7 +133,8 @@ class OutputFolder:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table and return the stored copy, so that later steps do not compute it again."""
-        df.write.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        rows = df if len(df.columns) <= _MAX_COMPILED_COLUMNS else in_own_session(df, _INTERPRETED)
+        rows.write.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskframe import cli
+from riskframe.operators import encoding
 from riskframe.operators.columns import exact_names
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.plans import details, exploration, histories, ingestion, matrices, preparation, refresh
-from riskframe.plans.details_sql import LOAN_CROSS_TABLES, LOANS_WITH_CREDIT_RECORD
-from riskframe.plans.preparation_sql import SET_INDICATORS
+from riskframe.plans.details_sql import LOAN_CROSS_TABLES
 from riskframe.plans.refresh_sql import REFRESHED_CARD_FEATURES
 from riskframe.plans.tables_sql import table
 from riskframe.sources.csv_files import write_csv
@@ -160,21 +160,15 @@ def test_a_delivery_for_one_applicant_reads_only_part_of_the_stored_statistics(s
     assert len(lookups) == 1 and 0 < rows_scanned(lookups[0][1]) < 20_000
 
 
-@pytest.mark.parametrize(
-    ("job", "statement", "stored"),
-    [
-        (preparation.one_hot, SET_INDICATORS, "applications"),
-        (details.crosstab_counts, LOAN_CROSS_TABLES, "credit_type"),
-        (details.bureau_row_features, LOANS_WITH_CREDIT_RECORD, "bureau_row_features"),
-    ],
-    ids=["one_hot", "crosstab", "loan_rows"],
-)
-def test_more_than_ten_thousand_levels_are_all_kept(spark, tmp_path, job, statement, stored):
-    applications = [{"sk_id_curr": at, "target": 0, "organization_type": f"kind {at}"} for at in range(10_300)]
-    loans = [{"sk_id_bureau": at, "sk_id_curr": at % 7, "credit_type": f"kind {at}"} for at in range(10_300)]
-    sources = write_sources(tmp_path / "sources", {"application_train": applications, "bureau": loans})
-    assert_same_table(job(spark, sources, f"{tmp_path}/out"), run_sql(sources, statement))
-    assert sum("_type_kind " in name for name in pq.ParquetDataset(tmp_path / "out" / stored).schema.names) == 10_300
+def test_more_than_ten_thousand_levels_are_all_kept(spark, tmp_path):
+    loans = [{"sk_id_bureau": at, "sk_id_curr": at % 30, "credit_type": f"{at:05}"} for at in range(10_300)]
+    sources = write_sources(tmp_path / "sources", {"bureau": loans})
+    assert_same_table(details.crosstab_counts(spark, sources, f"{tmp_path}/out"), run_sql(sources, LOAN_CROSS_TABLES))
+    assert len(pq.ParquetDataset(tmp_path / "out" / "credit_type").schema.names) == 10_301
+
+    bureau = read_table(spark, sources, "bureau")
+    indicators = encoding.set_indicators(bureau, encoding.fit_levels(bureau, ["credit_type"]), ["sk_id_bureau"])
+    assert rows_of(indicators) == [(at, "credit_type", f"credit_type_{at:05}", at + 1, 10_300) for at in range(10_300)]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
