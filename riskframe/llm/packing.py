@@ -10,19 +10,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.sql import UP_TO_THIS_ROW, over, quoted
+from riskframe.functions.sql import UP_TO_THIS_ROW, literals, over, quoted
 from riskframe.llm.cutting_stock import Pattern, cutting_plan
 from riskframe.llm.frames import flat_map_texts
 from riskframe.llm.kernels.tokens import ID_TYPE, PieceCutter
 from riskframe.operators.columns import derive, project
-from riskframe.operators.grouping import aggregate
+from riskframe.operators.grouping import aggregate, group_size
 from riskframe.sources.storage import checkpointed, small_table
 
 CAPACITY = 1024
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The pieces of one length are ranked in this many independent parts, since one length may hold most pieces.
-RANK_SALTS = 1024
+# One length may hold most pieces, so each is ranked in independent parts: small ones, up to this many.
+PART_PIECES = 128
+MAX_PARTS = 16_384
 
 _PLACES = "size long, first_rank long, end_rank long, copies long, first_sequence long"
 
@@ -60,12 +61,12 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_sizes: int = 1
     refusal = f"raise_error('every piece must have a length of 1 to {capacity}')"
     sized = project(pieces, {"piece": "struct(*)", "size": f"if(length BETWEEN 1 AND {capacity}, {size}, {refusal})"})
     sized = checkpointed(derive(sized, {"lot": "xxhash64(piece)"}))
-    sized = derive(sized, {"salt": f"pmod(lot, {RANK_SALTS})"})
-
-    parts = checkpointed(aggregate(sized, ["size", "salt"], {"pieces": "count(*)"}))
-    histogram = dict(aggregate(parts, ["size"], {"pieces": "sum(pieces)"}).collect())
+    histogram = dict(group_size(sized, ["size"]).collect())
     places = small_table(pieces.sparkSession, _places(cutting_plan(histogram, sizes)), _PLACES)
 
+    salts = [min(histogram.get(size, 0) // PART_PIECES + 1, MAX_PARTS) for size in range(sizes + 1)]
+    sized = derive(sized, {"salt": f"pmod(lot, array({literals(salts)})[int(size)])"})
+    parts = group_size(sized, ["size", "salt"], "pieces")
     earlier = f"sum(pieces) {over(['size'], ['salt'], UP_TO_THIS_ROW)} - pieces"
     ranked = derive(
         sized.join(project(parts, {"earlier": earlier}, ["size", "salt"]), ["size", "salt"]),
