@@ -15,15 +15,19 @@ from riskframe.operators.grouping import aggregate
 from riskframe.sources.storage import checkpointed
 
 _NODE = ["tree", "node"]
+_OPENING_CHARS = 16
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Messages out of rows with a ``turn``: each replies to the row before it in its conversation.
 
-    Every row stays, also a repeated one. Null turns come last, and equal turns are ordered by role and text.
+    Every row stays, also a repeated one. Null turns come last. Equal turns are ordered by role and by how
+    their texts start, and then by a hash, so that the chain can be built without moving the texts.
     """
-    number = f"row_number() {over(['conv_id'], ['turn NULLS LAST', 'role NULLS LAST', 'text'])}"
-    numbered = project(turns, {"message_id": number}, ["conv_id", "role", "text"])
+    tie_breakers = {"opening": f"left(text, {_OPENING_CHARS})", "digest": "xxhash64(text)"}
+    number = f"row_number() {over(['conv_id'], ['turn NULLS LAST', 'role NULLS LAST', *tie_breakers])}"
+    carried = ["conv_id", "role", "text"]
+    numbered = project(project(turns, tie_breakers, [*carried, "turn"]), {"message_id": number}, carried)
     return derive(numbered, {"parent_id": "nullif(message_id - 1, 0)", "score": "double(NULL)"})
 
 
@@ -51,7 +55,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     nodes = checkpointed(project(nodes, first_step, _NODE))
     rooted, jumps = _climb(nodes)
 
-    leaves = rooted.join(nodes.selectExpr("tree", "ancestor AS node").distinct(), _NODE, "anti")
+    # An anti join would be copied into every part of the union of rooted nodes.
+    parents = nodes.selectExpr("tree", "ancestor AS node", "TRUE AS has_reply").distinct()
+    leaves = rooted.join(parents, _NODE, "left").where("has_reply IS NULL")
     leaves = derive(leaves, {"branch_score": "try_divide(total, scored)"})
     rank = f"row_number() {over(['tree'], ['branch_score DESC NULLS LAST', 'length DESC', 'node'])}"
     chosen = project(leaves, {"branch": rank, "position": "length - 1"}, [*_NODE, "branch_score"])
