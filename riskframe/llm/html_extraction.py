@@ -12,7 +12,7 @@ from riskframe.llm.kernels.pages import MAIN_TEXT, OUTLINE, Slices, difference_p
 from riskframe.operators.columns import derive, project
 from riskframe.operators.ordering import number_rows
 
-SLICE_PAGES = 256
+SLICE_PAGES = 768
 MAX_SLICES = 65_536
 
 _URL = literal(r"(?s)^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)")
@@ -23,39 +23,50 @@ _PLACE = f"binary(concat_ws(char(0), {_HOST}, {_PATH}, hex(xxhash64(page_id))))"
 
 
 def extract_main_text(
-    pages: DataFrame, neighbours: int = 4, use_markup: bool = True, slice_pages: int = SLICE_PAGES
+    pages: DataFrame, neighbours: int = 4, reach: int = 128, use_markup: bool = True, slice_pages: int = SLICE_PAGES
 ) -> DataFrame:
     """Per row: ``page_id``, ``url``, the main ``text`` of its ``html`` with one line per block, and ``n_chars``.
 
-    A host's pages are sorted by path. Of the pages around it, each is paired with the ``neighbours``
-    that share the longest start of its path and are no copies of it. Their lines are aligned by longest
-    common subsequence, and a line that most of them share is deleted. ``n_lines``, ``n_shared_lines``
-    and ``n_neighbours`` report on that.
+    A host's pages are sorted by path, and each is paired with its nearest ``neighbours``: the pages around
+    it that share the longest start of its path and are no copies of it. As a host may mix templates, pages
+    within ``reach`` places that open with the same line are preferred. The lines of each pair are aligned by
+    longest common subsequence, and a line that most neighbours share is deleted. ``n_lines``,
+    ``n_shared_lines`` and ``n_neighbours`` report on that.
 
-    Differencing cannot see furniture that changes from page to page, and would take a sentence that
-    two articles happen to share. With ``use_markup``, what the page itself declares to be a menu, advert,
-    comment or otherwise outside its article goes as well, and a line inside ``<article>`` is deleted only
-    if all of at least three neighbours share it.
+    Differencing cannot see furniture that no neighbour has, and would take a sentence that two articles
+    happen to share. With ``use_markup``, what is left then goes too if the page declares it to be a menu,
+    advert, comment or otherwise outside its article. And a line inside ``<article>`` is deleted only if all
+    pages around, three at least, share it.
 
     Null html is an empty page with empty text. A page without a host, or alone on it, has no
     neighbours. Every row gives one row, also if its id or address is null or repeats.
     """
-    slices = _cut_slices(pages.selectExpr(f"{_PLACE} AS place"), neighbours, slice_pages)
+    slices = _cut_slices(pages.selectExpr(f"{_PLACE} AS place"), max(reach, neighbours), slice_pages)
     located = {"host": _HOST, "path": _PATH, "place": _PLACE, "html": "make_valid_utf8(coalesce(html, ''))"}
     located = project(pages, located, ["page_id", "url"])
     schema = f"{located.drop('html').schema.toDDL()}, {OUTLINE}"
     outlines = map_batches(located, partial(outline_pages, slices), schema)
-
-    beside = over(["slice"], ["place", "hashes"])
-    page = "struct(host, path, hashes)"
-    around = ", ".join(f"{side}({page}, {step + 1}) {beside}" for step in range(neighbours) for side in ("lag", "lead"))
-    paired = derive(outlines, {"around": f"array({around})"}).where("NOT is_guest")
-    paired = derive(paired, {"around": "filter(around, other -> other.host = host AND host != '')"})
+    paired = _with_neighbours(outlines, neighbours, reach)
     schema = f"{pages.select('page_id', 'url').schema.toDDL()}, {MAIN_TEXT}"
     extracted = map_batches(paired, partial(difference_pages, neighbours, use_markup), schema)
     return extracted.selectExpr(*extracted.columns[:3], "bigint(length(text)) AS n_chars", *extracted.columns[3:])
 
 
+def _with_neighbours(outlines: DataFrame, neighbours: int, reach: int) -> DataFrame:
+    """Each slice's own pages, with the host's pages ``around`` them and the next ones that open ``alike``."""
+    order = ["place", "hashes"]
+
+    def beside(*keys: str) -> str:
+        page, window = "struct(path, hashes, row_no)", over(["slice", "host", *keys], order)
+        steps = (f"{side}({page}, {step + 1}) {window}" for step in range(neighbours) for side in ("lag", "lead"))
+        return f"array_compact(array({', '.join(steps)}))"
+
+    numbered = derive(outlines, {"row_no": f"row_number() {over(['slice', 'host'], order)}", "first": "get(hashes, 0)"})
+    paired = derive(numbered, {"around": beside(), "alike": beside("first")}).where("NOT is_guest")
+    is_near = f"host != '' AND abs(other.row_no - row_no) <= {max(reach, neighbours)}"
+    return derive(paired, {name: f"filter({name}, other -> {is_near})" for name in ("around", "alike")})
+
+
 def _cut_slices(places: DataFrame, reach: int, slice_pages: int) -> Slices:
     """Cut the sorted addresses into at most ``MAX_SLICES`` equal slices, so that a large host spans many tasks.
 

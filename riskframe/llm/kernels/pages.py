@@ -8,6 +8,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -160,33 +161,37 @@ def outline_pages(slices: Slices, batch: pa.RecordBatch) -> list:
 
 
 def difference_pages(neighbours: int, use_markup: bool, batch: pa.RecordBatch) -> list:
-    """``page_id``, ``url`` and the columns of ``MAIN_TEXT``, from outlines with a ``path`` and the pages ``around``."""
+    """``page_id``, ``url`` and the columns of ``MAIN_TEXT``, from outlines with the pages ``around`` and ``alike``."""
     decompressor = zstandard.ZstdDecompressor()
-    columns = [batch[name].to_pylist() for name in ("path", "hashes", "zones", "lines", "around")]
+    columns = [batch[name].to_pylist() for name in ("path", "hashes", "zones", "lines", "around", "alike")]
     results = []
-    for path, hashes, zones, lines, around in zip(*columns):
+    for path, hashes, zones, lines, around, alike in zip(*columns):
         zones = zones if use_markup else [Zone.PLAIN] * len(zones)
-        around.sort(key=lambda other: -len(os.path.commonprefix([path, other["path"]])))
-        shared, voters = _shared_lines(hashes, zones, [other["hashes"] for other in around], neighbours)
+        shared, voters = _shared_lines(path, hashes, zones, around, alike, neighbours)
         lines = decompressor.decompress(lines).decode().split("\n")
         left = [(zone, line) for at, (zone, line) in enumerate(zip(zones, lines)) if at not in shared]
         results.append(("\n".join(_main_lines(left)), len(hashes), len(shared), voters))
     return [batch["page_id"], batch["url"], *map(pa.array, zip(*results))]
 
 
-def _shared_lines(hashes: list[int], zones: bytes, others: list[list[int]], neighbours: int) -> tuple[set[int], int]:
+def _shared_lines(
+    path: str, hashes: list[int], zones: bytes, around: list[dict], alike: list[dict], neighbours: int
+) -> tuple[set[int], int]:
     """The lines that the nearest pages share, and how many pages were heard. Copies of the page say nothing."""
     content = {at for at, zone in enumerate(zones) if zone >= Zone.PLAIN}
-    votes, voters = Counter(), 0
-    for other in others:
-        common = common_positions(hashes, other)
-        if not content.issubset(common):
-            votes.update(common)
-            voters += 1
-            if voters == neighbours:
-                break
-    majority, unanimity = voters // 2 + 1, max(voters, _VOTES_INSIDE_ARTICLE)
-    return {at for at, n in votes.items() if n >= (unanimity if zones[at] == Zone.ARTICLE else majority)}, voters
+    article = {at for at in content if zones[at] == Zone.ARTICLE}
+
+    def alignments(pages: list[dict]) -> list[set[int]]:
+        nearest_first = sorted(pages, key=lambda page: -len(os.path.commonprefix([path, page["path"]])))
+        aligned = (set(common_positions(hashes, page["hashes"])) for page in nearest_first)
+        return [common for common in aligned if not content <= common]
+
+    adjacent = alignments(around)
+    heard = (alignments(alike) or adjacent)[:neighbours]
+    shared = {at for at, votes in Counter(chain(*heard)).items() if 2 * votes > len(heard)} - article
+    if len(adjacent) >= _VOTES_INSIDE_ARTICLE:
+        shared |= article.intersection(*adjacent, *heard)
+    return shared, len(heard)
 
 
 def _main_lines(lines: list[tuple[int, str]]) -> list[str]:

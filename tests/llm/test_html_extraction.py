@@ -70,13 +70,18 @@ def test_each_section_loses_its_own_template_however_the_pages_are_sliced():
         (f"https://{host}.example/{section}/{n}", bare_page(host, f"In {section}", article, "Imprint"))
         for (host, section, n), article in zip(places, articles)
     ]
-    assert extracted(pages, slice_pages=1) == articles
+    assert extracted(pages, reach=4, slice_pages=1) == articles
 
 
 def test_slices_change_no_pairing(spark):
-    bodies = [bare_page(n, *(n // step * 1000 + step for step in range(2, 9))) for n in range(100)]
+    bodies = [bare_page(f"Menu {n % 3}", n, *(n // step * 1000 + step for step in range(2, 9))) for n in range(100)]
     pages = [(f"http://a.example/{n % 90:03}", body) for n, body in enumerate(bodies)]
-    assert extracted(pages, slice_pages=1) == extracted(pages, slice_pages=1000)
+    assert extracted(pages, reach=7, slice_pages=1) == extracted(pages, reach=7, slice_pages=1000)
+
+
+def test_a_host_may_rotate_many_templates(spark):
+    pages = [(f"//a.example/{n:03}", bare_page(f"Menu {n % 20}", prose(n, 9), f"Offer {n % 20}")) for n in range(60)]
+    assert extracted(pages) == [prose(n, 9) for n in range(60)]
 
 
 def test_copies_other_hosts_and_chance_agreements_delete_nothing(spark):
