@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import first_match, literal, literals
-from riskframe.llm.frames import WORD_COUNT, annotate
+from riskframe.llm.frames import WORD_COUNT, annotate, join_groups
 from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.joins import GROUP_SIZE
@@ -19,20 +19,23 @@ from riskframe.sources.storage import checkpointed
 Weighting = Callable[[DataFrame], DataFrame]
 
 _SOURCE_KEY = {"source_key": "coalesce(concat('=', source), '')"}
-_COPIES = "floor(rate) + int(draw < rate - floor(rate))"
+_WINS = f"shiftrightunsigned(xxhash64(lot, {{draw}}), 11) < (rate - floor(rate)) * {2**53}"
+_COPIES = f"floor(rate) + int({_WINS.format(draw='draw')})"
 
 
 @dataclass(frozen=True)
 class Mixture:
     """The sources share ``total_share`` of the corpus's size by weight, but none is used over ``max_repeats`` times.
 
-    ``size`` is an expression for a document's tokens, by default its words; null counts as 0.
+    ``size`` is an expression for a document's tokens, by default its words; null counts as 0. A single
+    random draw can miss a small source's target widely, so each source takes the closest of ``draws`` seeds.
     """
 
     weigh: Weighting
     size: str = WORD_COUNT
     total_share: float = 1.0
     max_repeats: float = 3.0
+    draws: int = 32
     seed: int = 42
 
 
@@ -56,21 +59,21 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     without size gives no rows.
     """
     copies = {"copy": f"explode(if({_COPIES} > 0, sequence(1L, {_COPIES}), NULL))"}
-    return annotate(docs, source_rates(docs, mixture), _SOURCE_KEY, copies, _draw(mixture), grouped=True)
+    return annotate(docs, source_rates(docs, mixture), _SOURCE_KEY, copies, _lot(mixture), grouped=True)
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row once, with the figures of ``source_rates`` and the number of ``copies`` that ``mix_sources`` emits."""
     figures = {name: name for name in ("source_size", "target", "rate")} | {"copies": _COPIES}
-    return annotate(docs, source_rates(docs, mixture), _SOURCE_KEY, figures, _draw(mixture), grouped=True)
+    return annotate(docs, source_rates(docs, mixture), _SOURCE_KEY, figures, _lot(mixture), grouped=True)
 
 
 def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source: ``source_size``, ``weight``, the ``target`` size, and the repetition ``rate`` that meets it.
+    """Per source: ``source_size``, ``weight``, the ``target`` size, the ``rate`` that meets it, and its ``draw``.
 
     What a source cannot take under ``max_repeats`` is shared among the others by weight.
     """
-    sizes = project(docs, {"size": mixture.size, **_SOURCE_KEY})
+    sizes = checkpointed(project(docs, {"size": mixture.size, **_SOURCE_KEY, **_lot(mixture)}))
     totals = {"source_size": "coalesce(sum(size), 0)", GROUP_SIZE: "count(*)"}
     name = "if(source_key = '', NULL, substr(source_key, 2))"
     sources = mixture.weigh(checkpointed(derive(aggregate(sizes, ["source_key"], totals), {"source": name})))
@@ -78,7 +81,17 @@ def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
     most = literal(float(mixture.max_repeats))
     share = f"{literal(_size_per_weight(sources, mixture))} * weight"
     rate = f"if(source_size > 0, least({share} / source_size, {most}), 0D)"
-    return derive(sources, {"target": f"least({share}, {most} * source_size)", "rate": rate})
+    rates = derive(sources, {"target": f"least({share}, {most} * source_size)", "rate": rate})
+    return checkpointed(rates.join(_closest_draws(sizes, rates, mixture.draws), "source_key"))
+
+
+def _closest_draws(sizes: DataFrame, rates: DataFrame, draws: int) -> DataFrame:
+    """For each source, the first of the draws whose further copies come nearest to their expected size."""
+    won = ", ".join(f"sum(if({_WINS.format(draw=draw)}, coalesce(size, 0), 0))" for draw in range(draws))
+    figures = {"won": f"array({won})", "expected": "max((rate - floor(rate)) * source_size)"}
+    outcomes = aggregate(join_groups(sizes, rates, ["source_key"]), ["source_key"], figures)
+    closest = "array_min(transform(won, (size, draw) -> struct(abs(size - expected) AS miss, draw AS draw))).draw"
+    return project(outcomes, {"draw": closest}, ["source_key"])
 
 
 def _size_per_weight(sources: DataFrame, mixture: Mixture) -> float:
@@ -94,6 +107,5 @@ def _size_per_weight(sources: DataFrame, mixture: Mixture) -> float:
         level = raised
 
 
-def _draw(mixture: Mixture) -> dict[str, str]:
-    lot = f"if(doc_id IS NULL, xxhash64({mixture.seed}, {mixture.size}), xxhash64({mixture.seed}, doc_id))"
-    return {"draw": f"shiftrightunsigned({lot}, 11) / {float(2**53)}D"}
+def _lot(mixture: Mixture) -> dict[str, str]:
+    return {"lot": f"if(doc_id IS NULL, xxhash64({mixture.seed}, {mixture.size}), xxhash64({mixture.seed}, doc_id))"}

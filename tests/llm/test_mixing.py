@@ -43,6 +43,13 @@ def test_emitted_rows_meet_the_targets_and_follow_the_plan(docs):
     assert rows_of(mix_sources(docs, replace(MIXTURE, seed=1))) != mixed
 
 
+def test_small_sources_come_near_their_targets_and_every_size_has_the_same_chance(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "string(id DIV 40) AS source", "1 + id % 4 * 9 AS tokens")
+    planned = plan_mixture(docs, Mixture(repeating_weights([1]), size="tokens", total_share=0.4)).toPandas()
+    shares = (planned.copies * planned.tokens / planned.target).groupby(planned.source).sum()
+    assert shares.between(0.9, 1.1).all() and planned.groupby("tokens").copies.mean().between(0.36, 0.44).all()
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_very_many_sources_beside_a_hot_one(spark):
     docs = spark.range(9000).selectExpr("id AS doc_id", "if(id < 3000, 'hot', string(id)) AS source", "'a b' AS text")
