@@ -77,11 +77,13 @@ def join_to_rows(
     return rows.join(hot, keys, "left_anti").join(per_key, keys, how).unionByName(hot_rows)
 
 
-def require_one_row_per_key(df: DataFrame, key: str, expected_rows: int) -> None:
-    """Fail if joins have lost or repeated an entity."""
+def require_one_row_per_key(df: DataFrame, key: str, expected_rows: int | None = None) -> int:
+    """Fail if an entity is repeated, or if joins have lost one. Returns the number of rows."""
     rows, keys = aggregate(df, [], {"rows": "count(*)", "keys": f"count(DISTINCT {quoted(key)})"}).first()
+    expected_rows = keys if expected_rows is None else expected_rows
     if not rows == keys == expected_rows:
         raise ValueError(f"expected {expected_rows} rows, one per {key}, but found {rows} rows with {keys} keys")
+    return rows
 
 
 def key_integrity(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

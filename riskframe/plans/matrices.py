@@ -169,8 +169,11 @@ def _join_rollups(form: FeatureMatrix, rollups: Sequence[DataFrame]) -> FeatureM
 
 def _join_and_measure(form: FeatureMatrix, rollups: Sequence[DataFrame]) -> tuple[FeatureMatrix, dict[str, float]]:
     joined = form.join([FeatureMatrix.pack(rollup, [APPLICANT]) for rollup in rollups], APPLICANT)
-    matrix, count, missing_shares = joined.measured()
-    require_one_row_per_key(form.rows, APPLICANT, count)
+    (matrix, count, missing_shares), applicants = run_concurrently(
+        form.rows.sparkSession, joined.measured, lambda: require_one_row_per_key(form.rows, APPLICANT)
+    )
+    if count != applicants:
+        raise ValueError(f"the joins turned {applicants} applicants into {count} rows")
     return matrix, missing_shares
 
 

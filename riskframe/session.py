@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -65,16 +64,10 @@ def size_shuffles(spark: SparkSession, source_bytes: int) -> None:
 
 def in_own_session(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same table or stream in a copy of its session with further SQL settings, which no other job then sees."""
-    spark, view = df.sparkSession, f"riskframe_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    changed = dict(spark.conf.getAll.items() - own.conf.getAll.items())
-    for key, value in (changed | dict(settings)).items():
-        own.conf.set(key, value)
-    df.createGlobalTempView(view)
-    try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    spark = df.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(own._jsparkSession, df._jdf.queryExecution().analyzed()), own)
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
