@@ -82,14 +82,17 @@ class _LineReader(HTMLParser):
         self.only_links = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _SELF_ENDING and (self.open[-1][0] == tag or tag in ("p", "a")):
+        attributes = dict(attrs)
+        if tag == "a" and "href" not in attributes:
+            return
+        if tag in _SELF_ENDING and self.open[-1][0] == tag:
             self.handle_endtag(tag)
         if tag in _BLOCKS:
             self.end_line()
             if tag != "br":
                 self.handle_endtag("p")
         if tag not in _VOID:
-            self.open.append((tag, _zone_of(tag, dict(attrs), self.open[-1][1])))
+            self.open.append((tag, _zone_of(tag, attributes, self.open[-1][1])))
             self.depths[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -79,6 +79,11 @@ def test_slices_change_no_pairing(spark):
     assert extracted(pages, reach=7, slice_pages=1) == extracted(pages, reach=7, slice_pages=1000)
 
 
+def test_a_line_of_links_goes_but_an_unclosed_anchor_takes_nothing(spark):
+    page = "<a name=top><p>Story with <a href=x>a link</a><p><a href=y>Older</a> | <a href=z>Newer</a>"
+    assert extracted([(None, page)]) == ["Story with a link"]
+
+
 def test_a_host_may_rotate_many_templates(spark):
     pages = [(f"//a.example/{n:03}", bare_page(f"Menu {n % 20}", prose(n, 9), f"Offer {n % 20}")) for n in range(60)]
     assert extracted(pages) == [prose(n, 9) for n in range(60)]
