@@ -59,7 +59,8 @@ def connect_candidates(members: DataFrame, items: DataFrame, key: Sequence[str],
 
     def links_in(tiles: DataFrame) -> DataFrame:
         rows = tiles.select(*TILE, "block", "label", *key).join(items, list(key))
-        return map_groups(rows, TILE, ["block", "id"], partial(spanning_links, test), LINKS)
+        # Without the checkpoint, each task would need a second Python worker for the step that follows.
+        return checkpointed(map_groups(rows, TILE, ["block", "id"], partial(spanning_links, test), LINKS))
 
     is_anchor = f"id = first_id OR pmod(xxhash64(id, 1), {GROUP_SIZE}) < least({ANCHORS}, {GROUP_SIZE} DIV blocks)"
     blocks = f"if({is_anchor}, sequence(0, blocks - 1), array(pmod(xxhash64({', '.join(key)}), blocks)))"

@@ -37,17 +37,16 @@ def flat_map_texts(
     the number of the text to which each new row belongs, and the columns of ``schema``.
     """
     source = project(df, {**keep, "_text": f"make_valid_utf8(coalesce({text}, ''))"})
-    result = StructType([*source.schema[:-1], *StructType.fromDDL(schema)])
-    arrow_schema = to_arrow_schema(result)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_text_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_size(batch, pc.binary_length(batch["_text"]).to_numpy(), TEXT_BYTES_AT_ONCE):
-                rows, columns = kernel(part["_text"])
-                kept = [column.take(rows) for column in part.columns[:-1]]
-                yield pa.record_batch([*kept, *columns], schema=arrow_schema)
+            yield from slices_by_size(batch, pc.binary_length(batch["_text"]).to_numpy(), TEXT_BYTES_AT_ONCE)
+
+    def with_kept_columns(batch: pa.RecordBatch) -> list:
+        rows, columns = kernel(batch["_text"])
+        return [*(column.take(rows) for column in batch.columns[:-1]), *columns]
 
-    return source.mapInArrow(apply, result)
+    return _map_recut(source, by_text_size, with_kept_columns, f"{source.drop('_text').schema.toDDL()}, {schema}")
 
 
 def map_texts(
@@ -121,5 +120,7 @@ def _map_recut(df: DataFrame, recut: Callable, kernel: Callable[[pa.RecordBatch]
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in recut(batches):
             yield pa.record_batch(kernel(batch), schema=arrow_schema)
+        # The worker may now wait through stages in which the executor needs all of its memory.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(apply, schema)
