@@ -79,7 +79,9 @@ def _fingerprints(docs: DataFrame, reach: int, passage_words: int | None) -> Dat
     steps = range(-reach, reach + 1)
     neighbours = ", ".join(f"get(filled, n + {step})" for step in steps)
     surrounded = bound("filled", filled, f"transform(filled, (_, n) -> array({neighbours}))")
-    lines = project(docs, {**DOCUMENT_KEY, "near": f"explode({surrounded})"})
+    # Keys come first: beside the explode, the whole text would be copied to each of its lines and hashed there.
+    keyed = project(docs, DOCUMENT_KEY, ["text"])
+    lines = project(keyed, {"near": f"explode({surrounded})"}, list(DOCUMENT_KEY))
     lines = project(
         lines,
         {
