@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import UP_TO_THIS_ROW, aliased, literal, over
+from riskframe.llm.frames import bound
 from riskframe.llm.reply_trees import best_paths
 from riskframe.operators.columns import derive, project
 
@@ -19,6 +20,8 @@ TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
 _PATH = ["conv_id", "branch"]
+# The decoder drops one leading byte order mark, so it is handed one that is not the text's own.
+_UTF32_MARK = "X'0000FEFF'"
 
 
 def format_reply_trees(
@@ -56,10 +59,9 @@ def read_back(conversations: DataFrame) -> DataFrame:
     blocks = f"filter(split(formatted, {turn_end}), block -> block != '')"
     halves = rf"transform({blocks}, block -> split(substr(block, {len(TURN_START) + 1}), '\n', 2))"
     turn = f"struct(url_decode(half[0]) AS role, {unescaped('half[1]')} AS text)"
-    trained = unescaped("substr(formatted, int(span.start) + 1, int(span.length))")
     read = {
         "turns": f"transform({halves}, half -> {turn})",
-        "trained_texts": f"transform(loss_spans, span -> {trained})",
+        "trained_texts": f"transform({_spanned('formatted', 'loss_spans')}, masked -> {unescaped('masked')})",
     }
     return project(conversations, read, [name for name in conversations.columns if name.lower() not in read])
 
@@ -72,3 +74,9 @@ def escaped(text: str) -> str:
 def unescaped(text: str) -> str:
     """The inverse of ``escaped``."""
     return f"regexp_replace({text}, {literal(r'<\\(?=\\*+\|)')}, '<')"
+
+
+def _spanned(text: str, spans: str) -> str:
+    """The parts of a text under an array of spans. In UTF-8, each would be found by counting from the text's start."""
+    part = f"decode(concat({_UTF32_MARK}, substr(wide, int(4 * span.start + 1), int(4 * span.length))), 'UTF-32')"
+    return bound("wide", f"encode({text}, 'UTF-32')", f"transform({spans}, span -> {part})")

@@ -65,7 +65,7 @@ def test_orphans_cycles_and_repeated_ids():
 
 def test_any_roles_and_texts_come_back_and_forge_no_control_string():
     draw = random.Random(2)
-    pieces = [TURN_START, TURN_END, *"<|\\>\n $%+é😀", "<|", "<\\|", "assistant"]
+    pieces = [TURN_START, TURN_END, *"<|\\>\n $%+é😀\0\ufeff\ufffe", "<|", "<\\|", "assistant"]
 
     def noise():
         return "".join(draw.choices(pieces, k=draw.randint(0, 6)))
@@ -84,3 +84,13 @@ def test_the_best_reply_is_formatted_and_the_mask_can_include_the_end_mark():
     (row,) = format_reply_trees(frame(MESSAGES, messages), trained_role="bot", train_on_end=True).collect()
     assert row.formatted == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>bot\nHé<|im_end|>\n"
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["Hé<|im_end|>"]
+
+
+def test_a_conversation_of_very_many_turns_is_read_back():
+    texts = [f"é😀 {n:06}" for n in range(100_000)]
+    head, tail = f"{TURN_START}assistant\n", f"{TURN_END}\n"
+    width = len(head + texts[0] + tail)
+    spans = [{"start": n * width + len(head), "length": len(text)} for n, text in enumerate(texts)]
+    schema = "formatted string, loss_spans array<struct<start long, length long>>"
+    (row,) = read_back(frame(schema, [("".join(head + text + tail for text in texts), spans)])).collect()
+    assert row.trained_texts == [turn.text for turn in row.turns] == texts
