@@ -13,13 +13,14 @@ from riskframe.llm.html_extraction import extract_main_text
 from riskframe.llm.kernels.measures import COUNTS
 from riskframe.llm.licenses import find_licenses
 from riskframe.llm.line_dedup import remove_repeated_runs
-from riskframe.llm.mixing import Mixture, plan_mixture, repeating_weights
+from riskframe.llm.mixing import Mixture, mix_sources, repeating_weights
 from riskframe.llm.near_dedup import near_duplicate_groups
 from riskframe.llm.packing import cut_into_pieces, place_pieces
 from riskframe.llm.quality import apply_quality_rules
 from riskframe.llm.reply_trees import chain_turns
 from riskframe.llm.toxicity import fit_severity, predict_severity
 from riskframe.operators.columns import project
+from riskframe.operators.grouping import aggregate
 from riskframe.sources.storage import checkpointed
 from riskframe.sources.tables import parquet_path
 
@@ -83,9 +84,12 @@ def audited_chats(turns: DataFrame) -> DataFrame:
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the ``MIXTURE`` takes of each document, repeats counted, beside its source's size and target."""
-    sizes = checkpointed(project(read_corpus_table(spark, source_dir), {"size": WORD_COUNT}, ["doc_id", "source"]))
-    planned = plan_mixture(sizes, replace(MIXTURE, size="size"))
-    return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+    measured = {"size": WORD_COUNT, "row_key": "monotonically_increasing_id()"}
+    sizes = checkpointed(project(read_corpus_table(spark, source_dir), measured, ["doc_id", "source"]))
+    mixed = mix_sources(sizes, replace(MIXTURE, size="size"), audit=True)
+    figures = {name: f"max({name})" for name in ("doc_id", "size", "source_size", "target")}
+    emitted = {"taken": "sum(if(copy IS NULL, 0, size))", "source": "max(source)", "copies": "count(copy)"}
+    return aggregate(mixed, ["row_key"], figures | emitted).drop("row_key")
 
 
 def judge_quality(spark: SparkSession, source_dir: str) -> DataFrame:

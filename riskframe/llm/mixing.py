@@ -19,6 +19,7 @@ from riskframe.sources.storage import checkpointed
 Weighting = Callable[[DataFrame], DataFrame]
 
 _SOURCE_KEY = {"source_key": "coalesce(concat('=', source), '')"}
+_FIGURES = {name: name for name in ("source_size", "target", "rate")}
 _WINS = f"shiftrightunsigned(xxhash64(lot, {{draw}}), 11) < (rate - floor(rate)) * {2**53}"
 _COPIES = f"floor(rate) + int({_WINS.format(draw='draw')})"
 
@@ -51,20 +52,23 @@ def repeating_weights(weights: Sequence[float]) -> Weighting:
     return lambda sources: project(number_rows(sources, ["source"]), {"weight": weight}, sources.columns)
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def mix_sources(docs: DataFrame, mixture: Mixture, audit: bool = False) -> DataFrame:
     """Emit each row floor(rate) times, and once more with the rate's fraction as probability; ``copy`` counts from 1.
 
     The draw is a seeded hash of ``doc_id``, or of the size where the id is null, so reruns agree and
     repeated rows are drawn alike. Null is a source like any other. A source without weight or
     without size gives no rows.
+
+    For an ``audit``, rows carry their source's figures, and one that is not taken appears with a null ``copy``.
     """
-    copies = {"copy": f"explode(if({_COPIES} > 0, sequence(1L, {_COPIES}), NULL))"}
+    numbers = f"if({_COPIES} > 0, sequence(1L, {_COPIES}), NULL)"
+    copies = _FIGURES | {"copy": f"explode_outer({numbers})"} if audit else {"copy": f"explode({numbers})"}
     return annotate(docs, source_rates(docs, mixture), _SOURCE_KEY, copies, _lot(mixture), grouped=True)
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Every row once, with the figures of ``source_rates`` and the number of ``copies`` that ``mix_sources`` emits."""
-    figures = {name: name for name in ("source_size", "target", "rate")} | {"copies": _COPIES}
+    figures = _FIGURES | {"copies": _COPIES}
     return annotate(docs, source_rates(docs, mixture), _SOURCE_KEY, figures, _lot(mixture), grouped=True)
 
 
