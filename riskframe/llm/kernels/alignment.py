@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 
 Pair = tuple[int, int]
 
+_MATCHES_PER_LINE = 4
+
 
 def patience_alignment(text: Sequence[int], template: Sequence[int]) -> list[Pair]:
     """Pairs of equal positions, rising on both sides.
@@ -42,13 +45,21 @@ def common_positions(lines: Sequence[int], others: Sequence[int]) -> list[int]:
 
 
 def _halved(own: list[int], theirs: list[int]) -> list[int]:
-    """Hirschberg's division of the problem, which needs only linear memory."""
+    """Hirschberg's division of the problem, down to parts with few matches per line. Memory stays linear.
+
+    Such a part's answer is the longest rising chain of its matches (Hunt and Szymanski, 1977). Each line
+    lists its matches backwards, so that a chain takes at most one of them.
+    """
     ends = _equal_ends(own, theirs, range(len(own)), range(len(theirs)))
     head = next((count for count, pair in enumerate(ends) if pair != (count, count)), len(ends))
     tail = len(ends) - head
     own, theirs = own[head : len(own) - tail], theirs[head : len(theirs) - tail]
-    if len(own) <= 1 or not theirs:
-        inner = [at for at, line in enumerate(own) if line in theirs]
+    places = defaultdict(list)
+    for at in reversed(range(len(theirs))):
+        places[theirs[at]].append(at)
+    if sum(len(places[line]) for line in own) <= _MATCHES_PER_LINE * (len(own) + len(theirs)):
+        matches = [(at, there) for at, line in enumerate(own) for there in places[line]]
+        inner = [at for at, _ in _longest_rising(matches)]
     else:
         half = len(own) // 2
         before, after = _common_lengths(own[:half], theirs), _common_lengths(own[half:][::-1], theirs[::-1])

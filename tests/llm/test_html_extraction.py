@@ -1,6 +1,7 @@
 """Reading pages as lines, and differencing them with their neighbours. The sites are made up."""
 
 import html
+import random
 import re
 from functools import cache
 
@@ -29,8 +30,7 @@ def bare_page(*blocks):
     return "".join(f"<div>{block}</div>" for block in blocks)
 
 
-@given(lines, lines)
-def test_common_positions_are_a_longest_common_subsequence(own, theirs):
+def assert_longest_common_subsequence(own, theirs):
     @cache
     def longest(a, b):
         if a == len(own) or b == len(theirs):
@@ -42,6 +42,23 @@ def test_common_positions_are_a_longest_common_subsequence(own, theirs):
     assert all(own[at] in remaining for at in positions)
 
 
+@given(lines, lines)
+def test_common_positions_are_a_longest_common_subsequence(own, theirs):
+    assert_longest_common_subsequence(own, theirs)
+
+
+@pytest.mark.parametrize("distinct", [2, 5, 20, 200])
+def test_pages_align_exactly_however_often_their_lines_repeat(distinct):
+    draw = random.Random(distinct)
+    for _ in range(20):
+        assert_longest_common_subsequence(*(draw.choices(range(distinct), k=draw.randint(60, 150)) for _ in range(2)))
+
+
+def test_a_very_long_page_aligns_with_its_rotated_copy():
+    own = list(range(200_000))
+    assert common_positions(own, own[50_000:] + own[:50_000]) == own[50_000:]
+
+
 @given(st.lists(markup_pieces).map("".join))
 def test_any_markup_can_be_read(markup):
     found, zones = read_lines(markup)
