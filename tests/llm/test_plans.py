@@ -2,12 +2,13 @@
 
 import pytest
 
+import corpus_pipeline
 from riskframe.llm import jobs
 from riskframe.llm.frames import join_groups
 from riskframe.operators.grouping import group_size
 from riskframe.operators.joins import GROUP_SIZE
-from tests.llm.support import assert_same_rows
-from tests.support import data_dir, losing_shuffle_output, plan_of, recorded_plans
+from tests.llm.support import assert_same_rows, documents, prose
+from tests.support import data_dir, losing_shuffle_output, plan_of, recorded_plans, session_settings
 
 
 @pytest.mark.parametrize("job", [jobs.format_chats, jobs.mix_documents, jobs.dedup_lines], ids=lambda job: job.__name__)
@@ -23,6 +24,22 @@ def test_quality_verdicts_alone_shuffle_no_text(spark, as_on_a_cluster):
     assert all("xxhash64(text" in line or "FileScan" in line for line in plan.splitlines() if "text#" in line)
 
 
+def shuffled_bytes(node):
+    """The size, before compression, of all rows that an executed plan has shuffled."""
+    own = node.longMetric("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(node.children().apply(at)) for at in range(node.children().size()))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("name", ["quality_rules", "line_dedup"])
+def test_a_cleaning_stage_shuffles_each_text_once(spark, name):
+    texts = [prose(n, 2000) for n in range(20)]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cleaned = dict(corpus_pipeline.STAGES)[name](spark, documents(texts), "")
+        assert len(cleaned.collect()) == len(texts)
+    assert 1 <= shuffled_bytes(cleaned._jdf.queryExecution().executedPlan()) / len("".join(texts).encode()) < 1.2
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_key_with_a_third_of_the_rows_stays_spread_over_the_tasks(spark):
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
