@@ -109,5 +109,5 @@ def dedup_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's text without the runs of three lines, and the lines of over 50 words, that occurred before."""
+    """Each document's text without the runs of three lines, or of over 50 words on fewer, that occurred before."""
     return remove_repeated_runs(read_corpus_table(spark, source_dir).select("doc_id", "text"))

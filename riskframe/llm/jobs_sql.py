@@ -100,7 +100,8 @@ FROM measured
 TEXTS_WITHOUT_REPEATED_RUNS = f"""
 WITH {_LINES},
 lines AS (
-    SELECT doc_id, line_no, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
+    SELECT doc_id, line_no, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content,
+           len({_WORDS.format("line")}) AS words
     FROM numbered WHERE content <> ''
 ),
 runs AS (
@@ -108,7 +109,11 @@ runs AS (
     WINDOW three AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
     QUALIFY len(run) = 3
     UNION ALL
-    SELECT doc_id, line_no, line_no, [content] FROM lines WHERE len({_WORDS.format("content")}) > 50
+    SELECT doc_id, line_no, max(line_no) OVER two, list(content) OVER two AS run FROM lines
+    WINDOW two AS (PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING)
+    QUALIFY len(run) = 2 AND sum(words) OVER two > 50
+    UNION ALL
+    SELECT doc_id, line_no, line_no, [content] FROM lines WHERE words > 50
 ),
 removed AS (
     SELECT DISTINCT doc_id, unnest(range(line_no, last_line + 1)) AS line_no, true AS gone

@@ -1,10 +1,10 @@
 """Deleting runs of lines that occurred before, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Of every window of consecutive lines, the one with the smallest hash is a fingerprint. Equal windows
-pick the same line, so a repeated run of a window's length always shares a fingerprint with its first
-occurrence, although only part of all lines is shuffled. A fingerprint carries the hashes of the lines
-around it, as far as its windows reach. A match is extended over those; from there on the run's next
-fingerprint takes over, so no step needs two whole documents side by side.
+Of every window that has enough lines or words to be a run, the line with the smallest hash is a
+fingerprint. Equal windows pick the same line, so a repeated run always shares a fingerprint with its first
+occurrence, although only part of all lines is shuffled. A fingerprint carries the hashes and word counts of
+the lines around it, as far as its windows reach. A match is extended over those; from there on the run's
+next fingerprint takes over, so no step needs two whole documents side by side.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import first_match, literal
-from riskframe.llm.frames import DOCUMENT_KEY, annotate, bound, join_groups, without_lines
+from riskframe.llm.frames import DOCUMENT_KEY, WORD, annotate, bound, join_groups, without_lines
 from riskframe.operators.columns import derive, project
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.joins import GROUP_SIZE
@@ -42,7 +42,7 @@ def remove_repeated_runs(docs: DataFrame, run_lines: int = 3, passage_words: int
 def repeated_spans(docs: DataFrame, run_lines: int = 3, passage_words: int | None = 50) -> DataFrame:
     """Spans, from ``first_line`` to ``last_line`` of a document, that together cover exactly the repeated runs.
 
-    A run is at least ``run_lines`` lines, or one line of more than ``passage_words`` words. It is
+    A run is at least ``run_lines`` lines, or fewer with more than ``passage_words`` words in all. It is
     repeated if it also starts earlier in its document, or anywhere in a document with a smaller
     ``doc_id``. Lines are compared without the white space at their ends, and blank lines are skipped.
     Null ids come last. Different texts under one id take a fixed order, and repeated rows are one document.
@@ -58,22 +58,19 @@ def repeated_spans(docs: DataFrame, run_lines: int = 3, passage_words: int | Non
     )
     matches = checkpointed(matches.drop("earliest"))
 
-    is_run = f"back + ahead >= {reach}"
+    windows = _windows(reach, passage_words)
     extended = project(
-        matches.where(f"{is_run} OR is_passage"),
-        {
-            "first_line": f"if({is_run}, numbers[{reach} - back], line_no)",
-            "last_line": f"if({is_run}, numbers[{reach} + ahead], line_no)",
-        },
+        matches.where(" OR ".join(f"({picks} AND {_is_covered(steps)})" for steps, picks in windows.items())),
+        {"first_line": f"numbers[{reach} - back]", "last_line": f"numbers[{reach} + ahead]"},
         keep=list(DOCUMENT_KEY),
     )
-    return extended.unionByName(_runs_among_later_positions(matches, reach))
+    return extended.unionByName(_runs_among_later_positions(matches, reach, windows))
 
 
 def _fingerprints(docs: DataFrame, reach: int, passage_words: int | None) -> DataFrame:
-    """The window minima and passages, with the hashes and ``numbers`` of the ``reach`` lines on either side."""
-    is_passage = "FALSE" if passage_words is None else rf"line RLIKE '^(?:\\S++\\s++){{{passage_words}}}+\\S'"
-    described = f"struct(n AS line_no, xxhash64(line) AS hash, {is_passage} AS is_passage)"
+    """The window minima, with the hashes, ``numbers`` and ``words`` of the ``reach`` lines on either side."""
+    words = "0" if passage_words is None else f"regexp_count(line, {literal(WORD)})"
+    described = f"struct(n AS line_no, xxhash64(line) AS hash, {words} AS words)"
     trimmed = rf"transform(split(text, '\n'), line -> btrim(line, {_EDGE_SPACE}))"
     filled = f"array_compact(transform({trimmed}, (line, n) -> if(line = '', NULL, {described})))"
     steps = range(-reach, reach + 1)
@@ -86,13 +83,13 @@ def _fingerprints(docs: DataFrame, reach: int, passage_words: int | None) -> Dat
         lines,
         {
             "line_no": f"near[{reach}].line_no",
-            "is_passage": f"near[{reach}].is_passage",
             "numbers": "near.line_no",
+            "words": "near.words",
             **{_hash(step): f"near[{reach + step}].hash" for step in steps},
         },
         keep=list(DOCUMENT_KEY),
     )
-    return lines.where(" OR ".join(["is_passage", *map(_is_minimum, _windows(reach))]))
+    return lines.where(" OR ".join(_windows(reach, passage_words).values()))
 
 
 def _with_earliest(positions: DataFrame, key: str, carried: str = "0") -> DataFrame:
@@ -103,24 +100,38 @@ def _with_earliest(positions: DataFrame, key: str, carried: str = "0") -> DataFr
     return paired.where(f"{_POSITION} > earliest.position")
 
 
-def _runs_among_later_positions(matches: DataFrame, reach: int) -> DataFrame:
+def _runs_among_later_positions(matches: DataFrame, reach: int, windows: dict[range, str]) -> DataFrame:
     """A fingerprint's first occurrence may stand among other lines than a run that later ones share.
 
     The windows that the extension did not cover are therefore matched with each other, by their whole content.
     """
-    windows = [
-        f"if({_is_minimum(steps)} AND (back < {-steps[0]} OR ahead < {steps[-1]}), struct("
+    runs = [
+        f"if({picks} AND NOT {_is_covered(steps)}, struct("
         f"xxhash64({', '.join(map(_hash, steps))}) AS run, "
         f"numbers[{reach + steps[0]}] AS first_line, numbers[{reach + steps[-1]}] AS last_line), NULL)"
-        for steps in _windows(reach)
+        for steps, picks in windows.items()
     ]
-    uncovered = matches.selectExpr(*DOCUMENT_KEY, "line_no", f"inline(array_compact(array({', '.join(windows)})))")
+    uncovered = matches.selectExpr(*DOCUMENT_KEY, "line_no", f"inline(array_compact(array({', '.join(runs)})))")
     return _with_earliest(uncovered, "run").select(*DOCUMENT_KEY, "first_line", "last_line")
 
 
-def _windows(reach: int) -> list[range]:
-    """The windows that hold a line, as steps from that line."""
-    return [range(-back, reach - back + 1) for back in range(reach + 1)]
+def _windows(reach: int, passage_words: int | None) -> dict[range, str]:
+    """The windows that hold a line, as steps from that line, and whether each is a run that picks the line."""
+    windows = {}
+    for back in range(reach + 1):
+        for ahead in range(reach - back + 1):
+            steps = range(-back, ahead + 1)
+            if back + ahead == reach:
+                windows[steps] = _is_minimum(steps)
+            elif passage_words is not None:
+                words = " + ".join(f"words[{reach + step}]" for step in steps)
+                windows[steps] = f"({_is_minimum(steps)} AND {words} > {passage_words})"
+    return windows
+
+
+def _is_covered(window: range) -> str:
+    """Whether the extended match holds the whole window."""
+    return f"(back >= {-window[0]} AND ahead >= {window[-1]})"
 
 
 def _is_minimum(window: range) -> str:
