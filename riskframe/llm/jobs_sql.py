@@ -63,8 +63,8 @@ lines AS (
 ),
 hosts AS (SELECT source, count(DISTINCT [text]) AS texts FROM documents GROUP BY source),
 judged AS (
-    SELECT lines.*,
-           count(DISTINCT digest) OVER (PARTITION BY lines.source, plain) > greatest(4, 0.005 * texts) AS frequent
+    SELECT lines.*, if(len(plain) > 1, 4, greatest(4, 0.005 * texts)) AS allowed,
+           count(DISTINCT digest) OVER (PARTITION BY lines.source, plain) > allowed AS frequent
     FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
 ),
 by_line AS (

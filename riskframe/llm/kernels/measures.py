@@ -10,7 +10,8 @@ from riskframe.llm.kernels.arrays import as_lists, offsets_of, ranges, run_start
 from riskframe.llm.kernels.words import Words, hashes, split_words, window_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MEASURES = ", ".join(f"{name} long" for name in COUNTS) + ", lines array<struct<line_no int, line long, words int>>"
+_LINE = "struct<line_no int, line long, words int, is_phrase boolean>"
+MEASURES = ", ".join(f"{name} long" for name in COUNTS) + f", lines array<{_LINE}>"
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -26,10 +27,12 @@ def measure_texts(texts: pa.Array) -> list:
     filled = np.flatnonzero(by_line.counts())
     owners = np.searchsorted(line_offsets, filled, side="right") - 1
     wordings = np.sort(owners << 32 | lines.values.dictionary_encode().indices.to_numpy()[filled])
+    plain_hashes, plain_words = _normalised(by_line)
     listed = {
         "line_no": (filled - line_offsets[owners]).astype(np.int32),
-        "line": _normalised_hashes(by_line)[filled].view(np.int64),
+        "line": plain_hashes[filled].view(np.int64),
         "words": by_line.counts()[filled].astype(np.int32),
+        "is_phrase": plain_words[filled] > 1,
     }
     return [
         words.counts(),
@@ -54,11 +57,11 @@ def _repeated_words(words: Words) -> np.ndarray:
     return segment_sums(covered, words.offsets)
 
 
-def _normalised_hashes(lines: Words) -> np.ndarray:
-    """A hash of each line's words in order, ignoring case, punctuation and the values of numbers."""
+def _normalised(lines: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each line's words in order, and their number, ignoring case, punctuation and the values of numbers."""
     plain = pc.replace_substring_regex(pc.utf8_lower(lines.vocabulary), r"\pP+", "")
     plain = pc.replace_substring_regex(plain, "[0-9]+", "0")
     counted = (pc.binary_length(plain).to_numpy() > 0)[lines.codes]
     counts = segment_sums(counted, lines.offsets)
     places = ranges(np.zeros_like(counts), counts).view(np.uint64)
-    return segment_sums(scrambled(hashes(plain)[lines.codes[counted]] + places), offsets_of(counts), np.uint64)
+    return segment_sums(scrambled(hashes(plain)[lines.codes[counted]] + places), offsets_of(counts), np.uint64), counts

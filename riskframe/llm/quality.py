@@ -15,7 +15,10 @@ from riskframe.sources.storage import checkpointed
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A line is removed if more than ``max_documents``, and more than ``max_share``, of its host's documents have it.
+    """A line is removed if more than ``max_documents`` of its host's documents have it.
+
+    Single words recur by chance in a large host, so a line of fewer than two words, punctuation aside,
+    must also be in more than ``max_share`` of those documents.
 
     A document needs ``min_words``, before and after that removal. It may lose ``max_lost_percent`` of
     its words, and ``max_repeat_percent`` of them may lie in three-word windows that it repeats.
@@ -64,7 +67,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
 def _frequent_lines(measured: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
     counts = {"documents": "count(DISTINCT text_key)", GROUP_SIZE: "count(*)"}
     hosts = checkpointed(aggregate(measured, ["host_key"], counts).withColumnRenamed("documents", "host_documents"))
-    common = aggregate(lines, ["host_key", "line"], counts).where(f"documents > {rules.max_documents}")
+    common = aggregate(lines, ["host_key", "line", "is_phrase"], counts).where(f"documents > {rules.max_documents}")
     common = join_groups(common.withColumnRenamed(GROUP_SIZE, "uses"), hosts, ["host_key"])
-    frequent = common.where(f"documents > {rules.max_share} * host_documents")
+    frequent = common.where(f"is_phrase OR documents > {rules.max_share} * host_documents")
     return checkpointed(frequent.selectExpr("host_key", "line", f"uses AS {GROUP_SIZE}"))

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskframe.llm import jobs, jobs_sql
 from riskframe.llm.kernels.measures import measure_texts
 from riskframe.llm.quality import QualityRules, apply_quality_rules
-from tests.llm.support import documents, prose, words_of
+from tests.llm.support import assert_same_rows, documents, prose, run_corpus_sql, words_of, write_corpus
 from tests.support import frame, rows_of
 
 
@@ -48,6 +49,18 @@ def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark):
     assert rows_of(judged.where("n_removed_lines > 0").select("doc_id")) == [(n,) for n in range(11)]
 
 
+def test_a_line_of_several_words_goes_whatever_the_size_of_its_host(spark, tmp_path):
+    # The footers are made up for the test. The share of this host is ten documents.
+    going = ["All rights reserved."] * 5 + ["Read more"] * 5 + ["Menu"] * 11
+    staying = ["Thanks for reading"] * 4 + ["Yes", "yes !"] * 5
+    footers = [*going, *staying, *[""] * (2000 - len(going) - len(staying))]
+    rows = [(n, f"{prose(n, 5)}\n{footer}", "en", "web") for n, footer in enumerate(footers)]
+    folder = write_corpus(tmp_path, {"documents": rows})
+    judged = jobs.judge_quality(spark, folder).toArrow().sort_by("doc_id")
+    assert [footers[row["doc_id"]] for row in judged.to_pylist() if row["n_removed_lines"]] == going
+    assert_same_rows(judged, run_corpus_sql(folder, jobs_sql.QUALITY_VERDICTS))
+
+
 def test_rows_that_share_an_id_are_judged_each_by_its_own_text(spark):
     rows = [(doc_id, text, "web") for doc_id in (1, None) for text in (prose(1, 50), prose(1, 50), "short", None)]
     judged = apply_quality_rules(frame("doc_id long, text string, source string", rows))
