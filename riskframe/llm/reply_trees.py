@@ -10,24 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskframe.functions.sql import over
+from riskframe.llm.frames import join_groups
 from riskframe.operators.columns import derive, project
-from riskframe.operators.grouping import aggregate
+from riskframe.operators.grouping import aggregate, group_size
+from riskframe.operators.joins import GROUP_SIZE
 from riskframe.sources.storage import checkpointed
 
 _NODE = ["tree", "node"]
-_OPENING_CHARS = 16
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Messages out of rows with a ``turn``: each replies to the row before it in its conversation.
 
-    Every row stays, also a repeated one. Null turns come last. Equal turns are ordered by role and by how
-    their texts start, and then by a hash, so that the chain can be built without moving the texts.
+    Every row stays, also a repeated one. Null turns come last. Equal turns are ordered by role and text.
+    Only rows that tie on turn and role are sorted by text, so building the chain needs no other texts.
     """
-    tie_breakers = {"opening": f"left(text, {_OPENING_CHARS})", "digest": "xxhash64(text)"}
-    number = f"row_number() {over(['conv_id'], ['turn NULLS LAST', 'role NULLS LAST', *tie_breakers])}"
     carried = ["conv_id", "role", "text"]
-    numbered = project(project(turns, tie_breakers, [*carried, "turn"]), {"message_id": number}, carried)
+    slotted = project(turns, {"slot": "xxhash64(conv_id, turn, role)"}, [*carried, "turn"])
+    ties = checkpointed(group_size(slotted, ["slot"], GROUP_SIZE).where(f"{GROUP_SIZE} > 1"))
+    marked = derive(join_groups(slotted, ties, ["slot"], "left"), {"tied_text": f"if({GROUP_SIZE} > 1, text, NULL)"})
+    number = f"row_number() {over(['conv_id'], ['turn NULLS LAST', 'role NULLS LAST', 'tied_text'])}"
+    numbered = project(marked, {"message_id": number}, carried)
     return derive(numbered, {"parent_id": "nullif(message_id - 1, 0)", "score": "double(NULL)"})
 
 

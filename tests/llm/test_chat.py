@@ -5,8 +5,10 @@ from collections import defaultdict
 
 import pytest
 
+from riskframe.llm import jobs, jobs_sql
 from riskframe.llm.chat import TURN_END, TURN_START, format_reply_trees, read_back
 from riskframe.llm.reply_trees import best_paths, chain_turns
+from tests.llm.support import assert_same_rows, run_corpus_sql, write_corpus
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -79,6 +81,18 @@ def test_any_roles_and_texts_come_back_and_forge_no_control_string():
         assert row.formatted.count("<|") == 2 * len(chat)
 
 
+@pytest.mark.parametrize("chats", [1, 1500])
+def test_tied_turns_are_ordered_by_their_whole_text(spark, tmp_path, chats):
+    # The turns are made up for the test. With 1500 chats, the ties are too many to broadcast.
+    texts = [None, "", *(f"The same long opening, and then {end}" for end in "aabcdeé")]
+    slots = [(0, "user"), (1, "assistant"), (None, None)]
+    rows = [(conv_id, *slot, text) for conv_id in (None, *range(chats)) for slot in slots for text in texts[::-1]]
+    folder = write_corpus(tmp_path, {"conversations": rows})
+    chained = chain_turns(jobs.read_corpus_table(spark, folder, "conversations")).where("conv_id = 0")
+    assert [row.text for row in chained.orderBy("message_id").collect()] == texts * len(slots)
+    assert_same_rows(jobs.format_chats(spark, folder).toArrow(), run_corpus_sql(folder, jobs_sql.AUDITED_CHATS))
+
+
 def test_the_best_reply_is_formatted_and_the_mask_can_include_the_end_mark():
     messages = [(1, "q", None, "user", "Hi", None), (1, "x", "q", "bot", "Go", 1.0), (1, "y", "q", "bot", "Hé", 2.0)]
     (row,) = format_reply_trees(frame(MESSAGES, messages), trained_role="bot", train_on_end=True).collect()
