@@ -122,6 +122,17 @@ def test_streamed_scores_equal_the_saved_models_batch_scores(spark, small_source
     assert_same_table(scores.select("sk_id_curr", "loans_count"), run_sql(small_sources, loans))
 
 
+def test_stored_history_features_are_not_broadcast(spark, tmp_path):
+    figures = [f"rand({at}) AS figure_{at}" for at in range(60)]
+    spark.range(40_000).selectExpr("id AS sk_id_curr", *figures).write.parquet(f"{tmp_path}/history")
+    sources = write_sources(tmp_path / "sources", {"application_test": [{"sk_id_curr": 7}, {"sk_id_curr": -1}]})
+    history = spark.read.parquet(f"{tmp_path}/history")
+    matrix = applications.with_history(read_table(spark, sources, "application_test"), history)
+    assert "Broadcast" not in plan_of(matrix.rows)
+    found = matrix.rows.selectExpr("sk_id_curr", matrix.feature("figure_59"))
+    assert rows_of(found) == [(-1, None), (7, history.where("sk_id_curr = 7").first().figure_59)]
+
+
 def test_a_replay_takes_several_batches_and_a_second_run_adds_nothing(spark, awkward_sources, tmp_path):
     for _ in range(2):
         result = histories.stream_loan_delinquency(spark, awkward_sources, str(tmp_path))
