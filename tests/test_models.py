@@ -1,5 +1,7 @@
 """Boosted trees on data with a planted signal."""
 
+import threading
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -135,6 +137,25 @@ def test_the_layout_for_training_ignores_the_number_of_cores(spark, monkeypatch)
         assert training.lay_out(matrix, ["id"]).rows.rdd.getNumPartitions() == 7
 
 
+def test_a_large_matrix_is_laid_out_in_few_large_partitions(spark):
+    rows = spark.range(5000).selectExpr("id", "array(1D) AS features")
+    laid_out = [training.lay_out(FeatureMatrix(rows, ("x",) * width), ["id"]) for width in (10_000, 60_000, 360_000)]
+    assert [matrix.rows.rdd.getNumPartitions() for matrix in laid_out] == [12, 12, 45]
+
+
+@pytest.mark.parametrize(("cells_per_core", "at_once"), [(10, 1), (100, 2), (1000, 4)])
+def test_only_as_many_fits_run_at_once_as_memory_holds(spark, monkeypatch, cells_per_core, at_once):
+    def fit(item):
+        time.sleep(0.3)
+        return item, threading.get_ident()
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(training, "CACHED_CELLS_PER_CORE", cells_per_core)
+    matrix = FeatureMatrix(spark.range(100).selectExpr("array(1D) AS features"), ("x",))
+    items, threads = zip(*training.map_fits(matrix, fit, "abcd"))
+    assert items == tuple("abcd") and len(set(threads)) == at_once
+
+
 def test_a_shortened_run_trades_rounds_for_rate():
     assert BASELINE.within(FULL) == BASELINE
     assert BASELINE.within(Budget(20)) == replace(BASELINE, rounds=20, learning_rate=0.25, patience=5)
