@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from riskframe.cli import jobs
+from riskframe.models import training
 from riskframe.models.risk_model import RiskModel
 from riskframe.models.settings import FULL, QUICK, Budget
 from riskframe.models.training import NoLabelledRows
@@ -15,7 +16,7 @@ from riskframe.plans import sampling, studies
 from riskframe.plans.matrices_sql import MATRIX_TARGET_CORRELATION
 from riskframe.plans.tables_sql import table
 from riskframe.streaming.applications import stream_score_applications
-from tests.support import data_dir, pairwise_auc, recorded_calls, rows_of, run_sql
+from tests.support import data_dir, pairwise_auc, recorded_calls, rows_of, run_sql, write_sources
 
 FEW_ROUNDS = Budget(rounds=3)
 SOME_ROUNDS = Budget(rounds=8)
@@ -189,6 +190,16 @@ def test_a_fold_reaches_neither_its_own_fit_nor_the_stop(spark, small_sources):
     assert unseen == {frozenset(rows.sk_id_curr) for _, rows in scores.groupby("fold")}
 
 
+def test_the_folds_share_their_tasks(spark, tmp_path, monkeypatch):
+    applications = [{"sk_id_curr": key, "target": key % 2, "own_car_age": key % 2} for key in range(300)]
+    sources = write_sources(tmp_path, {"application_train": applications})
+    monkeypatch.setattr(training, "MIN_PARTITION_CELLS", 1)
+    with recorded_calls(studies, "train_early_stopping") as fits:
+        scores = studies.cross_validate_model(spark, sources, Budget(1)).toPandas()
+    assert [arguments[0].rows.rdd.getNumPartitions() for arguments, _ in fits] == [5] * 5
+    assert checked_areas(scores, sources, "fold", "fold_auc") == dict.fromkeys(range(1, 6), 1.0)
+
+
 def test_no_validation_row_shapes_a_fill_or_a_synthetic_row(spark, small_sources):
     with recorded_calls(studies, "oversample_smote") as balanced, recorded_calls(studies, "fit_means") as filled:
         scores = studies.train_on_oversampled(spark, small_sources, budget=Budget(1)).toPandas()
