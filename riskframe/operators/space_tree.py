@@ -18,6 +18,7 @@ FOUND_SCHEMA = "id bigint, neighbour_ids array<bigint>, distances array<double>"
 
 LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 8192
+_PAIRS_AT_ONCE = 2048
 _AXIS_SAMPLE = 256
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -140,8 +141,11 @@ def nearest(
 
     def compare(leaf: int, rows: np.ndarray) -> None:
         members = leaves[leaf]
-        distances = _distances(queries[rows], points[members])
-        too_far = distances > np.minimum(radius[rows], best[rows, -1])[:, None]
+        limit = np.minimum(radius[rows], best[rows, -1])
+        askers, residents = queries[rows], points[members]
+        # One place more than k, since a query may meet itself.
+        distances = _distances(askers, residents, _contenders(askers, residents, limit, k + 1))
+        too_far = distances > limit[:, None]
         distances[too_far | (query_ids[rows, None] == ids[members])] = np.inf
         improved = np.isfinite(distances).any(axis=1)
         rows, distances = rows[improved], distances[improved]
@@ -168,11 +172,28 @@ def _widest_axis(sample: np.ndarray) -> int:
     return int(np.lexsort((ordered[-1] - ordered[0], ordered[-1 - quarter] - ordered[quarter]))[-1])
 
 
-def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    squared = np.zeros((len(queries), len(points)))
-    for query_axis, point_axis in zip(queries.T, points.T):
-        squared += np.square(query_axis[:, None] - point_axis)
-    return np.sqrt(squared)
+def _contenders(queries: np.ndarray, points: np.ndarray, limit: np.ndarray, places: int) -> np.ndarray:
+    """Which points may lie within a query's limit and among its nearest ``places``.
+
+    A matrix product gives all squared distances at once, but rounds them coarsely. So a point is ruled
+    out only if it is too far by more than that error.
+    """
+    queries, points = queries - points[0], points - points[0]
+    lengths = np.einsum("qw,qw->q", queries, queries)[:, None] + np.einsum("pw,pw->p", points, points)
+    squared = lengths - 2 * (queries @ points.T)
+    error = lengths * (_ROUNDING_MARGIN - 1) + np.finfo(float).tiny
+    last = min(places, len(points)) - 1
+    bound = np.minimum(np.square(limit), np.partition(squared + error, last, axis=1)[:, last])
+    return ~(squared - error > bound[:, None])
+
+
+def _distances(queries: np.ndarray, points: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The distances of the wanted pairs, and infinity for the others. Axes add up in order, in any batch alike."""
+    distances, pairs = np.full(wanted.shape, np.inf), np.argwhere(wanted)
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        rows, columns = pairs[start : start + _PAIRS_AT_ONCE].T
+        distances[rows, columns] = np.sqrt(np.square(queries[rows] - points[columns]).cumsum(axis=1)[:, -1])
+    return distances
 
 
 def _grouped(labels: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -91,6 +91,23 @@ def test_cells_stay_even_when_most_points_share_their_coordinates():
     assert set(Counter(space_tree.SpaceTree.fit(ids, points, 5).locate(ids, points)).values()) == {128}
 
 
+@pytest.mark.parametrize("offset", [0.0, 1e9])
+def test_wide_points_are_measured_exactly_only_against_contenders(offset):
+    ids, points = np.arange(600), np.random.default_rng(10).integers(0, 9, size=(600, 200)) + offset
+    with recorded_calls(space_tree, "_distances") as measured:
+        found = space_tree.nearest(ids, points, ids, points, np.full(600, np.inf), 5, 0.0)
+    assert sum(np.isfinite(distances).sum() for _, distances in measured) < 600 * 40
+    assert np.ravel(found["neighbour_ids"].to_pylist()).tolist() == [other for _, _, other, _ in brute_force(points)]
+
+
+def test_a_far_outlier_does_not_blur_the_distances_between_close_points():
+    ids, points = np.arange(100), np.random.default_rng(11).integers(0, 3, size=(100, 40)).astype(float)
+    points[0, 0] = 1e12
+    found = space_tree.nearest(ids, points, ids[1:], points[1:], np.full(99, np.inf), 5, 0.0)
+    expected = [other for key, _, other, _ in brute_force(points) if key]
+    assert np.ravel(found["neighbour_ids"].to_pylist()).tolist() == expected
+
+
 def test_approximate_neighbours_keep_their_guarantee():
     points = np.random.default_rng(6).normal(size=(5000, 6))
     found = np.array(rows_of(nearest_neighbours(as_matrix(points), "id", slack=APPROXIMATE_SLACK, cell_points=700)))
