key_integrity_report: find repeated rows with less shuffle

Symptom: The report shuffled about three times the size of its input.
Evidence: On 0.10 GB it wrote 292 MB of shuffle; 251 MB were whole rows hashed on all columns, which scattered each key, so the per-key counts took 37 MB more.
Fix: Whole rows go in ranges that start with the key, which keeps a key together and still splits a hot one; a table whose row id proves unique shuffles no whole rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 570 -> 459 s, shuffle 3.18 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 2222 -> 1450 s, shuffle 20.65 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 8.40 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 571 -> 488 s, shuffle 3.02 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.47 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 470 -> 269 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql import quoted
-from riskframe.operators.columns import select_columns
+from riskframe.operators.columns import numeric_columns, project, select_columns, text_columns
 from riskframe.operators.grouping import aggregate, distinct_keys, group_size
 from riskframe.sources.storage import small_table
 
@@ -19,6 +19,9 @@ MAX_HOT_KEYS = 4096
 
 MAX_BROADCAST_ROWS = 200_000
 
+# Grouping after a repartition holds a task's rows twice, so a range is kept well below half of an input partition.
+RANGES_PER_PARTITION = 4
+
 GROUP_SIZE = "_group_size"
 
 
@@ -86,9 +89,16 @@ def require_one_row_per_key(df: DataFrame, key: str, expected_rows: int | None =
     return rows
 
 
-def key_integrity(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row on how a table's keys fit its parent's: fan-out, repeated rows, orphans and childless parents."""
-    distinct_rows = child.groupBy(*map(quoted, child.columns)).agg(F.expr("count(*) AS _copies"))
+def key_integrity(child: DataFrame, parent: DataFrame, key: str, row_id: str | None = None) -> DataFrame:
+    """One row on how a table's keys fit its parent's: fan-out, repeated rows, orphans and childless parents.
+
+    ``row_id`` names a column that should tell the rows apart. If it proves to, no row is repeated, and whole
+    rows need not be shuffled. It decides the cost of the report, never its result.
+    """
+    if row_id is not None and _is_unique(child, row_id):
+        distinct_rows = project(child, {"_copies": "1L"}, keep=[key])
+    else:
+        distinct_rows = _count_copies(child, key)
     per_key = aggregate(distinct_rows, [key], {"all_rows": "sum(_copies)", "distinct_rows": "count(*)"})
     parents = distinct_keys(parent, [key]).selectExpr("*", "TRUE AS has_parent")
     return aggregate(
@@ -104,3 +114,19 @@ def key_integrity(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
             "parents_without_rows": "count_if(all_rows IS NULL)",
         },
     )
+
+
+def _is_unique(df: DataFrame, column: str) -> bool:
+    return aggregate(df, [], {"is_unique": f"count(DISTINCT {quoted(column)}) = count(*)"}).first().is_unique
+
+
+def _count_copies(df: DataFrame, key: str) -> DataFrame:
+    """Each distinct row with its number of ``_copies``.
+
+    A hash of the row would scatter every key over all tasks. In ranges, a key's rows stay together, so they
+    compress better and roll up without moving again, while the other columns split a hot key among tasks.
+    """
+    order = [key, *numeric_columns(df, [key]), *text_columns(df, [key])]
+    ranges = RANGES_PER_PARTITION * max(df.rdd.getNumPartitions(), 1)
+    together = df.repartitionByRange(ranges, *map(quoted, order))
+    return together.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS _copies"))

@@ -13,7 +13,15 @@ from riskframe.operators.reshaping import split_cohorts, stack_cohorts, stack_na
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import infer_types, read_csv, write_csv
 from riskframe.sources.csv_lines import REASON, parse_lines, split_lines
-from riskframe.sources.schemas import APPLICANT, HISTORY_TABLES, LABEL, OUTSIDE_LOAN, SCHEMAS, SOURCE_TABLES
+from riskframe.sources.schemas import (
+    APPLICANT,
+    EARLIER_APPLICATION,
+    HISTORY_TABLES,
+    LABEL,
+    OUTSIDE_LOAN,
+    SCHEMAS,
+    SOURCE_TABLES,
+)
 from riskframe.sources.storage import OutputFolder
 from riskframe.sources.tables import all_applications, csv_path, in_any_case, read_applications, read_table, read_tables
 
@@ -22,6 +30,9 @@ OUTCOME = "outcome"
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", REASON, "raw_line")
 
+# The histories whose rows have an id of their own.
+ROW_IDS = {"bureau": OUTSIDE_LOAN, "previous_application": EARLIER_APPLICATION}
+
 
 def parse_application_lines(lines: DataFrame) -> DataFrame:
     """Delivered lines with their typed fields and ``outcome``. Only a rejected one has a ``reason`` and its text."""
@@ -93,6 +104,7 @@ def key_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def report(name: str) -> DataFrame:
         parent, key = (tables["bureau"], OUTSIDE_LOAN) if name == "bureau_balance" else (applications, APPLICANT)
-        return key_integrity(tables[name], parent, key).selectExpr(f"{literal(key)} AS key_column", "*")
+        figures = key_integrity(tables[name], parent, key, ROW_IDS.get(name))
+        return figures.selectExpr(f"{literal(key)} AS key_column", "*")
 
-    return stack_named({name: report(name) for name in HISTORY_TABLES})
+    return stack_named(dict(zip(HISTORY_TABLES, map_concurrently(spark, report, HISTORY_TABLES))))
