@@ -30,6 +30,7 @@ from riskframe.operators.quantiles import (
     sketch_quantiles,
 )
 from riskframe.operators.reshaping import name_positions, stack_named, to_cells
+from riskframe.operators.tally import Tally
 from riskframe.sources.storage import small_table
 
 # A distinct-count sketch has 2 ** SKETCH_BITS registers, for a standard error of about 0.8%.
@@ -62,10 +63,17 @@ def column_kinds(df: DataFrame) -> DataFrame:
     return small_table(df.sparkSession, kinds, "column_name string, kind string")
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """Each column's ``row_count``, ``missing_count`` and ``missing_share``. Also works on a stream."""
-    counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
-    totals = aggregate(df, [], {"row_count": "count(*)", "present": f"array({counts})"})
+def tally_missing(df: DataFrame) -> Tally:
+    """Count what ``missing_counts`` needs while another action reads the table."""
+    return Tally(df, _presence_figures(df))
+
+
+def missing_counts(df: DataFrame, tally: Tally | None = None) -> DataFrame:
+    """Each column's ``row_count``, ``missing_count`` and ``missing_share``. Also works on a stream.
+
+    A finished ``tally_missing`` of the table spares the scan.
+    """
+    totals = aggregate(df, [], _presence_figures(df)) if tally is None else tally.totals()
     cells = totals.selectExpr("posexplode(present) AS (position, present)", "row_count")
     cells = name_positions(cells, exact_names(df).values())
     missing = "row_count - present"
@@ -228,6 +236,11 @@ def target_rate_by_bin(df: DataFrame, column: str, edges: Sequence[float], label
     return fill_constant(all_bins.join(rates, "bin_no", "left"), 0, ["row_count", "default_count"])
 
 
+def _presence_figures(df: DataFrame) -> dict[str, str]:
+    counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
+    return {"row_count": "count(*)", "present": f"array({counts})"}
+
+
 def _numbers(df: DataFrame, columns: Sequence[str] | None) -> FeatureMatrix:
     return FeatureMatrix.pack(df, columns=numeric_columns(df) if columns is None else columns)
 

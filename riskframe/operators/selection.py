@@ -16,14 +16,15 @@ from riskframe.operators.correlation import pair_correlations
 from riskframe.operators.grouping import aggregate
 from riskframe.operators.matrix import FeatureMatrix
 from riskframe.operators.profiling import missing_counts
+from riskframe.operators.tally import Tally
 
 MAX_MISSING_SHARE = 0.5
 MAX_CORRELATION = 0.95
 
 
-def sparsity_report(df: DataFrame, threshold: float = MAX_MISSING_SHARE) -> DataFrame:
+def sparsity_report(df: DataFrame, threshold: float = MAX_MISSING_SHARE, tally: Tally | None = None) -> DataFrame:
     """``missing_counts``, with ``dropped`` for the columns whose missing share is strictly above the threshold."""
-    return _dropped_above(missing_counts(df), "missing_share", threshold)
+    return _dropped_above(missing_counts(df, tally), "missing_share", threshold)
 
 
 def collinearity_report(matrix: FeatureMatrix, threshold: float = MAX_CORRELATION) -> DataFrame:

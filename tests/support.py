@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -95,6 +96,21 @@ def rows_scanned(df: DataFrame) -> int:
     return sum(leaves.apply(at).longMetric("numOutputRows").value() for at in range(leaves.size()))
 
 
+def rows_read(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """Run a job to its last row, and count the rows that all of its actions read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job().collect()
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    actions = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for action in actions for stage in action.stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""
