@@ -37,23 +37,28 @@ from riskframe.sources.storage import small_table
 SKETCH_BITS = 14
 
 
-def table_shapes(tables: Mapping[str, DataFrame], count_missing: bool = False) -> DataFrame:
-    """Each table's numbers of rows, columns, text columns and other columns, and optionally of null cells."""
+def table_shapes(
+    tables: Mapping[str, DataFrame], count_missing: bool = False, tallies: Mapping[str, Tally] | None = None
+) -> DataFrame:
+    """Each table's numbers of rows, columns, text columns and other columns, and optionally of null cells.
+
+    A finished ``tally_missing`` under a table's name spares the scan of that table.
+    """
+    tallies = tallies or {}
 
-    def shape(df: DataFrame) -> DataFrame:
+    def shape(df: DataFrame, tally: Tally | None) -> DataFrame:
         width, text = len(df.columns), len(text_columns(df))
         figures = {
-            "row_count": "count(*)",
             "column_count": literal(width),
             "categorical_count": literal(text),
             "numerical_count": literal(width - text),
         }
         if count_missing:
-            gaps = ", ".join(f"count(*) - count({quoted(name)})" for name in df.columns)
-            figures["missing_cells"] = f"aggregate(array({gaps}), 0L, (total, gaps) -> total + gaps)"
-        return aggregate(df, [], figures)
+            figures["missing_cells"] = "aggregate(present, 0L, (total, cells) -> total + row_count - cells)"
+        totals = aggregate(df, [], _presence_figures(df)) if tally is None else tally.totals()
+        return project(totals, figures, keep=["row_count"])
 
-    return stack_named({name: shape(df) for name, df in tables.items()})
+    return stack_named({name: shape(df, tallies.get(name)) for name, df in tables.items()})
 
 
 def column_kinds(df: DataFrame) -> DataFrame:

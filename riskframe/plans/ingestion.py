@@ -8,8 +8,9 @@ from riskframe.functions.sql import literal
 from riskframe.operators.cleaning import filter_rows
 from riskframe.operators.columns import derive
 from riskframe.operators.joins import key_integrity
-from riskframe.operators.profiling import table_shapes
+from riskframe.operators.profiling import table_shapes, tally_missing
 from riskframe.operators.reshaping import split_cohorts, stack_cohorts, stack_named
+from riskframe.operators.tally import Tally
 from riskframe.session import map_concurrently
 from riskframe.sources.csv_files import infer_types, read_csv, write_csv
 from riskframe.sources.csv_lines import REASON, parse_lines, split_lines
@@ -57,15 +58,18 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 def load_source_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the eight ``<name>.csv`` files or folders into typed tables, and report the size of each.
 
-    The output folder then serves as the source folder of any other job.
+    Rows and null cells are counted as they are stored, so no table is read back. The output folder then
+    serves as the source folder of any other job.
     """
     output = OutputFolder(spark, output_dir)
 
-    def load(name: str) -> DataFrame:
+    def load(name: str) -> tuple[DataFrame, Tally]:
         path = csv_path(source_dir, name)
-        return output.write(f"{name}.parquet", read_csv(spark, in_any_case(spark, path) or path, SCHEMAS[name]))
+        tally = tally_missing(read_csv(spark, in_any_case(spark, path) or path, SCHEMAS[name]))
+        return output.write(f"{name}.parquet", tally.rows), tally
 
-    return table_shapes(dict(zip(SOURCE_TABLES, map_concurrently(spark, load, SOURCE_TABLES))), count_missing=True)
+    stored, tallies = zip(*map_concurrently(spark, load, SOURCE_TABLES))
+    return table_shapes(dict(zip(SOURCE_TABLES, stored)), count_missing=True, tallies=dict(zip(SOURCE_TABLES, tallies)))
 
 
 def csv_scan(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import pytest
 
+from riskframe.operators.profiling import table_shapes
 from riskframe.operators.tally import Tally
-from riskframe.plans import matrices, matrices_sql
+from riskframe.plans import ingestion, matrices, matrices_sql
 from riskframe.session import in_own_session
-from riskframe.sources.schemas import SOURCE_TABLES
+from riskframe.sources.schemas import SCHEMAS, SOURCE_TABLES
 from riskframe.sources.tables import read_tables
 from tests.support import assert_same_table, plan_of, rows_of, rows_read, run_sql, write_sources
 
@@ -13,6 +14,15 @@ APPLICATIONS = [{"sk_id_curr": key, "target": 0} for key in (1, 2, 3)]
 COUNTS = {"row_count": "count(*)", "even": "count_if(id % 2 = 0)"}
 
 
+def deliver(folder, tables):
+    """Write one CSV file per source table. A field that a row lacks is empty."""
+    for name in SOURCE_TABLES:
+        header = SCHEMAS[name].names
+        records = [header, *([str(row.get(column, "")) for column in header] for row in tables.get(name, []))]
+        (folder / f"{name}.csv").write_text("".join(",".join(record) + "\n" for record in records))
+    return str(folder)
+
+
 def test_totals_need_no_scan_even_if_another_session_read_the_rows(spark):
     tally = Tally(spark.range(0, 9, numPartitions=12), COUNTS)
     assert rows_of(in_own_session(tally.rows, {}).where("id > 7")) == [(8,)]
@@ -33,6 +43,27 @@ def test_rows_that_the_action_never_needed_are_still_counted(spark):
     assert rows_of(tally.totals()) == [(9, 5)]
 
 
+def test_the_load_reads_each_row_once(spark, tmp_path):
+    delivered = deliver(tmp_path, dict.fromkeys(SOURCE_TABLES, [{"sk_id_curr": 1, "sk_id_bureau": 1}] * 50))
+    assert rows_read(spark, lambda: ingestion.load_source_tables(spark, delivered)) == 50 * len(SOURCE_TABLES)
+
+
+def test_the_load_describes_the_stored_copy_of_odd_rows_and_empty_tables(spark, tmp_path):
+    repeated = [{"sk_id_bureau": 1, "months_balance": -1, "status": "XNA"}] * 2
+    gaps = [{}, {"sk_id_bureau": "NULL", "months_balance": 0, "status": '"NA"'}]
+    delivered = deliver(tmp_path, {"bureau_balance": repeated + gaps, "bureau": [{"amt_credit_sum": "NaN"}]})
+    report = rows_of(ingestion.load_source_tables(spark, delivered, f"{tmp_path}/stored"))
+    stored = {name: spark.read.parquet(f"{tmp_path}/stored/{name}.parquet") for name in SOURCE_TABLES}
+    assert report == rows_of(table_shapes(stored, count_missing=True))
+    counts = {name: (rows, missing) for name, rows, *_, missing in report}
+    assert counts["bureau_balance"] == (4, 5) and counts["application_train"] == (0, 0)
+
+
+def test_shapes_without_missing_cells_decode_no_column(spark, tmp_path):
+    tables = read_tables(spark, write_sources(tmp_path, {"application_train": APPLICATIONS}), ["application_train"])
+    assert "ReadSchema: struct<>" in plan_of(table_shapes(tables))
+
+
 def test_the_export_reads_each_long_history_once(spark, tmp_path):
     months = [{"sk_id_curr": at % 3 + 1, "amt_instalment": 2.0, "amt_payment": 1.0} for at in range(1000)]
     tables = {"application_train": APPLICATIONS, "bureau": [{"sk_id_curr": 1}]}
