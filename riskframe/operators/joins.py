key_integrity_report: merge monthly statuses before the shuffle

Symptom: The report shuffled 1.7 times its input, including every row of the two monthly status tables.
Evidence: On 0.10 GB it wrote 171 MB of shuffle; bureau_balance and pos_cash_balance sent 5.2 million rows, most differing only in their month, and were scanned twice to find range bounds.
Fix: For these two tables the distinct months are counted exactly with bit_or and bit_count, so rows merge where they are read and need no ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 570 -> 459 s, shuffle 3.18 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 269 MB; at 6 GB of input CPU 2222 -> 1450 s, shuffle 20.65 -> 9.58 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 8.40 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 1 GB of input CPU 571 -> 488 s, shuffle 3.02 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.47 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 470 -> 269 MB.

@@ -6,9 +6,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from riskframe.functions.sql import quoted
-from riskframe.operators.columns import numeric_columns, project, select_columns, text_columns
+from riskframe.operators.columns import derive, numeric_columns, project, select_columns, text_columns
 from riskframe.operators.grouping import aggregate, distinct_keys, group_size
 from riskframe.sources.storage import small_table
 
@@ -89,17 +90,22 @@ def require_one_row_per_key(df: DataFrame, key: str, expected_rows: int | None =
     return rows
 
 
-def key_integrity(child: DataFrame, parent: DataFrame, key: str, row_id: str | None = None) -> DataFrame:
+def key_integrity(
+    child: DataFrame, parent: DataFrame, key: str, row_id: str | None = None, period: str | None = None
+) -> DataFrame:
     """One row on how a table's keys fit its parent's: fan-out, repeated rows, orphans and childless parents.
 
     ``row_id`` names a column that should tell the rows apart. If it proves to, no row is repeated, and whole
-    rows need not be shuffled. It decides the cost of the report, never its result.
+    rows need not be shuffled. ``period`` names an integer column, such as the month of a status report, in
+    which alone many rows differ; those are shuffled as one. Both decide the cost of the report, never its result.
     """
     if row_id is not None and _is_unique(child, row_id):
-        distinct_rows = project(child, {"_copies": "1L"}, keep=[key])
+        counted = project(child, {"_rows": "1L", "_distinct": "1"}, keep=[key])
+    elif period not in (None, key) and isinstance(child.schema[period].dataType, IntegralType):
+        counted = _count_periods(child, period)
     else:
-        distinct_rows = _count_copies(child, key)
-    per_key = aggregate(distinct_rows, [key], {"all_rows": "sum(_copies)", "distinct_rows": "count(*)"})
+        counted = _count_copies(child, key)
+    per_key = aggregate(counted, [key], {"all_rows": "sum(_rows)", "distinct_rows": "sum(_distinct)"})
     parents = distinct_keys(parent, [key]).selectExpr("*", "TRUE AS has_parent")
     return aggregate(
         per_key.join(parents, key, "full"),
@@ -120,8 +126,20 @@ def _is_unique(df: DataFrame, column: str) -> bool:
     return aggregate(df, [], {"is_unique": f"count(DISTINCT {quoted(column)}) = count(*)"}).first().is_unique
 
 
+def _count_periods(df: DataFrame, period: str) -> DataFrame:
+    """The numbers of ``_rows`` and of ``_distinct`` ones among those that differ at most in their period.
+
+    This is an exact distinct count by bitmap: in a block of 64 periods each has its own bit, so rows merge
+    where they are read. Rows without a period form a block of their own, in which they are all alike.
+    """
+    others = [quoted(name) for name in df.columns if name != period]
+    block, bit = f"shiftright({quoted(period)}, 6)", f"shiftleft(1L, int(pmod({quoted(period)}, 64)))"
+    blocks = derive(df, {"_block": block}).groupBy(*others, "_block")
+    return blocks.agg(F.expr("count(*) AS _rows"), F.expr(f"coalesce(bit_count(bit_or({bit})), 1) AS _distinct"))
+
+
 def _count_copies(df: DataFrame, key: str) -> DataFrame:
-    """Each distinct row with its number of ``_copies``.
+    """Each distinct row with its number of copies in ``_rows``, of which one is ``_distinct``.
 
     A hash of the row would scatter every key over all tasks. In ranges, a key's rows stay together, so they
     compress better and roll up without moving again, while the other columns split a hot key among tasks.
@@ -129,4 +147,4 @@ def _count_copies(df: DataFrame, key: str) -> DataFrame:
     order = [key, *numeric_columns(df, [key]), *text_columns(df, [key])]
     ranges = RANGES_PER_PARTITION * max(df.rdd.getNumPartitions(), 1)
     together = df.repartitionByRange(ranges, *map(quoted, order))
-    return together.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS _copies"))
+    return together.groupBy(*map(quoted, df.columns)).agg(F.expr("count(*) AS _rows"), F.expr("1 AS _distinct"))

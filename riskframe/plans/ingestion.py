@@ -34,6 +34,9 @@ QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", REASON, "raw_line")
 # The histories whose rows have an id of their own.
 ROW_IDS = {"bureau": OUTSIDE_LOAN, "previous_application": EARLIER_APPLICATION}
 
+# The monthly histories that hold only a loan's state, which seldom changes from one month to the next.
+PERIODS = dict.fromkeys(("bureau_balance", "pos_cash_balance"), "months_balance")
+
 
 def parse_application_lines(lines: DataFrame) -> DataFrame:
     """Delivered lines with their typed fields and ``outcome``. Only a rejected one has a ``reason`` and its text."""
@@ -108,7 +111,7 @@ def key_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def report(name: str) -> DataFrame:
         parent, key = (tables["bureau"], OUTSIDE_LOAN) if name == "bureau_balance" else (applications, APPLICANT)
-        figures = key_integrity(tables[name], parent, key, ROW_IDS.get(name))
+        figures = key_integrity(tables[name], parent, key, ROW_IDS.get(name), PERIODS.get(name))
         return figures.selectExpr(f"{literal(key)} AS key_column", "*")
 
     return stack_named(dict(zip(HISTORY_TABLES, map_concurrently(spark, report, HISTORY_TABLES))))

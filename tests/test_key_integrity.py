@@ -11,16 +11,19 @@ from tests.support import frame, plan_of, recorded_calls, rows_of
 NAN = float("nan")
 
 
-def test_whole_rows_are_shuffled_only_in_ranges_of_their_key_and_only_without_an_id(spark, small_sources):
+def test_whole_rows_are_shuffled_only_in_ranges_of_their_key_and_only_without_an_id_or_period(spark, small_sources):
     plan = plan_of(key_integrity_report(spark, small_sources))
     shuffles = re.findall(r"Exchange (hash|range)partitioning\((.*)", plan)
     by = [(kind, re.findall(r"(\w+)#", columns)) for kind, columns in shuffles]
-    assert {len(columns) for kind, columns in by if kind == "hash"} == {1}
-    assert sorted(columns[0] for kind, columns in by if kind == "range") == ["sk_id_bureau", *["sk_id_curr"] * 3]
+    assert sorted(columns for kind, columns in by if kind == "hash" and len(columns) != 1) == [
+        ["sk_id_bureau", "status", "_block"],
+        ["sk_id_curr", "sk_id_prev", "sk_dpd", "sk_dpd_def", "_block"],
+    ]
+    assert [columns[0] for kind, columns in by if kind == "range"] == ["sk_id_curr"] * 2
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("options", [{}, {"row_id": "id"}], ids=["without_id", "with_id"])
+@pytest.mark.parametrize("options", [{}, {"row_id": "id"}, {"period": "id"}], ids=["without_id", "with_id", "period"])
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [
@@ -37,6 +40,17 @@ def test_odd_rows_are_counted_exactly(rows, expected, options):
     assert rows_of(joins.key_integrity(child, parent, "k", **options)) == [expected]
 
 
+@pytest.mark.parametrize(
+    ("kind", "periods"),
+    [("bigint", [None, -(2**63), 2**63 - 1, *range(-130, 130)]), ("double", [None, 0.25, 0.5, 64.25])],
+)
+def test_no_two_periods_are_taken_for_the_same(spark, kind, periods):
+    rows = [(1, period, status) for period in periods for status in ("C", None)]
+    child = frame(f"k int, month {kind}, status string", rows * 3).repartition(5)
+    report = joins.key_integrity(child, child, "k", period="month").first()
+    assert (report.row_count, report.repeated_rows) == (3 * len(rows), 2 * len(rows))
+
+
 def test_columns_without_an_order_still_tell_rows_apart(spark):
     child = spark.range(6).selectExpr("1 AS k", "map('n', id % 2) AS notes")
     assert joins.key_integrity(child, child, "k").first().repeated_rows == 4
